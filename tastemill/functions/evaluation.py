@@ -1,0 +1,13 @@
+"""Control over how often an expression is evaluated."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def once(costly: Column) -> Column:
+    """The same value, computed once per row however many later filters use it.
+
+    Spark copies a projected expression into every filter that it pushes below the projection.
+    It does not push filters through a generator, so parsing goes behind a one-element one.
+    """
+    return F.explode(F.array(costly))
