@@ -30,7 +30,7 @@ BLOCK_TITLES = 1024
 MEMBERS_PER_TASK = 20_000_000
 TILES_PER_MERGE = 64
 
-_STEPS_AT_ONCE = 2_000_000
+STEPS_AT_ONCE = 2_000_000
 _TILE = ["row_block", "column_block"]
 _PARTIAL_TILE = "row_block int, column_block int, share int, counts binary"
 _OVERLAPS = "anime_id bigint, other_id bigint, num_common bigint, overlap double"
@@ -157,7 +157,7 @@ def _count_shared(rows: pa.Array, columns: pa.Array, counts: np.ndarray, width:
     steps = np.repeat(num_columns, num_rows)
     done = np.cumsum(steps) - steps
     shifts = np.repeat(np.cumsum(num_columns) - num_columns, num_rows) - done
-    for first, size in zip(*runs(done // _STEPS_AT_ONCE)):
+    for first, size in zip(*runs(done // STEPS_AT_ONCE)):
         part = slice(first, first + size)
         places = np.repeat(shifts[part], steps[part])
         places += np.arange(done[first], done[first] + len(places))

@@ -26,7 +26,10 @@ def tag_audiences(ratings: DataFrame, catalog: DataFrame, precision: int) -> Dat
     titles = (
         complete_rows(ratings)
         .groupBy("anime_id")
-        .agg(F.count("*").alias("num_ratings"), F.hll_sketch_agg("user_id", precision).alias("users"))
+        .agg(
+            F.count("*").alias("num_ratings"),
+            F.hll_sketch_agg("user_id", precision).alias("users"),
+        )
     )
     # A sketch merged with itself forgets the order it was filled in, which would sway the estimate.
     users = F.hll_sketch_estimate(F.hll_union("users", "users")).alias("approx_users")

@@ -27,7 +27,7 @@ Batches = Iterable[pa.RecordBatch]
 Equations = tuple[np.ndarray, np.ndarray]
 
 # A task hands its sums on when they have grown to this many numbers.
-_MAX_HELD_TERMS = 8_000_000
+MAX_HELD_TERMS = 8_000_000
 
 
 def rating_cells(ratings: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def rating_cells(ratings: DataFrame) -> DataFrame:
 
 
 def equations_by_join(cells: DataFrame, partners: DataFrame, key: str) -> DataFrame:
-    """Partial equations per ``key``, from the cells whose partner on the other side has a vector."""
+    """Partial equations per ``key``, from the cells whose other id is among ``partners``."""
     (partner,) = set(PAIR) - {key}
 
     def add_up(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -138,7 +138,7 @@ def combined(parts: Iterable[Equations], key: str) -> Iterator[pa.RecordBatch]:
             sums[np.searchsorted(all_ids, ids)] += terms
             ids, terms = all_ids, sums
         held = ids, terms
-        if terms.size >= _MAX_HELD_TERMS:
+        if terms.size >= MAX_HELD_TERMS:
             yield _equation_batch(held, key)
             held = None
     if held is not None:

@@ -44,7 +44,7 @@ def in_list_order(picks: DataFrame) -> DataFrame:
 
 
 def missing_lists(files: DataFrame) -> DataFrame:
-    """The folders of each export that are absent (``no_folder``) or lack data (``no_data_file``)."""
+    """Each export's folders that are absent (``no_folder``) or lack data (``no_data_file``)."""
     found = files.groupBy("export_id", "folder").agg(F.bool_or(_is_data_file()).alias("has_data"))
     expected = files.select("export_id").distinct().withColumn("folder", F.explode(F.lit(_FOLDERS)))
     problem = F.when(F.isnull("has_data"), "no_folder").when(~F.col("has_data"), "no_data_file")

@@ -24,7 +24,8 @@ from tastemill.operators.ratings import has_ids
 from tastemill.session import materialize
 
 # The users and the titles that one task holds when blocks of them meet in a shuffle.
-BLOCK_ROWS = 200_000
+BLOCK_USERS = 100_000
+BLOCK_TITLES = 200_000
 
 # Scores are computed this many at a time, few enough to stay in the processor's cache.
 _SCORES_AT_ONCE = 400_000
@@ -65,7 +66,7 @@ def top_titles(
     if fits_broadcast(num_titles, rank + 2):
         scored = _score_with_broadcast(users, titles, k, exclude)
     else:
-        scored = _score_in_blocks(users, titles, k, exclude, math.ceil(num_titles / BLOCK_ROWS))
+        scored = _score_in_blocks(users, titles, k, exclude, math.ceil(num_titles / BLOCK_TITLES))
     label = [F.element_at(F.lit(list(types)), F.col("list_no")).alias("type")] if types else []
     return scored.select("user_id", *label, "rank", "anime_id", "predicted_rating")
 
@@ -102,7 +103,7 @@ def _score_in_blocks(
         return pa.Table.from_batches(batches, _SCORED_COLUMNS)
 
     users = materialize(users)
-    user_blocks = max(math.ceil(users.count() / BLOCK_ROWS), 1)
+    user_blocks = max(math.ceil(users.count() / BLOCK_USERS), 1)
     title_block = block_of("anime_id", title_blocks)
     titles = titles.withColumn("title_block", title_block)
     titles = titles.withColumn("user_block", each_block(user_blocks))

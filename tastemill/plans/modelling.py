@@ -19,7 +19,9 @@ from tastemill.sources.inputs import Inputs, Locations
 from tastemill.sources.model_store import ModelStore
 from tastemill.sources.outputs import Outputs
 
-_ITERATION_LOG = "iteration int, num_ratings bigint, objective double, rmse double, converged boolean"
+_ITERATION_LOG = (
+    "iteration int, num_ratings bigint, objective double, rmse double, converged boolean"
+)
 
 
 def als_train(

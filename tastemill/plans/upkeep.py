@@ -33,7 +33,7 @@ def catalog_upsert(spark: SparkSession, data: Locations, output: str | None = No
     stored = catalog.read() if catalog.exists else catalog.replace(inputs.read("anime_catalog"))
 
     records = materialize(judged_catalog_records(inputs.read("catalog_files")))
-    unusable = records.where("reason IS NOT NULL").select("file_id", "record_no", "reason", "record")
+    unusable = records.select("file_id", "record_no", "reason", "record").dropna(subset="reason")
     outputs.table("catalog_quarantine").upsert(unusable, ["file_id", "record_no"])
 
     merged = materialize(merge_catalog(stored, records.where("reason IS NULL")))

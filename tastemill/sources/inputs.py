@@ -12,7 +12,13 @@ from tastemill.sources import csv_files
 from tastemill.sources.outputs import StoredTable, VersionedFolder
 from tastemill.sources.paths import ClusterPath
 from tastemill.sources.records import csv_records, named_fields
-from tastemill.sources.schemas import CATALOG_HEADER, CATALOG_NAMES, RATING_COLUMNS, SCHEMAS
+from tastemill.sources.schemas import (
+    CATALOG_HEADER,
+    CATALOG_NAMES,
+    LIST_FOLDERS,
+    RATING_COLUMNS,
+    SCHEMAS,
+)
 
 Locations = str | os.PathLike | Mapping[str, str]
 
@@ -123,7 +129,9 @@ class Inputs:
         if name.endswith("_files"):
             if kind == "published":
                 location = VersionedFolder(spark, location).latest.path
-            return csv_files.read_whole_files(spark, location)
+            files = csv_files.read_whole_files(spark, location)
+            in_a_list = F.col("folder").isin(*LIST_FOLDERS.values())
+            return files.where(in_a_list) if name == "pick_files" else files
         if kind == "published":
             return StoredTable(spark, location).read()
         if name not in _CSV_LAYOUTS:

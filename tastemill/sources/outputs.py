@@ -106,7 +106,7 @@ class VersionedFolder:
         return self.latest
 
     def superseded(self) -> list[str]:
-        """The paths of older versions that the output no longer needs, for their owner to expire."""
+        """The paths of older versions that are no longer needed, for their owner to expire."""
         if not self.latest:
             return []
         older = [name for name in self._version_names() if name < self.latest.name]

@@ -5,7 +5,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tastemill.session import cached
 from tastemill.sources.outputs import Outputs, StoredTable
 
 _STATE_SETTINGS = {
@@ -75,11 +77,11 @@ def run_stream(
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         nonlocal has_run
         has_run = True
-        # Spark 4.1 cannot cache the batch of a sort-based aggregate unless it is projected anew.
-        with cached(rows.toDF(*rows.columns)) as rows:
+        # Spark 4.1 cannot cache the batch of a sort-based aggregate unless a column is added.
+        with cached(rows.withColumn("_batch", F.lit(batch_id))) as kept:
             # Reading the whole batch commits Spark's own state, even if no table needs the rows.
-            rows.count()
-            apply(Batch(rows, batch_id))
+            kept.count()
+            apply(Batch(kept.drop("_batch"), batch_id))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
