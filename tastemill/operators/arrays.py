@@ -37,25 +37,18 @@ def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(ordered))
 
 
-def places_in_runs(sizes: np.ndarray) -> np.ndarray:
-    """0, 1, 2, ... counted afresh for each of some runs with the given sizes."""
-    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-
-
 def best_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and rank of each row's ``k`` highest scores, ties by lower column.
 
-    A score of minus infinity is never chosen. The maxima of some disjoint sets of columns give a
-    floor under each row's ``k``-th score, so only the few scores above it have to be sorted.
+    A score of minus infinity is never chosen. For short lists, taking the maximum ``k`` times is
+    several times faster than sorting or partitioning the rows.
     """
-    num_rows, width = scores.shape
-    floor = np.full(num_rows, np.finfo(scores.dtype).min)
-    if width > k:
-        num_sets = min(width, max(4 * k, 128))
-        whole_sets = scores[:, : width - width % num_sets].reshape(num_rows, -1, num_sets)
-        floor = np.maximum(floor, np.partition(whole_sets.max(axis=1), -k, axis=1)[:, -k])
-    rows, columns = np.divmod(np.flatnonzero(scores >= floor[:, None]), width)
-    columns = columns[np.lexsort((-scores[rows, columns], rows))]
-    ranks = places_in_runs(runs(rows)[1]) + 1
-    chosen = ranks <= k
-    return rows[chosen], columns[chosen], ranks[chosen].astype(np.int32)
+    remaining, each_row = scores.copy(), np.arange(len(scores))
+    columns = np.empty((len(scores), min(k, scores.shape[1])), dtype=np.int64)
+    is_real = np.empty(columns.shape, dtype=bool)
+    for place in range(columns.shape[1]):
+        best = columns[:, place] = remaining.argmax(axis=1)
+        is_real[:, place] = remaining[each_row, best] > -np.inf
+        remaining[each_row, best] = -np.inf
+    rows, places = np.nonzero(is_real)
+    return rows, columns[is_real], places.astype(np.int32) + 1

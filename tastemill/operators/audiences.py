@@ -17,20 +17,21 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import seeded_fraction
 from tastemill.operators.arrays import as_numpy, best_per_row, list_sizes, runs
-from tastemill.operators.joins import fits_broadcast, lookup_side
+from tastemill.operators.joins import lookup_side
 from tastemill.operators.ranking import top_k
-from tastemill.operators.rating_matrix import cells_by_user
-from tastemill.operators.ratings import PAIR, complete_rows
+from tastemill.operators.ratings import complete_rows
 from tastemill.session import materialize
 
 # Chooses rows and columns from a tile of overlaps, in which minus infinity means none.
 Chooser = Callable[[np.ndarray], tuple[np.ndarray, ...]]
 
-BLOCK_TITLES = 1024
+# The bounds on one task: the side of a tile, the members counted into it, the partial tiles added
+# up, and the increments prepared in memory at a time.
+BLOCK_TITLES = 2048
 MEMBERS_PER_TASK = 20_000_000
 TILES_PER_MERGE = 64
+STEPS_AT_ONCE = 50_000
 
-STEPS_AT_ONCE = 2_000_000
 _TILE = ["row_block", "column_block"]
 _PARTIAL_TILE = "row_block int, column_block int, share int, counts binary"
 _OVERLAPS = "anime_id bigint, other_id bigint, num_common bigint, overlap double"
@@ -38,13 +39,11 @@ _OVERLAPS = "anime_id bigint, other_id bigint, num_common bigint, overlap double
 
 def nearest_audiences(ratings: DataFrame, k: int, min_audience: int) -> DataFrame:
     """Each title's ``k`` others with the highest exact Jaccard ``similarity`` of audiences."""
-    members = materialize(cells_by_user(complete_rows(ratings)).select(*PAIR))
-    titles = (
-        members.groupBy("anime_id")
-        .agg(F.count("*").alias("audience"), F.count("*").alias("num_members"))
-        .where(F.col("audience") >= min_audience)
-    )
-    pairs = _overlaps(members, titles, lambda overlaps: best_per_row(overlaps, k))
+    rows = complete_rows(ratings)
+    contenders = rows.groupBy("anime_id").count().where(F.col("count") >= min_audience)
+    titles, num_blocks = _dealt(contenders.selectExpr("anime_id", "bigint(NULL) AS audience"))
+    members = rows.join(titles, "anime_id")
+    pairs = _overlaps(members, titles, num_blocks, min_audience, lambda tile: best_per_row(tile, k))
     return top_k(pairs, k, [F.desc("overlap"), "other_id"], per=["anime_id"]).selectExpr(
         "anime_id", "rank", "other_id AS similar_id", "num_common", "overlap AS similarity"
     )
@@ -64,52 +63,59 @@ def estimated_overlaps(
     precision = max(12, min_audience.bit_length())
     audience = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", precision)).alias("audience")
     sizes = rows.groupBy("anime_id").agg(audience).where(F.col("audience") >= min_audience)
-    members = materialize(
-        rows.join(lookup_side(sizes), "anime_id")
-        .where(seeded_fraction("user_id", F.lit(seed)) * F.col("audience") < sample_size)
-        .select(*PAIR, "audience")
-        .distinct()
+    titles, num_blocks = _dealt(sizes)
+    is_drawn = seeded_fraction("user_id", F.lit(seed)) * F.col("audience") < sample_size
+    members = rows.join(titles, "anime_id").where(is_drawn)
+    pairs = _overlaps(
+        members, titles, num_blocks, min_audience, lambda tile: np.nonzero(tile >= threshold)
     )
-    titles = members.groupBy("anime_id", "audience").agg(F.count("*").alias("num_members"))
-    pairs = _overlaps(members, titles, lambda overlaps: np.nonzero(overlaps >= threshold))
     return pairs.where("anime_id < other_id").selectExpr(
         "anime_id", "other_id", "overlap AS approx_overlap"
     )
 
 
-def _overlaps(members: DataFrame, titles: DataFrame, choose: Chooser) -> DataFrame:
+def _dealt(titles: DataFrame) -> tuple[DataFrame, int]:
+    """Give each title a ``block`` and its ``slot`` there by rising id, and count the blocks."""
+    titles = materialize(titles)
+    num_blocks = max(math.ceil(titles.count() / BLOCK_TITLES), 1)
+    block = F.pmod(F.hash("anime_id"), F.lit(num_blocks))
+    slot = F.row_number().over(Window.partitionBy("block").orderBy("anime_id")) - 1
+    return lookup_side(titles.withColumn("block", block).withColumn("slot", slot)), num_blocks
+
+
+def _overlaps(
+    members: DataFrame, titles: DataFrame, num_blocks: int, min_audience: int, choose: Chooser
+) -> DataFrame:
     """The pairs that ``choose`` takes from each tile, seen from both of its sides.
 
-    ``members`` holds distinct users per title: ``num_members`` of the title's whole ``audience``.
+    ``members`` are rows of users and dealt titles, with repeats. They are a sample of a title's
+    ``audience``, or all of it where that is null.
     """
-    titles = materialize(titles)
-    num_titles, num_members = titles.agg(F.count("*"), F.sum("num_members")).fillna(0).first()
-    num_blocks = max(math.ceil(num_titles / BLOCK_TITLES), 1)
-    titles = titles.withColumn("block", F.pmod(F.hash("anime_id"), F.lit(num_blocks))).withColumn(
-        "slot", F.row_number().over(Window.partitionBy("block").orderBy("anime_id")) - 1
-    )
-    slots = titles.select("anime_id", "block", "slot")
-    baskets = materialize(
-        members.join(F.broadcast(slots) if fits_broadcast(num_titles, 3) else slots, "anime_id")
-        .groupBy("user_id", "block")
-        .agg(F.collect_list("slot").alias("slots"))
+    baskets = members.groupBy("user_id", "block").agg(F.collect_set("slot").alias("slots"))
+    baskets = materialize(baskets)
+    counted = baskets.select("block", F.explode("slots").alias("slot")).groupBy("block", "slot")
+    size = F.coalesce("count", F.lit(1))
+    described = F.struct("anime_id", F.coalesce("audience", size), size)
+    blocks = materialize(
+        titles.join(counted.count(), ["block", "slot"], "left")
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(described)).alias("titles"), F.sum(size).alias("size"))
     )
-    described = F.sort_array(F.collect_list(F.struct("anime_id", "audience", "num_members")))
-    blocks = materialize(titles.groupBy("block").agg(described.alias("titles")))
-    width = blocks.agg(F.max(F.size("titles"))).first()[0] or 0
+    width, num_members = blocks.agg(F.max(F.size("titles")), F.sum("size")).fillna(0).first()
+    blocks = blocks.drop("size")
 
     cores = members.sparkSession.sparkContext.defaultParallelism
     num_shares = max(
         math.ceil(2 * num_members / num_blocks / MEMBERS_PER_TASK),
-        math.ceil(cores / math.comb(num_blocks + 1, 2)),
+        math.ceil(2 * cores / math.comb(num_blocks + 1, 2)),
     )
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, tile = _summed_tile(batches, width)
         one, other = tile["row_titles"][0].values, tile["column_titles"][0].values
-        yield _chosen_pairs(counts, one, other, choose)
+        yield _chosen_pairs(counts, one, other, min_audience, choose)
         if tile["row_block"][0] != tile["column_block"][0]:
-            yield _chosen_pairs(counts.T, other, one, choose)
+            yield _chosen_pairs(counts.T, other, one, min_audience, choose)
 
     return (
         _partial_tiles(baskets, width, num_shares)
@@ -151,17 +157,19 @@ def _partial_tiles(baskets: DataFrame, width: int, num_shares: int) -> DataFrame
 
 
 def _count_shared(rows: pa.Array, columns: pa.Array, counts: np.ndarray, width: int) -> None:
-    """Add a batch of users to a flat tile, a bounded number of cells at a time."""
-    num_rows, num_columns = list_sizes(rows), list_sizes(columns)
-    row_starts, column_slots = as_numpy(rows.flatten()) * width, as_numpy(columns.flatten())
-    steps = np.repeat(num_columns, num_rows)
+    """Add a batch of users to a flat tile, row by row as in Gustavson's sparse product (1978)."""
+    row_slots, column_slots = as_numpy(rows.flatten()), as_numpy(columns.flatten())
+    by_row = np.argsort(row_slots.astype(np.min_scalar_type(width)), kind="stable")
+    users = np.repeat(np.arange(len(rows)), list_sizes(rows))[by_row]
+    row_starts, num_columns = row_slots[by_row].astype(np.int64) * width, list_sizes(columns)
+    steps = num_columns[users]
     done = np.cumsum(steps) - steps
-    shifts = np.repeat(np.cumsum(num_columns) - num_columns, num_rows) - done
+    shifts = (np.cumsum(num_columns) - num_columns)[users] - done
     for first, size in zip(*runs(done // STEPS_AT_ONCE)):
         part = slice(first, first + size)
         places = np.repeat(shifts[part], steps[part])
         places += np.arange(done[first], done[first] + len(places))
-        np.add.at(counts, np.repeat(row_starts[part], steps[part]) + column_slots[places], 1)
+        np.add.at(counts, np.repeat(row_starts[part], steps[part]) + column_slots.take(places), 1)
 
 
 def _tile_row(batch: pa.RecordBatch, counts: np.ndarray) -> pa.RecordBatch:
@@ -183,7 +191,11 @@ def _summed_tile(
 
 
 def _chosen_pairs(
-    counts: np.ndarray, titles: pa.StructArray, others: pa.StructArray, choose: Chooser
+    counts: np.ndarray,
+    titles: pa.StructArray,
+    others: pa.StructArray,
+    min_audience: int,
+    choose: Chooser,
 ) -> pa.RecordBatch:
     ids, audiences, members = (as_numpy(column)[:, None] for column in titles.flatten())
     other_ids, other_audiences, other_members = map(as_numpy, others.flatten())
@@ -192,9 +204,10 @@ def _chosen_pairs(
     scale = np.where(
         audiences >= other_audiences, audiences / members, other_audiences / other_members
     )
-    common = np.minimum(counts * scale, np.minimum(audiences, other_audiences))
+    smaller = np.minimum(audiences, other_audiences)
+    common = np.minimum(counts * scale, smaller)
     overlaps = common / (audiences + other_audiences - common)
-    overlaps[(counts == 0) | (ids == other_ids)] = -np.inf
+    overlaps[(counts == 0) | (ids == other_ids) | (smaller < min_audience)] = -np.inf
     rows, columns, *_ = choose(overlaps)
     return pa.record_batch(
         {

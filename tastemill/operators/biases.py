@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemill.model import both_sides
 from tastemill.operators.joins import lookup_side
-from tastemill.operators.rating_matrix import cells_by_user
-from tastemill.operators.ratings import complete_rows
+from tastemill.operators.rating_matrix import measured_cells
 from tastemill.session import cached, materialize
 
 
@@ -18,7 +17,8 @@ def adjusted_ratings(ratings: DataFrame, passes: int, damping: float) -> DataFra
     """
     if passes < 1:
         raise ValueError("at least one pass is needed")
-    with cached(cells_by_user(complete_rows(ratings))) as cells:
+    cells, _ = measured_cells(ratings)
+    with cached(cells.repartition("user_id")) as cells:
         mean = cells.agg(F.sum("total") / F.sum("times")).first()[0] or 0.0
         residual = F.col("total") - F.col("times") * (mean + F.col("bias"))
         correction = [

@@ -14,13 +14,20 @@ def fits_broadcast(num_rows: int, values_per_row: int) -> bool:
     return num_rows * values_per_row <= MAX_BROADCAST_VALUES
 
 
-def lookup_side(rows: DataFrame, values_per_row: int | None = None) -> DataFrame:
-    """Compute a table of numbers once, and mark it for broadcast if it proves small enough.
+def broadcast_if_small(rows: DataFrame, values_per_row: int | None = None) -> DataFrame:
+    """Count an already computed table of numbers, and mark it for broadcast if it is small enough.
 
-    Spark estimates an aggregate by its input, so it would shuffle all ratings to join them with
-    a few thousand per-title rows. A table over the limit is joined by shuffle, where adaptive
-    execution splits the partitions of hot keys.
+    A table over the limit is joined by shuffle, where adaptive execution splits the partitions of
+    hot keys.
     """
-    rows = materialize(rows)
     small = fits_broadcast(rows.count(), values_per_row or len(rows.columns))
     return F.broadcast(rows) if small else rows
+
+
+def lookup_side(rows: DataFrame, values_per_row: int | None = None) -> DataFrame:
+    """Compute a table of numbers once and :func:`broadcast_if_small`.
+
+    Spark estimates an aggregate by its input, so left to itself it would shuffle all ratings to
+    join them with a few thousand per-title rows.
+    """
+    return broadcast_if_small(materialize(rows), values_per_row)

@@ -6,7 +6,7 @@ every task adds up those of its own ratings and only the sums are shuffled. A ti
 of all ratings is then no more work for one task than any other title.
 
 The three sums form one symmetric matrix, ``[[Y'Y, Y'r], [r'Y, n]]``, whose upper triangle
-travels in a column named ``terms``. Ratings come as cells: a pair's number of ratings
+travels in a column named ``terms``. Ratings come as cells: a number of ratings of one pair
 (``times``) and their sum (``total``).
 """
 
@@ -29,6 +29,10 @@ Equations = tuple[np.ndarray, np.ndarray]
 # A task hands its sums on when they have grown to this many numbers.
 MAX_HELD_TERMS = 8_000_000
 
+# Vectors are rounded to multiples of this. It is far coarser than the noise that the order of
+# additions causes, so the way rows are spread over tasks does not show in the factors.
+_RESOLUTION = 2.0**-20
+
 
 def rating_cells(ratings: DataFrame) -> DataFrame:
     """One row per rated pair. Fitting cells gives the same vectors as fitting their rows."""
@@ -83,8 +87,7 @@ def factor_schema(key: str) -> str:
 
 
 def _gathered(equations: DataFrame, key: str) -> DataFrame:
-    """Bring an id's parts together in a fixed order, so that they always add up alike."""
-    return equations.repartition(key).sortWithinPartitions(key, "terms")
+    return equations.repartition(key).sortWithinPartitions(key)
 
 
 def terms_per_run(
@@ -96,10 +99,10 @@ def terms_per_run(
     batched matrix product.
     """
     num_cells, rank = vectors.shape
-    weights = np.sqrt(times)
-    rows = np.zeros((num_cells + 1, rank + 1))
-    rows[:-1, :rank] = vectors * weights[:, None]
-    rows[:-1, rank] = totals / weights
+    rows = np.empty((num_cells + 1, rank + 1))
+    rows[:-1, :rank], rows[:-1, rank], rows[-1] = vectors, totals / times, 0
+    repeated = np.flatnonzero(times > 1)
+    rows[repeated] *= np.sqrt(times[repeated, None])
 
     starts = np.cumsum(sizes) - sizes
     upper = np.triu_indices(rank + 1)
@@ -161,10 +164,15 @@ def solve(terms: np.ndarray, settings: AlsSettings, right: np.ndarray | None = N
     return np.linalg.solve(gram, (moments if right is None else right)[..., None])[..., 0]
 
 
+def fitted_vectors(terms: np.ndarray, settings: AlsSettings) -> np.ndarray:
+    """The vector of each row of whole equations, as models hold it."""
+    return (np.rint(solve(terms, settings) / _RESOLUTION) * _RESOLUTION).astype(np.float32)
+
+
 def factor_batch(equations: Equations, key: str, settings: AlsSettings) -> pa.RecordBatch:
     """Whole equations, solved into rows of :func:`factor_schema`."""
     ids, terms = equations
-    features = as_lists(solve(terms, settings).astype(np.float32))
+    features = as_lists(fitted_vectors(terms, settings))
     counts = terms[:, -1].astype(np.int64)
     return pa.record_batch({key: ids, "num_ratings": counts, "features": features})
 

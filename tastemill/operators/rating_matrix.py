@@ -8,7 +8,6 @@ side at a time, which costs two shuffles per iteration but holds for any number
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple, Protocol
 
@@ -30,18 +29,16 @@ from tastemill.operators.least_squares import (
     equations_per_id,
     factor_batch,
     factor_schema,
+    fitted_vectors,
     rating_cells,
-    solve,
     solved,
     terms_per_run,
 )
-from tastemill.operators.ratings import complete_rows, distinct_users, for_users
-from tastemill.session import materialize, run_together
-
-# Tasks get about this many ratings; fewer, down to the minimum, while cores would stand idle.
-ROWS_PER_TASK = 8_000_000
-MIN_ROWS_PER_TASK = 50_000
+from tastemill.operators.ratings import PAIR, complete_rows, distinct_users, for_users
+from tastemill.session import materialize
 
+# If a user has more rows than this, repeats are collapsed before a user's rows are gathered.
+MAX_ROWS_PER_USER = 100_000
 _USER_BUCKETS = 4096
 
 # Users start alike in their first factor, near the root of a middling rating, and at random in
@@ -67,30 +64,29 @@ class RatingMatrix(Protocol):
 
 def rating_matrix(ratings: DataFrame, rank: int) -> RatingMatrix:
     """Lay out the complete rows of ``ratings`` for models of up to ``rank`` factors."""
-    rows = complete_rows(ratings)
-    num_titles, cells = run_together(
-        ratings.sparkSession,
-        [rows.select("anime_id").distinct().count, lambda: cells_by_user(rows)],
-    )
-    if fits_broadcast(num_titles, rank + 1):
-        return _UserHistories(cells)
-    return _LooseCells(rating_cells(rows))
+    cells, num_titles = measured_cells(ratings)
+    return _UserHistories(cells) if fits_broadcast(num_titles, rank + 1) else _LooseCells(cells)
 
 
-def cells_by_user(rows: DataFrame) -> DataFrame:
-    """The cells of complete rating rows, partitioned evenly by user.
+def measured_cells(ratings: DataFrame) -> tuple[DataFrame, int]:
+    """The complete rows as cells that are safe to gather by user, and the number of titles.
 
-    Counting rows per hash bucket of users shows whether some user has enough to unbalance a task.
-    If so, repeats are collapsed before they are sent to that task, which leaves the user one row
-    per title. If not, that extra shuffle is saved.
+    One scan counts the rows per title and per hash bucket of users. A bucket that stands out
+    means that some user has very many rows; then repeats are collapsed, which leaves every user
+    at most one cell per title. Otherwise each row is a cell, and that shuffle is saved.
     """
-    buckets = rows.groupBy(F.pmod(F.xxhash64("user_id"), F.lit(_USER_BUCKETS))).count()
-    num_rows, fullest = buckets.agg(F.sum("count"), F.max("count")).fillna(0).first()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(num_rows / ROWS_PER_TASK), min(cores, num_rows // MIN_ROWS_PER_TASK), 1)
-    if fullest - num_rows / _USER_BUCKETS > num_rows / tasks:
-        return rating_cells(rows).repartition(tasks, "user_id")
-    return rating_cells(rows.repartition(tasks, "user_id"))
+    rows = complete_rows(ratings)
+    bucket_rows = F.when(F.isnotnull("bucket"), F.col("count"))
+    num_titles, excess = (
+        rows.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(_USER_BUCKETS)))
+        .groupingSets([["anime_id"], ["bucket"]], "anime_id", "bucket")
+        .count()
+        .agg(F.count("anime_id"), F.max(bucket_rows) - F.sum(bucket_rows) / _USER_BUCKETS)
+        .first()
+    )
+    if num_titles and excess > MAX_ROWS_PER_USER:
+        return rating_cells(rows), num_titles
+    return rows.selectExpr(*PAIR, "1 AS times", "rating AS total"), num_titles
 
 
 def _with_start(rows: DataFrame, users: DataFrame | None, settings: AlsSettings) -> DataFrame:
@@ -116,16 +112,19 @@ class _Cells(NamedTuple):
 
 
 def _cells_of(batch: pa.RecordBatch) -> _Cells:
-    anime_ids, times, totals = batch["cells"].flatten().flatten()
-    return _Cells(list_sizes(batch["cells"]), anime_ids, as_numpy(times), as_numpy(totals))
+    anime_ids, times, totals = (batch[name].flatten() for name in ("anime_id", "times", "total"))
+    return _Cells(list_sizes(batch["anime_id"]), anime_ids, as_numpy(times), as_numpy(totals))
 
 
 class _UserHistories:
-    """One row per user with all their cells: at most one per title, whose number was checked."""
+    """One row per user, holding their cells as parallel arrays of a length that was checked."""
 
     def __init__(self, cells: DataFrame):
         history = F.collect_list(F.struct("anime_id", "times", "total")).alias("cells")
-        self._rows = materialize(cells.groupBy("user_id").agg(history))
+        rows = cells.groupBy("user_id").agg(history)
+        self._rows = materialize(
+            rows.select("user_id", "cells.anime_id", "cells.times", "cells.total")
+        )
 
     def first_equations(self, settings: AlsSettings, users: DataFrame | None = None) -> DataFrame:
         started = _with_start(self._rows, users, settings)
@@ -133,7 +132,9 @@ class _UserHistories:
 
     def next_equations(self, titles: DataFrame, settings: AlsSettings) -> DataFrame:
         user_terms = _user_terms(titles, settings)
-        return _title_equations(self._rows, lambda batch: solve(user_terms(batch), settings))
+        return _title_equations(
+            self._rows, lambda batch: fitted_vectors(user_terms(batch), settings)
+        )
 
     def fit_users(
         self, titles: DataFrame, settings: AlsSettings, only: DataFrame | None = None

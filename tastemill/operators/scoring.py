@@ -28,7 +28,7 @@ BLOCK_USERS = 100_000
 BLOCK_TITLES = 200_000
 
 # Scores are computed this many at a time, few enough to stay in the processor's cache.
-_SCORES_AT_ONCE = 400_000
+_SCORES_AT_ONCE = 150_000
 
 SCORED = "user_id bigint, list_no int, rank int, anime_id bigint, predicted_rating float"
 _SCORED_COLUMNS = pa.schema(

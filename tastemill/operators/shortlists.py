@@ -6,6 +6,7 @@ anchors, and the probes around each anchor vote on its shortlist. Every user is
 against the anchors and one shortlist, at a cost that does not grow with the catalog.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ from tastemill.operators.ratings import PAIR
 from tastemill.operators.scoring import SCORED, best_titles, title_lists, top_titles
 from tastemill.session import materialize
 
+_PROBES_PER_TASK = 256
+
 
 @dataclass(frozen=True)
 class ShortlistSettings:
@@ -93,7 +96,8 @@ def _probes(model: FactorModel, size: int) -> DataFrame:
     rounded = F.transform(direction, lambda part: F.rint(part * 100) / 100).alias("features")
     shuffled = [F.xxhash64("features", F.lit(model.settings.seed))]
     sample = top_k(model.users.select(rounded).distinct(), size, shuffled)
-    return materialize(sample.select(F.col("rank").cast("bigint").alias("user_id"), "features"))
+    probes = sample.selectExpr("bigint(rank) AS user_id", "features")
+    return materialize(probes.repartition(math.ceil(size / _PROBES_PER_TASK), "user_id"))
 
 
 def _nearest(vectors: np.ndarray, anchors: np.ndarray) -> np.ndarray:

@@ -15,15 +15,20 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-SESSION_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# How queries are run, never what they return. Jobs fill these in wherever a session is silent.
+QUERY_DEFAULTS = {
+    # Split a hot key's partition of a join even if that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ratings compress to under three bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+}
+
+# What only the owner of a session can or should decide.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -38,6 +43,14 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Give the session those of the settings that it leaves unset, and return their names."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from tastemill.functions.numbers import lenient_integer
+from tastemill.session import QUERY_DEFAULTS, fill_in
 from tastemill.sources import csv_files
 from tastemill.sources.outputs import StoredTable, VersionedFolder
 from tastemill.sources.paths import ClusterPath
@@ -49,6 +50,7 @@ class Inputs:
     """
 
     def __init__(self, spark: SparkSession, data: Locations):
+        fill_in(spark, QUERY_DEFAULTS)
         self._spark = spark
         self._locations = data if isinstance(data, Mapping) else locations_in(data)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.operators.deliveries import delivery_ledger, rating_records
+from tastemill.operators.joins import broadcast_if_small
 from tastemill.operators.ratings import PAIR, apply_events, has_ids, is_complete, latest_events
 from tastemill.operators.title_stats import add_totals, mean_rating, taken_back, title_totals
 from tastemill.session import cached
@@ -73,9 +74,10 @@ def stream_title_stats(
 
     def revise(batch: Batch) -> None:
         events = batch.rows
-        before = ratings.join(events, PAIR, "left_semi")
+        pairs = broadcast_if_small(events.select(*PAIR))
+        before = ratings.join(pairs, PAIR, "left_semi")
         if applied.exists:
-            before = apply_events(before, applied.read().join(events, PAIR, "left_semi"))
+            before = apply_events(before, applied.read().join(pairs, PAIR, "left_semi"))
         touched = stats.read().join(events.select("anime_id").distinct(), "anime_id")
         totals = add_totals(touched, taken_back(title_totals(before)), title_totals(events))
         # Statistics go first: until they are committed, a repeated batch needs the old events.

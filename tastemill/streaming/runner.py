@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.session import cached
+from tastemill.session import cached, fill_in
 from tastemill.sources.outputs import Outputs, StoredTable
 
 _STATE_SETTINGS = {
@@ -98,9 +98,7 @@ def run_stream(
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Lend the session the state settings that it lacks; a query copies them when it starts."""
-    lacking = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in lacking:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+    lacking = fill_in(spark, _STATE_SETTINGS)
     try:
         yield
     finally:

@@ -121,9 +121,9 @@ def stop_before_commit(output: str, after: int = 0) -> Iterator[None]:
 
     def stop_or_commit(path: ClusterPath, text: str) -> None:
         if Path(str(path)).match(f"{output}/*/{MARKER}") and next(commits, None) is None:
-            raise RuntimeError("stopped by the test")
+            raise RuntimeError("stopped on purpose")
         create_text(path, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(ClusterPath, "create_text", stop_or_commit)
         yield

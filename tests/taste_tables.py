@@ -31,7 +31,11 @@ def planted(user: int, title: int, chance: random.Random = _random) -> int:
 
 
 RATINGS = [
-    *((user, title, planted(user, title)) for user in USERS for title in _random.sample(TITLES, 25)),
+    *(
+        (user, title, planted(user, title))
+        for user in USERS
+        for title in _random.sample(TITLES, 25)
+    ),
     *((user, HOT_TITLE, 10) for user in range(1000, 2500)),
     *((SEEN_ALL, title, planted(SEEN_ALL, title)) for title in TITLES[3:]),
     *((4, twin, 10) for twin in TWINS),
@@ -45,8 +49,9 @@ RATINGS = [
     (1, None, 5),
 ]
 
+_NEWCOMER_LIST = {title: planted(NEWCOMER, title) for title in range(1, 15)}
 _TYPED_PERSONAL = [
-    *((NEWCOMER, title, f"{mark}.0", mark) for title in range(1, 15) for mark in [planted(0, title)]),
+    *((NEWCOMER, title, f"{mark}.0", mark) for title, mark in _NEWCOMER_LIST.items()),
     (NEWCOMER, 16, "abc", None),
     (NEWCOMER, 4, " 9.9 ", 9),
     (NEWCOMER, 90, "7", 7),

@@ -16,13 +16,14 @@ def expected(spark, taste_data):
     def lookup(title, name):
         if title >= 50:
             return None, "no_payload"
-        outcomes = [("Full", None), (name or None, None), (None, "http_404"), (None, "invalid_json")]
-        return outcomes[title % 4]
+        good = [("Full", None), (name or None, None)]
+        return [*good, (None, "http_404"), (None, "invalid_json")][title % 4]
 
+    picks = rows_of(personal_recommendations(spark, taste_data))
     return [
         (*key, title, rating, f"{title} | {name or ''} | {english or ''} | {rating}")
         + lookup(title, name)
-        for *key, title, name, english, rating in rows_of(personal_recommendations(spark, taste_data))
+        for *key, title, name, english, rating in picks
     ]
 
 

@@ -1,8 +1,9 @@
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tastemill.operators import audiences, estimates
 from tastemill.plans import estimates as jobs
@@ -64,7 +65,8 @@ def test_support_quantiles_lie_at_the_right_ranks(spark, data):
         for row in (row for row in found if row.side == side):
             places = np.flatnonzero(counts == row.approx_count) + 1
             assert row.num_ids == len(counts)
-            assert np.abs(places - len(counts) * row.per_mille / 1000).min() <= len(counts) / 1000 + 1
+            wanted = len(counts) * row.per_mille / 1000
+            assert np.abs(places - wanted).min() <= len(counts) / 1000 + 1
 
 
 def test_sampled_means_are_close_or_exact(spark, data):
@@ -105,14 +107,12 @@ def test_estimated_overlaps_find_the_strong_pairs(spark, data):
 
 def test_overlaps_of_audiences_far_larger_than_their_samples(spark):
     spans = {1: (0, 60_000), 2: (0, 60_000), 3: (30_000, 90_000), 4: (0, 15_000), 5: (0, 49)}
-    audience = F.when(F.lit(False), False)
-    for title, span in spans.items():
-        audience = audience.when(F.col("anime_id") == title, F.col("id").between(span[0], span[1] - 1))
-    ratings = (
-        spark.range(90_000)
-        .withColumn("anime_id", F.explode(F.lit(list(spans)).cast("array<bigint>")))
-        .where(audience)
-        .selectExpr("id AS user_id", "anime_id", "5 AS rating")
+    ratings = reduce(
+        DataFrame.union,
+        (
+            spark.range(*span).selectExpr("id AS user_id", f"{title}L AS anime_id", "5 AS rating")
+            for title, span in spans.items()
+        ),
     )
     found = rows_of(audiences.estimated_overlaps(ratings, 0.15, 50, 1024, seed=42))
     expected = {(1, 2): 1, (1, 3): 1 / 3, (2, 3): 1 / 3, (1, 4): 1 / 4, (2, 4): 1 / 4}

@@ -1,4 +1,5 @@
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -71,7 +72,7 @@ def test_ranking_quality_compares_picked_with_ideal_titles(spark, taste_data, pr
 
 def test_parameter_search_saves_the_lowest_error(spark, taste_data, vectors, tmp_path):
     found = rows_of(evaluation.als_parameter_search(spark, taste_data, tmp_path))
-    assert [row[:2] for row in found] == [(k, reg) for k in (4, 8, 16) for reg in (0.05, 0.15, 0.45)]
+    assert [row[:2] for row in found] == list(product((4, 8, 16), (0.05, 0.15, 0.45)))
 
     users, titles = vectors
     scorable = [row for row in HELD_OUT if row[0] in users and row[1] in titles]

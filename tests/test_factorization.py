@@ -43,9 +43,8 @@ def after_one_iteration(spark, taste_data):
 
 
 def test_training_alternates_exact_solutions(
-    spark, taste_data, after_one_iteration, either_join, monkeypatch
+    spark, taste_data, after_one_iteration, either_join, many_partitions, monkeypatch
 ):
-    monkeypatch.setattr(rating_matrix, "ROWS_PER_TASK", 1000)
     monkeypatch.setattr(least_squares, "MAX_HELD_TERMS", 2000)
     users, titles = vectors_by_side(modelling.als_train(spark, taste_data))
     expected_users, expected_titles = iterate_by_hand(MERGED, after_one_iteration[USER], 2)
@@ -67,18 +66,22 @@ def test_saved_model_keeps_factors_counts_and_settings(spark, taste_data, tmp_pa
     assert rows_of(report) == [(len(rows), len(MERGED) - len(rows))]
 
 
-def test_factors_follow_from_rows_and_seed_alone(spark):
-    def fit(rows, partitions, seed):
-        ratings = spark.createDataFrame(arrow_table("ratings", rows)).repartition(partitions)
-        return rows_of(train(ratings, AlsSettings(iterations=2, seed=seed)).factors())
+def test_factors_follow_from_rows_and_seed_alone(
+    spark, medium_data, session_setting, many_partitions
+):
+    def fit(partitions, seed):
+        session_setting("spark.sql.shuffle.partitions", partitions)
+        ratings = Inputs(spark, medium_data).read("ratings").repartition(partitions)
+        return rows_of(train(ratings, AlsSettings(seed=seed)).factors())
 
-    assert fit(RATINGS, 1, seed=5) == fit(RATINGS[::-1], 7, seed=5) != fit(RATINGS, 1, seed=6)
+    assert fit(1, seed=5) == fit(7, seed=5) != fit(1, seed=6)
 
 
 def test_objective_is_that_of_mllib(spark, taste_data):
     ratings = Inputs(spark, taste_data).read("ratings").dropna()
     ratings = ratings.where(F.greatest("user_id", "anime_id") < 2**31)
-    fitted = ALS(userCol="user_id", itemCol="anime_id", rank=8, maxIter=3, regParam=0.15).fit(ratings)
+    estimator = ALS(userCol="user_id", itemCol="anime_id", rank=8, maxIter=3, regParam=0.15)
+    fitted = estimator.fit(ratings)
 
     titles = fitted.itemFactors.toDF("anime_id", "features")
     users = fold_in(ratings, FactorModel(AlsSettings(), fitted.userFactors, titles))
@@ -88,14 +91,15 @@ def test_objective_is_that_of_mllib(spark, taste_data):
 
 
 def test_copies_of_one_user_are_collapsed_before_they_meet(spark, monkeypatch):
-    monkeypatch.setattr(rating_matrix, "ROWS_PER_TASK", 1000)
-    rows = complete(RATINGS) + [(77, 1 + copy % 5, 1 + copy % 7) for copy in range(3000)]
+    monkeypatch.setattr(rating_matrix, "MAX_ROWS_PER_USER", 1000)
+    rows = complete(RATINGS) + [(7777, 1 + copy % 5, 1 + copy % 7) for copy in range(3000)]
     ratings = spark.createDataFrame(arrow_table("ratings", rows))
 
-    def shuffles(ratings):
-        return plan_of(rating_matrix.cells_by_user(ratings)).count("Exchange hashpartitioning")
+    cells, num_titles = rating_matrix.measured_cells(ratings)
+    assert (cells.where("user_id = 7777").count(), num_titles) == (5, len({row[1] for row in rows}))
+    ordinary_cells, _ = rating_matrix.measured_cells(ratings.where("user_id != 7777"))
+    assert "Exchange" not in plan_of(ordinary_cells)
 
-    assert (shuffles(ratings.where("user_id != 77")), shuffles(ratings)) == (1, 2)
     users, titles = vectors_by_side(train(ratings, AlsSettings(iterations=1)).factors())
     assert_same_vectors(users, fit_side(rows, USER, titles))
 

@@ -169,7 +169,7 @@ def test_failed_lookups_are_delivered_apart_and_in_order(spark, odd_data, tmp_pa
     picks = enrichment.enrich_recommendations(spark, odd_data, tmp_path)
     path = Outputs(spark, tmp_path).folder("enriched_picks").latest.path
     good, failed = (
-        spark.read.parquet(f"{path}/picks/lookup={result}").collect() for result in ("good", "failed")
+        spark.read.parquet(f"{path}/picks/lookup={name}").collect() for name in ("good", "failed")
     )
     assert len(good) + len(failed) == picks.count()
     assert [(row.pick_no, row.title) for row in good[:3]] == [(1, "Full"), (2, "Full"), (3, None)]

@@ -20,7 +20,7 @@ def version_names(folder: Path) -> list[str]:
 
 
 @pytest.mark.parametrize("max_change_sets", [outputs.MAX_CHANGE_SETS, 1])
-def test_upserts_replace_and_delete_whole_keys(spark, tmp_path, pairs, monkeypatch, max_change_sets):
+def test_upserts_replace_and_delete_by_key(spark, tmp_path, pairs, monkeypatch, max_change_sets):
     monkeypatch.setattr(outputs, "MAX_CHANGE_SETS", max_change_sets)
     table = StoredTable(spark, tmp_path)
     table.append(pairs((1, "a"), (1, "a"), (2, "b"), (None, "no key")))

@@ -69,7 +69,7 @@ def test_candidates_are_the_highest_dot_products(spark, taste_data, pools):
     assert rows_of(recommending.als_candidates(spark, taste_data)) == in_order(expected)
 
 
-def test_picks_are_exported_in_order_and_intact(spark, taste_data, pools, tmp_path, many_partitions):
+def test_picks_are_exported_in_order_intact(spark, taste_data, pools, tmp_path, many_partitions):
     picks = rows_of(recommending.personal_recommendations(spark, taste_data, tmp_path))
     assert picks == exported(pools)
     assert len([pick for pick in picks if pick[0] == SEEN_ALL]) < 10
@@ -132,7 +132,7 @@ def test_every_user_gets_the_best_unseen_titles(spark, taste_data, either_join,
     monkeypatch.setattr(scoring, "BLOCK_USERS", 600)
     monkeypatch.setattr(scoring, "BLOCK_TITLES", 10)
     users, titles = vectors_by_side(modelling.als_train(spark, taste_data))
-    lists = (lists_from(user, ranked(vector, titles), TYPES, SEEN) for user, vector in users.items())
+    lists = (lists_from(user, ranked(users[user], titles), TYPES, SEEN) for user in users)
     found = rows_of(recommending.all_user_recommendations(spark, taste_data))
     assert_same_rows(found, in_order(pick for picks in lists for pick in picks), 1e-6)
 
@@ -201,4 +201,4 @@ def test_shortlists_find_nearly_all_best_titles(spark, small_data, tmp_path):
         recalls.append(np.mean(listed >= np.sort(scores)[-50]))
     assert np.mean(recalls) > 0.98
     reported = Outputs(spark, tmp_path).table("shortlist_recall").read().first()
-    assert (reported.num_users, reported.recall) == (1000, pytest.approx(np.mean(recalls), abs=0.01))
+    assert tuple(reported) == pytest.approx((1000, np.mean(recalls)), abs=0.01)

@@ -124,13 +124,13 @@ def test_model_is_replaced_once_when_tastes_change(spark, tmp_path):
         return 1 if has_soured and title < 30 else taste_tables.planted(user, title, chance)
 
     # From the second fortnight on, everybody dislikes half of the titles.
-    feed = [
-        (number, *pair, mark(*pair, has_soured=period > 0), at(days=14 * period), at(days=14 * period))
-        for number, pair in enumerate(pairs[6000:])
-        for period in [number // 1500]
-    ]
+    feed = []
+    for number, pair in enumerate(pairs[6000:]):
+        moment = at(days=number // 1500 * 14)
+        feed.append((number, *pair, mark(*pair, has_soured=number >= 1500), moment, moment))
     ratings = [(*pair, mark(*pair)) for pair in pairs[:6000]]
-    data, output = write_tables(tmp_path / "data", ratings=ratings, rating_feed=feed), tmp_path / "out"
+    data = write_tables(tmp_path / "data", ratings=ratings, rating_feed=feed)
+    output = tmp_path / "output"
     settings = {"als": AlsSettings(rank=3), "rules": RolloverRules(tolerance=0.25)}
 
     with stop_before_commit("model_checks", after=2):

@@ -41,7 +41,8 @@ def test_a_late_batch_of_older_events_undoes_nothing(spark, odd_data, tmp_path):
     newer = [event for event in RATING_FEED if event not in older]
     first = write_tables(tmp_path / "first", ratings=RATINGS, rating_feed=newer)
     upkeep.ratings_upsert(spark, first, tmp_path)
-    result = upkeep.ratings_upsert(spark, write_tables(tmp_path / "late", rating_feed=older), tmp_path)
+    late = write_tables(tmp_path / "late", rating_feed=older)
+    result = upkeep.ratings_upsert(spark, late, tmp_path)
     assert_matches_sql(result, upkeep_sql.RATINGS_UPSERT, odd_data)
 
 
