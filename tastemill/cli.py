@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from tastemill.jobs import JOBS, Job
 from tastemill.session import build_session
-from tastemill.sources.inputs import InputError, locations_in
+from tastemill.sources.inputs import MODEL, InputError, locations_in
 from tastemill.sources.outputs import Outputs, VersionedFolder
 from tastemill.sources.schemas import SCHEMAS
 
@@ -106,6 +106,7 @@ def _value(options: argparse.Namespace, name: str, default: Any) -> Any:
 
 def _table_location(text: str) -> tuple[str, str]:
     name, _, location = text.partition("=")
-    if name not in SCHEMAS or not location:
-        raise argparse.ArgumentTypeError(f"expected TABLE=LOCATION for one of {', '.join(SCHEMAS)}")
+    known = [*SCHEMAS, MODEL]
+    if name not in known or not location:
+        raise argparse.ArgumentTypeError(f"expected TABLE=LOCATION for one of {', '.join(known)}")
     return name, location

@@ -1,9 +1,12 @@
 """Moving vectors between Arrow batches and numpy inside tasks."""
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Batches = Iterable[pa.RecordBatch]
 Rows = pa.RecordBatch | pa.Table
 
 

@@ -32,6 +32,7 @@ MEMBERS_PER_TASK = 20_000_000
 TILES_PER_MERGE = 64
 STEPS_AT_ONCE = 50_000
 
+_BAND_ROWS = 32
 _TILE = ["row_block", "column_block"]
 _PARTIAL_TILE = "row_block int, column_block int, share int, counts binary"
 _OVERLAPS = "anime_id bigint, other_id bigint, num_common bigint, overlap double"
@@ -105,28 +106,29 @@ def _overlaps(
     blocks = blocks.drop("size")
 
     cores = members.sparkSession.sparkContext.defaultParallelism
+    num_tiles = math.comb(num_blocks + 1, 2)
     num_shares = max(
-        math.ceil(2 * num_members / num_blocks / MEMBERS_PER_TASK),
-        math.ceil(2 * cores / math.comb(num_blocks + 1, 2)),
+        math.ceil(2 * num_members / num_blocks / MEMBERS_PER_TASK), math.ceil(cores / num_tiles)
     )
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, tile = _summed_tile(batches, width)
         one, other = tile["row_titles"][0].values, tile["column_titles"][0].values
-        yield _chosen_pairs(counts, one, other, min_audience, choose)
+        yield from _chosen_pairs(counts, one, other, min_audience, choose)
         if tile["row_block"][0] != tile["column_block"][0]:
-            yield _chosen_pairs(counts.T, other, one, min_audience, choose)
+            yield from _chosen_pairs(counts.T.copy(), other, one, min_audience, choose)
 
     return (
-        _partial_tiles(baskets, width, num_shares)
+        _partial_tiles(baskets, width, num_tiles, num_shares)
         .join(blocks.toDF("row_block", "row_titles"), "row_block")
         .join(blocks.toDF("column_block", "column_titles"), "column_block")
+        .repartition(num_tiles, *_TILE)
         .groupBy(*_TILE)
         .applyInArrow(finish, _OVERLAPS)
     )
 
 
-def _partial_tiles(baskets: DataFrame, width: int, num_shares: int) -> DataFrame:
+def _partial_tiles(baskets: DataFrame, width: int, num_tiles: int, num_shares: int) -> DataFrame:
     """Count each tile per share of the users, and add these up until few are left per tile."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,13 +141,15 @@ def _partial_tiles(baskets: DataFrame, width: int, num_shares: int) -> DataFrame
         counts, tile = _summed_tile(batches, width)
         yield _tile_row(tile, counts)
 
-    # The product is symmetric, so tiles below the diagonal are left out.
+    # The product is symmetric, so tiles below the diagonal are left out. Partitions are set by
+    # hand here, because Spark would size them by their few bytes and not by their work.
     tiles = (
         baskets.toDF("user_id", "row_block", "row_slots")
         .join(baskets.toDF("user_id", "column_block", "column_slots"), "user_id")
         .where("row_block < column_block OR (row_block = column_block AND size(row_slots) > 1)")
         .withColumn("share", F.pmod(F.xxhash64("user_id"), F.lit(num_shares)).cast("int"))
         .drop("user_id")
+        .repartition(num_tiles * num_shares, *_TILE, "share")
         .groupBy(*_TILE, "share")
         .applyInArrow(count, _PARTIAL_TILE)
     )
@@ -196,24 +200,27 @@ def _chosen_pairs(
     others: pa.StructArray,
     min_audience: int,
     choose: Chooser,
-) -> pa.RecordBatch:
-    ids, audiences, members = (as_numpy(column)[:, None] for column in titles.flatten())
+) -> Iterator[pa.RecordBatch]:
+    """Turn a finished tile into overlaps, a band of rows at a time, and pass on the chosen ones."""
     other_ids, other_audiences, other_members = map(as_numpy, others.flatten())
-    counts = counts[: len(titles), : len(others)]
-    # Shared members are found at the rate of the larger audience's sample; 1 without sampling.
-    scale = np.where(
-        audiences >= other_audiences, audiences / members, other_audiences / other_members
-    )
-    smaller = np.minimum(audiences, other_audiences)
-    common = np.minimum(counts * scale, smaller)
-    overlaps = common / (audiences + other_audiences - common)
-    overlaps[(counts == 0) | (ids == other_ids) | (smaller < min_audience)] = -np.inf
-    rows, columns, *_ = choose(overlaps)
-    return pa.record_batch(
-        {
-            "anime_id": ids[rows, 0],
-            "other_id": other_ids[columns],
-            "num_common": counts[rows, columns],
-            "overlap": overlaps[rows, columns],
-        }
-    )
+    for first in range(0, len(titles), _BAND_ROWS):
+        band = titles.slice(first, _BAND_ROWS)
+        ids, audiences, members = (as_numpy(column)[:, None] for column in band.flatten())
+        shared = counts[first : first + len(band), : len(others)]
+        # Shared members are found at the rate of the larger audience's sample; 1 without sampling.
+        scale = np.where(
+            audiences >= other_audiences, audiences / members, other_audiences / other_members
+        )
+        smaller = np.minimum(audiences, other_audiences)
+        common = np.minimum(shared * scale, smaller)
+        overlaps = common / (audiences + other_audiences - common)
+        counts_as_pair = (shared > 0) & (ids != other_ids) & (smaller >= min_audience)
+        rows, columns, *_ = choose(np.where(counts_as_pair, overlaps, -np.inf))
+        yield pa.record_batch(
+            {
+                "anime_id": ids[rows, 0],
+                "other_id": other_ids[columns],
+                "num_common": shared[rows, columns],
+                "overlap": overlaps[rows, columns],
+            }
+        )

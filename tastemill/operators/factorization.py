@@ -13,14 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.model import AlsSettings, FactorModel
-from tastemill.operators.arrays import as_matrix
-from tastemill.operators.least_squares import (
-    Batches,
-    equations_by_join,
-    rating_cells,
-    solved,
-    unpacked,
-)
+from tastemill.operators.arrays import Batches, as_matrix
+from tastemill.operators.least_squares import equations_by_join, rating_cells, solved, unpacked
 from tastemill.operators.rating_matrix import RatingMatrix, rating_matrix
 from tastemill.operators.ratings import complete_rows
 from tastemill.session import materialize

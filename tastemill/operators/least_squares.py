@@ -18,11 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.model import AlsSettings
-from tastemill.operators.arrays import as_lists, as_matrix, as_numpy, runs
+from tastemill.operators.arrays import Batches, as_lists, as_matrix, as_numpy, runs
 from tastemill.operators.ratings import PAIR, complete_rows
 
-Batches = Iterable[pa.RecordBatch]
-
 # Ids, and a row of terms for each.
 Equations = tuple[np.ndarray, np.ndarray]
 

@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import seeded_fraction
 from tastemill.model import AlsSettings
-from tastemill.operators.arrays import as_matrix, as_numpy, list_sizes
+from tastemill.operators.arrays import Batches, as_matrix, as_numpy, list_sizes
 from tastemill.operators.joins import fits_broadcast
 from tastemill.operators.least_squares import (
-    Batches,
     combined,
     equation_schema,
     equations_by_join,

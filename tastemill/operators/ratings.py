@@ -7,6 +7,9 @@ from tastemill.functions.numbers import lenient_integer
 
 PAIR = ["user_id", "anime_id"]
 
+# The most user ids that are written into a filter.
+MAX_PUSHED_USERS = 500
+
 
 def has_ids() -> Column:
     """Whether a row names both its user and its title."""
@@ -54,6 +57,16 @@ def for_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     return rows.join(distinct_users(users), "user_id", "left_semi")
 
 
+def skip_to_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """``rows``, with a filter on the listed users' ids if there are only a few.
+
+    It goes before a join with those users and does not change the join's result. Unlike the join,
+    the filter reaches Parquet, which then skips the row groups that hold none of these users.
+    """
+    ids = [row.user_id for row in distinct_users(users).take(MAX_PUSHED_USERS + 1)]
+    return rows.where(F.col("user_id").isin(ids)) if len(ids) <= MAX_PUSHED_USERS else rows
+
+
 def seen_pairs(ratings: DataFrame) -> DataFrame:
     """Each user and title that has a row, whatever its rating."""
     return ratings.where(has_ids()).select(*PAIR).distinct()

@@ -13,15 +13,9 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import dot
 from tastemill.model import FactorModel
-from tastemill.operators.arrays import as_lists, as_matrix
+from tastemill.operators.arrays import Batches, as_lists, as_matrix
 from tastemill.operators.joins import lookup_side
-from tastemill.operators.least_squares import (
-    Batches,
-    equations_by_join,
-    rating_cells,
-    solve,
-    summed,
-)
+from tastemill.operators.least_squares import equations_by_join, rating_cells, solve, summed
 from tastemill.session import materialize
 
 

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import dot, unit_vector
 from tastemill.model import FactorModel
-from tastemill.operators.arrays import Rows, as_matrix, as_numpy, best_per_row, list_sizes
+from tastemill.operators.arrays import Batches, Rows, as_matrix, as_numpy, best_per_row, list_sizes
 from tastemill.operators.joins import fits_broadcast, lookup_side
-from tastemill.operators.least_squares import Batches
 from tastemill.operators.ranking import top_k
 from tastemill.operators.ratings import has_ids
 from tastemill.session import materialize

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import unit_vector
 from tastemill.model import FactorModel
-from tastemill.operators.arrays import as_matrix
+from tastemill.operators.arrays import Batches, as_matrix
 from tastemill.operators.joins import fits_broadcast
-from tastemill.operators.least_squares import Batches
 from tastemill.operators.ranking import top_k
 from tastemill.operators.ratings import PAIR
 from tastemill.operators.scoring import SCORED, best_titles, title_lists, top_titles

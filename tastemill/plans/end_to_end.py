@@ -11,9 +11,9 @@ from tastemill.model import AlsSettings
 from tastemill.operators import metadata
 from tastemill.operators.pick_lists import with_report_headers
 from tastemill.operators.selection import ListRules, for_export
-from tastemill.plans.recommending import TargetUsers
+from tastemill.plans.steps import TargetUsers
 from tastemill.sources import exports
-from tastemill.sources.inputs import Inputs, Locations
+from tastemill.sources.inputs import MODEL, Inputs, Locations
 from tastemill.sources.model_store import ModelStore
 from tastemill.sources.outputs import Outputs, Version
 from tastemill.sources.schemas import LIST_FOLDERS, PICK_COLUMNS
@@ -63,7 +63,7 @@ class _Stages:
         self._models = ModelStore(self._folders["train"])
 
     def train(self) -> DataFrame:
-        sources = [asdict(self._als), *self._inputs.fingerprint(*_TRAINING_TABLES)]
+        sources = [asdict(self._als), *self._inputs.fingerprint(*_TRAINING_TABLES, MODEL)]
         if notes := self._notes_if_due("train", *sources):
             self._models.save(TargetUsers(self._inputs).model(self._als), **notes)
         return self._models.load().factors()

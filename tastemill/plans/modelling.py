@@ -14,6 +14,7 @@ from tastemill.operators.holdout import HOLD_OUT_ONE_IN
 from tastemill.operators.ratings import apply_events, for_users, latest_events, merge_ratings
 from tastemill.operators.segments import segment_users
 from tastemill.operators.title_stats import title_stats
+from tastemill.plans.steps import merged_ratings, model_of
 from tastemill.session import materialize, small_table
 from tastemill.sources.inputs import Inputs, Locations
 from tastemill.sources.model_store import ModelStore
@@ -36,7 +37,7 @@ def als_train(
     ``training_rows`` tells how many rows were dropped for a null.
     """
     inputs, outputs = Inputs(spark, data), Outputs(spark, output)
-    merged = merge_ratings(inputs.read("ratings"), inputs.read("personal_ratings"))
+    merged = merged_ratings(inputs)
     outputs.table("training_rows").replace(training_row_counts(merged))
     return ModelStore(outputs.folder("model")).save(train(merged, als)).factors()
 
@@ -100,7 +101,7 @@ def als_convergence(
     from where a stopped run with the same inputs and model resumes; the last becomes ``model``.
     """
     inputs, outputs = Inputs(spark, data), Outputs(spark, output)
-    merged = merge_ratings(inputs.read("ratings"), inputs.read("personal_ratings"))
+    merged = merged_ratings(inputs)
     progress = outputs.folder("iterations")
     run = [als.rank, als.regularisation, als.seed, tolerance]
     run += inputs.fingerprint("ratings", "personal_ratings")
@@ -132,9 +133,7 @@ def taste_segments(
     min_ratings: int = 5,
 ) -> DataFrame:
     """Group the users who have rated enough into audiences of like taste."""
-    inputs = Inputs(spark, data)
-    model = train(merge_ratings(inputs.read("ratings"), inputs.read("personal_ratings")), als)
-    return segment_users(model, num_segments, min_ratings)
+    return segment_users(model_of(Inputs(spark, data), als), num_segments, min_ratings)
 
 
 def rating_bias_model(

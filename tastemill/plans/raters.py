@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.operators import raters
-from tastemill.operators.ratings import for_users, merge_ratings, seen_pairs
+from tastemill.operators.ratings import for_users, seen_pairs
+from tastemill.plans.steps import merged_ratings
 from tastemill.sources.inputs import Inputs, Locations
 
 
 def seen_titles(spark: SparkSession, data: Locations) -> DataFrame:
     """The titles that each target user has any row for, which no recommender should offer."""
     inputs = Inputs(spark, data)
-    merged = merge_ratings(inputs.read("ratings"), inputs.read("personal_ratings"))
-    return seen_pairs(for_users(merged, inputs.read("target_users")))
+    return seen_pairs(for_users(merged_ratings(inputs), inputs.read("target_users")))
 
 
 def user_rating_stats(spark: SparkSession, data: Locations) -> DataFrame:

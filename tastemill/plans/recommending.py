@@ -1,52 +1,32 @@
-"""Jobs that choose titles for users, and that explain the choice."""
+"""Jobs that choose titles for users, and that explain the choice.
+
+Those that need a factor model train one, unless ``data`` names a saved ``model``.
+"""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.model import AlsSettings, FactorModel
+from tastemill.model import AlsSettings
 from tastemill.operators import selection
 from tastemill.operators.audiences import nearest_audiences
 from tastemill.operators.audits import merge_counts
-from tastemill.operators.factorization import train
 from tastemill.operators.ranking import top_k
-from tastemill.operators.ratings import distinct_users, for_users, merge_ratings
+from tastemill.operators.ratings import distinct_users
 from tastemill.operators.reasons import contributions
 from tastemill.operators.scoring import top_titles
 from tastemill.operators.selection import LIST_LENGTH, POOL_SIZE, ListRules
 from tastemill.operators.shortlists import Shortlists, ShortlistSettings
 from tastemill.operators.title_stats import PRIOR_WEIGHT, damped_order, damped_stats
 from tastemill.plans.similarity import MIN_AUDIENCE, NUM_NEIGHBOURS
+from tastemill.plans.steps import TargetUsers, merged_ratings, model_of
 from tastemill.session import materialize
 from tastemill.sources.exports import personal_list_files
 from tastemill.sources.inputs import Inputs, Locations
 from tastemill.sources.outputs import Outputs
 
 
-class TargetUsers:
-    """The users to recommend for, and the steps that lead from the input tables to their picks."""
-
-    def __init__(self, inputs: Inputs):
-        self.users = inputs.read("target_users")
-        self.community = inputs.read("ratings")
-        self.personal = inputs.read("personal_ratings")
-        self._merged = merge_ratings(self.community, self.personal)
-
-    def own_ratings(self) -> DataFrame:
-        """Their rows in either rating table, with or without a usable rating."""
-        return for_users(self._merged, self.users)
-
-    def model(self, als: AlsSettings) -> FactorModel:
-        """A model of everybody's ratings, with user vectors for the target users."""
-        return train(self._merged, als, only_users=self.users)
-
-    def picks(self, model: FactorModel, catalog: DataFrame, rules: ListRules) -> DataFrame:
-        """The unseen series and films among each user's highest-scored titles."""
-        pool = top_titles(model.users, model.titles, rules.pool_size)
-        return selection.picks_from_pool(pool, catalog, self.own_ratings(), rules.list_length)
-
-
 def personal_recommendations(
     spark: SparkSession,
     data: Locations,
@@ -64,7 +44,7 @@ def personal_recommendations(
     targets, catalog = TargetUsers(inputs), inputs.read("anime_catalog")
     picks = targets.picks(targets.model(als), catalog, rules)
     picks = materialize(selection.for_export(picks, catalog))
-    audit = merge_counts(targets.community, targets.personal, targets.users)
+    audit = merge_counts(inputs.read("ratings"), inputs.read("personal_ratings"), targets.users)
     export = Outputs(spark, output).folder("export")
     export.publish({**personal_list_files(picks), "merge_counts": audit})
     return picks
@@ -171,9 +151,9 @@ def all_user_recommendations(
 ) -> DataFrame:
     """Store full lists of unseen series and films for every user as ``all_user_lists``, by type."""
     inputs = Inputs(spark, data)
-    merged = merge_ratings(inputs.read("ratings"), inputs.read("personal_ratings"))
-    model = train(merged, als)
-    lists = selection.full_lists(model, inputs.read("anime_catalog"), merged, list_length)
+    lists = selection.full_lists(
+        model_of(inputs, als), inputs.read("anime_catalog"), merged_ratings(inputs), list_length
+    )
     return Outputs(spark, output).table("all_user_lists").replace(lists, partition_by=["type"])
 
 
@@ -192,7 +172,7 @@ def approx_all_user_candidates(
     The table ``shortlist_recall`` tells how nearly, measured exactly on a sample of users.
     """
     inputs = Inputs(spark, data)
-    model = train(merge_ratings(inputs.read("ratings"), inputs.read("personal_ratings")), als)
+    model = model_of(inputs, als)
     model = replace(model, users=materialize(model.users))
     search = replace(search, shortlist_size=max(search.shortlist_size, pool_size))
     shortlists = Shortlists(model, search)
@@ -212,8 +192,8 @@ def fallback_recommendations(
     """Unseen series and films by damped community score, even for users whom no model knows."""
     inputs = Inputs(spark, data)
     targets, catalog = TargetUsers(inputs), inputs.read("anime_catalog")
-    best = top_k(damped_stats(targets.community, prior_weight), rules.pool_size, damped_order())
-    pool = best.withColumnRenamed("damped_rating", "score")
+    scored = damped_stats(inputs.read("ratings"), prior_weight)
+    pool = top_k(scored, rules.pool_size, damped_order()).withColumnRenamed("damped_rating", "score")
     picks = selection.picks_from_shared_pool(
         pool, targets.users, catalog, targets.own_ratings(), rules.list_length
     )
@@ -233,7 +213,7 @@ def neighbour_recommendations(
     inputs = Inputs(spark, data)
     targets = TargetUsers(inputs)
     own = materialize(targets.own_ratings())
-    neighbours = nearest_audiences(targets.community, num_neighbours, min_audience)
+    neighbours = nearest_audiences(inputs.read("ratings"), num_neighbours, min_audience)
     scored = selection.neighbour_scores(own, neighbours, liked_from)
     order = [F.round("score", 9).desc(), "anime_id"]
     picks = selection.best_unseen(scored, inputs.read("anime_catalog"), own, list_length, order)

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.model import DEFAULT_SEED, AlsSettings
 from tastemill.operators.audiences import estimated_overlaps, nearest_audiences
-from tastemill.operators.factorization import train
 from tastemill.operators.leaderboards import well_supported
-from tastemill.operators.ratings import merge_ratings
 from tastemill.operators.scoring import similar_titles
+from tastemill.plans.steps import model_of
 from tastemill.sources.inputs import Inputs, Locations
 
 NUM_NEIGHBOURS = 10
@@ -24,10 +23,10 @@ def als_similar_titles(
 ) -> DataFrame:
     """More like this: each well-rated catalog title's nearest titles in factor space."""
     inputs = Inputs(spark, data)
-    model = train(merge_ratings(inputs.read("ratings"), inputs.read("personal_ratings")), als)
+    model = model_of(inputs, als)
     titles = well_supported(model.titles, min_ratings)
     catalogued = titles.join(inputs.read("anime_catalog"), "anime_id", "left_semi")
-    return similar_titles(catalogued, als.rank, k)
+    return similar_titles(catalogued, model.settings.rank, k)
 
 
 def similar_titles_by_audience(

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.operators.deliveries import judged_catalog_records, merge_catalog, rating_records
-from tastemill.operators.ratings import PAIR, has_ids, latest_events, merge_ratings, newer_events
+from tastemill.operators.ratings import PAIR, has_ids, latest_events, newer_events
 from tastemill.operators.title_stats import add_totals, mean_rating, title_totals
+from tastemill.plans.steps import merged_ratings
 from tastemill.session import materialize
 from tastemill.sources.inputs import Inputs, Locations
 from tastemill.sources.outputs import Outputs
@@ -17,8 +18,7 @@ from tastemill.sources.outputs import Outputs
 
 def ratings_union(spark: SparkSession, data: Locations, output: str | None = None) -> DataFrame:
     """Store the community's and the users' personal ratings together as ``merged_ratings``."""
-    inputs = Inputs(spark, data)
-    merged = merge_ratings(inputs.read("ratings"), inputs.read("personal_ratings"))
+    merged = merged_ratings(Inputs(spark, data))
     return Outputs(spark, output).table("merged_ratings").replace(merged)
 
 

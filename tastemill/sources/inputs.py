@@ -1,6 +1,7 @@
 """Finding a job's input tables and reading them with their declared schemas."""
 
 import os
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from tastemill.functions.numbers import lenient_integer
-from tastemill.session import QUERY_DEFAULTS, fill_in
+from tastemill.model import FactorModel
+from tastemill.session import QUERY_DEFAULTS, fill_in, small_table
 from tastemill.sources import csv_files
+from tastemill.sources.model_store import ModelStore
 from tastemill.sources.outputs import StoredTable, VersionedFolder
 from tastemill.sources.paths import ClusterPath
 from tastemill.sources.records import csv_records, named_fields
@@ -23,6 +26,8 @@ from tastemill.sources.schemas import (
 
 Locations = str | os.PathLike | Mapping[str, str]
 
+MODEL = "model"
+
 # How each table that may be given as plain CSV is laid out.
 _CSV_LAYOUTS = {
     "anime_catalog": {"multiline": True},
@@ -31,6 +36,7 @@ _CSV_LAYOUTS = {
     "target_users": {"names": ("user_id",)},
 }
 _CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
+_USER_IDS = re.compile(r"[0-9]+(,[0-9]+)*")
 
 
 class InputError(ValueError):
@@ -47,6 +53,7 @@ class Inputs:
 
     ``data`` is a folder of ``<name>.parquet`` tables, or a mapping from table name to location.
     A location is a Parquet file or folder, a CSV file or folder, or the output of another job.
+    ``target_users`` may also be ids with commas between, and ``model`` may name a saved model.
     """
 
     def __init__(self, spark: SparkSession, data: Locations):
@@ -74,6 +81,15 @@ class Inputs:
             return _conform(csv_files.watch_whole_files(self._spark, location, **options), name)
         return self._spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(location)
 
+    def saved_model(self) -> FactorModel | None:
+        """The model to use in place of training one, if the caller named one."""
+        if MODEL not in self._locations:
+            return None
+        store = ModelStore(VersionedFolder(self._spark, self._location(MODEL)))
+        if not store.exists:
+            raise InputError(f"no model has been saved at {self._location(MODEL)}")
+        return store.load()
+
     def catalog_text(self) -> DataFrame:
         """Delivered catalog records as text, with six columns renamed and the others kept."""
         if self._format("catalog_files") == "csv":
@@ -104,7 +120,8 @@ class Inputs:
 
     def fingerprint(self, *names: str) -> list[str]:
         """What tells a restarted job whether its inputs are still those it began with."""
-        return [ClusterPath(self._spark, self._location(name)).fingerprint() for name in names]
+        locations = [self._location(name) for name in names if name in self._locations]
+        return [ClusterPath(self._spark, location).fingerprint() for location in locations]
 
     def _location(self, name: str) -> str:
         if name not in self._locations:
@@ -125,7 +142,11 @@ class Inputs:
         return "parquet" if first.endswith(".parquet") else "csv"
 
     def _read_as_found(self, name: str) -> DataFrame:
-        spark, location, kind = self._spark, self._location(name), self._format(name)
+        spark, location = self._spark, self._location(name)
+        if name == "target_users" and _USER_IDS.fullmatch(location):
+            users = [{"user_id": int(user)} for user in location.split(",")]
+            return small_table(spark, users, SCHEMAS[name])
+        kind = self._format(name)
         if kind == "parquet":
             return spark.read.parquet(location)
         if name.endswith("_files"):

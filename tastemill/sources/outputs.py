@@ -73,7 +73,9 @@ class VersionedFolder:
         self._root = ClusterPath(spark, root)
         self._created: dict[str, OwnFolder] = {}
         self._recent: list[Version] = []
-        self.latest: Version | None = self._find_latest()
+        names = self._version_names()
+        self._last_number = int(names[-1][1:]) if names else 0
+        self.latest: Version | None = self._newest_committed(names)
 
     def publish(
         self,
@@ -87,7 +89,8 @@ class VersionedFolder:
 
         ``partition_by`` names the columns by which a dataset is split into folders.
         """
-        name = f"v{max((int(used[1:]) for used in self._version_names()), default=0) + 1:08d}"
+        self._last_number += 1
+        name = f"v{self._last_number:08d}"
         folder = self._created[name] = (self._root / name).create_folder()
         schemas = dict(self.latest.schemas) if uses else {}
         writes = []
@@ -118,8 +121,8 @@ class VersionedFolder:
     def _version(self, name: str, marker: str) -> Version:
         return Version(self._spark, str(self._root), name, **json.loads(marker))
 
-    def _find_latest(self) -> Version | None:
-        for name in reversed(self._version_names()):
+    def _newest_committed(self, names: Sequence[str]) -> Version | None:
+        for name in reversed(names):
             marker = self._root / f"{name}/{MARKER}"
             if marker.exists():
                 return self._version(name, marker.read_text())

@@ -8,21 +8,31 @@ from pyspark.sql import functions as F
 from tastemill.functions.csv_text import field_at, split_fields, split_records
 from tastemill.functions.evaluation import once
 
+_TASKS_PER_CORE = 4
+_RECORDS_KEPT_TOGETHER = 1000
+
 
 def csv_records(files: DataFrame, *, header: bool = True) -> DataFrame:
     """One row per record of each file's ``content``, without the header if there is one.
 
     The file's other columns are kept. ``record_no`` counts from 1 per file, ``record`` is the
     text as written and ``fields`` the array of its unquoted fields.
+
+    Where a table has so few partitions that one large file could hold up the job, the records are
+    dealt out to all cores before their fields are parsed. Larger tables are not shuffled.
     """
     kept = [name for name in files.columns if name != "content"]
-    records = _spread(files).select(
+    records = files.select(
         *kept, F.posexplode(split_records(F.col("content"))).alias("record_no", "record")
     )
     if header:
         records = records.where("record_no > 0")
     else:
         records = records.withColumn("record_no", F.col("record_no") + 1)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < _TASKS_PER_CORE * cores:
+        run = F.floor(F.col("record_no") / _RECORDS_KEPT_TOGETHER)
+        records = records.repartition(cores, "file_id", run)
     return records.withColumn("fields", once(split_fields(F.col("record"))))
 
 
@@ -30,11 +40,3 @@ def named_fields(names: Sequence[str]) -> list[Column]:
     """The leading ``fields`` of a record as text columns; empty and absent ones are null."""
     fields = F.col("fields")
     return [field_at(fields, index).alias(name) for index, name in enumerate(names)]
-
-
-def _spread(files: DataFrame) -> DataFrame:
-    """Give every core some files to parse. A table large enough to do so is not shuffled."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores, "file_id")

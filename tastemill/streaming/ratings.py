@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.deliveries import delivery_ledger, rating_records
 from tastemill.operators.joins import broadcast_if_small
-from tastemill.operators.ratings import PAIR, apply_events, has_ids, is_complete, latest_events
+from tastemill.operators.ratings import (
+    PAIR,
+    apply_events,
+    has_ids,
+    is_complete,
+    latest_events,
+    skip_to_users,
+)
 from tastemill.operators.title_stats import add_totals, mean_rating, taken_back, title_totals
 from tastemill.session import cached
 from tastemill.sources.inputs import Inputs, Locations
@@ -75,7 +82,7 @@ def stream_title_stats(
     def revise(batch: Batch) -> None:
         events = batch.rows
         pairs = broadcast_if_small(events.select(*PAIR))
-        before = ratings.join(pairs, PAIR, "left_semi")
+        before = skip_to_users(ratings, events).join(pairs, PAIR, "left_semi")
         if applied.exists:
             before = apply_events(before, applied.read().join(pairs, PAIR, "left_semi"))
         touched = stats.read().join(events.select("anime_id").distinct(), "anime_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemill.model import AlsSettings
 from tastemill.operators.factorization import fold_in, train
-from tastemill.operators.ratings import distinct_users, for_users, merge_ratings
+from tastemill.operators.ratings import distinct_users, for_users, merge_ratings, skip_to_users
 from tastemill.operators.selection import LIST_LENGTH, full_lists
 from tastemill.session import cached
 from tastemill.sources.inputs import Inputs, Locations
@@ -39,7 +39,8 @@ def stream_recommendation_refresh(
 
     def refresh(batch: Batch) -> None:
         batch.append(history, batch.rows)
-        with cached(for_users(merge_ratings(community, history.read()), batch.rows)) as own:
+        merged = skip_to_users(merge_ratings(community, history.read()), batch.rows)
+        with cached(for_users(merged, batch.rows)) as own:
             picks = full_lists(replace(model, users=fold_in(own, model)), catalog, own, list_length)
             # A user who is left without picks gets one row that deletes the old lists.
             changes = distinct_users(batch.rows).join(picks, "user_id", "left")
