@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.ratings import (
     PAIR,
+    complete_rows,
     distinct_users,
     for_users,
     has_ids,
@@ -102,3 +103,28 @@ def coverage_gaps(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
         .where("gap IS NOT NULL")
         .fillna(0, "num_rows")
     )
+
+
+def single_use_effect(ratings: DataFrame) -> DataFrame:
+    """Per title with ratings by accounts that rate nothing else, its mean with and without them."""
+    rows = complete_rows(ratings)
+    single_use = (
+        rows.groupBy("user_id")
+        .agg(
+            F.min("anime_id").alias("anime_id"),
+            F.max("anime_id").alias("last_id"),
+            F.count("*").alias("num_ratings"),
+            F.sum("rating").alias("rating_sum"),
+        )
+        .where("anime_id = last_id")
+        .groupBy("anime_id")
+        .agg(F.sum("num_ratings").alias("num_single_use"), F.sum("rating_sum").alias("single_sum"))
+    )
+    others = F.expr("try_divide(rating_sum - single_sum, num_ratings - num_single_use)")
+    return (
+        title_stats(rows)
+        .join(single_use, "anime_id")
+        .withColumn("others_rating", others)
+        .select("anime_id", "num_ratings", "num_single_use", "avg_rating", "others_rating")
+        .withColumn("shift", F.col("avg_rating") - F.col("others_rating"))
+    )

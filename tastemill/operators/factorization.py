@@ -5,7 +5,7 @@ ids, holds all ratings of a title in one task, and cannot go on from stored fact
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +60,11 @@ def fit_matrix(
     return FactorModel(settings, matrix.fit_users(titles, settings, only_users), titles)
 
 
+def with_users_computed(model: FactorModel) -> FactorModel:
+    """The same model, for a job that reads its user vectors more than once."""
+    return replace(model, users=materialize(model.users))
+
+
 def fold_in(ratings: DataFrame, model: FactorModel) -> DataFrame:
     """Vectors for the users of ``ratings``, fitted to their ratings of the model's titles."""
     equations = equations_by_join(rating_cells(ratings), model.titles, "user_id")

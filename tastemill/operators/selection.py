@@ -1,8 +1,10 @@
 """From scored titles to the lists that users get: known to the catalog, unseen, per type."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.model import FactorModel
@@ -37,10 +39,8 @@ def best_unseen(
     candidates: DataFrame, catalog: DataFrame, ratings: DataFrame, k: int, order: Order
 ) -> DataFrame:
     """Each user's first ``k`` series and films among the candidates they have no row for."""
-    unseen = (
-        candidates.join(listable(catalog).select("anime_id", "type"), "anime_id")
-        .join(seen_pairs(ratings), PAIR, "left_anti")
-    )
+    typed = candidates.join(listable(catalog).select("anime_id", "type"), "anime_id")
+    unseen = typed.join(seen_pairs(ratings), PAIR, "left_anti")
     return top_k(unseen, k, order, per=["user_id", "type"])
 
 
@@ -55,6 +55,19 @@ def for_export(picks: DataFrame, catalog: DataFrame, score: str = "predicted_rat
     return named.select(*_EXPORT_COLUMNS, F.round(F.col(score).cast("double"), 2).alias("rating"))
 
 
+def one_after_another(lists: Mapping[str, DataFrame], k: int) -> DataFrame:
+    """Each user's first ``k`` distinct picks per type, taking the named sources in order."""
+    offers = (
+        picks.withColumns({"source": F.lit(source), "source_no": F.lit(number)})
+        for number, (source, picks) in enumerate(lists.items())
+    )
+    offered = reduce(DataFrame.unionByName, offers)
+    first_source = F.min("source_no").over(Window.partitionBy(*PAIR))
+    distinct = offered.withColumn("first_no", first_source).where("source_no = first_no")
+    chosen = top_k(distinct, k, ["source_no", "rank"], per=["user_id", "type"])
+    return chosen.drop("source_no", "first_no")
+
+
 def full_lists(model: FactorModel, catalog: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
     """Each user's best ``k`` unseen series and films among all titles, with no pool between."""
     titles = model.titles.join(listable(catalog).select("anime_id", "type"), "anime_id")

@@ -33,6 +33,11 @@ def catalog_coverage_gaps(spark: SparkSession, data: Locations) -> DataFrame:
     return audits.coverage_gaps(inputs.read("ratings"), inputs.read("anime_catalog"))
 
 
+def single_use_account_effect(spark: SparkSession, data: Locations) -> DataFrame:
+    """How far accounts that rate only one title shift that title's mean: the mark of a campaign."""
+    return audits.single_use_effect(Inputs(spark, data).read("ratings"))
+
+
 def pick_exposure(spark: SparkSession, data: Locations) -> DataFrame:
     """Which titles dominate the exported lists, and how many ratings stand behind each."""
     inputs = Inputs(spark, data)

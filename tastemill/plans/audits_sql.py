@@ -42,6 +42,16 @@ SELECT anime_id, 'uncatalogued', NULL, num_rows, avg_rating
 FROM stats ANTI JOIN anime_catalog USING (anime_id) WHERE anime_id IS NOT NULL
 """
 
+SINGLE_USE_ACCOUNT_EFFECT = f"""
+WITH {COMPLETE}
+SELECT anime_id, count(*) AS num_ratings, count(*) FILTER (num_titles = 1) AS num_single_use,
+       avg(rating) AS avg_rating, avg(rating) FILTER (num_titles > 1) AS others_rating,
+       avg_rating - others_rating AS shift
+FROM complete
+JOIN (SELECT user_id, count(DISTINCT anime_id) AS num_titles FROM complete GROUP BY user_id)
+USING (user_id) GROUP BY anime_id HAVING num_single_use > 0
+"""
+
 PICK_EXPOSURE = f"""
 WITH {PICKS}, {STATS}
 SELECT anime_id, num_picks, num_exports,

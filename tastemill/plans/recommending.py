@@ -12,13 +12,14 @@ from tastemill.model import AlsSettings
 from tastemill.operators import selection
 from tastemill.operators.audiences import nearest_audiences
 from tastemill.operators.audits import merge_counts
+from tastemill.operators.factorization import with_users_computed
 from tastemill.operators.ranking import top_k
 from tastemill.operators.ratings import distinct_users
 from tastemill.operators.reasons import contributions
 from tastemill.operators.scoring import top_titles
 from tastemill.operators.selection import LIST_LENGTH, POOL_SIZE, ListRules
 from tastemill.operators.shortlists import Shortlists, ShortlistSettings
-from tastemill.operators.title_stats import PRIOR_WEIGHT, damped_order, damped_stats
+from tastemill.operators.title_stats import PRIOR_WEIGHT
 from tastemill.plans.similarity import MIN_AUDIENCE, NUM_NEIGHBOURS
 from tastemill.plans.steps import TargetUsers, merged_ratings, model_of
 from tastemill.session import materialize
@@ -86,13 +87,12 @@ def candidate_funnel(
     """Why a target user's lists are short or empty: what became of each of their candidates."""
     inputs = Inputs(spark, data)
     targets = TargetUsers(inputs)
-    model = targets.model(als)
-    users = materialize(model.users)
-    pool = top_titles(users, model.titles, rules.pool_size)
+    model = with_users_computed(targets.model(als))
+    pool = top_titles(model.users, model.titles, rules.pool_size)
     fates = selection.pool_fates(pool, inputs.read("anime_catalog"), targets.own_ratings())
     return (
         distinct_users(targets.users)
-        .join(users.selectExpr("user_id", "num_ratings AS num_trained"), "user_id", "left")
+        .join(model.users.selectExpr("user_id", "num_ratings AS num_trained"), "user_id", "left")
         .join(fates, "user_id", "left")
         .fillna(0)
         .withColumn("is_short", F.least("num_series", "num_movies") < rules.list_length)
@@ -172,8 +172,7 @@ def approx_all_user_candidates(
     The table ``shortlist_recall`` tells how nearly, measured exactly on a sample of users.
     """
     inputs = Inputs(spark, data)
-    model = model_of(inputs, als)
-    model = replace(model, users=materialize(model.users))
+    model = with_users_computed(model_of(inputs, als))
     search = replace(search, shortlist_size=max(search.shortlist_size, pool_size))
     shortlists = Shortlists(model, search)
 
@@ -192,14 +191,33 @@ def fallback_recommendations(
     """Unseen series and films by damped community score, even for users whom no model knows."""
     inputs = Inputs(spark, data)
     targets, catalog = TargetUsers(inputs), inputs.read("anime_catalog")
-    scored = damped_stats(inputs.read("ratings"), prior_weight)
-    pool = top_k(scored, rules.pool_size, damped_order()).withColumnRenamed("damped_rating", "score")
-    picks = selection.picks_from_shared_pool(
-        pool, targets.users, catalog, targets.own_ratings(), rules.list_length
-    )
+    picks = targets.community_picks(catalog, rules, prior_weight)
     return selection.for_export(picks, catalog, "score")
 
 
+def topped_up_recommendations(
+    spark: SparkSession,
+    data: Locations,
+    *,
+    als: AlsSettings = AlsSettings(),
+    rules: ListRules = ListRules(),
+    prior_weight: float = PRIOR_WEIGHT,
+) -> DataFrame:
+    """The model's picks, with short and empty lists filled up from the community's favourites.
+
+    ``source`` tells a pick of the ``model`` from one of the ``community``.
+    """
+    inputs = Inputs(spark, data)
+    targets, catalog = TargetUsers(inputs), inputs.read("anime_catalog")
+    own = targets.picks(targets.model(als), catalog, rules)
+    spare = targets.community_picks(catalog, rules, prior_weight)
+    lists = {
+        "model": selection.for_export(own, catalog),
+        "community": selection.for_export(spare, catalog, "score"),
+    }
+    return selection.one_after_another(lists, rules.list_length)
+
+
 def neighbour_recommendations(
     spark: SparkSession,
     data: Locations,

@@ -1,19 +1,27 @@
-"""What the exact audience job returns, by brute force in DuckDB's SQL."""
+"""The overlaps of audiences, by brute force in DuckDB's SQL."""
 
 from tastemill.plans.common_sql import COMPLETE
 
-NEIGHBOURS = f"""{COMPLETE},
+_SHARED = f"""{COMPLETE},
 members AS (
     SELECT *, count(*) OVER (PARTITION BY anime_id) AS audience
     FROM (SELECT DISTINCT user_id, anime_id FROM complete) QUALIFY audience >= 50),
+shared AS (
+    SELECT a.anime_id, b.anime_id AS similar_id, count(*) AS num_common,
+           count(*) / (a.audience + b.audience - count(*)) AS similarity
+    FROM members a JOIN members b ON a.user_id = b.user_id AND a.anime_id != b.anime_id
+    GROUP BY a.anime_id, b.anime_id, a.audience, b.audience)"""
+
+NEIGHBOURS = f"""{_SHARED},
 neighbours AS (
     SELECT anime_id, CAST(row_number() OVER (
                PARTITION BY anime_id ORDER BY similarity DESC, similar_id) AS INT) AS rank,
            similar_id, num_common, similarity
-    FROM (SELECT a.anime_id, b.anime_id AS similar_id, count(*) AS num_common,
-                 count(*) / (a.audience + b.audience - count(*)) AS similarity
-          FROM members a JOIN members b ON a.user_id = b.user_id AND a.anime_id != b.anime_id
-          GROUP BY a.anime_id, b.anime_id, a.audience, b.audience)
-    QUALIFY rank <= 10)"""
+    FROM shared QUALIFY rank <= 10)"""
 
 SIMILAR_TITLES_BY_AUDIENCE = f"WITH {NEIGHBOURS} SELECT * FROM neighbours"
+
+EXACT_OVERLAPS = f"""
+WITH {_SHARED}
+SELECT anime_id, similar_id AS other_id, similarity FROM shared WHERE anime_id < similar_id
+"""

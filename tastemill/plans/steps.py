@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 
 from tastemill.model import AlsSettings, FactorModel
 from tastemill.operators.factorization import train
+from tastemill.operators.ranking import top_k
 from tastemill.operators.ratings import for_users, merge_ratings
 from tastemill.operators.scoring import top_titles
-from tastemill.operators.selection import ListRules, picks_from_pool
+from tastemill.operators.selection import ListRules, picks_from_pool, picks_from_shared_pool
+from tastemill.operators.title_stats import damped_order, damped_stats
 from tastemill.sources.inputs import Inputs
 
 
@@ -44,3 +46,13 @@ class TargetUsers:
         """The unseen series and films among each user's highest-scored titles."""
         pool = top_titles(model.users, model.titles, rules.pool_size)
         return picks_from_pool(pool, catalog, self.own_ratings(), rules.list_length)
+
+    def community_picks(
+        self, catalog: DataFrame, rules: ListRules, prior_weight: float
+    ) -> DataFrame:
+        """The unseen series and films among the titles with the best damped community score."""
+        scored = damped_stats(self._inputs.read("ratings"), prior_weight)
+        pool = top_k(scored, rules.pool_size, damped_order())
+        pool = pool.withColumnRenamed("damped_rating", "score")
+        seen = self.own_ratings()
+        return picks_from_shared_pool(pool, self.users, catalog, seen, rules.list_length)

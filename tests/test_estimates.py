@@ -8,31 +8,13 @@ from pyspark.sql import DataFrame
 from tastemill.operators import audiences, estimates
 from tastemill.plans import estimates as jobs
 from tastemill.plans import similarity
-from tastemill.plans.common_sql import COMPLETE, TAGS
-from tastemill.plans.similarity_sql import NEIGHBOURS, SIMILAR_TITLES_BY_AUDIENCE
+from tastemill.plans.estimates_sql import EXACT_SUPPORT, EXACT_TAG_AUDIENCES, EXACT_TITLE_MEANS
+from tastemill.plans.similarity_sql import EXACT_OVERLAPS, SIMILAR_TITLES_BY_AUDIENCE
 from tastemill.sources.inputs import Inputs
 from tastemill.sources.outputs import Outputs
 from tests import odd_tables
 from tests.support import assert_matches_sql, rows_of, run_sql
 
-TAG_AUDIENCES = f"""
-WITH {COMPLETE}, {TAGS}
-SELECT kind, tag, count(*), count(DISTINCT user_id)
-FROM complete JOIN (SELECT DISTINCT anime_id, kind, tag FROM tags) USING (anime_id) GROUP BY ALL
-"""
-
-ALL_OVERLAPS = f"""
-WITH {NEIGHBOURS}
-SELECT a.anime_id, b.anime_id, count(*) / (a.audience + b.audience - count(*))
-FROM members a JOIN members b ON a.user_id = b.user_id AND a.anime_id < b.anime_id
-GROUP BY a.anime_id, b.anime_id, a.audience, b.audience
-"""
-
-TITLE_MOMENTS = """
-SELECT anime_id, count(*), avg(rating), stddev_pop(rating) FROM ratings
-WHERE anime_id IS NOT NULL AND rating IS NOT NULL GROUP BY anime_id
-"""
-
 
 @pytest.fixture(params=["odd_data", "medium_data"])
 def data(request):
@@ -41,7 +23,7 @@ def data(request):
 
 def test_tag_audiences_are_within_five_percent(spark, data):
     found = rows_of(jobs.approx_tag_audience(spark, data))
-    exact = rows_of(run_sql(TAG_AUDIENCES, data))
+    exact = rows_of(run_sql(EXACT_TAG_AUDIENCES, data))
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in exact], rel=0.05)
 
@@ -59,19 +41,17 @@ def test_tag_audiences_ignore_repeats_and_row_order(spark, medium_data):
 def test_support_quantiles_lie_at_the_right_ranks(spark, data):
     found = jobs.approx_support_quantiles(spark, data).collect()
     assert len(found) == 12
-    for side, key in {"user": "user_id", "title": "anime_id"}.items():
-        sql = f"WITH {COMPLETE} SELECT count(*) FROM complete GROUP BY {key}"
-        counts = np.sort(run_sql(sql, data)[0].to_numpy())
-        for row in (row for row in found if row.side == side):
-            places = np.flatnonzero(counts == row.approx_count) + 1
-            assert row.num_ids == len(counts)
-            wanted = len(counts) * row.per_mille / 1000
-            assert np.abs(places - wanted).min() <= len(counts) / 1000 + 1
+    support = rows_of(run_sql(EXACT_SUPPORT, data))
+    for row in found:
+        counts = np.array([count for side, count in support if side == row.side])
+        places = np.flatnonzero(counts == row.approx_count) + 1
+        assert row.num_ids == len(counts)
+        assert np.abs(places - len(counts) * row.per_mille / 1000).min() <= len(counts) / 1000 + 1
 
 
 def test_sampled_means_are_close_or_exact(spark, data):
     found = rows_of(jobs.sampled_title_means(spark, data))
-    exact = rows_of(run_sql(TITLE_MOMENTS, data))
+    exact = rows_of(run_sql(EXACT_TITLE_MEANS, data))
     for (*counts, estimate), (title, count, mean, deviation) in zip(found, exact, strict=True):
         assert counts == [title, count, min(count, 1000)]
         assert abs(estimate - mean) <= 1e-9 + (0.05 * deviation if count > 1000 else 0)
@@ -98,7 +78,7 @@ def test_every_row_is_equally_likely_to_be_drawn(spark):
 
 
 def test_estimated_overlaps_find_the_strong_pairs(spark, data):
-    exact = {row[:2]: row[2] for row in rows_of(run_sql(ALL_OVERLAPS, data))}
+    exact = {row[:2]: row[2] for row in rows_of(run_sql(EXACT_OVERLAPS, data))}
     found = {row[:2]: row[2] for row in rows_of(similarity.approx_audience_overlap(spark, data))}
     assert found and all(0.15 <= overlap <= 1 for overlap in found.values())
     assert found.keys() >= {pair for pair, overlap in exact.items() if overlap >= 0.2}

@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
@@ -20,6 +20,10 @@ TRAINING = [row for row in complete(RATINGS) if (row[0] + row[1]) % 5]
 HELD_OUT = [row for row in complete(RATINGS) if (row[0] + row[1]) % 5 == 0]
 
 
+def training_mean(title):
+    return np.mean([row[2] for row in TRAINING if row[1] == title])
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     """A model that was never shown the held-out rows."""
@@ -70,14 +74,25 @@ def test_ranking_quality_compares_picked_with_ideal_titles(spark, taste_data, pr
     assert np.mean([row[4] - row[2] for row in found]) > 1
 
 
+def test_errors_are_banded_by_the_activity_of_users(spark, taste_data, predictions):
+    trained, bands = Counter(row[0] for row in TRAINING), defaultdict(list)
+    for user, title, rating, predicted in predictions:
+        band = 2 ** (trained[user].bit_length() - 1)
+        bands[band].append((predicted - rating, training_mean(title) - rating))
+    expected = [
+        (band, 2 * band - 1, len(errors), *np.sqrt(np.mean(np.square(errors), axis=0)).tolist())
+        for band, errors in sorted(bands.items())
+    ]
+    assert_same_rows(rows_of(evaluation.als_error_by_activity(spark, taste_data)), expected, 1e-6)
+
+
 def test_parameter_search_saves_the_lowest_error(spark, taste_data, vectors, tmp_path):
     found = rows_of(evaluation.als_parameter_search(spark, taste_data, tmp_path))
     assert [row[:2] for row in found] == list(product((4, 8, 16), (0.05, 0.15, 0.45)))
 
     users, titles = vectors
     scorable = [row for row in HELD_OUT if row[0] in users and row[1] in titles]
-    means = {title: np.mean([row[2] for row in TRAINING if row[1] == title]) for title in titles}
-    baseline = np.sqrt(np.mean([(means[title] - rating) ** 2 for _, title, rating in scorable]))
+    baseline = np.sqrt(np.mean([(training_mean(title) - mark) ** 2 for _, title, mark in scorable]))
     assert found[4][2:5] == pytest.approx((len(scorable), baseline, rmse(scorable, users, titles)))
 
     best = min(found, key=lambda row: row[4])

@@ -204,6 +204,7 @@ def test_inputs_of_the_wrong_shape_are_refused(spark, odd_data):
 
 def test_command_line_recommends_from_csv_files(spark, csv_inputs, tmp_path, capsys):
     tables = [f"--input={name}={location}" for name, location in csv_inputs.items()]
+    tables.append("--input=target_users=666666,5")
     options = ["--output", str(tmp_path), "--rank", "2", "--iterations", "1"]
     main(["personal_recommendations", *tables, *options], spark)
     assert "666666|Movie|   1|       2|" in capsys.readouterr().out

@@ -14,10 +14,11 @@ from tastemill.operators import scoring
 from tastemill.operators.arrays import best_per_row
 from tastemill.operators.selection import ListRules
 from tastemill.plans import modelling, recommending, similarity
+from tastemill.sources.inputs import Inputs, locations_in
 from tastemill.sources.outputs import Outputs
 from tests.brute_force import complete, lists_from, ranked, vectors_by_side
 from tests.support import assert_same_rows, in_order, rows_of
-from tests.taste_tables import CATALOG, MERGED, NEWCOMER, RATINGS, SEEN_ALL, TARGETS
+from tests.taste_tables import CATALOG, MERGED, NEWCOMER, RATINGS, SEEN_ALL, STRANGER, TARGETS
 
 TYPES = {row[0]: row[5] for row in CATALOG}
 NAMES = {row[0]: row[1:3] for row in CATALOG}
@@ -25,8 +26,16 @@ SEEN = {row[:2] for row in MERGED}
 
 
 @pytest.fixture(scope="module")
-def vectors(spark, taste_data):
-    return vectors_by_side(modelling.als_train(spark, taste_data))
+def with_model(spark, taste_data, tmp_path_factory):
+    """The tables, and a saved model of them that spares each test the training."""
+    output = tmp_path_factory.mktemp("trained")
+    modelling.als_train(spark, taste_data, output)
+    return {**locations_in(taste_data), "model": str(output / "model")}
+
+
+@pytest.fixture(scope="module")
+def vectors(spark, with_model):
+    return vectors_by_side(Inputs(spark, with_model).saved_model().factors())
 
 
 @pytest.fixture(scope="module")
@@ -92,12 +101,28 @@ def test_picks_are_exported_in_order_intact(spark, taste_data, pools, tmp_path,
     assert rows_of(export.read("merge_counts")) == expected
 
 
-def test_pool_is_cut_before_it_is_filtered(spark, taste_data, pools):
-    picks = recommending.personal_recommendations(spark, taste_data, rules=ListRules(pool_size=4))
+def test_pool_is_cut_before_it_is_filtered(spark, with_model, pools):
+    picks = recommending.personal_recommendations(spark, with_model, rules=ListRules(pool_size=4))
     assert rows_of(picks) == exported(pools, pool_size=4) != exported(pools)
 
 
-def test_already_rated_candidates_come_with_the_given_rating(spark, taste_data, pools):
+def test_short_lists_are_topped_up_without_repeats(spark, with_model, pools):
+    rules, offers = ListRules(pool_size=20), defaultdict(dict)
+    spare = rows_of(recommending.fallback_recommendations(spark, with_model, rules=rules))
+    for source, picks in {"model": exported(pools, pool_size=20), "community": spare}.items():
+        for user, kind, _, title, *rest in picks:
+            offers[user, kind].setdefault(title, (title, *rest, source))
+    expected = [
+        (*key, rank, *pick)
+        for key, picks in offers.items()
+        for rank, pick in enumerate(list(picks.values())[:5], 1)
+    ]
+    found = rows_of(recommending.topped_up_recommendations(spark, with_model, rules=rules))
+    assert found == in_order(expected)
+    assert {row[-1] for row in found if row[0] == STRANGER} == {"community"}
+
+
+def test_already_rated_candidates_come_with_the_given_rating(spark, with_model, pools):
     given_ratings = defaultdict(list)
     for user, title, rating in complete(MERGED):
         given_ratings[user, title].append(rating)
@@ -109,10 +134,10 @@ def test_already_rated_candidates_come_with_the_given_rating(spark, taste_data,
         if (user, title) in SEEN
     ]
     assert None in [row[-1] for row in expected]
-    assert rows_of(recommending.candidates_already_rated(spark, taste_data)) == in_order(expected)
+    assert rows_of(recommending.candidates_already_rated(spark, with_model)) == in_order(expected)
 
 
-def test_funnel_accounts_for_every_candidate(spark, taste_data, pools):
+def test_funnel_accounts_for_every_candidate(spark, with_model, pools):
     def fate(user, title):
         if title not in TYPES:
             return "uncatalogued"
@@ -125,21 +150,21 @@ def test_funnel_accounts_for_every_candidate(spark, taste_data, pools):
         fates = Counter(fate(user, title) for title, _ in pools.get(user, []))
         counts = [fates[name] for name in ("uncatalogued", "seen", "TV", "Movie", "other")]
         expected.append((user, trained[user], sum(counts), *counts, min(counts[2:4]) < 5))
-    assert rows_of(recommending.candidate_funnel(spark, taste_data)) == in_order(expected)
+    assert rows_of(recommending.candidate_funnel(spark, with_model)) == in_order(expected)
 
 
-def test_every_user_gets_the_best_unseen_titles(spark, taste_data, either_join, monkeypatch):
+def test_all_users_get_their_best_unseen(spark, with_model, vectors, either_join, monkeypatch):
     monkeypatch.setattr(scoring, "BLOCK_USERS", 600)
     monkeypatch.setattr(scoring, "BLOCK_TITLES", 10)
-    users, titles = vectors_by_side(modelling.als_train(spark, taste_data))
+    users, titles = vectors
     lists = (lists_from(user, ranked(users[user], titles), TYPES, SEEN) for user in users)
-    found = rows_of(recommending.all_user_recommendations(spark, taste_data))
+    found = rows_of(recommending.all_user_recommendations(spark, with_model))
     assert_same_rows(found, in_order(pick for picks in lists for pick in picks), 1e-6)
 
 
-def test_reasons_add_up_to_the_score_and_come_strongest_first(spark, taste_data, vectors, pools):
+def test_reasons_add_up_to_the_score_and_come_strongest_first(spark, with_model, vectors, pools):
     reasons = defaultdict(list)
-    for row in recommending.recommendation_reasons(spark, taste_data, num_reasons=100).collect():
+    for row in recommending.recommendation_reasons(spark, with_model, num_reasons=100).collect():
         reasons[row[:4], row.predicted_rating].append(row)
     assert sorted(pick for pick, _ in reasons) == [pick[:4] for pick in exported(pools)]
 
@@ -157,14 +182,14 @@ def test_reasons_add_up_to_the_score_and_come_strongest_first(spark, taste_data,
         assert parts == sorted(parts, reverse=True)
 
 
-def test_similar_titles_have_the_highest_cosines(spark, taste_data, vectors):
+def test_similar_titles_have_the_highest_cosines(spark, with_model, vectors):
     support = Counter(row[1] for row in complete(MERGED))
     unit = {
         title: vector / np.linalg.norm(vector)
         for title, vector in vectors[1].items()
         if support[title] >= 50 and title in TYPES
     }
-    found = similarity.als_similar_titles(spark, taste_data).collect()
+    found = similarity.als_similar_titles(spark, with_model).collect()
     assert sorted(row.anime_id for row in found) == sorted(unit)
     for row in found:
         nearest = [pair for pair in ranked(unit[row.anime_id], unit) if pair[0] != row.anime_id]

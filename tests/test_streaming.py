@@ -31,6 +31,11 @@ from tests.support import (
 ONE_FILE = Pace(files_per_batch=1)
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(session_setting):
+    session_setting("spark.sql.shuffle.partitions", "2")
+
+
 @pytest.mark.parametrize(
     ("name", "source", "stopped_table"),
     [
@@ -135,7 +140,8 @@ def test_model_is_replaced_once_when_tastes_change(spark, tmp_path):
 
     with stop_before_commit("model_checks", after=2):
         stream_model_rollover(spark, data, output, **settings)
-    calm, changed, settled = sorted(stream_model_rollover(spark, data, output, **settings).collect())
+    checks = stream_model_rollover(spark, data, output, **settings)
+    calm, changed, settled = sorted(checks.collect())
 
     assert (calm.live_version, calm.retrained, calm.num_scored) == (1, False, 1500)
     assert changed.live_rmse > 2 * calm.live_rmse and changed.switched
