@@ -1,6 +1,6 @@
 """Checks that show what is wrong with the ratings, and what joins and merges do to them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.ratings import (
@@ -12,44 +12,45 @@ from tastemill.operators.ratings import (
     is_complete,
     merge_ratings,
 )
-from tastemill.operators.title_stats import MAX_RATING, MIN_RATING, title_stats
+from tastemill.operators.title_stats import MAX_RATING, MIN_RATING, add_totals, title_stats
 
 
 def integrity_counts(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """How often each defect occurs, from one scan that collapses copies before it shuffles."""
-    copies, rating = F.col("count"), F.col("rating")
-
-    def total(amount: Column, condition: Column | None = None) -> Column:
-        counted = amount if condition is None else F.when(condition, amount)
-        return F.coalesce(F.sum(counted), F.lit(0))
-
-    pairs = (
-        ratings.groupBy(*PAIR, "rating")
-        .count()
-        .groupBy(*PAIR)
-        .agg(
-            total(copies).alias("num_rows"),
-            total(copies, rating.isNull()).alias("null_rating"),
-            total(copies, ~rating.between(MIN_RATING, MAX_RATING)).alias("out_of_range"),
-            total(copies - 1).alias("surplus_copies"),
-            F.count(rating).alias("num_values"),
-        )
-    )
-    rows = F.col("num_rows")
-    carried = ["null_rating", "out_of_range", "surplus_copies"]
-    titles = pairs.groupBy("anime_id").agg(
-        total(rows, F.isnull("user_id")).alias("null_user"),
-        F.count_if(has_ids() & (F.col("num_values") > 1)).alias("conflicting_pairs"),
-        *(F.sum(name).alias(name) for name in ["num_rows", *carried]),
+    """How often each defect occurs.
+
+    One shuffle by pair is enough, because a pair's distinct ratings fit into a bit mask. Only
+    ratings far off the scale, if there are any, have to be told apart by a shuffle of their own.
+    """
+    rating, rows = F.col("rating"), F.col("num_rows")
+    is_far_off = ~rating.between(-31, 31)
+    bit = F.expr("shiftleft(1L, coalesce(rating + 32, 0))")
+    pairs = ratings.groupBy(*PAIR).agg(
+        F.count("*").alias("num_rows"),
+        F.count_if(rating.isNull()).alias("null_rating"),
+        F.count_if(~rating.between(MIN_RATING, MAX_RATING)).alias("out_of_range"),
+        F.bit_count(F.bit_or(F.when(is_far_off, 0).otherwise(bit))).alias("num_distinct"),
+        (has_ids() & (F.min(rating) < F.max(rating))).cast("int").alias("conflicting_pairs"),
     )
-    titles = titles.join(catalog.select("anime_id", F.lit(True).alias("known")), "anime_id", "left")
-    checks = titles.agg(
-        total(rows).alias("all_rows"),
-        total(rows, F.isnull("anime_id")).alias("null_title"),
-        total(rows, F.isnotnull("anime_id") & F.isnull("known")).alias("uncatalogued"),
-        *(total(F.col(name)).alias(name) for name in ["null_user", "conflicting_pairs", *carried]),
+    pairs = pairs.withColumn("null_user", F.when(F.isnull("user_id"), rows)).drop("user_id")
+    known = catalog.select("anime_id", F.lit(True).alias("known"))
+    far_off = ratings.where(is_far_off).distinct().select(F.count("*")).scalar()
+    amounts = {
+        "all_rows": rows,
+        "null_user": F.col("null_user"),
+        "null_title": F.when(F.isnull("anime_id"), rows),
+        "null_rating": F.col("null_rating"),
+        "out_of_range": F.col("out_of_range"),
+        "uncatalogued": F.when(F.isnotnull("anime_id") & F.isnull("known"), rows),
+        "surplus_copies": rows - F.col("num_distinct"),
+        "conflicting_pairs": F.col("conflicting_pairs"),
+    }
+    return (
+        add_totals(pairs)
+        .join(known, "anime_id", "left")
+        .agg(*(F.zeroifnull(F.sum(amount)).alias(name) for name, amount in amounts.items()))
+        .withColumn("surplus_copies", F.col("surplus_copies") - far_off)
+        .unpivot([], list(amounts), "check_name", "num_found")
     )
-    return checks.unpivot([], checks.columns, "check_name", "num_found")
 
 
 def training_row_counts(ratings: DataFrame) -> DataFrame:

@@ -72,11 +72,11 @@ def faulty_ratings(files: DataFrame) -> DataFrame:
         .when(rating.isNull(), "bad_rating")
         .when(~rating.between(MIN_RATING, MAX_RATING), "out_of_range")
     )
-    judged = csv_records(files).select("file_id", "record_no", reason.alias("reason"), "record")
-    return judged.where("reason IS NOT NULL")
+    checked = csv_records(files).select("file_id", "record_no", reason.alias("reason"), "record")
+    return checked.where("reason IS NOT NULL")
 
 
-def judged_catalog_records(files: DataFrame) -> DataFrame:
+def checked_catalog_records(files: DataFrame) -> DataFrame:
     """Catalog records with their values and, if they cannot be applied, the ``reason``."""
     records = csv_records(files).select("*", *named_fields(CATALOG_COLUMNS))
     reason = F.when(F.size("fields") != len(CATALOG_HEADER), "field_count").when(

@@ -14,14 +14,23 @@ def fits_broadcast(num_rows: int, values_per_row: int) -> bool:
     return num_rows * values_per_row <= MAX_BROADCAST_VALUES
 
 
+def splittable(rows: DataFrame) -> DataFrame:
+    """The same rows, in a form that lets Spark split the hot keys of whatever is joined to them.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
+    aggregate on the join key needs no further shuffle, and so would leave all rows of a hot key
+    to one task. Passing through a generator hides how the rows are partitioned.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def broadcast_if_small(rows: DataFrame, values_per_row: int | None = None) -> DataFrame:
     """Count an already computed table of numbers, and mark it for broadcast if it is small enough.
 
-    A table over the limit is joined by shuffle, where adaptive execution splits the partitions of
-    hot keys.
+    A table over the limit is joined by shuffle, with hot keys split.
     """
     small = fits_broadcast(rows.count(), values_per_row or len(rows.columns))
-    return F.broadcast(rows) if small else rows
+    return F.broadcast(rows) if small else splittable(rows)
 
 
 def lookup_side(rows: DataFrame, values_per_row: int | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.vectors import seeded_fraction
 from tastemill.model import AlsSettings
 from tastemill.operators.arrays import Batches, as_matrix, as_numpy, list_sizes
-from tastemill.operators.joins import fits_broadcast
+from tastemill.operators.joins import fits_broadcast, splittable
 from tastemill.operators.least_squares import (
     combined,
     equation_schema,
@@ -186,7 +186,7 @@ class _LooseCells:
 
     def first_equations(self, settings: AlsSettings, users: DataFrame | None = None) -> DataFrame:
         started = _with_start(distinct_users(self._cells), users, settings)
-        return equations_by_join(self._cells, started, "anime_id")
+        return equations_by_join(self._cells, splittable(started), "anime_id")
 
     def next_equations(self, titles: DataFrame, settings: AlsSettings) -> DataFrame:
         users = materialize(self.fit_users(titles, settings))

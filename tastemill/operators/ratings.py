@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import lenient_integer
+from tastemill.operators.joins import splittable
 
 PAIR = ["user_id", "anime_id"]
 
@@ -54,7 +55,7 @@ def distinct_users(rows: DataFrame) -> DataFrame:
 
 def for_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     """The rows of the listed users, however often each is listed."""
-    return rows.join(distinct_users(users), "user_id", "left_semi")
+    return rows.join(splittable(distinct_users(users)), "user_id", "left_semi")
 
 
 def skip_to_users(rows: DataFrame, users: DataFrame) -> DataFrame:
@@ -90,5 +91,5 @@ def newer_events(events: DataFrame, applied: DataFrame) -> DataFrame:
 
 def apply_events(ratings: DataFrame, events: DataFrame) -> DataFrame:
     """Replace all rows of each pair by the rating of its deciding event, or by none if null."""
-    kept = ratings.join(events, PAIR, "left_anti")
+    kept = ratings.join(splittable(events.select(*PAIR)), PAIR, "left_anti")
     return kept.unionByName(events.where("rating IS NOT NULL").select(ratings.columns))

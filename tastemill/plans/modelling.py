@@ -82,7 +82,7 @@ def als_warm_refresh(
     store = ModelStore(Outputs(spark, output).folder("model"))
     model = store.load() if store.exists else store.save(train(ratings, als))
 
-    current = apply_events(ratings, latest_events(inputs.read("rating_feed")))
+    current = apply_events(ratings, materialize(latest_events(inputs.read("rating_feed"))))
     refreshed = train(current, replace(model.settings, iterations=refresh_iterations), start=model)
     return store.save(refreshed).factors()
 

@@ -45,7 +45,7 @@ def personal_recommendations(
     targets, catalog = TargetUsers(inputs), inputs.read("anime_catalog")
     picks = targets.picks(targets.model(als), catalog, rules)
     picks = materialize(selection.for_export(picks, catalog))
-    audit = merge_counts(inputs.read("ratings"), inputs.read("personal_ratings"), targets.users)
+    audit = merge_counts(targets.community_rows, inputs.read("personal_ratings"), targets.users)
     export = Outputs(spark, output).folder("export")
     export.publish({**personal_list_files(picks), "merge_counts": audit})
     return picks

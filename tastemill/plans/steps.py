@@ -1,6 +1,7 @@
 """Steps from the input tables that several jobs begin with."""
 
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,7 @@ from tastemill.operators.ratings import for_users, merge_ratings
 from tastemill.operators.scoring import top_titles
 from tastemill.operators.selection import ListRules, picks_from_pool, picks_from_shared_pool
 from tastemill.operators.title_stats import damped_order, damped_stats
+from tastemill.session import materialize
 from tastemill.sources.inputs import Inputs
 
 
@@ -34,9 +36,15 @@ class TargetUsers:
         self._inputs = inputs
         self.users = inputs.read("target_users")
 
+    @cached_property
+    def community_rows(self) -> DataFrame:
+        """Their rows among the community's ratings, searched for only once."""
+        return materialize(for_users(self._inputs.read("ratings"), self.users))
+
     def own_ratings(self) -> DataFrame:
         """Their rows in either rating table, with or without a usable rating."""
-        return for_users(merged_ratings(self._inputs), self.users)
+        personal = for_users(self._inputs.read("personal_ratings"), self.users)
+        return merge_ratings(self.community_rows, personal)
 
     def model(self, als: AlsSettings) -> FactorModel:
         """A model of everybody's ratings, with user vectors for the target users."""

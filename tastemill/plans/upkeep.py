@@ -7,7 +7,7 @@ and go on from the stored table after that. Running one again with the same inpu
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.operators.deliveries import judged_catalog_records, merge_catalog, rating_records
+from tastemill.operators.deliveries import checked_catalog_records, merge_catalog, rating_records
 from tastemill.operators.ratings import PAIR, has_ids, latest_events, newer_events
 from tastemill.operators.title_stats import add_totals, mean_rating, title_totals
 from tastemill.plans.steps import merged_ratings
@@ -32,7 +32,7 @@ def catalog_upsert(spark: SparkSession, data: Locations, output: str | None = No
     catalog = outputs.table("anime_catalog")
     stored = catalog.read() if catalog.exists else catalog.replace(inputs.read("anime_catalog"))
 
-    records = materialize(judged_catalog_records(inputs.read("catalog_files")))
+    records = materialize(checked_catalog_records(inputs.read("catalog_files")))
     unusable = records.select("file_id", "record_no", "reason", "record").dropna(subset="reason")
     outputs.table("catalog_quarantine").upsert(unusable, ["file_id", "record_no"])
 

@@ -51,6 +51,11 @@ def fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     return unset
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -59,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tastemill-")
     if not context.getCheckpointDir():

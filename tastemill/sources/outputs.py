@@ -62,7 +62,7 @@ class Version:
         """A Parquet dataset of this version, or the same dataset in the named versions."""
         paths = [f"{self.root}/{name}/{dataset}" for name in versions or [self.name]]
         schema = StructType.fromJson(self.schemas[dataset])
-        return self.spark.read.schema(schema).parquet(*paths).to(schema)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
 
 class VersionedFolder:
@@ -222,3 +222,7 @@ class Outputs:
 
     def table(self, name: str) -> StoredTable:
         return StoredTable(self._spark, f"{self.root}/{name}")
+
+    def checkpoint(self, stream: str) -> str:
+        """Where Spark keeps the progress and state of the named stream."""
+        return f"{self.root}/checkpoints/{stream}"

@@ -29,7 +29,7 @@ def stream_leaderboards(
         batch.replace(published, leaderboards(batch.rows.join(catalog, "anime_id"), rules))
 
     ratings = inputs.stream("ratings", pace.files_per_batch)
-    run_stream(title_stats(ratings), publish, outputs, pace, "complete")
+    run_stream(title_stats(ratings), publish, outputs.checkpoint("leaderboards"), pace, "complete")
     return published.read().drop("english_name", "type")
 
 
@@ -38,20 +38,26 @@ def stream_daily_activity(
     data: Locations,
     output: str | None = None,
     *,
-    late_after_seconds: int = 3600,
+    late_after_seconds: int = activity.LATE_AFTER_SECONDS,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep events, withdrawals, lateness and mean rating per day and type in ``daily_activity``."""
+    """Keep events, withdrawals, lateness and mean rating per day and type in ``daily_activity``.
+
+    Events are counted per day and title into ``activity_counts``, and the days that a batch
+    changes are summed up again.
+    """
     inputs, outputs = Inputs(spark, data), Outputs(spark, output)
-    table = outputs.table("daily_activity")
+    catalog = inputs.read("anime_catalog")
+    counts, days = outputs.table("activity_counts"), outputs.table("daily_activity")
 
     def revise(batch: Batch) -> None:
-        batch.upsert(table, batch.rows, ["rated_on", "type"])
+        batch.upsert(counts, batch.rows, activity.DAY_AND_TITLE)
+        batch.upsert(days, activity.by_type(counts.read(), batch.rows, catalog), ["rated_on"])
 
     feed = inputs.stream("rating_feed", pace.files_per_batch)
-    days = activity.daily_activity(feed, inputs.read("anime_catalog"), late_after_seconds)
-    run_stream(days, revise, outputs, pace, "update")
-    return table.read()
+    counted = activity.daily_title_counts(feed, late_after_seconds)
+    run_stream(counted, revise, outputs.checkpoint("daily_activity"), pace, "update")
+    return days.read()
 
 
 def stream_trending_titles(
@@ -65,20 +71,20 @@ def stream_trending_titles(
 ) -> DataFrame:
     """Keep the most rated titles of every sliding window of days in ``trending_titles``.
 
-    Events are counted once, per day and title, into ``daily_title_totals``. Only the windows that
-    hold a changed day are ranked again.
+    Events are counted per day and title into ``trending_counts``, not once per window. Only the
+    windows that hold a changed day are ranked again.
     """
     inputs, outputs = Inputs(spark, data), Outputs(spark, output)
     catalog = inputs.read("anime_catalog")
-    daily, trending = outputs.table("daily_title_totals"), outputs.table("trending_titles")
+    counts, trending = outputs.table("trending_counts"), outputs.table("trending_titles")
 
     def revise(batch: Batch) -> None:
-        batch.upsert(daily, batch.rows, ["rated_on", "anime_id"])
-        lists = activity.most_rated(daily.read(), batch.rows, catalog, window_days, k)
+        batch.upsert(counts, batch.rows, activity.DAY_AND_TITLE)
+        lists = activity.most_rated(counts.read(), batch.rows, catalog, window_days, k)
         batch.upsert(trending, lists, ["window_start"])
 
-    feed = inputs.stream("rating_feed", pace.files_per_batch)
-    run_stream(activity.daily_title_totals(feed, catalog), revise, outputs, pace, "update")
+    counted = activity.daily_title_counts(inputs.stream("rating_feed", pace.files_per_batch))
+    run_stream(counted, revise, outputs.checkpoint("trending_titles"), pace, "update")
     return trending.read()
 
 
@@ -93,5 +99,6 @@ def stream_title_details(
         batch.upsert(table, batch.rows, ["anime_id"])
 
     responses = Inputs(spark, data).stream("api_responses", pace.files_per_batch)
-    run_stream(metadata.title_summaries(responses), revise, outputs, pace, "update")
+    summaries = metadata.title_summaries(responses)
+    run_stream(summaries, revise, outputs.checkpoint("title_details"), pace, "update")
     return table.read()

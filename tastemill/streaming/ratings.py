@@ -23,13 +23,13 @@ from tastemill.streaming.runner import Batch, Pace, run_stream
 def stream_rating_file_ingest(
     spark: SparkSession, data: Locations, output: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append the records of arriving rating files to the table ``ratings``, each file once.
+    """Append the records of arriving rating files to ``ingested_ratings``, each file once.
 
-    Records without three numbers go to ``rating_quarantine``. Returns ``file_ledger``, which
+    Records without three numbers go to ``ingest_quarantine``. Returns ``file_ledger``, which
     accounts for every file.
     """
     outputs = Outputs(spark, output)
-    ratings, quarantine = outputs.table("ratings"), outputs.table("rating_quarantine")
+    ratings, quarantine = outputs.table("ingested_ratings"), outputs.table("ingest_quarantine")
     ledger = outputs.table("file_ledger")
 
     def ingest(batch: Batch) -> None:
@@ -39,7 +39,7 @@ def stream_rating_file_ingest(
             batch.append(ledger, delivery_ledger(batch.rows, records))
 
     files = Inputs(spark, data).stream("rating_files", pace.files_per_batch)
-    run_stream(files, ingest, outputs, pace)
+    run_stream(files, ingest, outputs.checkpoint("ingested_ratings"), pace)
     return ledger.read()
 
 
@@ -49,10 +49,10 @@ def stream_current_ratings(
     """Keep each user's latest rating of each title in the table ``current_ratings``.
 
     The stream's state holds the deciding event of every pair, withdrawn ones too, so an older
-    event changes nothing whenever it comes. Events that lack an id go to ``event_quarantine``.
+    event changes nothing whenever it comes. Events that lack an id go to ``feed_quarantine``.
     """
     outputs = Outputs(spark, output)
-    current, quarantine = outputs.table("current_ratings"), outputs.table("event_quarantine")
+    current, quarantine = outputs.table("current_ratings"), outputs.table("feed_quarantine")
 
     def store(batch: Batch) -> None:
         decided = batch.rows.where(has_ids()).select(*PAIR, "rating", "event_id")
@@ -61,21 +61,21 @@ def stream_current_ratings(
 
     feed = Inputs(spark, data).stream("rating_feed", pace.files_per_batch)
     events = feed.where(~has_ids()).unionByName(latest_events(feed), allowMissingColumns=True)
-    run_stream(events, store, outputs, pace, "update")
+    run_stream(events, store, outputs.checkpoint("current_ratings"), pace, "update")
     return current.read()
 
 
 def stream_title_stats(
     spark: SparkSession, data: Locations, output: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each title's count and mean in ``title_stats``, from the stored ratings on.
+    """Keep each title's count and mean in ``live_title_stats``, from the stored ratings on.
 
     For every pair that a batch touches, what the pair contributed so far is taken back and its
-    deciding event is added. ``applied_events`` remembers these events for the next time.
+    deciding event is added. ``counted_events`` remembers these events for the next time.
     """
     inputs, outputs = Inputs(spark, data), Outputs(spark, output)
     ratings = inputs.read("ratings")
-    stats, applied = outputs.table("title_stats"), outputs.table("applied_events")
+    stats, applied = outputs.table("live_title_stats"), outputs.table("counted_events")
     if not stats.exists:
         stats.replace(title_totals(ratings))
 
@@ -92,5 +92,5 @@ def stream_title_stats(
         batch.upsert(applied, events, PAIR)
 
     feed = inputs.stream("rating_feed", pace.files_per_batch)
-    run_stream(latest_events(feed), revise, outputs, pace, "update")
+    run_stream(latest_events(feed), revise, outputs.checkpoint("live_title_stats"), pace, "update")
     return stats.read().select("anime_id", "num_ratings", mean_rating())

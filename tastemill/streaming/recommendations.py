@@ -27,13 +27,13 @@ def stream_recommendation_refresh(
 ) -> DataFrame:
     """Replace a user's series and film lists in ``user_lists`` when personal ratings arrive.
 
-    The community ``model`` is trained on the first run only. The users of a batch are folded into
-    it with their community ratings and all their personal ones so far, which are kept in
-    ``personal_history``.
+    The ``standing_model`` is trained on the community's ratings, on the first run only. The users
+    of a batch are folded into it with their community ratings and all their personal ones so far,
+    which are kept in ``personal_history``.
     """
     inputs, outputs = Inputs(spark, data), Outputs(spark, output)
     community, catalog = inputs.read("ratings"), inputs.read("anime_catalog")
-    store = ModelStore(outputs.folder("model"))
+    store = ModelStore(outputs.folder("standing_model"))
     model = store.load() if store.exists else store.save(train(community, als))
     history, lists = outputs.table("personal_history"), outputs.table("user_lists")
 
@@ -46,5 +46,6 @@ def stream_recommendation_refresh(
             changes = distinct_users(batch.rows).join(picks, "user_id", "left")
             batch.upsert(lists, changes, ["user_id"], deleted=F.isnull("rank"))
 
-    run_stream(inputs.stream("personal_ratings", pace.files_per_batch), refresh, outputs, pace)
+    personal = inputs.stream("personal_ratings", pace.files_per_batch)
+    run_stream(personal, refresh, outputs.checkpoint("user_lists"), pace)
     return lists.read()

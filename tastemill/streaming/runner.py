@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.session import cached, fill_in
-from tastemill.sources.outputs import Outputs, StoredTable
+from tastemill.session import cached, fill_in, is_local
+from tastemill.sources.outputs import StoredTable
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -66,11 +66,11 @@ class Batch:
 def run_stream(
     stream: DataFrame,
     apply: Callable[[Batch], None],
-    outputs: Outputs,
+    checkpoint: str,
     pace: Pace,
     mode: str = "append",
 ) -> None:
-    """Hand each micro-batch of ``stream`` to ``apply``, resuming from the output's checkpoint."""
+    """Hand each micro-batch of ``stream`` to ``apply``, resuming from ``checkpoint``."""
     spark = stream.sparkSession
     has_run = False
 
@@ -86,7 +86,7 @@ def run_stream(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
     with _state_defaults(spark):
-        query = writer.start(checkpointLocation=f"{outputs.root}/checkpoint")
+        query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
@@ -99,6 +99,9 @@ def run_stream(
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Lend the session the state settings that it lacks; a query copies them when it starts."""
     lacking = fill_in(spark, _STATE_SETTINGS)
+    if is_local(spark):
+        cores = spark.sparkContext.defaultParallelism
+        lacking += fill_in(spark, {"spark.sql.shuffle.partitions": str(cores)})
     try:
         yield
     finally:

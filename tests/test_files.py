@@ -15,6 +15,7 @@ from tastemill.streaming.ratings import stream_rating_file_ingest
 from tests import odd_tables
 from tests.support import rows_of, text_of
 
+# Made up for the tests, with a long and a short record on purpose.
 CATALOG_CSV = (
     "ID,Name,Score,Genres,English name,Type,Studios\n"
     '1,"Say ""hi"", ok",8.1,"Action, Drama",Unknown,TV,Alpha\n'
@@ -185,7 +186,7 @@ def test_failed_lookups_are_delivered_apart_and_in_order(spark, odd_data, tmp_pa
 def test_responses_are_sorted_with_their_bodies_and_urls_listed(spark, odd_data, tmp_path):
     outputs = Outputs(spark, tmp_path)
     enrichment.lookup_errors(spark, odd_data, tmp_path)
-    stored = outputs.table("judged_responses").read()
+    stored = outputs.table("checked_responses").read()
     assert rows_of(stored.drop("error", "lookup")) == sorted(odd_tables.API_RESPONSES)
 
     requests = enrichment.metadata_request_list(spark, odd_data, tmp_path, base_url="x/").collect()

@@ -6,10 +6,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill.jobs import JOBS
-from tastemill.operators import joins
+from tastemill.operators import joins, metadata
 from tastemill.operators.ranking import number_rows, top_k
+from tastemill.operators.ratings import apply_events, for_users, latest_events
+from tastemill.operators.title_stats import title_stats
+from tastemill.sources.inputs import Inputs
 from tests.support import assert_matches_sql, plan_of, rows_of, statement_of
 
+HOT_JOINS = {
+    "users": lambda hot, table: for_users(hot, table("target_users")),
+    "events": lambda hot, table: apply_events(
+        hot.drop("name"), latest_events(table("rating_feed"))
+    ),
+    "details": lambda hot, table: metadata.enrich(hot, table("api_responses")),
+    "statistics": lambda hot, table: hot.join(
+        joins.lookup_side(title_stats(table("ratings"))), "anime_id"
+    ),
+}
+
 
 @pytest.fixture
 def skewed(spark):
@@ -45,6 +59,25 @@ def test_a_side_is_broadcast_only_within_the_limit(
     assert join in plan_of(skewed.join(side, "grp"))
 
 
+@pytest.mark.parametrize("either_join", ["shuffle"], indirect=True)
+@pytest.mark.parametrize("join", HOT_JOINS)
+def test_a_hot_key_is_split_when_nothing_is_broadcast(
+    spark, odd_data, either_join, session_setting, join
+):
+    session_setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session_setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session_setting("spark.sql.shuffle.partitions", "32")
+    hot = spark.range(30_000, numPartitions=4).selectExpr(
+        "if(id % 3 = 0, 1, id) AS user_id",
+        "if(id % 3 = 0, 1, id) AS anime_id",
+        "hash(id) AS rating",
+        "md5(string(id)) AS name",
+    )
+    joined = HOT_JOINS[join](hot, Inputs(spark, odd_data).read)
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
+
+
 def test_title_statistics_read_two_columns_and_combine_before_the_shuffle(spark, small_data):
     plan = plan_of(JOBS["best_and_worst_per_type"](spark, small_data))
     assert "ReadSchema: struct<anime_id:bigint,rating:int>" in plan

@@ -40,8 +40,8 @@ def few_state_stores(session_setting):
     ("name", "source", "stopped_table"),
     [
         ("stream_rating_file_ingest", "rating_files", "file_ledger"),
-        ("stream_current_ratings", "rating_feed", "event_quarantine"),
-        ("stream_title_stats", "rating_feed", "applied_events"),
+        ("stream_current_ratings", "rating_feed", "feed_quarantine"),
+        ("stream_title_stats", "rating_feed", "counted_events"),
         ("stream_leaderboards", "ratings", "leaderboards"),
         ("stream_daily_activity", "rating_feed", "daily_activity"),
         ("stream_trending_titles", "rating_feed", "trending_titles"),
@@ -62,14 +62,14 @@ def test_stream_ends_right_after_disorder_and_a_stop(
 
 
 def test_ledger_agrees_with_what_was_stored_despite_a_stop(spark, odd_data, tmp_path):
-    with stop_before_commit("rating_quarantine"):
+    with stop_before_commit("ingest_quarantine"):
         stream_rating_file_ingest(spark, odd_data, tmp_path)
     stream_rating_file_ingest(spark, odd_data, tmp_path)
     ledger = stream_rating_file_ingest(spark, odd_data, tmp_path)
 
     outputs = Outputs(spark, tmp_path)
-    loaded = [row.rating for row in outputs.table("ratings").read().collect()]
-    rejected = outputs.table("rating_quarantine").read().count()
+    loaded = [row.rating for row in outputs.table("ingested_ratings").read().collect()]
+    rejected = outputs.table("ingest_quarantine").read().count()
     assert rows_of(ledger.drop("file_id").groupBy().sum()) == [(len(loaded), rejected, sum(loaded))]
 
 
@@ -83,7 +83,7 @@ def test_a_running_stream_takes_up_files_as_they_arrive(spark, tmp_path):
         running = pool.submit(stream_current_ratings, spark, tmp_path, outputs.root, pace=pace)
         add_file(tmp_path, "rating_feed", odd_tables.RATING_FEED)
         deadline = time.monotonic() + 60
-        while outputs.table("event_quarantine").notes["batch_id"] < 0:
+        while outputs.table("feed_quarantine").notes["batch_id"] < 0:
             time.sleep(0.2)
             if running.done() or time.monotonic() > deadline:
                 break
@@ -91,7 +91,7 @@ def test_a_running_stream_takes_up_files_as_they_arrive(spark, tmp_path):
         query.processAllAvailable()
         query.stop()
     assert (1, 1, 6, 2) in rows_of(running.result())
-    assert rows_of(outputs.table("event_quarantine").read().select("event_id")) == [(6,), (7,)]
+    assert rows_of(outputs.table("feed_quarantine").read().select("event_id")) == [(6,), (7,)]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
@@ -110,7 +110,8 @@ def test_lists_follow_personal_ratings_with_one_model(spark, tmp_path, monkeypat
         refresh(spark, data, output)
     found = rows_of(refresh(spark, data, output))
 
-    _, titles = vectors_by_side(ModelStore(Outputs(spark, output).folder("model")).load().factors())
+    model = ModelStore(Outputs(spark, output).folder("standing_model")).load()
+    _, titles = vectors_by_side(model.factors())
     own = [row for row in taste_tables.MERGED if row[0] in {user for user, _, _ in rows}]
     types, seen = {row[0]: row[5] for row in taste_tables.CATALOG}, {row[:2] for row in own}
     lists = [
@@ -148,4 +149,4 @@ def test_model_is_replaced_once_when_tastes_change(spark, tmp_path):
     assert changed.trial_new_rmse < changed.trial_live_rmse
     assert (settled.live_version, settled.retrained) == (2, False)
     assert settled.live_rmse < changed.live_rmse
-    assert Outputs(spark, output).folder("model").latest.name == "v00000002"
+    assert Outputs(spark, output).folder("live_model").latest.name == "v00000002"
