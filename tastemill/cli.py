@@ -22,14 +22,18 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tastemill").setLevel(logging.INFO)
-    spark = spark or build_session()
     if options.command == "superseded":
-        for path in VersionedFolder(spark, options.path).superseded():
+        for path in VersionedFolder(spark or build_session(), options.path).superseded():
             print(path)
         return
+    job = JOBS[options.command]
     try:
-        _run(spark, JOBS[options.command], options)
-    except InputError as error:
+        settings = {each.name: _value(options, each) for each in _parameters(job)}
+    except ValueError as error:
+        parser.error(str(error))
+    try:
+        _run(spark or build_session(), job, options, settings)
+    except (InputError, FileNotFoundError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 
@@ -64,9 +68,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(spark: SparkSession, job: Job, options: argparse.Namespace) -> None:
+def _run(spark: SparkSession, job: Job, options: argparse.Namespace, settings: dict) -> None:
     data = {**(locations_in(options.data) if options.data else {}), **dict(options.input)}
-    settings = {each.name: _value(options, each.name, each.default) for each in _parameters(job)}
     if "output" in inspect.signature(job).parameters:
         result = job(spark, data, options.output, **settings)
     else:
@@ -97,9 +100,10 @@ def _add_options(command: argparse.ArgumentParser, name: str, kind: Any, default
     )
 
 
-def _value(options: argparse.Namespace, name: str, default: Any) -> Any:
+def _value(options: argparse.Namespace, parameter: inspect.Parameter) -> Any:
+    default = parameter.default
     if not dataclasses.is_dataclass(default):
-        return getattr(options, name)
+        return getattr(options, parameter.name)
     given = {field.name: getattr(options, field.name) for field in dataclasses.fields(default)}
     return dataclasses.replace(default, **given)
 

@@ -9,7 +9,6 @@ from tastemill.operators.ratings import (
     distinct_users,
     for_users,
     has_ids,
-    is_complete,
     merge_ratings,
 )
 from tastemill.operators.title_stats import MAX_RATING, MIN_RATING, add_totals, title_stats
@@ -53,10 +52,11 @@ def integrity_counts(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def training_row_counts(ratings: DataFrame) -> DataFrame:
-    """One row: how many rows training uses, and how many it drops for a null."""
-    return ratings.agg(
-        F.count_if(is_complete()).alias("num_used"), F.count_if(~is_complete()).alias("num_dropped")
+def training_row_counts(ratings: DataFrame, trained_titles: DataFrame) -> DataFrame:
+    """One row: how many rows training used, and how many it dropped for a null."""
+    used = trained_titles.select(F.zeroifnull(F.sum("num_ratings"))).scalar()
+    return ratings.agg(F.count("*").alias("num_rows")).select(
+        used.alias("num_used"), (F.col("num_rows") - used).alias("num_dropped")
     )
 
 

@@ -26,7 +26,12 @@ STAGE_OUTPUTS = {
     "enrich": "enriched_picks",
     "report": "reports",
 }
-_TRAINING_TABLES = ("ratings", "personal_ratings", "target_users")
+_RATING_TABLES = ["ratings", "personal_ratings", "target_users"]
+_STAGE_INPUTS = {
+    "train": _RATING_TABLES,
+    "pick": [*_RATING_TABLES, "anime_catalog"],
+    "enrich": ["api_responses"],
+}
 
 
 def recommend_and_publish(
@@ -46,12 +51,12 @@ def recommend_and_publish(
     """
     if stage is not None and stage not in STAGE_OUTPUTS:
         raise ValueError(f"the stage must be one of {', '.join(STAGE_OUTPUTS)}")
+    chosen = [stage] if stage else list(STAGE_OUTPUTS)
     inputs = Inputs(spark, data)
-    inputs.check(*_TRAINING_TABLES, "anime_catalog", "api_responses")
+    inputs.check(*sorted({table for name in chosen for table in _STAGE_INPUTS.get(name, [])}))
     stages = _Stages(inputs, Outputs(spark, output), als, rules)
-    if stage:
-        return getattr(stages, stage)()
-    return {name: getattr(stages, name)() for name in STAGE_OUTPUTS}["enrich"]
+    results = {name: getattr(stages, name)() for name in chosen}
+    return results[stage or "enrich"]
 
 
 class _Stages:
@@ -63,13 +68,13 @@ class _Stages:
         self._models = ModelStore(self._folders["train"])
 
     def train(self) -> DataFrame:
-        sources = [asdict(self._als), *self._inputs.fingerprint(*_TRAINING_TABLES, MODEL)]
+        sources = [asdict(self._als), *self._inputs.fingerprint(*_STAGE_INPUTS["train"], MODEL)]
         if notes := self._notes_if_due("train", *sources):
             self._models.save(TargetUsers(self._inputs).model(self._als), **notes)
         return self._models.load().factors()
 
     def pick(self) -> DataFrame:
-        sources = [asdict(self._rules), *self._inputs.fingerprint("anime_catalog")]
+        sources = [asdict(self._rules), *self._inputs.fingerprint(*_STAGE_INPUTS["pick"])]
         if notes := self._notes_if_due("pick", self._output("train").name, *sources):
             catalog = self._inputs.read("anime_catalog")
             picks = TargetUsers(self._inputs).picks(self._models.load(), catalog, self._rules)
@@ -83,7 +88,7 @@ class _Stages:
         return self._exported()
 
     def enrich(self) -> DataFrame:
-        sources = self._inputs.fingerprint("api_responses")
+        sources = self._inputs.fingerprint(*_STAGE_INPUTS["enrich"])
         if notes := self._notes_if_due("enrich", self._output("export").name, *sources):
             enriched = metadata.enrich(self._exported(), self._inputs.read("api_responses"))
             picks = {"picks": enriched.select("*", metadata.lookup_result())}

@@ -38,8 +38,9 @@ def als_train(
     """
     inputs, outputs = Inputs(spark, data), Outputs(spark, output)
     merged = merged_ratings(inputs)
-    outputs.table("training_rows").replace(training_row_counts(merged))
-    return ModelStore(outputs.folder("model")).save(train(merged, als)).factors()
+    model = ModelStore(outputs.folder("model")).save(train(merged, als))
+    outputs.table("training_rows").replace(training_row_counts(merged, model.titles))
+    return model.factors()
 
 
 def als_fold_in(

@@ -3,6 +3,7 @@
 import os
 import re
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import IntegralType, StructType
 
 from tastemill.functions.numbers import lenient_integer
 from tastemill.model import FactorModel
-from tastemill.session import QUERY_DEFAULTS, fill_in, small_table
+from tastemill.session import QUERY_DEFAULTS, fill_in, scratch_folder, small_table
 from tastemill.sources import csv_files
 from tastemill.sources.model_store import ModelStore
 from tastemill.sources.outputs import StoredTable, VersionedFolder
@@ -36,7 +37,6 @@ _CSV_LAYOUTS = {
     "target_users": {"names": ("user_id",)},
 }
 _CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
-_USER_IDS = re.compile(r"[0-9]+(,[0-9]+)*")
 
 
 class InputError(ValueError):
@@ -66,6 +66,8 @@ class Inputs:
         location = self._location(name)
         if location.endswith(".parquet"):
             return self._spark.read.schema(SCHEMAS[name]).parquet(location)
+        if name == "ratings" and self._format(name) == "csv":
+            return self._parsed_ratings
         return _conform(self._read_as_found(name), name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -123,10 +125,19 @@ class Inputs:
         locations = [self._location(name) for name in names if name in self._locations]
         return [ClusterPath(self._spark, location).fingerprint() for location in locations]
 
+    @cached_property
+    def _parsed_ratings(self) -> DataFrame:
+        """Rating CSV files as Parquet in the shared folder, since jobs scan ratings many times."""
+        table = StoredTable(self._spark, scratch_folder(self._spark))
+        return table.replace(_conform(self._read_as_found("ratings"), "ratings"))
+
     def _location(self, name: str) -> str:
         if name not in self._locations:
             raise InputError(f"no location is given for the table {name}")
-        return str(self._locations[name]).rstrip("/")
+        location = str(self._locations[name]).rstrip("/")
+        if not _is_id_list(name, location) and not ClusterPath(self._spark, location).matches():
+            raise InputError(f"{name} is not found at {location}")
+        return location
 
     def _format(self, name: str) -> str:
         """``parquet``, ``csv`` or ``published``, by the location's ending or else its files."""
@@ -143,7 +154,7 @@ class Inputs:
 
     def _read_as_found(self, name: str) -> DataFrame:
         spark, location = self._spark, self._location(name)
-        if name == "target_users" and _USER_IDS.fullmatch(location):
+        if _is_id_list(name, location):
             users = [{"user_id": int(user)} for user in location.split(",")]
             return small_table(spark, users, SCHEMAS[name])
         kind = self._format(name)
@@ -163,6 +174,10 @@ class Inputs:
         return rows.withColumnsRenamed(CATALOG_NAMES)
 
 
+def _is_id_list(name: str, location: str) -> bool:
+    return name == "target_users" and re.fullmatch("[0-9]+(,[0-9]+)*", location) is not None
+
+
 def _conform(rows: DataFrame, name: str) -> DataFrame:
     """Keep and cast the columns of a table's schema. Text that is no number becomes null."""
     found = dict(rows.dtypes)

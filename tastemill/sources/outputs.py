@@ -36,6 +36,11 @@ KEPT_VERSIONS = 10
 
 # A table is rewritten whole when this many upserts have piled up on it.
 MAX_CHANGE_SETS = 16
+
+# This many appends are merged into one, and this many of those into one again, so that a table
+# that is fed every minute does not end up in countless small files.
+APPENDS_PER_MERGE = 16
+
 DELETED = "_deleted"
 
 
@@ -169,11 +174,16 @@ class StoredTable:
         return self.read()
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add ``rows`` to those that are stored."""
+        """Add ``rows`` to those that are stored, now and then merging the latest additions."""
         if "change_sets" in self.notes:
             self.replace(self.read().unionByName(rows), **notes)
-        else:
-            self._folder.publish({"rows": rows}, notes, uses=self._layers())
+            return
+        appends, layers = self.notes.get("appends", 0) + 1, self._layers()
+        for period in (APPENDS_PER_MERGE, APPENDS_PER_MERGE**2):
+            if appends % period == 0:
+                layers, merged = layers[: 1 - APPENDS_PER_MERGE], layers[1 - APPENDS_PER_MERGE :]
+                rows = self._folder.latest.read("rows", merged).unionByName(rows)
+        self._folder.publish({"rows": rows}, {**notes, "appends": appends}, uses=layers)
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], deleted: Column | None = None, **notes: Any

@@ -25,6 +25,10 @@ class ClusterPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def matches(self) -> bool:
+        """Whether anything is found here if the path is read as a glob."""
+        return bool(self._files.globStatus(self._path))
+
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 

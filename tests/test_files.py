@@ -221,10 +221,19 @@ def test_command_line_stores_the_result_of_a_plain_query(spark, odd_data, tmp_pa
     assert capsys.readouterr().out == f"{tmp_path}/studio_ratings/v00000001\n"
 
 
-def test_command_line_names_a_missing_table(spark, capsys):
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        ("title_tags", "no location is given for the table anime_catalog"),
+        ("title_tags --data nowhere", "anime_catalog is not found at nowhere/"),
+        ("als_train --rank 0", "must be positive"),
+        ("recommend_and_publish --stage report", "export has to finish first"),
+    ],
+)
+def test_command_line_says_what_is_wrong(spark, capsys, arguments, complaint):
     with pytest.raises(SystemExit):
-        main(["title_tags"], spark)
-    assert "no location is given for the table anime_catalog" in capsys.readouterr().err
+        main(arguments.split(), spark)
+    assert complaint in capsys.readouterr().err
 
 
 def test_every_job_is_a_command_with_typed_options():

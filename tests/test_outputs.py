@@ -34,6 +34,16 @@ def test_upserts_replace_and_delete_by_key(spark, tmp_path, pairs, monkeypatch,
     assert rows_of(table.read()) == [*expected, (4, "f")]
 
 
+def test_appends_are_merged_without_losing_a_row(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(outputs, "APPENDS_PER_MERGE", 2)
+    table = StoredTable(spark, tmp_path)
+    table.replace(pairs((0, "row")))
+    for number in range(1, 8):
+        table.append(pairs((number, "row")))
+    assert rows_of(table.read()) == [(number, "row") for number in range(8)]
+    assert VersionedFolder(spark, tmp_path).latest.uses == ["v00000001", "v00000005", "v00000007"]
+
+
 def test_a_stopped_write_leaves_the_earlier_table(spark, tmp_path, pairs):
     path = tmp_path / "table"
     StoredTable(spark, path).replace(pairs((1, "old")), note="first")
