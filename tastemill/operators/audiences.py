@@ -1,50 +1,46 @@
-"""How far the audiences of titles overlap, as a tiled sparse matrix product.
+"""How far the audiences of titles overlap: the users in both, over the users in either.
 
-The numbers of shared users are ``A'A`` for the users-by-titles matrix ``A``. Joining ratings to
-themselves would make a row for each pair of a user's titles. Here titles are dealt into blocks
-instead, a user's titles within a block travel as one short array, and tasks count into a tile of
-fixed size for two blocks and a share of the users. A popular title is thus spread over all the
-shares, a busy user over all the tiles, and only the pairs that are asked for become rows.
+Shared users are counted in ``tiles``. The task that finishes a tile also turns it into overlaps
+and chooses among them, so only the pairs that are asked for become rows.
 """
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import seeded_fraction
-from tastemill.operators.arrays import as_numpy, best_per_row, list_sizes, runs
-from tastemill.operators.joins import lookup_side
+from tastemill.operators.arrays import as_numpy, best_per_row
 from tastemill.operators.ranking import top_k
 from tastemill.operators.ratings import complete_rows
+from tastemill.operators.tiles import (
+    TILE,
+    Tiling,
+    dealt_into_blocks,
+    partial_tiles,
+    summed_tile,
+    user_baskets,
+)
 from tastemill.session import materialize
 
-# Chooses rows and columns from a tile of overlaps, in which minus infinity means none.
+# Chooses rows and columns from a matrix of overlaps, in which minus infinity means none.
 Chooser = Callable[[np.ndarray], tuple[np.ndarray, ...]]
 
-# The bounds on one task: the side of a tile, the members counted into it, the partial tiles added
-# up, and the increments prepared in memory at a time.
-BLOCK_TITLES = 2048
-MEMBERS_PER_TASK = 20_000_000
-TILES_PER_MERGE = 64
-STEPS_AT_ONCE = 50_000
-
 _BAND_ROWS = 32
-_TILE = ["row_block", "column_block"]
-_PARTIAL_TILE = "row_block int, column_block int, share int, counts binary"
 _OVERLAPS = "anime_id bigint, other_id bigint, num_common bigint, overlap double"
 
 
 def nearest_audiences(ratings: DataFrame, k: int, min_audience: int) -> DataFrame:
-    """Each title's ``k`` others with the highest exact Jaccard ``similarity`` of audiences."""
+    """Each title's ``k`` others with the highest exact overlap, as ``similarity``."""
     rows = complete_rows(ratings)
     contenders = rows.groupBy("anime_id").count().where(F.col("count") >= min_audience)
-    titles, num_blocks = _dealt(contenders.selectExpr("anime_id", "bigint(NULL) AS audience"))
-    members = rows.join(titles, "anime_id")
-    pairs = _overlaps(members, titles, num_blocks, min_audience, lambda tile: best_per_row(tile, k))
+    titles = dealt_into_blocks(contenders.select("anime_id"))
+    baskets = materialize(user_baskets(rows.join(titles, "anime_id")))
+    titles = _with_members(titles, baskets).withColumn("audience", F.col("num_members"))
+
+    pairs = _overlaps(baskets, titles, min_audience, lambda overlaps: best_per_row(overlaps, k))
     return top_k(pairs, k, [F.desc("overlap"), "other_id"], per=["anime_id"]).selectExpr(
         "anime_id", "rank", "other_id AS similar_id", "num_common", "overlap AS similarity"
     )
@@ -53,7 +49,7 @@ def nearest_audiences(ratings: DataFrame, k: int, min_audience: int) -> DataFram
 def estimated_overlaps(
     ratings: DataFrame, threshold: float, min_audience: int, sample_size: int, seed: int
 ) -> DataFrame:
-    """The pairs of titles whose estimated Jaccard similarity reaches ``threshold``.
+    """The pairs of titles whose estimated overlap reaches ``threshold``.
 
     Every title is represented by the ``sample_size`` or so of its users with the lowest hashes.
     As all titles use the same hash, the sample of a larger audience can be looked up in that of a
@@ -64,136 +60,52 @@ def estimated_overlaps(
     precision = max(12, min_audience.bit_length())
     audience = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", precision)).alias("audience")
     sizes = rows.groupBy("anime_id").agg(audience).where(F.col("audience") >= min_audience)
-    titles, num_blocks = _dealt(sizes)
+    titles = dealt_into_blocks(sizes)
     is_drawn = seeded_fraction("user_id", F.lit(seed)) * F.col("audience") < sample_size
-    members = rows.join(titles, "anime_id").where(is_drawn)
-    pairs = _overlaps(
-        members, titles, num_blocks, min_audience, lambda tile: np.nonzero(tile >= threshold)
-    )
+    baskets = materialize(user_baskets(rows.join(titles, "anime_id").where(is_drawn)))
+    titles = _with_members(titles, baskets)
+
+    pairs = _overlaps(baskets, titles, min_audience, lambda found: np.nonzero(found >= threshold))
     return pairs.where("anime_id < other_id").selectExpr(
         "anime_id", "other_id", "overlap AS approx_overlap"
     )
 
 
-def _dealt(titles: DataFrame) -> tuple[DataFrame, int]:
-    """Give each title a ``block`` and its ``slot`` there by rising id, and count the blocks."""
-    titles = materialize(titles)
-    num_blocks = max(math.ceil(titles.count() / BLOCK_TITLES), 1)
-    block = F.pmod(F.hash("anime_id"), F.lit(num_blocks))
-    slot = F.row_number().over(Window.partitionBy("block").orderBy("anime_id")) - 1
-    return lookup_side(titles.withColumn("block", block).withColumn("slot", slot)), num_blocks
+def _with_members(titles: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Add ``num_members``: how many baskets hold each title."""
+    slots = baskets.select("block", F.explode("slots").alias("slot"))
+    counts = slots.groupBy("block", "slot").agg(F.count("*").alias("num_members"))
+    return titles.join(counts, ["block", "slot"], "left").fillna(0)
 
 
 def _overlaps(
-    members: DataFrame, titles: DataFrame, num_blocks: int, min_audience: int, choose: Chooser
+    baskets: DataFrame, titles: DataFrame, min_audience: int, choose: Chooser
 ) -> DataFrame:
-    """The pairs that ``choose`` takes from each tile, seen from both of its sides.
-
-    ``members`` are rows of users and dealt titles, with repeats. They are a sample of a title's
-    ``audience``, or all of it where that is null.
-    """
-    baskets = members.groupBy("user_id", "block").agg(F.collect_set("slot").alias("slots"))
-    baskets = materialize(baskets)
-    counted = baskets.select("block", F.explode("slots").alias("slot")).groupBy("block", "slot")
-    size = F.coalesce("count", F.lit(1))
-    described = F.struct("anime_id", F.coalesce("audience", size), size)
+    """The pairs that ``choose`` takes from each tile, seen from both of its sides."""
+    in_slot_order = F.sort_array(F.collect_list(F.struct("anime_id", "audience", "num_members")))
     blocks = materialize(
-        titles.join(counted.count(), ["block", "slot"], "left")
-        .groupBy("block")
-        .agg(F.sort_array(F.collect_list(described)).alias("titles"), F.sum(size).alias("size"))
-    )
-    width, num_members = blocks.agg(F.max(F.size("titles")), F.sum("size")).fillna(0).first()
-    blocks = blocks.drop("size")
-
-    cores = members.sparkSession.sparkContext.defaultParallelism
-    num_tiles = math.comb(num_blocks + 1, 2)
-    num_shares = max(
-        math.ceil(2 * num_members / num_blocks / MEMBERS_PER_TASK), math.ceil(cores / num_tiles)
+        titles.groupBy("block").agg(in_slot_order.alias("titles"), F.sum("num_members").alias("n"))
     )
+    shape = blocks.agg(F.count("*"), F.max(F.size("titles")), F.sum("n")).fillna(0).first()
+    tiling, blocks = Tiling(*shape), blocks.drop("n")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, tile = _summed_tile(batches, width)
+        counts, tile = summed_tile(batches, tiling.width)
         one, other = tile["row_titles"][0].values, tile["column_titles"][0].values
         yield from _chosen_pairs(counts, one, other, min_audience, choose)
         if tile["row_block"][0] != tile["column_block"][0]:
-            yield from _chosen_pairs(counts.T.copy(), other, one, min_audience, choose)
+            yield from _chosen_pairs(counts.T, other, one, min_audience, choose)
 
     return (
-        _partial_tiles(baskets, width, num_tiles, num_shares)
+        partial_tiles(baskets, tiling)
         .join(blocks.toDF("row_block", "row_titles"), "row_block")
         .join(blocks.toDF("column_block", "column_titles"), "column_block")
-        .repartition(num_tiles, *_TILE)
-        .groupBy(*_TILE)
+        .repartition(tiling.num_tiles, *TILE)
+        .groupBy(*TILE)
         .applyInArrow(finish, _OVERLAPS)
     )
 
 
-def _partial_tiles(baskets: DataFrame, width: int, num_tiles: int, num_shares: int) -> DataFrame:
-    """Count each tile per share of the users, and add these up until few are left per tile."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(width * width, dtype=np.int64)
-        for batch in batches:
-            _count_shared(batch["row_slots"], batch["column_slots"], counts, width)
-        yield _tile_row(batch, counts)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, tile = _summed_tile(batches, width)
-        yield _tile_row(tile, counts)
-
-    # The product is symmetric, so tiles below the diagonal are left out. Partitions are set by
-    # hand here, because Spark would size them by their few bytes and not by their work.
-    tiles = (
-        baskets.toDF("user_id", "row_block", "row_slots")
-        .join(baskets.toDF("user_id", "column_block", "column_slots"), "user_id")
-        .where("row_block < column_block OR (row_block = column_block AND size(row_slots) > 1)")
-        .withColumn("share", F.pmod(F.xxhash64("user_id"), F.lit(num_shares)).cast("int"))
-        .drop("user_id")
-        .repartition(num_tiles * num_shares, *_TILE, "share")
-        .groupBy(*_TILE, "share")
-        .applyInArrow(count, _PARTIAL_TILE)
-    )
-    while num_shares > TILES_PER_MERGE:
-        num_shares = math.ceil(num_shares / TILES_PER_MERGE)
-        fewer = tiles.withColumn("share", F.col("share") % num_shares)
-        tiles = fewer.groupBy(*_TILE, "share").applyInArrow(merge, _PARTIAL_TILE)
-    return tiles
-
-
-def _count_shared(rows: pa.Array, columns: pa.Array, counts: np.ndarray, width: int) -> None:
-    """Add a batch of users to a flat tile, row by row as in Gustavson's sparse product (1978)."""
-    row_slots, column_slots = as_numpy(rows.flatten()), as_numpy(columns.flatten())
-    by_row = np.argsort(row_slots.astype(np.min_scalar_type(width)), kind="stable")
-    users = np.repeat(np.arange(len(rows)), list_sizes(rows))[by_row]
-    row_starts, num_columns = row_slots[by_row].astype(np.int64) * width, list_sizes(columns)
-    steps = num_columns[users]
-    done = np.cumsum(steps) - steps
-    shifts = (np.cumsum(num_columns) - num_columns)[users] - done
-    for first, size in zip(*runs(done // STEPS_AT_ONCE)):
-        part = slice(first, first + size)
-        places = np.repeat(shifts[part], steps[part])
-        places += np.arange(done[first], done[first] + len(places))
-        np.add.at(counts, np.repeat(row_starts[part], steps[part]) + column_slots.take(places), 1)
-
-
-def _tile_row(batch: pa.RecordBatch, counts: np.ndarray) -> pa.RecordBatch:
-    """A tile as one row, its counts in the narrowest unsigned type that holds them."""
-    packed = counts.astype(np.min_scalar_type(counts.max())).tobytes()
-    return batch.select([*_TILE, "share"]).slice(0, 1).append_column("counts", pa.array([packed]))
-
-
-def _summed_tile(
-    batches: Iterator[pa.RecordBatch], width: int
-) -> tuple[np.ndarray, pa.RecordBatch]:
-    """The sum of the parts of one tile, and one of their batches to tell which tile it is."""
-    counts = np.zeros(width * width, dtype=np.uint64)
-    for batch in batches:
-        for part in batch["counts"]:
-            packed = part.as_buffer()
-            counts += np.frombuffer(packed, dtype=f"u{len(packed) // len(counts)}")
-    return counts.astype(np.int64).reshape(width, width), batch
-
-
 def _chosen_pairs(
     counts: np.ndarray,
     titles: pa.StructArray,
@@ -203,14 +115,14 @@ def _chosen_pairs(
 ) -> Iterator[pa.RecordBatch]:
     """Turn a finished tile into overlaps, a band of rows at a time, and pass on the chosen ones."""
     other_ids, other_audiences, other_members = map(as_numpy, others.flatten())
+    other_scale = other_audiences / np.maximum(other_members, 1)
     for first in range(0, len(titles), _BAND_ROWS):
         band = titles.slice(first, _BAND_ROWS)
         ids, audiences, members = (as_numpy(column)[:, None] for column in band.flatten())
-        shared = counts[first : first + len(band), : len(others)]
+        shared = np.ascontiguousarray(counts[first : first + len(band), : len(others)])
         # Shared members are found at the rate of the larger audience's sample; 1 without sampling.
-        scale = np.where(
-            audiences >= other_audiences, audiences / members, other_audiences / other_members
-        )
+        own_scale = audiences / np.maximum(members, 1)
+        scale = np.where(audiences >= other_audiences, own_scale, other_scale)
         smaller = np.minimum(audiences, other_audiences)
         common = np.minimum(shared * scale, smaller)
         overlaps = common / (audiences + other_audiences - common)

@@ -35,11 +35,22 @@ def read_csv(
     """
     reader = spark.read.options(**_DIALECT, header=header, multiLine=multiline, inferSchema=infer)
     if names and not infer:
-        return reader.schema(", ".join(f"`{name}` string" for name in names)).csv(path)
+        return reader.csv(path, _as_text(names))
     rows = reader.csv(path)
     return rows.toDF(*names) if names else rows
 
 
+def watch_csv(
+    spark: SparkSession, path: str, *, names: Sequence[str], header: bool = True, **options: object
+) -> DataFrame:
+    """The CSV files that arrive under ``path``, as a stream of text columns."""
+    return spark.readStream.options(**_DIALECT, **options, header=header).csv(path, _as_text(names))
+
+
+def _as_text(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}` string" for name in names)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write one headed file per partition, or just a header if there are no rows.
 

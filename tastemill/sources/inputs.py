@@ -72,16 +72,21 @@ class Inputs:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its present files and of those that arrive later."""
-        location = self._location(name)
+        spark, location, kind = self._spark, self._location(name), self._format(name)
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         # Spark otherwise passes over a file that is a week older than the newest it has seen.
         options["maxFileAge"] = "36500d"
-        if ClusterPath(self._spark, location).is_file():
+        if ClusterPath(spark, location).is_file():
             # A file stream watches a folder or a glob, so one file is named as a glob.
             location = f"{location[:-1]}[{location[-1]}]"
-        if name.endswith("_files") and self._format(name) != "parquet":
-            return _conform(csv_files.watch_whole_files(self._spark, location, **options), name)
-        return self._spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(location)
+        if kind == "parquet":
+            return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(location)
+        if kind == "csv" and name.endswith("_files"):
+            return _conform(csv_files.watch_whole_files(spark, location, **options), name)
+        if kind == "csv":
+            rows = csv_files.watch_csv(spark, location, **_CSV_LAYOUTS[name], **options)
+            return _conform(rows, name)
+        raise InputError(f"{name} cannot be watched at {location}, which is a versioned output")
 
     def saved_model(self) -> FactorModel | None:
         """The model to use in place of training one, if the caller named one."""
@@ -150,7 +155,8 @@ class Inputs:
             return "published"
         file_names = ClusterPath(self._spark, location).file_names()
         first = next((file for file in file_names if not file.startswith(("_", "."))), "")
-        return "parquet" if first.endswith(".parquet") else "csv"
+        may_be_csv = name in _CSV_LAYOUTS or name.endswith("_files")
+        return "csv" if may_be_csv and not first.endswith(".parquet") else "parquet"
 
     def _read_as_found(self, name: str) -> DataFrame:
         spark, location = self._spark, self._location(name)
@@ -168,8 +174,6 @@ class Inputs:
             return files.where(in_a_list) if name == "pick_files" else files
         if kind == "published":
             return StoredTable(spark, location).read()
-        if name not in _CSV_LAYOUTS:
-            raise InputError(f"{name} must be a Parquet table, and none is at {location}")
         rows = csv_files.read_csv(spark, location, **_CSV_LAYOUTS[name])
         return rows.withColumnsRenamed(CATALOG_NAMES)
 

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.barriers import once
 from tastemill.functions.csv_text import field_at, split_fields, split_records
-from tastemill.functions.evaluation import once
 
 _TASKS_PER_CORE = 4
 _RECORDS_KEPT_TOGETHER = 1000

@@ -8,20 +8,23 @@ from tastemill.session import build_session
 from tests import odd_tables, taste_tables
 from tests.support import write_tables
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.ui.showConsoleProgress": "false",
+    # No result may depend on the session's time zone, so tests run far from UTC.
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+    # Small batches make even small tables cross the boundaries between batches.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
+}
+
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            # No result may depend on the session's time zone, so tests run far from UTC.
-            "spark.sql.session.timeZone": "Pacific/Auckland",
-            # Small batches make even small tables cross the boundaries between batches.
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
-        },
-    )
+def spark(tmp_path_factory):
+    with pytest.MonkeyPatch.context() as patch:
+        # Started elsewhere, Python workers cannot import the package, just as on a cluster.
+        patch.chdir(tmp_path_factory.mktemp("spark"))
+        session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
-from tastemill.operators import audiences, estimates
+from tastemill.operators import audiences, estimates, tiles
 from tastemill.plans import estimates as jobs
 from tastemill.plans import similarity
 from tastemill.plans.estimates_sql import EXACT_SUPPORT, EXACT_TAG_AUDIENCES, EXACT_TITLE_MEANS
@@ -100,9 +100,9 @@ def test_overlaps_of_audiences_far_larger_than_their_samples(spark):
 
 
 def test_exact_overlaps_do_not_depend_on_the_tiling(spark, small_data, either_join, monkeypatch):
-    monkeypatch.setattr(audiences, "BLOCK_TITLES", 14)
-    monkeypatch.setattr(audiences, "MEMBERS_PER_TASK", 500)
-    monkeypatch.setattr(audiences, "TILES_PER_MERGE", 2)
-    monkeypatch.setattr(audiences, "STEPS_AT_ONCE", 100)
+    monkeypatch.setattr(tiles, "BLOCK_TITLES", 14)
+    monkeypatch.setattr(tiles, "MEMBERS_PER_TASK", 500)
+    monkeypatch.setattr(tiles, "TILES_PER_MERGE", 2)
+    monkeypatch.setattr(tiles, "STEPS_AT_ONCE", 100)
     result = similarity.similar_titles_by_audience(spark, small_data)
     assert_matches_sql(result, SIMILAR_TITLES_BY_AUDIENCE, small_data)

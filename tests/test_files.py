@@ -11,6 +11,7 @@ from tastemill.plans import analysis, enrichment, loading, publishing, upkeep
 from tastemill.sources.csv_files import read_csv, read_written_csv, write_csv
 from tastemill.sources.inputs import InputError, Inputs, locations_in
 from tastemill.sources.outputs import Outputs
+from tastemill.streaming.dashboards import stream_leaderboards
 from tastemill.streaming.ratings import stream_rating_file_ingest
 from tests import odd_tables
 from tests.support import rows_of, text_of
@@ -73,6 +74,13 @@ def test_analysis_of_csv_files_weighs_titles_alike(spark, csv_inputs):
     ]
 
 
+def test_rating_csv_files_can_be_streamed(spark, csv_inputs):
+    rules = BoardRules(min_ratings=1, min_studio_titles=1)
+    at_once = analysis.exploratory_report(spark, csv_inputs, rules=rules)
+    streamed = stream_leaderboards(spark, csv_inputs, rules=rules)
+    assert rows_of(streamed) == rows_of(at_once.select(streamed.columns))
+
+
 def test_load_check_of_csv_files_keeps_unknown_columns(spark, csv_inputs):
     found = rows_of(loading.load_check(spark, csv_inputs))
     assert ("catalog", 1, "anime_id", "string", 3, 0) in found
