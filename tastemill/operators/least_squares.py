@@ -11,6 +11,7 @@ travels in a column named ``terms``. Ratings come as cells: a number of ratings
 """
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,22 @@ MAX_HELD_TERMS = 8_000_000
 # additions causes, so the way rows are spread over tasks does not show in the factors.
 _RESOLUTION = 2.0**-20
 
+# After one absurd rating, such as two billion, the usual ridge would be lost in rounding and leave
+# systems singular. So it is never less than this share of a system's trace.
+_LEAST_RIDGE_SHARE = 1e-12
+
+# Cells are multiplied this many at a time, few enough to stay in the processor's cache.
+_CELLS_AT_ONCE = 8192
+
+
+class Cells(NamedTuple):
+    """Cells inside a task. ``partners`` tells which row of ``vectors`` each cell goes with."""
+
+    vectors: np.ndarray
+    partners: np.ndarray
+    times: np.ndarray
+    totals: np.ndarray
+
 
 def rating_cells(ratings: DataFrame) -> DataFrame:
     """One row per rated pair. Fitting cells gives the same vectors as fitting their rows."""
@@ -42,20 +59,15 @@ def equations_by_join(cells: DataFrame, partners: DataFrame, key: str) -> DataFr
     """Partial equations per ``key``, from the cells whose other id is among ``partners``."""
     (partner,) = set(PAIR) - {key}
 
-    def add_up(batches: Batches) -> Iterator[pa.RecordBatch]:
-        parts = (
-            equations_per_id(
-                batch[key],
-                as_matrix(batch["features"]),
-                as_numpy(batch["times"]),
-                as_numpy(batch["total"]),
-            )
-            for batch in batches
-        )
-        return combined(parts, key)
+    def part_of(batch: pa.RecordBatch) -> Equations:
+        times, totals = as_numpy(batch["times"]), as_numpy(batch["total"])
+        vectors = as_matrix(batch["features"])
+        return equations_per_id(batch[key], Cells(vectors, np.arange(len(vectors)), times, totals))
 
     joined = cells.join(partners.select(partner, "features"), partner).drop(partner)
-    return joined.mapInArrow(add_up, equation_schema(key))
+    return joined.mapInArrow(
+        lambda batches: combined(map(part_of, batches), key), equation_schema(key)
+    )
 
 
 def summed(equations: DataFrame, key: str) -> DataFrame:
@@ -71,7 +83,8 @@ def solved(equations: DataFrame, key: str, settings: AlsSettings) -> DataFrame:
     """Each id's ``num_ratings`` and ``features``, from its partial equations."""
 
     def add_up_and_solve(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return (factor_batch(whole, key, settings) for whole in _whole_equations(batches, key))
+        for ids, terms in _whole_equations(batches, key):
+            yield factor_batch(key, ids, terms[:, -1], _rounded(solve(terms, settings)))
 
     return _gathered(equations, key).mapInArrow(add_up_and_solve, factor_schema(key))
 
@@ -88,44 +101,59 @@ def _gathered(equations: DataFrame, key: str) -> DataFrame:
     return equations.repartition(key).sortWithinPartitions(key)
 
 
-def terms_per_run(
-    sizes: np.ndarray, vectors: np.ndarray, times: np.ndarray, totals: np.ndarray
-) -> np.ndarray:
-    """The terms of consecutive runs of cells, given each cell's partner vector.
+def equations_per_id(ids: pa.Array, cells: Cells) -> Equations:
+    """The terms of each distinct id, given the id of every cell in any order."""
+    coded = ids.dictionary_encode()
+    codes = as_numpy(coded.indices).astype(np.min_scalar_type(len(coded.dictionary)))
+    by_id = np.argsort(codes, kind="stable")
+    cells = Cells(cells.vectors, cells.partners[by_id], cells.times[by_id], cells.totals[by_id])
+
+    upper = np.flatnonzero(np.tri(cells.vectors.shape[1] + 1).T)
+    terms = np.empty((len(coded.dictionary), len(upper)))
+    for chosen, rows, counts in _padded_runs(np.bincount(codes), cells):
+        terms[chosen] = (rows.swapaxes(1, 2) @ rows).reshape(len(chosen), -1).take(upper, axis=1)
+        terms[chosen, -1] = counts
+    return as_numpy(coded.dictionary), terms
+
+
+def fitted_runs(sizes: np.ndarray, cells: Cells, settings: AlsSettings) -> np.ndarray:
+    """The vector that fits each run of consecutive cells, for ids that one task holds whole."""
+    fitted = np.empty((len(sizes), settings.rank))
+    for chosen, rows, counts in _padded_runs(sizes, cells):
+        ridge = settings.regularisation * counts
+        if rows.shape[1] == 1:
+            # The many users with a single rating need no system: they point along their title.
+            partner, rating = rows[:, 0, :-1], rows[:, 0, -1]
+            fitted[chosen] = partner * (rating / (np.sum(partner**2, axis=1) + ridge))[:, None]
+        else:
+            sums = rows.swapaxes(1, 2) @ rows
+            fitted[chosen] = _solve_with_ridge(sums[:, :-1, :-1], ridge, sums[:, :-1, -1])
+    return _rounded(fitted)
+
+
+def _padded_runs(
+    sizes: np.ndarray, cells: Cells
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some runs at a time: their numbers, their weighted rows ``[y, r]`` and their ``n``.
 
     Runs are padded with zero rows to a power of two, so that those of like length go through one
     batched matrix product.
     """
-    num_cells, rank = vectors.shape
-    rows = np.empty((num_cells + 1, rank + 1))
-    rows[:-1, :rank], rows[:-1, rank], rows[-1] = vectors, totals / times, 0
-    repeated = np.flatnonzero(times > 1)
-    rows[repeated] *= np.sqrt(times[repeated, None])
-
-    starts = np.cumsum(sizes) - sizes
-    upper = np.triu_indices(rank + 1)
-    terms = np.empty((len(sizes), len(upper[0])))
+    table = np.pad(cells.vectors, [(0, 0), (0, 1)])
+    starts, means = np.cumsum(sizes) - sizes, cells.totals / cells.times
     lengths = 1 << np.ceil(np.log2(sizes)).astype(np.int64)
     for length in np.unique(lengths):
         alike, places = np.flatnonzero(lengths == length), np.arange(length)
-        cells = np.where(places < sizes[alike, None], starts[alike, None] + places, num_cells)
-        padded = rows.take(cells, axis=0)
-        terms[alike] = (padded.transpose(0, 2, 1) @ padded)[:, upper[0], upper[1]]
-    terms[:, -1] = np.add.reduceat(times, starts)
-    return terms
-
-
-def equations_per_id(
-    ids: pa.Array, vectors: np.ndarray, times: np.ndarray, totals: np.ndarray
-) -> Equations:
-    """The terms of each distinct id among cells that come in any order."""
-    coded = ids.dictionary_encode()
-    codes = as_numpy(coded.indices).astype(np.min_scalar_type(len(coded.dictionary)))
-    order = np.argsort(codes, kind="stable")
-    terms = terms_per_run(
-        np.bincount(codes), vectors.take(order, axis=0), times[order], totals[order]
-    )
-    return as_numpy(coded.dictionary), terms
+        step = max(_CELLS_AT_ONCE // max(length, table.shape[1]), 1)
+        for chosen in np.split(alike, range(step, len(alike), step)):
+            is_real = places < sizes[chosen, None]
+            picked = np.where(is_real, starts[chosen, None] + places, 0)
+            rows = table.take(cells.partners[picked], axis=0)
+            rows[..., -1] = means[picked]
+            weights = cells.times[picked] * is_real
+            weighted = np.nonzero(weights != 1)
+            rows[weighted] *= np.sqrt(weights[weighted])[:, None]
+            yield chosen, rows, weights.sum(axis=1)
 
 
 def combined(parts: Iterable[Equations], key: str) -> Iterator[pa.RecordBatch]:
@@ -157,22 +185,27 @@ def unpacked(terms: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray, np.n
 def solve(terms: np.ndarray, settings: AlsSettings, right: np.ndarray | None = None) -> np.ndarray:
     """Solve each row's regularised system, for its own ``Y'r`` or for another right-hand side."""
     gram, moments, counts = unpacked(terms, settings.rank)
-    diagonal = np.arange(settings.rank)
-    gram[:, diagonal, diagonal] += settings.regularisation * counts[:, None]
-    return np.linalg.solve(gram, (moments if right is None else right)[..., None])[..., 0]
+    ridge = settings.regularisation * counts
+    return _solve_with_ridge(gram, ridge, moments if right is None else right)
+
+
+def factor_batch(
+    key: str, ids: np.ndarray | pa.Array, counts: np.ndarray, vectors: np.ndarray
+) -> pa.RecordBatch:
+    """Rows of :func:`factor_schema`."""
+    features = as_lists(vectors.astype(np.float32))
+    return pa.record_batch({key: ids, "num_ratings": counts.astype(np.int64), "features": features})
 
 
-def fitted_vectors(terms: np.ndarray, settings: AlsSettings) -> np.ndarray:
-    """The vector of each row of whole equations, as models hold it."""
-    return (np.rint(solve(terms, settings) / _RESOLUTION) * _RESOLUTION).astype(np.float32)
+def _solve_with_ridge(gram: np.ndarray, ridge: np.ndarray, right: np.ndarray) -> np.ndarray:
+    diagonal = np.arange(gram.shape[1])
+    least_ridge = _LEAST_RIDGE_SHARE * np.einsum("nii->n", gram)
+    gram[:, diagonal, diagonal] += np.maximum(ridge, least_ridge)[:, None]
+    return np.linalg.solve(gram, right[..., None])[..., 0]
 
 
-def factor_batch(equations: Equations, key: str, settings: AlsSettings) -> pa.RecordBatch:
-    """Whole equations, solved into rows of :func:`factor_schema`."""
-    ids, terms = equations
-    features = as_lists(fitted_vectors(terms, settings))
-    counts = terms[:, -1].astype(np.int64)
-    return pa.record_batch({key: ids, "num_ratings": counts, "features": features})
+def _rounded(vectors: np.ndarray) -> np.ndarray:
+    return np.rint(vectors / _RESOLUTION) * _RESOLUTION
 
 
 def _equation_batch(equations: Equations, key: str) -> pa.RecordBatch:

@@ -9,7 +9,7 @@ side at a time, which costs two shuffles per iteration but holds for any number
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from typing import NamedTuple, Protocol
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +22,24 @@ from tastemill.model import AlsSettings
 from tastemill.operators.arrays import Batches, as_matrix, as_numpy, list_sizes
 from tastemill.operators.joins import fits_broadcast, splittable
 from tastemill.operators.least_squares import (
+    Cells,
+    Equations,
     combined,
     equation_schema,
     equations_by_join,
     equations_per_id,
     factor_batch,
     factor_schema,
-    fitted_vectors,
+    fitted_runs,
     rating_cells,
     solved,
-    terms_per_run,
 )
 from tastemill.operators.ratings import PAIR, complete_rows, distinct_users, for_users
 from tastemill.session import materialize
 
+# Gives the vectors of a batch of users.
+UserVectors = Callable[[pa.RecordBatch], np.ndarray]
+
 # If a user has more rows than this, repeats are collapsed before a user's rows are gathered.
 MAX_ROWS_PER_USER = 100_000
 _USER_BUCKETS = 4096
@@ -101,20 +105,6 @@ def _with_start(rows: DataFrame, users: DataFrame | None, settings: AlsSettings)
     return known.withColumn("features", F.coalesce("features", seeded))
 
 
-class _Cells(NamedTuple):
-    """The cells of a batch of users, one user's after another's."""
-
-    sizes: np.ndarray
-    anime_ids: pa.Array
-    times: np.ndarray
-    totals: np.ndarray
-
-
-def _cells_of(batch: pa.RecordBatch) -> _Cells:
-    anime_ids, times, totals = (batch[name].flatten() for name in ("anime_id", "times", "total"))
-    return _Cells(list_sizes(batch["anime_id"]), anime_ids, as_numpy(times), as_numpy(totals))
-
-
 class _UserHistories:
     """One row per user, holding their cells as parallel arrays of a length that was checked."""
 
@@ -130,54 +120,58 @@ class _UserHistories:
         return _title_equations(started, lambda batch: as_matrix(batch["features"]))
 
     def next_equations(self, titles: DataFrame, settings: AlsSettings) -> DataFrame:
-        user_terms = _user_terms(titles, settings)
-        return _title_equations(
-            self._rows, lambda batch: fitted_vectors(user_terms(batch), settings)
-        )
+        return _title_equations(self._rows, _fitted_to(titles, settings))
 
     def fit_users(
         self, titles: DataFrame, settings: AlsSettings, only: DataFrame | None = None
     ) -> DataFrame:
-        user_terms = _user_terms(titles, settings)
+        user_vectors = _fitted_to(titles, settings)
 
         def fit(batches: Batches) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield factor_batch((batch["user_id"], user_terms(batch)), "user_id", settings)
+                counts = np.bincount(_owners(batch), weights=_flat(batch, "times"))
+                yield factor_batch("user_id", batch["user_id"], counts, user_vectors(batch))
 
         rows = self._rows if only is None else for_users(self._rows, only)
         return rows.mapInArrow(fit, factor_schema("user_id"))
 
 
-def _user_terms(titles: DataFrame, settings: AlsSettings) -> Callable[[pa.RecordBatch], np.ndarray]:
-    """Broadcast the title vectors, and return what turns user histories into their equations."""
+def _fitted_to(titles: DataFrame, settings: AlsSettings) -> UserVectors:
+    """Broadcast the title vectors, and return what fits user histories to them."""
     table = titles.select("anime_id", "features").toArrow()
     shared = titles.sparkSession.sparkContext.broadcast(
         (as_numpy(table["anime_id"]), as_matrix(table["features"], settings.rank))
     )
 
-    def user_terms(batch: pa.RecordBatch) -> np.ndarray:
+    def user_vectors(batch: pa.RecordBatch) -> np.ndarray:
         ids, vectors = shared.value
-        cells = _cells_of(batch)
-        places = as_numpy(pc.index_in(cells.anime_ids, pa.array(ids)))
-        return terms_per_run(cells.sizes, vectors.take(places, axis=0), cells.times, cells.totals)
+        partners = as_numpy(pc.index_in(batch["anime_id"].flatten(), pa.array(ids)))
+        cells = Cells(vectors, partners, _flat(batch, "times"), _flat(batch, "total"))
+        return fitted_runs(list_sizes(batch["anime_id"]), cells, settings)
 
-    return user_terms
+    return user_vectors
 
 
-def _title_equations(
-    histories: DataFrame, user_vectors: Callable[[pa.RecordBatch], np.ndarray]
-) -> DataFrame:
-    def parts(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for batch in batches:
-            cells = _cells_of(batch)
-            vectors = np.repeat(user_vectors(batch), cells.sizes, axis=0)
-            yield equations_per_id(cells.anime_ids, vectors, cells.times, cells.totals)
+def _title_equations(histories: DataFrame, user_vectors: UserVectors) -> DataFrame:
+    def part_of(batch: pa.RecordBatch) -> Equations:
+        times, totals = _flat(batch, "times"), _flat(batch, "total")
+        cells = Cells(user_vectors(batch), _owners(batch), times, totals)
+        return equations_per_id(batch["anime_id"].flatten(), cells)
 
     return histories.mapInArrow(
-        lambda batches: combined(parts(batches), "anime_id"), equation_schema("anime_id")
+        lambda batches: combined(map(part_of, batches), "anime_id"), equation_schema("anime_id")
     )
 
 
+def _flat(histories: pa.RecordBatch, name: str) -> np.ndarray:
+    return as_numpy(histories[name].flatten())
+
+
+def _owners(histories: pa.RecordBatch) -> np.ndarray:
+    """The row that each cell of a batch belongs to."""
+    return np.repeat(np.arange(histories.num_rows), list_sizes(histories["anime_id"]))
+
+
 class _LooseCells:
     """One row per cell. Nothing is broadcast or gathered, whatever the numbers of either side."""
 

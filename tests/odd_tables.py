@@ -38,6 +38,8 @@ RATINGS = [
     (2, 5, -1),
     (2, 5, 11),
     *((3, 96, rating) for rating in [-32, -31, 31, 32, 32, 95, 1000, 1000, None]),
+    (9001, 95, 2**31 - 1),
+    (9001, 95, -(2**31)),
     (3, None, 0),
     (None, None, None),
     (None, None, None),

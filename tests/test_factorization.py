@@ -104,6 +104,13 @@ def test_copies_of_one_user_are_collapsed_before_they_meet(spark, monkeypatch):
     assert_same_vectors(users, fit_side(rows, USER, titles))
 
 
+def test_absurdly_large_ratings_do_not_stop_the_training(spark):
+    absurd = [(7000 + n % 7, 7000 + n, 2**31 - 1 - n % 2 * 2**30) for n in range(20)]
+    ratings = spark.createDataFrame(arrow_table("ratings", [*RATINGS, *absurd, (1, 7000, 5)]))
+    factors = train(ratings, AlsSettings()).factors().collect()
+    assert np.isfinite([row.features for row in factors]).all()
+
+
 def test_fold_in_adds_users_to_the_stored_model(spark, taste_data, tmp_path, monkeypatch):
     users, titles = vectors_by_side(modelling.als_fold_in(spark, taste_data, tmp_path))
 
