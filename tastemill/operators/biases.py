@@ -13,23 +13,21 @@ def adjusted_ratings(ratings: DataFrame, passes: int, damping: float) -> DataFra
     """The overall mean plus each user's and each title's bias, after alternating corrections.
 
     Each pass sets the titles' biases to their damped mean residual, and then the users'. The
-    cells stay partitioned by user throughout, so a pass shuffles nothing but per-title sums.
+    cells stay partitioned and sorted by user, so a pass shuffles nothing but per-title sums.
     """
     if passes < 1:
         raise ValueError("at least one pass is needed")
     cells, _ = measured_cells(ratings)
-    with cached(cells.repartition("user_id")) as cells:
+    with cached(cells.repartition("user_id").sortWithinPartitions("user_id")) as cells:
         mean = cells.agg(F.sum("total") / F.sum("times")).first()[0] or 0.0
-        residual = F.col("total") - F.col("times") * (mean + F.col("bias"))
-        correction = [
-            F.sum("times").alias("num_ratings"),
-            (F.sum(residual) / (F.sum("times") + damping)).alias("bias"),
-        ]
+        count = F.sum("times")
+        residual = F.sum("total") - F.sum(F.col("times") * (mean + F.col("bias")))
+        correction = [count.alias("num_ratings"), (residual / (count + damping)).alias("bias")]
         with_user_bias = cells.withColumn("bias", F.lit(0.0))
         for _ in range(passes):
             titles = lookup_side(with_user_bias.groupBy("anime_id").agg(*correction))
             users = cells.join(titles, "anime_id").groupBy("user_id").agg(*correction)
-            with_user_bias = cells.join(users.hint("shuffle_hash"), "user_id")
+            with_user_bias = cells.join(users.hint("merge"), "user_id")
         users = materialize(users)
     return both_sides(users, titles).select(
         "side", "id", "num_ratings", (mean + F.col("bias")).alias("adjusted_rating")

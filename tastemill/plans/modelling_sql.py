@@ -2,23 +2,24 @@
 
 from tastemill.plans.common_sql import COMPLETE
 
+_MEAN = "(SELECT avg(rating) FROM complete)"
+_BIAS = f"(sum(rating) - count(*) * {_MEAN} - sum(bias)) / (count(*) + 10)"
+
 _PASSES = ", ".join(
     f"""
 titles_{n} AS (
-    SELECT anime_id, count(*) AS num_ratings, sum(centred - bias) / (count(*) + 10) AS bias
-    FROM centred JOIN users_{n - 1} USING (user_id) GROUP BY anime_id),
+    SELECT anime_id, count(*) AS num_ratings, {_BIAS} AS bias
+    FROM complete JOIN users_{n - 1} USING (user_id) GROUP BY anime_id),
 users_{n} AS (
-    SELECT user_id, count(*) AS num_ratings, sum(centred - bias) / (count(*) + 10) AS bias
-    FROM centred JOIN titles_{n} USING (anime_id) GROUP BY user_id)"""
+    SELECT user_id, count(*) AS num_ratings, {_BIAS} AS bias
+    FROM complete JOIN titles_{n} USING (anime_id) GROUP BY user_id)"""
     for n in range(1, 6)
 )
 
 RATING_BIAS_MODEL = f"""
 WITH {COMPLETE},
-centred AS (
-    SELECT user_id, anime_id, rating - (SELECT avg(rating) FROM complete) AS centred FROM complete),
 users_0 AS (SELECT DISTINCT user_id, 0 AS bias FROM complete), {_PASSES}
-SELECT side, id, num_ratings, (SELECT avg(rating) FROM complete) + bias AS adjusted_rating
+SELECT side, id, num_ratings, {_MEAN} + bias AS adjusted_rating
 FROM (SELECT 'user' AS side, user_id AS id, num_ratings, bias FROM users_5
       UNION ALL SELECT 'title', anime_id, num_ratings, bias FROM titles_5)
 """
