@@ -34,8 +34,10 @@ _VERSION_NAME = re.compile(r"v[0-9]{8}")
 # A long run clears away its own superseded versions, but leaves these many for slow readers.
 KEPT_VERSIONS = 10
 
-# A table is rewritten whole when this many upserts have piled up on it.
+# When this many upserts have piled up on a table they are merged into one. The whole table is
+# rewritten only if they have also grown to this share of its bytes.
 MAX_CHANGE_SETS = 16
+REWRITE_SHARE = 0.25
 
 # This many appends are merged into one, and this many of those into one again, so that a table
 # that is fed every minute does not end up in countless small files.
@@ -113,6 +115,10 @@ class VersionedFolder:
         self._clear_own_superseded()
         return self.latest
 
+    def size_of(self, versions: Sequence[str]) -> int:
+        """The bytes that the named versions take up."""
+        return sum((self._root / name).size() for name in versions)
+
     def superseded(self) -> list[str]:
         """The paths of older versions that are no longer needed, for their owner to expire."""
         if not self.latest:
@@ -160,13 +166,12 @@ class StoredTable:
         return self._folder.latest.notes if self.exists else {}
 
     def read(self) -> DataFrame:
-        version = self._folder.latest
-        if version is None:
+        """The rows as of the last commit."""
+        if not self.exists:
             raise FileNotFoundError("nothing has been written to this table yet")
-        names = self._layers()
-        num_base = len(names) - self.notes.get("change_sets", 0)
-        change_sets = [version.read("changes", [name]) for name in names[num_base:]]
-        return overlay(version.read("rows", names[:num_base]), change_sets, self.notes.get("key"))
+        base, upserts = self._layers()
+        rows = self._folder.latest.read("rows", base)
+        return overlay(rows, self._change_sets(upserts), self.notes.get("key"))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -175,10 +180,11 @@ class StoredTable:
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows`` to those that are stored, now and then merging the latest additions."""
-        if "change_sets" in self.notes:
+        layers, upserts = self._layers()
+        if upserts:
             self.replace(self.read().unionByName(rows), **notes)
             return
-        appends, layers = self.notes.get("appends", 0) + 1, self._layers()
+        appends = self.notes.get("appends", 0) + 1
         for period in (APPENDS_PER_MERGE, APPENDS_PER_MERGE**2):
             if appends % period == 0:
                 layers, merged = layers[: 1 - APPENDS_PER_MERGE], layers[1 - APPENDS_PER_MERGE :]
@@ -193,31 +199,46 @@ class StoredTable:
         A row for which ``deleted`` holds removes the stored rows and adds nothing.
         """
         changes = rows.withColumn(DELETED, F.lit(False) if deleted is None else deleted)
-        change_sets = self.notes.get("change_sets", 0) + 1
         if not self.exists:
             self.replace(changes.where(~F.col(DELETED)).drop(DELETED), **notes)
-        elif change_sets > MAX_CHANGE_SETS:
-            self.replace(overlay(self.read(), [changes], key), **notes)
-        else:
-            notes = {**notes, "key": list(key), "change_sets": change_sets}
-            self._folder.publish({"changes": changes}, notes, uses=self._layers())
-
-    def _layers(self) -> list[str]:
+            return
+        base, upserts = self._layers()
+        if len(upserts) >= MAX_CHANGE_SETS:
+            if self._folder.size_of(upserts) >= REWRITE_SHARE * self._folder.size_of(base):
+                self.replace(overlay(self.read(), [changes], key), **notes)
+                return
+            changes, upserts = _newest_changes([*self._change_sets(upserts), changes], key), []
+        notes = {**notes, "key": list(key), "change_sets": len(upserts) + 1}
+        self._folder.publish({"changes": changes}, notes, uses=[*base, *upserts])
+
+    def _layers(self) -> tuple[list[str], list[str]]:
+        """The versions that hold the table's rows, and those that hold upserts, oldest first."""
         version = self._folder.latest
-        return [*version.uses, version.name] if version else []
+        names = [*version.uses, version.name] if version else []
+        num_base = len(names) - self.notes.get("change_sets", 0)
+        return names[:num_base], names[num_base:]
+
+    def _change_sets(self, versions: Sequence[str]) -> list[DataFrame]:
+        return [self._folder.latest.read("changes", [name]) for name in versions]
 
 
 def overlay(base: DataFrame, change_sets: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """``base`` with each changed key's rows taken from the last change set that holds the key."""
     if not change_sets:
         return base
+    changed_keys = reduce(DataFrame.unionByName, (rows.select(*key) for rows in change_sets))
+    untouched = base.join(changed_keys, list(key), "left_anti").select(base.columns)
+    changed = _newest_changes(change_sets, key).where(~F.col(DELETED))
+    return untouched.unionByName(changed.select(base.columns))
+
+
+def _newest_changes(change_sets: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    if len(change_sets) == 1:
+        return change_sets[0]
     numbered = (rows.withColumn("_set", F.lit(number)) for number, rows in enumerate(change_sets))
-    changes = reduce(DataFrame.unionByName, numbered)
-    untouched = base.join(changes.select(*key), list(key), "left_anti").select(base.columns)
-    if len(change_sets) > 1:
-        newest_first = Window.partitionBy(*key).orderBy(F.desc("_set"))
-        changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-    return untouched.unionByName(changes.where(~F.col(DELETED)).select(base.columns))
+    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_set")))
+    changes = reduce(DataFrame.unionByName, numbered).withColumn("_age", age)
+    return changes.where("_age = 1").drop("_set", "_age")
 
 
 class Outputs:

@@ -45,6 +45,10 @@ class ClusterPath:
             while listing.hasNext():
                 yield listing.next().getPath().getName()
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def fingerprint(self) -> str:
         """A text that changes when files under this path or glob are added, removed or resized."""
         size = count = changed = 0

@@ -60,7 +60,10 @@ class Batch:
             table.upsert(rows, key, deleted, batch_id=self.id)
 
     def _is_new_to(self, table: StoredTable) -> bool:
-        return "batch_id" not in table.notes or table.notes["batch_id"] < self.id
+        reached = table.notes.get("batch_id")
+        if reached is not None and reached > self.id > _BEFORE_FIRST_BATCH:
+            raise RuntimeError("the checkpoint is behind the stream's tables; was it lost?")
+        return reached is None or reached < self.id
 
 
 def run_stream(

@@ -19,17 +19,32 @@ def version_names(folder: Path) -> list[str]:
     return sorted(path.name for path in folder.glob("v*"))
 
 
-@pytest.mark.parametrize("max_change_sets", [outputs.MAX_CHANGE_SETS, 1])
-def test_upserts_replace_and_delete_by_key(spark, tmp_path, pairs, monkeypatch, max_change_sets):
+@pytest.mark.parametrize(
+    ("max_change_sets", "rewrite_share", "num_layers"),
+    [
+        pytest.param(16, 0.25, 5, id="piled up"),
+        pytest.param(1, 100.0, 3, id="merged"),
+        pytest.param(2, 0.25, 1, id="rewritten"),
+    ],
+)
+def test_upserts_replace_and_delete_by_key(
+    spark, tmp_path, pairs, monkeypatch, max_change_sets, rewrite_share, num_layers
+):
     monkeypatch.setattr(outputs, "MAX_CHANGE_SETS", max_change_sets)
+    monkeypatch.setattr(outputs, "REWRITE_SHARE", rewrite_share)
     table = StoredTable(spark, tmp_path)
-    table.append(pairs((1, "a"), (1, "a"), (2, "b"), (None, "no key")))
+    table.append(pairs((1, "a"), (1, "a"), (2, "b"), (5, "gone for good"), (None, "no key")))
     table.append(pairs((3, "c"), (3, "c")))
-    for changes in ([(1, "x"), (1, "y"), (2, None)], [(1, "z"), (4, "d")], [(4, None), (2, "e")]):
+    for changes in (
+        [(1, "x"), (1, "y"), (2, None), (5, None)],
+        [(1, "z"), (4, "d")],
+        [(4, None), (2, "e")],
+    ):
         table.upsert(pairs(*changes), ["key"], deleted=F.isnull("value"))
 
     expected = [(None, "no key"), (1, "z"), (2, "e"), (3, "c"), (3, "c")]
     assert rows_of(StoredTable(spark, tmp_path).read()) == expected
+    assert len(VersionedFolder(spark, tmp_path).latest.uses) + 1 == num_layers
     table.append(pairs((4, "f")))
     assert rows_of(table.read()) == [*expected, (4, "f")]
 

@@ -13,7 +13,7 @@ from tastemill.sources.outputs import Outputs
 from tastemill.streaming import recommendations
 from tastemill.streaming.ratings import stream_current_ratings, stream_rating_file_ingest
 from tastemill.streaming.rollover import RolloverRules, stream_model_rollover
-from tastemill.streaming.runner import Pace
+from tastemill.streaming.runner import Batch, Pace
 from tests import odd_tables, taste_tables
 from tests.brute_force import USER, fit_side, lists_from, ranked, vectors_by_side
 from tests.support import (
@@ -73,6 +73,15 @@ def test_ledger_agrees_with_what_was_stored_despite_a_stop(spark, odd_data, tmp_
     assert rows_of(ledger.drop("file_id").groupBy().sum()) == [(len(loaded), rejected, sum(loaded))]
 
 
+def test_a_lost_checkpoint_is_an_error_and_not_a_silent_gap(spark, tmp_path):
+    table, rows = Outputs(spark, tmp_path).table("numbers"), spark.range(3, numPartitions=1)
+    for batch_id in (0, 1, 1):
+        Batch(rows, batch_id).append(table, rows)
+    assert table.read().count() == 6
+    with pytest.raises(RuntimeError, match="checkpoint is behind"):
+        Batch(rows, 0).append(table, rows)
+
+
 def test_a_running_stream_takes_up_files_as_they_arrive(spark, tmp_path):
     (tmp_path / "rating_feed.parquet").mkdir()
     outputs = Outputs(spark, tmp_path / "output")
