@@ -38,6 +38,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose commands, help texts and options come from the jobs' own signatures."""
     parser = argparse.ArgumentParser(
         prog="tastemill", description="Ratings analytics and recommendations on Spark."
     )

@@ -90,10 +90,12 @@ def solved(equations: DataFrame, key: str, settings: AlsSettings) -> DataFrame:
 
 
 def equation_schema(key: str) -> str:
+    """The columns of partial or whole equations."""
     return f"{key} bigint, terms array<double>"
 
 
 def factor_schema(key: str) -> str:
+    """The columns of one side of a model."""
     return f"{key} bigint, num_ratings bigint, features array<float>"
 
 

@@ -249,9 +249,11 @@ class Outputs:
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
 
     def folder(self, name: str) -> VersionedFolder:
+        """The named output, as datasets that are replaced together."""
         return VersionedFolder(self._spark, f"{self.root}/{name}")
 
     def table(self, name: str) -> StoredTable:
+        """The named output, as a single table."""
         return StoredTable(self._spark, f"{self.root}/{name}")
 
     def checkpoint(self, stream: str) -> str:

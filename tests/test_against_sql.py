@@ -1,19 +1,36 @@
 """Every job that has a statement in SQL returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tastemill.jobs import JOBS
 from tests.support import assert_matches_sql, statement_of
 
 
-@pytest.mark.parametrize("tables", ["odd_data", "medium_data", "empty_data"])
+@pytest.fixture(scope="module")
+def runs(request, spark, odd_data, medium_data, empty_data):
+    """The jobs of the selected tests with their folders, started side by side to save time."""
+    folders = {"odd": odd_data, "medium": medium_data, "empty": empty_data}
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): (pool.submit(JOBS[case["name"]], spark, folder), folder)
+        for case in cases
+        for folder in [folders[case["tables"]]]
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["odd", "medium", "empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
-def test_job_matches_its_statement(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, folder), statement_of(name), folder)
+def test_job_matches_its_statement(runs, name, tables):
+    run, folder = runs[name, tables]
+    assert_matches_sql(run.result(), statement_of(name), folder)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if not statement_of(name)])
-def test_job_without_a_statement_copes_with_empty_tables(spark, empty_data, name):
-    rows = JOBS[name](spark, empty_data).collect()
-    assert len(rows) == (9 if name == "als_parameter_search" else 0)
+def test_job_without_a_statement_copes_with_empty_tables(runs, name, tables):
+    run, _ = runs[name, tables]
+    assert len(run.result().collect()) == (9 if name == "als_parameter_search" else 0)
