@@ -13,7 +13,8 @@ Order = Sequence[Column | str]
 def top_k(rows: DataFrame, k: int, order: Order, per: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` rows, overall or ``per`` group, with their ``rank`` from 1.
 
-    Either way every task cuts its own rows to the first ``k`` before any are shuffled.
+    Every task cuts its own rows to the first ``k`` before any are shuffled. For groups, Spark does
+    so up to ``spark.sql.optimizer.windowGroupLimitThreshold``, by default a ``k`` of 1000.
     """
     if not per:
         rows = rows.orderBy(*order).limit(k)

@@ -13,7 +13,7 @@ from tastemill.operators.pick_lists import with_report_headers
 from tastemill.operators.selection import ListRules, for_export
 from tastemill.plans.steps import TargetUsers
 from tastemill.sources import exports
-from tastemill.sources.inputs import MODEL, Inputs, Locations
+from tastemill.sources.inputs import MODEL, InputError, Inputs, Locations
 from tastemill.sources.model_store import ModelStore
 from tastemill.sources.outputs import Outputs, Version
 from tastemill.sources.schemas import LIST_FOLDERS, PICK_COLUMNS
@@ -50,7 +50,7 @@ def recommend_and_publish(
     Returns the enriched picks, or the rows of the one ``stage`` that was asked for.
     """
     if stage is not None and stage not in STAGE_OUTPUTS:
-        raise ValueError(f"the stage must be one of {', '.join(STAGE_OUTPUTS)}")
+        raise InputError(f"the stage must be one of {', '.join(STAGE_OUTPUTS)}")
     chosen = [stage] if stage else list(STAGE_OUTPUTS)
     inputs = Inputs(spark, data)
     inputs.check(*sorted({table for name in chosen for table in _STAGE_INPUTS.get(name, [])}))

@@ -40,7 +40,7 @@ _CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
 
 
 class InputError(ValueError):
-    """An input is missing or does not have the shape that jobs rely on."""
+    """Something given to a job is missing, or is not what the job relies on."""
 
 
 def locations_in(folder: str | os.PathLike) -> dict[str, str]:

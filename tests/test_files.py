@@ -235,6 +235,7 @@ def test_command_line_stores_the_result_of_a_plain_query(spark, odd_data, tmp_pa
         ("title_tags", "no location is given for the table anime_catalog"),
         ("title_tags --data nowhere", "anime_catalog is not found at nowhere/"),
         ("als_train --rank 0", "must be positive"),
+        ("recommend_and_publish --stage print", "the stage must be one of train, pick"),
         ("recommend_and_publish --stage report", "export has to finish first"),
     ],
 )
