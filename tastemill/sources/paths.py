@@ -22,6 +22,10 @@ class ClusterPath:
     def __truediv__(self, name: str) -> ClusterPath:
         return ClusterPath(self._spark, f"{self._location}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system spelled out, for tasks that open files by themselves."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
