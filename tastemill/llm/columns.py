@@ -1,5 +1,7 @@
 """Column helpers that the corpus operators share."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,10 @@ def whole_text(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def ascii_lower(text: Column) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def uniform(*seeds: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on the given values."""
     return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(1 << 53)
@@ -43,9 +49,22 @@ def with_fields(rows: DataFrame, costly: Column) -> DataFrame:
     """Add the fields of a struct as columns, computing the struct once per row."""
     tune(rows.sparkSession)
     held = spare_name(rows, "fields")
-    rows = rows.withColumn(held, once(costly))
-    fields = rows.schema[held].dataType.names
-    return rows.withColumns({name: F.col(held)[name] for name in fields}).drop(held)
+    return _spread(rows.withColumn(held, once(costly)), held)
+
+
+def unpacked(worked: DataFrame, original: DataFrame, **added: Column) -> DataFrame:
+    """The columns of ``original``, which ``worked`` carries in the struct ``row``, and some more.
+
+    Operators pack their input like this so that no name of the caller's can meet one of theirs.
+    """
+    held = spare_name(original, "added")
+    fields = F.struct([value.alias(name) for name, value in added.items()])
+    return _spread(worked.select("row.*", fields.alias(held)), held)
+
+
+def _spread(rows: DataFrame, struct: str) -> DataFrame:
+    fields = rows.schema[struct].dataType.names
+    return rows.withColumns({name: F.col(struct)[name] for name in fields}).drop(struct)
 
 
 class Lookup:

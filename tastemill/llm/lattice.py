@@ -20,7 +20,8 @@ from tastemill.llm.batches import Ragged, bounds_of
 NO_PIECE = -1
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_CHARACTERS_AT_ONCE = 1 << 17
+_CHARACTERS_AT_ONCE = 1 << 15
+_LEADING_BITS = 18
 _MEMO_BITS = 20
 
 
@@ -38,14 +39,21 @@ class PieceIndex:
         to_end = spelled.bounds[1:][spelled.owners()] - np.arange(len(spelled.values)) - 1
         keys = np.add.reduceat(_digits(spelled.values) * powers[to_end], spelled.bounds[:-1])
         order = np.argsort(keys)
-        self._sorted_keys, self._sorted_ids = keys[order], numbers[order]
+        self._sorted_keys = np.append(keys[order], ~np.uint64(0))
+        self._sorted_ids = np.append(numbers[order], np.int32(NO_PIECE))
+        leads = np.arange(1 << _LEADING_BITS, dtype=np.uint64) << 64 - _LEADING_BITS
+        self._first_with_lead = np.searchsorted(self._sorted_keys, leads).astype(np.int32)
         self._keys, self._shifts = np.zeros((2, len(scores) + 1), np.uint64)
         self._keys[numbers], self._shifts[numbers] = keys, powers[spelled.lengths]
         self.scores = np.append(scores, -np.inf)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        places = np.minimum(np.searchsorted(self._sorted_keys, keys), len(self._sorted_keys) - 1)
-        return np.where(self._sorted_keys[places] == keys, self._sorted_ids[places], NO_PIECE)
+        """The piece under each key. Leading bits place most keys; the rest are searched for."""
+        places = self._first_with_lead.take((keys >> 64 - _LEADING_BITS).view(np.int64))
+        further = self._sorted_keys.take(places) < keys
+        places[further] = np.searchsorted(self._sorted_keys, keys[further])
+        found = self._sorted_keys.take(places) == keys
+        return np.where(found, self._sorted_ids.take(places), NO_PIECE)
 
     def joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that is spelled like each two pieces together."""
@@ -185,4 +193,4 @@ def _on_best_path(sizes: np.ndarray) -> np.ndarray:
 
 def _digits(code_points: np.ndarray) -> np.ndarray:
     """Code points as hash digits, none of them zero, so that a leading NUL changes the hash."""
-    return code_points.astype(np.uint64) + np.uint64(1)
+    return (code_points.astype(np.uint64) + np.uint64(1)) * _BASE

@@ -1,8 +1,7 @@
 """SentencePiece encoding and decoding of a text column, with a unigram or a BPE model."""
 
-from __future__ import annotations
-
 import os
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tastemill.llm.batches import Ragged, Tokens, batched, bounds_of, starts_character
-from tastemill.llm.columns import whole_text, with_fields
+from tastemill.llm.columns import spare_name, whole_text, with_fields
 from tastemill.llm.lattice import NO_PIECE, MergeOrder, PieceIndex, best_pieces
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -23,77 +22,58 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
+# The more text is encoded at once, the smaller is the share of its words that are distinct.
+_BYTES_AT_ONCE = 5 << 20
+
 
+@dataclass(frozen=True)
 class PieceModel:
     """The tables of one model file: a few megabytes, which travel to the tasks that use them."""
 
-    def __init__(self, serialized: bytes):
-        model, kinds = ModelProto.FromString(serialized), ModelProto.SentencePiece
-        training, rules = model.trainer_spec, model.normalizer_spec
-        _check_supported(model)
-        spellings = [piece.piece.replace(SPACE_MARK, " ") for piece in model.pieces]
-        ids = {spellings[n]: n for n, p in enumerate(model.pieces) if p.type == kinds.NORMAL}
-        scores = np.array([piece.score for piece in model.pieces])
-        self._index = PieceIndex(ids, scores)
-        is_bpe = training.model_type == TrainerSpec.BPE
-        self._merges = MergeOrder(ids, self._index) if is_bpe else None
-        self._unknown_id = training.unk_id
-        self._unknown_score = scores[list(ids.values())].min() - UNKNOWN_PENALTY
-        self._separates = _separating_byte_pairs(list(ids))
-        self._prefixed = rules.add_dummy_prefix
-        rewrites = rules.precompiled_charsmap or rules.remove_extra_whitespaces
-        self._normalizer = serialized if rewrites else None
-
-        self._byte_ids = np.zeros(256, np.int32) if training.byte_fallback else None
-        surfaces = [spelling.encode() for spelling in spellings]
-        for number, piece in enumerate(model.pieces):
-            if piece.type == kinds.BYTE:
-                surfaces[number] = bytes.fromhex(piece.piece[3:5])
-                self._byte_ids[surfaces[number][0]] = number
-            elif piece.type != kinds.NORMAL:
-                unknown = piece.type == kinds.UNKNOWN
-                surfaces[number] = training.unk_surface.encode() if unknown else b""
-        self._surfaces = Ragged.of_texts(pa.array(surfaces, pa.binary()))
-        self._opens_word = np.array([piece.piece[0] == SPACE_MARK for piece in model.pieces])
-
-    @classmethod
-    def load(cls, path: str | None = None) -> PieceModel:
-        """Read a model file; by default ``DEFAULT_MODEL`` in the folder ``$TOKENIZER_DIR``."""
-        return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
+    index: PieceIndex
+    merges: MergeOrder | None
+    separates: np.ndarray
+    surfaces: Ragged
+    opens_word: np.ndarray
+    byte_ids: np.ndarray | None
+    unknown_id: int
+    unknown_score: float
+    prefixed: bool
+    normalizer: bytes | None
 
     def encode_batch(self, texts: pa.Array) -> pa.Array:
         """Cut texts where no piece can reach across, and search each distinct word once."""
         flat = Ragged.of_texts(self._normalized(texts))
         pairs = flat.values[:-1].astype(np.uint16) << 8 | flat.values[1:]
         is_edge = np.ones(len(flat.values) + 1, bool)
-        is_edge[1:-1] = self._separates.take(pairs)
+        is_edge[1:-1] = self.separates.take(pairs)
         is_edge[flat.bounds] = True
         edges = np.flatnonzero(is_edge)
         words, vocabulary = Tokens(flat, edges[:-1], edges[1:]).numbered()
         spelled = Ragged.of_texts(vocabulary).code_points()
-        pieces, characters = best_pieces(spelled, self._index, self._merges, self._unknown_score)
-        if self._byte_ids is None:
+        pieces, characters = best_pieces(spelled, self.index, self.merges, self.unknown_score)
+        if self.byte_ids is None:
             return self._with_unknown_runs(pieces.spell(words)).to_lists()
         return self._with_bytes(pieces, characters).spell(words).to_lists()
 
     def decode_batch(self, lists: pa.Array) -> pa.Array:
         given = Ragged.of_lists(lists)
-        known = (given.values >= 0) & (given.values < len(self._surfaces))
-        ids = Ragged(np.where(known, given.values, self._unknown_id).astype(np.int32), given.bounds)
-        ids = ids.where(self._surfaces.lengths[ids.values] > 0)
+        known = (given.values >= 0) & (given.values < len(self.surfaces))
+        ids = Ragged(np.where(known, given.values, self.unknown_id).astype(np.int32), given.bounds)
+        ids = ids.where(self.surfaces.lengths[ids.values] > 0)
         skipped = np.zeros(len(ids), int)
-        if self._prefixed:
+        if self.prefixed:
             filled = ids.lengths > 0
-            skipped[filled] = self._opens_word[ids.values[ids.bounds[:-1][filled]]]
-        joined = zip(self._surfaces.spell(ids).to_binary().to_pylist(), skipped.tolist())
+            skipped[filled] = self.opens_word[ids.values[ids.bounds[:-1][filled]]]
+        joined = zip(self.surfaces.spell(ids).to_binary().to_pylist(), skipped.tolist())
         return pa.array([raw[skip:].decode(errors="replace") for raw, skip in joined], pa.string())
 
     def _normalized(self, texts: pa.Array) -> pa.Array:
         plain = texts.to_pylist()
-        if self._normalizer:
-            rules = sentencepiece.SentencePieceProcessor(model_proto=self._normalizer)
+        if self.normalizer:
+            rules = sentencepiece.SentencePieceProcessor(model_proto=self.normalizer)
             plain = [rules.normalize(text) for text in plain]
-        elif self._prefixed:
+        elif self.prefixed:
             plain = [text and " " + text for text in plain]
         return pc.replace_substring(pa.array(plain, pa.large_string()), SPACE_MARK, " ")
 
@@ -104,7 +84,7 @@ class PieceModel:
         widths = np.ones(len(unknown), np.int64)
         widths[unknown] = utf8.lengths
         ids = np.repeat(pieces.values, widths)
-        ids[ids == NO_PIECE] = self._byte_ids[utf8.values]
+        ids[ids == NO_PIECE] = self.byte_ids[utf8.values]
         return Ragged(ids, bounds_of(widths)[pieces.bounds])
 
     def _with_unknown_runs(self, pieces: Ragged) -> Ragged:
@@ -112,10 +92,43 @@ class PieceModel:
         unknown, owners = pieces.values == NO_PIECE, pieces.owners()
         continues = np.zeros(len(unknown), bool)
         continues[1:] = unknown[1:] & unknown[:-1] & (owners[1:] == owners[:-1])
-        ids = np.where(unknown, np.int32(self._unknown_id), pieces.values)
+        ids = np.where(unknown, np.int32(self.unknown_id), pieces.values)
         return Ragged(ids, pieces.bounds).where(~continues)
 
 
+def load_model(path: str | None = None) -> PieceModel:
+    """Read a model file; by default ``DEFAULT_MODEL`` in the folder ``$TOKENIZER_DIR``."""
+    serialized = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
+    model, kinds = ModelProto.FromString(serialized), ModelProto.SentencePiece
+    training, rules = model.trainer_spec, model.normalizer_spec
+    _check_supported(model)
+    ids, surfaces, byte_ids = {}, [], np.zeros(256, np.int32)
+    for number, piece in enumerate(model.pieces):
+        if piece.type == kinds.NORMAL:
+            ids[spelling := piece.piece.replace(SPACE_MARK, " ")] = number
+            surfaces.append(spelling.encode())
+        elif piece.type == kinds.BYTE:
+            surfaces.append(bytes.fromhex(piece.piece[3:5]))
+            byte_ids[surfaces[-1][0]] = number
+        else:
+            surfaces.append(training.unk_surface.encode() if piece.type == kinds.UNKNOWN else b"")
+    scores = np.array([piece.score for piece in model.pieces])
+    index = PieceIndex(ids, scores)
+    rewrites = rules.precompiled_charsmap or rules.remove_extra_whitespaces
+    return PieceModel(
+        index=index,
+        merges=MergeOrder(ids, index) if training.model_type == TrainerSpec.BPE else None,
+        separates=_separating_byte_pairs(list(ids)),
+        surfaces=Ragged.of_texts(pa.array(surfaces, pa.binary())),
+        opens_word=np.array([piece.piece[0] == SPACE_MARK for piece in model.pieces]),
+        byte_ids=byte_ids if training.byte_fallback else None,
+        unknown_id=training.unk_id,
+        unknown_score=scores[list(ids.values())].min() - UNKNOWN_PENALTY,
+        prefixed=rules.add_dummy_prefix,
+        normalizer=serialized if rewrites else None,
+    )
+
+
 def encode(
     docs: DataFrame, model: PieceModel, text: str = "text", output: str = "token_ids"
 ) -> DataFrame:
@@ -125,7 +138,7 @@ def encode(
     endless word. Nothing is shuffled, repeated rows get equal ids, an empty table stays empty, and
     a column named like ``output`` is replaced.
     """
-    ids = batched(model.encode_batch, "array<int>")(whole_text(text))
+    ids = batched(model.encode_batch, "array<int>", _BYTES_AT_ONCE)(whole_text(text))
     return with_fields(docs, F.struct(ids.alias(output)))
 
 
@@ -142,6 +155,17 @@ def decode(
     return with_fields(rows, F.struct(text.alias(output)))
 
 
+def encode_checked(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
+    """Add or replace ``token_ids``, ``n_tokens`` and ``round_trip``: if they decode to the text."""
+    decoded = spare_name(docs, "decoded")
+    checks = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "round_trip": F.col(decoded) == whole_text(text),
+    }
+    both_ways = decode(encode(docs, model, text), model, output=decoded)
+    return both_ways.withColumns(checks).drop(decoded)
+
+
 def _check_supported(model: ModelProto) -> None:
     training, kinds = model.trainer_spec, ModelProto.SentencePiece
     if training.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
