@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from tastemill.llm.batches import (
 from tastemill.llm.columns import spare_name, whole_text, with_fields
 from tastemill.llm.fitting import bounded_sample, collect_texts, minimize
 
+Counts = TypeVar("Counts", Column, np.ndarray)
+
 BUCKET_BITS = 18
 WORD_NGRAMS = (1, 2)
 CHARACTER_NGRAMS = (2, 3, 4)
@@ -45,6 +48,10 @@ class QualityRules:
     min_probability: float = 0.5
     high_probability: float = 0.9
 
+    def fail(self, words: Counts, repeated: Counts) -> Counts:
+        """Whether there are too few words, or too many of them are repeated."""
+        return (words < self.min_words) | (100 * repeated > self.max_repeat_percent * words)
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -57,6 +64,7 @@ class QualityModel:
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
+    rules: QualityRules = QualityRules(),
     *,
     doc_id: str = "doc_id",
     text: str = "text",
@@ -69,9 +77,12 @@ def train_quality_model(
 
     ``labels`` marks documents as good (1) or bad (0). Null labels and ids are ignored, and of
     conflicting labels the worse counts. The fit sees a hash-drawn sample of whole texts, bounded by
-    ``max_examples`` and ``max_example_bytes``. Platt scaling is fitted on scores that each example
-    got from a model that had not seen it. Without two examples of each kind, or if those scores
-    tell nothing, every text gets the smoothed share of good examples: one half if there are none.
+    ``max_examples`` and ``max_example_bytes``, less those that fail the counts of ``rules``: the
+    model never decides on such texts, and would learn from them to distrust all short ones.
+
+    Platt scaling is fitted on scores that each example got from a model that had not seen it.
+    Without two examples of each kind, or if those scores tell nothing, every text gets the smoothed
+    share of good examples: one half if there are none.
     """
     verdicts = (
         labels.select(F.col(doc_id).alias("id"), (F.col(label).cast("int") > 0).alias("good"))
@@ -83,6 +94,8 @@ def train_quality_model(
     texts = docs.select(F.col(doc_id).alias("id"), whole_text(text).alias("text"))
     examples = texts.join(chosen, "id").select("text", "good")
     sample = collect_texts(bounded_sample(examples, max_examples, max_examples), max_example_bytes)
+    words, _ = Tokens.runs(sample["text"].combine_chunks()).numbered()
+    sample = sample.filter(~rules.fail(words.lengths, _repeated_words(words, rules.window_words)))
     return _fit(sample["text"].combine_chunks(), sample["good"].to_numpy(), penalty)
 
 
@@ -103,9 +116,8 @@ def judge_quality(
     get equal verdicts, an empty table stays empty, and columns of these names are replaced.
     """
     kernel = batched(partial(_measure, model, rules.window_words), _MEASURES)
-    words, probability = F.col("n_words"), F.col("probability")
-    loops = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
-    failed = (words < rules.min_words) | loops
+    failed = rules.fail(F.col("n_words"), F.col("n_repeat_words"))
+    probability = F.col("probability")
     kept = ~failed & (probability >= rules.min_probability)
     tier = F.when(~kept, "rejected").when(probability >= rules.high_probability, "high")
     verdicts = {"base_failed": failed, "kept": kept, "tier": tier.otherwise("fair")}
