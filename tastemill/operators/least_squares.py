@@ -28,13 +28,16 @@ Equations = tuple[np.ndarray, np.ndarray]
 # A task hands its sums on when they have grown to this many numbers.
 MAX_HELD_TERMS = 8_000_000
 
-# Vectors are rounded to multiples of this. It is far coarser than the noise that the order of
-# additions causes, so the way rows are spread over tasks does not show in the factors.
-_RESOLUTION = 2.0**-20
+# A vector is rounded to this many bits of its largest factor. That is far coarser than the noise
+# from the order of additions, so the way rows are spread over tasks does not show in the factors.
+_KEPT_BITS = 22
 
-# After one absurd rating, such as two billion, the usual ridge would be lost in rounding and leave
-# systems singular. So it is never less than this share of a system's trace.
-_LEAST_RIDGE_SHARE = 1e-12
+# Where that rounding leaves a larger relative residual, a vector is rounded with more care.
+_MAX_RESIDUAL = 1e-4
+
+# Beside one absurd rating, such as two billion, the ridge is lost in the rounding of doubles and a
+# system may be singular. That is feared where the ridge is under this share of the trace.
+_FAINT_RIDGE = 1e-13
 
 # Cells are multiplied this many at a time, few enough to stay in the processor's cache.
 _CELLS_AT_ONCE = 8192
@@ -84,7 +87,9 @@ def solved(equations: DataFrame, key: str, settings: AlsSettings) -> DataFrame:
 
     def add_up_and_solve(batches: Batches) -> Iterator[pa.RecordBatch]:
         for ids, terms in _whole_equations(batches, key):
-            yield factor_batch(key, ids, terms[:, -1], _rounded(solve(terms, settings)))
+            gram, moments, counts = unpacked(terms, settings.rank)
+            vectors = _solve_as_floats(gram, settings.regularisation * counts, moments)
+            yield factor_batch(key, ids, counts, vectors)
 
     return _gathered(equations, key).mapInArrow(add_up_and_solve, factor_schema(key))
 
@@ -126,11 +131,12 @@ def fitted_runs(sizes: np.ndarray, cells: Cells, settings: AlsSettings) -> np.nd
         if rows.shape[1] == 1:
             # The many users with a single rating need no system: they point along their title.
             partner, rating = rows[:, 0, :-1], rows[:, 0, -1]
-            fitted[chosen] = partner * (rating / (np.sum(partner**2, axis=1) + ridge))[:, None]
+            length = rating / (np.sum(partner**2, axis=1) + ridge)
+            fitted[chosen] = _rounded(partner * length[:, None])
         else:
             sums = rows.swapaxes(1, 2) @ rows
-            fitted[chosen] = _solve_with_ridge(sums[:, :-1, :-1], ridge, sums[:, :-1, -1])
-    return _rounded(fitted)
+            fitted[chosen] = _solve_as_floats(sums[:, :-1, :-1], ridge, sums[:, :-1, -1])
+    return fitted
 
 
 def _padded_runs(
@@ -200,14 +206,56 @@ def factor_batch(
 
 
 def _solve_with_ridge(gram: np.ndarray, ridge: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add the ridge to ``gram`` in place, and solve."""
     diagonal = np.arange(gram.shape[1])
-    least_ridge = _LEAST_RIDGE_SHARE * np.einsum("nii->n", gram)
-    gram[:, diagonal, diagonal] += np.maximum(ridge, least_ridge)[:, None]
-    return np.linalg.solve(gram, right[..., None])[..., 0]
+    gram[:, diagonal, diagonal] += ridge[:, None]
+    faint = ridge < _FAINT_RIDGE * np.einsum("nii->n", gram)
+    firm = ~faint if faint.any() else slice(None)
+    solutions = np.empty((*right.shape, 1))
+    solutions[firm] = np.linalg.solve(gram[firm], right[firm, :, None])
+    if faint.any():
+        solutions[faint] = _least_squares(gram[faint], right[faint, :, None])
+    return solutions[..., 0]
+
+
+def _least_squares(systems: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solve systems that may be singular, leaving out directions that are lost in rounding."""
+    left_vectors, sizes, right_vectors = np.linalg.svd(systems)
+    clear = sizes > 1e-15 * sizes[:, :1]
+    shares = left_vectors.swapaxes(1, 2) @ right / np.where(clear, sizes, np.inf)[..., None]
+    return right_vectors.swapaxes(1, 2) @ shares
+
+
+def _solve_as_floats(gram: np.ndarray, ridge: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solutions that single precision holds exactly, and that still satisfy their systems."""
+    vectors = _rounded(_solve_with_ridge(gram, ridge, right))
+    residuals = right - np.einsum("nij,nj->ni", gram, vectors)
+    is_off = np.linalg.norm(residuals, axis=1) > _MAX_RESIDUAL * np.linalg.norm(right, axis=1)
+    if is_off.any():
+        vectors[is_off] = _rounded_in_turn(gram[is_off], right[is_off], vectors[is_off])
+    return vectors
 
 
 def _rounded(vectors: np.ndarray) -> np.ndarray:
-    return np.rint(vectors / _RESOLUTION) * _RESOLUTION
+    _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
+    steps = np.ldexp(1.0, exponents - _KEPT_BITS)
+    return np.rint(vectors / steps) * steps
+
+
+def _rounded_in_turn(systems: np.ndarray, right: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Fix factors as floats one by one, largest first, and let the others make up for the error.
+
+    A huge title vector multiplies the rounding errors of the users who rated that title. This way
+    only the error of the last and smallest factor remains.
+    """
+    every, is_free = np.arange(len(vectors)), np.ones(vectors.shape, dtype=bool)
+    for _ in range(vectors.shape[1]):
+        residuals = right[..., None] - systems @ vectors[..., None]
+        vectors += _least_squares(systems * is_free[:, None], residuals)[..., 0] * is_free
+        largest = np.where(is_free, np.abs(vectors), -1).argmax(axis=1)
+        vectors[every, largest] = vectors[every, largest].astype(np.float32)
+        is_free[every, largest] = False
+    return vectors
 
 
 def _equation_batch(equations: Equations, key: str) -> pa.RecordBatch:

@@ -1,4 +1,4 @@
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -22,8 +22,8 @@ from tests.brute_force import (
     rmse,
     vectors_by_side,
 )
-from tests.support import arrow_table, plan_of, rows_of, stop_before_commit
-from tests.taste_tables import AFTER_FEED, BIG_USER, MERGED, NEWCOMER, RATINGS
+from tests.support import arrow_table, plan_of, rows_of, stop_before_commit, write_tables
+from tests.taste_tables import AFTER_FEED, BIG_USER, HOT_TITLE, MERGED, NEWCOMER, RATINGS, TABLES
 
 
 def stored_model(spark, output) -> FactorModel:
@@ -111,6 +111,21 @@ def test_absurdly_large_ratings_do_not_stop_the_training(spark):
     assert np.isfinite([row.features for row in factors]).all()
 
 
+@pytest.mark.parametrize("job", ["als_train", "als_fold_in", "als_warm_refresh"])
+def test_users_solve_their_systems_beside_a_huge_rating_of_the_hot_title(spark, tmp_path, job):
+    huge = (3, HOT_TITLE, 10_000_000)
+    data = write_tables(tmp_path, **{**TABLES, "ratings": [*RATINGS, huge]})
+    users, titles = vectors_by_side(getattr(modelling, job)(spark, data))
+    rated = defaultdict(list)
+    for user, title, rating in complete([*(AFTER_FEED if "warm" in job else MERGED), huge]):
+        if title in titles:
+            rated[user].append((titles[title], rating))
+    for user, vector in users.items():
+        partners, marks = map(np.array, zip(*rated[user]))
+        residual = partners.T @ (partners @ vector - marks) + 0.15 * len(marks) * vector
+        assert np.linalg.norm(residual) <= 0.001 * np.linalg.norm(partners.T @ marks)
+
+
 def test_fold_in_adds_users_to_the_stored_model(spark, taste_data, tmp_path, monkeypatch):
     users, titles = vectors_by_side(modelling.als_fold_in(spark, taste_data, tmp_path))
 
