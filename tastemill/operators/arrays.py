@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 Batches = Iterable[pa.RecordBatch]
 Rows = pa.RecordBatch | pa.Table
 
+_SHORT_LIST = 12
+
 
 def as_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of numbers without nulls."""
@@ -44,8 +46,10 @@ def best_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np
     """Row, column and rank of each row's ``k`` highest scores, ties by lower column.
 
     A score of minus infinity is never chosen. For short lists, taking the maximum ``k`` times is
-    several times faster than sorting or partitioning the rows.
+    faster than partitioning the rows.
     """
+    if _SHORT_LIST < k < scores.shape[1]:
+        return _best_by_partition(scores, k)
     remaining, each_row = scores.copy(), np.arange(len(scores))
     columns = np.empty((len(scores), min(k, scores.shape[1])), dtype=np.int64)
     is_real = np.empty(columns.shape, dtype=bool)
@@ -55,3 +59,13 @@ def best_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np
         remaining[each_row, best] = -np.inf
     rows, places = np.nonzero(is_real)
     return rows, columns[is_real], places.astype(np.int32) + 1
+
+
+def _best_by_partition(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort only what reaches each row's ``k``-th score; a stable sort settles ties at the cut."""
+    cuts = np.maximum(np.partition(scores, -k, axis=1)[:, [-k]], np.finfo(scores.dtype).min)
+    rows, columns = np.divmod(np.flatnonzero(scores >= cuts), scores.shape[1])
+    columns = columns[np.lexsort((-scores[rows, columns], rows))]
+    starts, sizes = runs(rows)
+    ranks = np.arange(1, len(rows) + 1) - np.repeat(starts, sizes)
+    return rows[ranks <= k], columns[ranks <= k], ranks[ranks <= k].astype(np.int32)

@@ -35,9 +35,10 @@ def train(
     *,
     only_users: DataFrame | None = None,
     start: FactorModel | None = None,
+    with_seen: bool = False,
 ) -> FactorModel:
-    """Fit a model to the complete rows of ``ratings``; see :func:`fit_matrix`."""
-    matrix = rating_matrix(ratings, settings.rank)
+    """Fit a model to the complete rows; see :func:`rating_matrix` and :func:`fit_matrix`."""
+    matrix = rating_matrix(ratings, settings.rank, with_seen)
     return fit_matrix(matrix, settings, only_users=only_users, start=start)
 
 

@@ -31,10 +31,9 @@ from tastemill.operators.least_squares import (
     factor_batch,
     factor_schema,
     fitted_runs,
-    rating_cells,
     solved,
 )
-from tastemill.operators.ratings import PAIR, complete_rows, distinct_users, for_users
+from tastemill.operators.ratings import PAIR, complete_rows, distinct_users, for_users, has_ids
 from tastemill.session import materialize
 
 # Gives the vectors of a batch of users.
@@ -65,20 +64,27 @@ class RatingMatrix(Protocol):
         """The vectors that fit ``titles``, of all users or ``only`` of those listed."""
 
 
-def rating_matrix(ratings: DataFrame, rank: int) -> RatingMatrix:
-    """Lay out the complete rows of ``ratings`` for models of up to ``rank`` factors."""
-    cells, num_titles = measured_cells(ratings)
-    return _UserHistories(cells) if fits_broadcast(num_titles, rank + 1) else _LooseCells(cells)
+def rating_matrix(ratings: DataFrame, rank: int, with_seen: bool = False) -> RatingMatrix:
+    """Lay out the complete rows of ``ratings`` for models of up to ``rank`` factors.
+
+    If asked ``with_seen`` and the ratings are grouped by user anyway, fitted users also get the
+    column ``seen``: every title that they have a row for, rated or not.
+    """
+    cells, num_titles = measured_cells(ratings, with_unrated=with_seen)
+    if fits_broadcast(num_titles, rank + 1):
+        return _UserHistories(cells, with_seen)
+    return _LooseCells(cells.dropna())
 
 
-def measured_cells(ratings: DataFrame) -> tuple[DataFrame, int]:
+def measured_cells(ratings: DataFrame, with_unrated: bool = False) -> tuple[DataFrame, int]:
     """The complete rows as cells that are safe to gather by user, and the number of titles.
 
     One scan counts the rows per title and per hash bucket of users. A bucket that stands out
     means that some user has very many rows; then repeats are collapsed, which leaves every user
     at most one cell per title. Otherwise each row is a cell, and that shuffle is saved.
+    Rows without a rating, if they are wanted, give cells without a ``total``.
     """
-    rows = complete_rows(ratings)
+    rows = ratings.where(has_ids()) if with_unrated else complete_rows(ratings)
     bucket_rows = F.when(F.isnotnull("bucket"), F.col("count"))
     num_titles, excess = (
         rows.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(_USER_BUCKETS)))
@@ -88,7 +94,8 @@ def measured_cells(ratings: DataFrame) -> tuple[DataFrame, int]:
         .first()
     )
     if num_titles and excess > MAX_ROWS_PER_USER:
-        return rating_cells(rows), num_titles
+        sums = [F.count("rating").alias("times"), F.sum("rating").alias("total")]
+        return rows.groupBy(*PAIR).agg(*sums), num_titles
     return rows.selectExpr(*PAIR, "1 AS times", "rating AS total"), num_titles
 
 
@@ -108,12 +115,16 @@ def _with_start(rows: DataFrame, users: DataFrame | None, settings: AlsSettings)
 class _UserHistories:
     """One row per user, holding their cells as parallel arrays of a length that was checked."""
 
-    def __init__(self, cells: DataFrame):
-        history = F.collect_list(F.struct("anime_id", "times", "total")).alias("cells")
-        rows = cells.groupBy("user_id").agg(history)
-        self._rows = materialize(
-            rows.select("user_id", "cells.anime_id", "cells.times", "cells.total")
-        )
+    def __init__(self, cells: DataFrame, with_seen: bool):
+        is_rated = F.col("total").isNotNull()
+        history = F.collect_list(F.when(is_rated, F.struct("anime_id", "times", "total")))
+        unrated = F.collect_list(F.when(~is_rated, F.col("anime_id")))
+        rows = cells.groupBy("user_id").agg(history.alias("cells"), unrated.alias("unrated"))
+        columns = ["user_id", "cells.anime_id", "cells.times", "cells.total"]
+        if with_seen:
+            columns.append("unrated")
+        self._histories = materialize(rows.where(F.size("cells") > 0).select(columns))
+        self._rows = self._histories.drop("unrated")
 
     def first_equations(self, settings: AlsSettings, users: DataFrame | None = None) -> DataFrame:
         started = _with_start(self._rows, users, settings)
@@ -125,15 +136,20 @@ class _UserHistories:
     def fit_users(
         self, titles: DataFrame, settings: AlsSettings, only: DataFrame | None = None
     ) -> DataFrame:
-        user_vectors = _fitted_to(titles, settings)
+        user_vectors, with_seen = _fitted_to(titles, settings), "unrated" in self._histories.columns
 
         def fit(batches: Batches) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 counts = np.bincount(_owners(batch), weights=_flat(batch, "times"))
-                yield factor_batch("user_id", batch["user_id"], counts, user_vectors(batch))
-
-        rows = self._rows if only is None else for_users(self._rows, only)
-        return rows.mapInArrow(fit, factor_schema("user_id"))
+                factors = factor_batch("user_id", batch["user_id"], counts, user_vectors(batch))
+                yield factors.append_column("seen", batch["seen"]) if with_seen else factors
+
+        rows = self._histories if only is None else for_users(self._histories, only)
+        schema = factor_schema("user_id")
+        if with_seen:
+            rows = rows.withColumn("seen", F.concat("anime_id", "unrated")).drop("unrated")
+            schema += ", seen array<bigint>"
+        return rows.mapInArrow(fit, schema)
 
 
 def _fitted_to(titles: DataFrame, settings: AlsSettings) -> UserVectors:

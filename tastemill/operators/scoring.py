@@ -57,10 +57,14 @@ def top_titles(
 
     With ``types``, ``titles`` needs a ``type`` column, and each of these types gets its own list.
     The pairs in ``exclude`` are passed over before the lists are cut, so they shorten no list.
+    If ``users`` already carry those titles in a column ``seen``, the pairs are not read again.
     """
     list_no = F.array_position(F.lit(list(types)), F.col("type")) if types else F.lit(1)
     titles = titles.select("anime_id", "features", list_no.alias("list_no")).where("list_no > 0")
-    users = users.select("user_id", "features")
+    if exclude is not None and "seen" in users.columns:
+        users, exclude = users.select("user_id", "features", "seen"), None
+    else:
+        users = users.select("user_id", "features")
     num_titles, rank = titles.agg(F.count("*"), F.max(F.size("features"))).fillna(0).first()
     if fits_broadcast(num_titles, rank + 2):
         scored = _score_with_broadcast(users, titles, k, exclude)

@@ -12,7 +12,7 @@ from tastemill.model import AlsSettings
 from tastemill.operators import selection
 from tastemill.operators.audiences import nearest_audiences
 from tastemill.operators.audits import merge_counts
-from tastemill.operators.factorization import with_users_computed
+from tastemill.operators.factorization import train, with_users_computed
 from tastemill.operators.ranking import top_k
 from tastemill.operators.ratings import distinct_users
 from tastemill.operators.reasons import contributions
@@ -151,9 +151,9 @@ def all_user_recommendations(
 ) -> DataFrame:
     """Store full lists of unseen series and films for every user as ``all_user_lists``, by type."""
     inputs = Inputs(spark, data)
-    lists = selection.full_lists(
-        model_of(inputs, als), inputs.read("anime_catalog"), merged_ratings(inputs), list_length
-    )
+    merged = merged_ratings(inputs)
+    model = inputs.saved_model() or train(merged, als, with_seen=True)
+    lists = selection.full_lists(model, inputs.read("anime_catalog"), merged, list_length)
     return Outputs(spark, output).table("all_user_lists").replace(lists, partition_by=["type"])
 
 

@@ -162,6 +162,16 @@ def test_all_users_get_their_best_unseen(spark, with_model, vectors, either_join
     assert_same_rows(found, in_order(pick for picks in lists for pick in picks), 1e-6)
 
 
+def test_lists_of_a_fresh_model_take_seen_titles_from_the_fitting_pass(
+    spark, taste_data, vectors, monkeypatch
+):
+    monkeypatch.setattr(scoring, "_with_seen", None)
+    fresh = rows_of(recommending.all_user_recommendations(spark, taste_data))
+    users, titles = vectors
+    lists = (lists_from(user, ranked(users[user], titles), TYPES, SEEN) for user in users)
+    assert_same_rows(fresh, in_order(pick for picks in lists for pick in picks), 1e-6)
+
+
 def test_reasons_add_up_to_the_score_and_come_strongest_first(spark, with_model, vectors, pools):
     reasons = defaultdict(list)
     for row in recommending.recommendation_reasons(spark, with_model, num_reasons=100).collect():
