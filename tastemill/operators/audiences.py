@@ -4,14 +4,13 @@ Shared users are counted in ``tiles``. The task that finishes a tile also turns
 and chooses among them, so only the pairs that are asked for become rows.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.vectors import seeded_fraction
 from tastemill.operators.arrays import as_numpy, best_per_row
 from tastemill.operators.ranking import top_k
 from tastemill.operators.ratings import complete_rows
@@ -25,9 +24,6 @@ from tastemill.operators.tiles import (
 )
 from tastemill.session import materialize
 
-# Chooses rows and columns from a matrix of overlaps, in which minus infinity means none.
-Chooser = Callable[[np.ndarray], tuple[np.ndarray, ...]]
-
 _BAND_ROWS = 32
 _OVERLAPS = "anime_id bigint, other_id bigint, num_common bigint, overlap double"
 
@@ -38,53 +34,24 @@ def nearest_audiences(ratings: DataFrame, k: int, min_audience: int) -> DataFram
     contenders = rows.groupBy("anime_id").count().where(F.col("count") >= min_audience)
     titles = dealt_into_blocks(contenders.select("anime_id"))
     baskets = materialize(user_baskets(rows.join(titles, "anime_id")))
-    titles = _with_members(titles, baskets).withColumn("audience", F.col("num_members"))
-
-    pairs = _overlaps(baskets, titles, min_audience, lambda overlaps: best_per_row(overlaps, k))
+    pairs = _overlaps(baskets, _with_audiences(titles, baskets), min_audience, k)
     return top_k(pairs, k, [F.desc("overlap"), "other_id"], per=["anime_id"]).selectExpr(
         "anime_id", "rank", "other_id AS similar_id", "num_common", "overlap AS similarity"
     )
 
 
-def estimated_overlaps(
-    ratings: DataFrame, threshold: float, min_audience: int, sample_size: int, seed: int
-) -> DataFrame:
-    """The pairs of titles whose estimated overlap reaches ``threshold``.
-
-    Every title is represented by the ``sample_size`` or so of its users with the lowest hashes.
-    As all titles use the same hash, the sample of a larger audience can be looked up in that of a
-    smaller one, and the work after the scan no longer grows with the number of users. Audiences
-    are sized by theta sketches, which are exact well beyond ``min_audience``.
-    """
-    rows = complete_rows(ratings)
-    precision = max(12, min_audience.bit_length())
-    audience = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", precision)).alias("audience")
-    sizes = rows.groupBy("anime_id").agg(audience).where(F.col("audience") >= min_audience)
-    titles = dealt_into_blocks(sizes)
-    is_drawn = seeded_fraction("user_id", F.lit(seed)) * F.col("audience") < sample_size
-    baskets = materialize(user_baskets(rows.join(titles, "anime_id").where(is_drawn)))
-    titles = _with_members(titles, baskets)
-
-    pairs = _overlaps(baskets, titles, min_audience, lambda found: np.nonzero(found >= threshold))
-    return pairs.where("anime_id < other_id").selectExpr(
-        "anime_id", "other_id", "overlap AS approx_overlap"
-    )
-
-
-def _with_members(titles: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Add ``num_members``: how many baskets hold each title."""
+def _with_audiences(titles: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Add ``audience``: how many baskets hold each title."""
     slots = baskets.select("block", F.explode("slots").alias("slot"))
-    counts = slots.groupBy("block", "slot").agg(F.count("*").alias("num_members"))
+    counts = slots.groupBy("block", "slot").agg(F.count("*").alias("audience"))
     return titles.join(counts, ["block", "slot"], "left").fillna(0)
 
 
-def _overlaps(
-    baskets: DataFrame, titles: DataFrame, min_audience: int, choose: Chooser
-) -> DataFrame:
-    """The pairs that ``choose`` takes from each tile, seen from both of its sides."""
-    in_slot_order = F.sort_array(F.collect_list(F.struct("anime_id", "audience", "num_members")))
+def _overlaps(baskets: DataFrame, titles: DataFrame, min_audience: int, k: int) -> DataFrame:
+    """Each title's best ``k`` pairs in each tile, seen from both sides of the tile."""
+    in_slot_order = F.sort_array(F.collect_list(F.struct("anime_id", "audience")))
     blocks = materialize(
-        titles.groupBy("block").agg(in_slot_order.alias("titles"), F.sum("num_members").alias("n"))
+        titles.groupBy("block").agg(in_slot_order.alias("titles"), F.sum("audience").alias("n"))
     )
     shape = blocks.agg(F.count("*"), F.max(F.size("titles")), F.sum("n")).fillna(0).first()
     tiling, blocks = Tiling(*shape), blocks.drop("n")
@@ -92,9 +59,9 @@ def _overlaps(
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, tile = summed_tile(batches, tiling.width)
         one, other = tile["row_titles"][0].values, tile["column_titles"][0].values
-        yield from _chosen_pairs(counts, one, other, min_audience, choose)
+        yield from _chosen_pairs(counts, one, other, min_audience, k)
         if tile["row_block"][0] != tile["column_block"][0]:
-            yield from _chosen_pairs(counts.T, other, one, min_audience, choose)
+            yield from _chosen_pairs(counts.T, other, one, min_audience, k)
 
     return (
         partial_tiles(baskets, tiling)
@@ -111,23 +78,18 @@ def _chosen_pairs(
     titles: pa.StructArray,
     others: pa.StructArray,
     min_audience: int,
-    choose: Chooser,
+    k: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Turn a finished tile into overlaps, a band of rows at a time, and pass on the chosen ones."""
-    other_ids, other_audiences, other_members = map(as_numpy, others.flatten())
-    other_scale = other_audiences / np.maximum(other_members, 1)
+    """Turn a finished tile into overlaps, a band of rows at a time, and pass on the best ones."""
+    other_ids, other_audiences = map(as_numpy, others.flatten())
     for first in range(0, len(titles), _BAND_ROWS):
         band = titles.slice(first, _BAND_ROWS)
-        ids, audiences, members = (as_numpy(column)[:, None] for column in band.flatten())
+        ids, audiences = (as_numpy(column)[:, None] for column in band.flatten())
         shared = np.ascontiguousarray(counts[first : first + len(band), : len(others)])
-        # Shared members are found at the rate of the larger audience's sample; 1 without sampling.
-        own_scale = audiences / np.maximum(members, 1)
-        scale = np.where(audiences >= other_audiences, own_scale, other_scale)
-        smaller = np.minimum(audiences, other_audiences)
-        common = np.minimum(shared * scale, smaller)
-        overlaps = common / (audiences + other_audiences - common)
-        counts_as_pair = (shared > 0) & (ids != other_ids) & (smaller >= min_audience)
-        rows, columns, *_ = choose(np.where(counts_as_pair, overlaps, -np.inf))
+        overlaps = shared / (audiences + other_audiences - shared)
+        is_large = np.minimum(audiences, other_audiences) >= min_audience
+        counts_as_pair = (shared > 0) & (ids != other_ids) & is_large
+        rows, columns, _ = best_per_row(np.where(counts_as_pair, overlaps, -np.inf), k)
         yield pa.record_batch(
             {
                 "anime_id": ids[rows, 0],

@@ -1,21 +1,28 @@
 """Sketches and samples that answer questions about the ratings for less than the exact cost."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.vectors import seeded_fraction
 from tastemill.model import both_sides
 from tastemill.operators.joins import lookup_side
 from tastemill.operators.leaderboards import explode_tags
 from tastemill.operators.ranking import top_k
 from tastemill.operators.ratings import complete_rows
-from tastemill.operators.title_stats import rating_counts
 from tastemill.session import materialize
 
 # How many standard deviations more rows than needed are let through to be drawn from.
 SAMPLE_MARGIN = 8
 
+# A repeated row that could be drawn is expected to show at least this many of its copies. That it
+# shows fewer than three, and so escapes being counted, has a chance of 5e-11.
+REPEAT_WITNESSES = 30
+_SUSPECT_WITNESSES = 3
+_COPIES_PER_BLOCK = 100_000
+
 
 def tag_audiences(ratings: DataFrame, catalog: DataFrame, precision: int) -> DataFrame:
     """Per genre and studio, its ratings and an estimate of its distinct users.
@@ -64,36 +71,57 @@ def support_quantiles(ratings: DataFrame, per_mille: Sequence[int], accuracy: in
 def sample_per_title(ratings: DataFrame, size: int, seed: int) -> DataFrame:
     """``size`` ratings of each title without replacement, or all if it has no more.
 
-    Every row of a title is equally likely to be drawn, and comes with the title's
-    ``num_ratings``. The sample is stratified: a systematic draw from a seeded start gives each
-    rating value its quota, so a title's sample mean does not depend on how the rows are laid out.
+    Every row has a lot, a seeded hash of its values and its number among equal rows, and the lowest
+    lots are drawn. So all rows are equally likely, and the sample does not depend on their layout.
+    Rows come with their title's ``num_ratings``.
 
-    Before the shuffle, each stratum is thinned at random to little more than its quota, after
-    Meng, "Scalable Simple Random Sampling and Stratified Sampling" (2013). In the rare event that
-    this leaves too few, the draw is repeated without thinning.
+    Only larger titles are ranked, and only among lots under a limit that lets little more than the
+    sample through, after Meng, "Scalable Simple Random Sampling and Stratified Sampling" (2013). In
+    the rare event that this leaves too few, the draw is repeated without the limit.
     """
-    total, count, quota = F.col("num_ratings"), F.col("count"), F.col("quota")
-    quotas = lookup_side(
-        rating_counts(ratings)
-        .withColumn("wanted", F.least(total, F.lit(size)))
-        .withColumn("start", F.pmod(F.xxhash64("anime_id", F.lit(seed)), total))
-        .selectExpr(
-            "anime_id",
-            "rating",
-            "count",
-            "num_ratings",
-            "(upto * wanted + start) DIV num_ratings"
-            " - ((upto - count) * wanted + start) DIV num_ratings AS quota",
-        )
-        .where(quota > 0)
-    )
-    rows = ratings.withColumn("lot", F.rand(seed)).join(quotas, ["anime_id", "rating"])
+    rated = ratings.where("anime_id IS NOT NULL AND rating IS NOT NULL")
+    counts = lookup_side(rated.groupBy("anime_id").agg(F.count("*").alias("num_ratings")))
+    rows = rated.join(counts, "anime_id").select(*ratings.columns, "num_ratings")
+    is_large = F.col("num_ratings") > size
+
+    def draw(limit: Column) -> DataFrame:
+        lots = _lots_under(rows.where(is_large), limit, seed)
+        return materialize(top_k(lots, size, ["lot"], per=["anime_id"]).select(rows.columns))
+
+    let_through = size + SAMPLE_MARGIN * (math.sqrt(size) + SAMPLE_MARGIN)
+    sample = draw(let_through / F.col("num_ratings"))
+    if sample.count() < size * counts.where(is_large).count():
+        sample = draw(F.lit(1.0))
+    return rows.where(~is_large).unionByName(sample)
 
-    def draw(contenders: DataFrame) -> DataFrame:
-        drawn = top_k(contenders, size, ["lot"], per=["anime_id", "rating"]).where("rank <= quota")
-        return materialize(drawn.select(*ratings.columns, "num_ratings"))
 
-    let_through = quota + SAMPLE_MARGIN * (F.sqrt(quota) + SAMPLE_MARGIN)
-    sample = draw(rows.where(F.col("lot") * count < let_through))
-    is_whole = sample.count() == (quotas.agg(F.sum(quota)).first()[0] or 0)
-    return sample if is_whole else draw(rows)
+def _lots_under(rows: DataFrame, limit: Column, seed: int) -> DataFrame:
+    """The rows whose ``lot`` is under ``limit``, found without shuffling most of the others.
+
+    The lowest lot among ``m`` equal rows follows from their hash ``u``, and is at least ``u / m``.
+    So rows with a high hash matter only if they are repeated often, and such rows show up in a thin
+    random sample. Those few are then counted exactly.
+    """
+    chance = seeded_fraction(F.lit(seed), *rows.columns)
+    rate = REPEAT_WITNESSES * limit / chance
+    first_lot = -F.expm1(F.log1p(-chance) / F.col("count"))
+    is_exact, is_suspect = rate >= 1, (rate < 1) & (F.col("count") >= _SUSPECT_WITNESSES)
+    seen = rows.where(F.rand(seed) < rate).groupBy(rows.columns).count()
+    seen = materialize(seen.where((is_exact & (first_lot < limit)) | is_suspect))
+    groups, suspects = seen.where(is_exact), seen.where(is_suspect)
+    if not suspects.isEmpty():
+        wanted = lookup_side(suspects.select(chance.alias("wanted")))
+        repeated = rows.join(wanted, chance == F.col("wanted"), "left_semi")
+        groups = groups.unionByName(repeated.groupBy(rows.columns).count())
+
+    # Copies are numbered block by block, and blocks are spread out, as one row may have billions.
+    last, step = F.col("count") - 1, F.lit(_COPIES_PER_BLOCK)
+    blocks = groups.withColumn("block", F.explode(F.sequence(F.lit(0), last, step)))
+    if not groups.where(last >= step).isEmpty():
+        blocks = blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism, "block")
+    numbers = F.sequence("block", F.least(F.col("block") + step - 1, last))
+    above_first = F.when(F.col("copy") == 0, 0.0).otherwise(seeded_fraction(chance, "copy"))
+    copies = blocks.withColumn("copy", F.explode(numbers))
+    return copies.withColumn("lot", first_lot + (1 - first_lot) * above_first).where(
+        F.col("lot") < limit
+    )

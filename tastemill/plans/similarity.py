@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.model import DEFAULT_SEED, AlsSettings
-from tastemill.operators.audiences import estimated_overlaps, nearest_audiences
+from tastemill.operators.audiences import nearest_audiences
 from tastemill.operators.leaderboards import well_supported
+from tastemill.operators.overlap_estimates import estimated_overlaps
 from tastemill.operators.scoring import similar_titles
 from tastemill.plans.steps import model_of
 from tastemill.sources.inputs import Inputs, Locations

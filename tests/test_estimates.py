@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
-from tastemill.operators import audiences, estimates, tiles
+from tastemill.operators import estimates, overlap_estimates, tiles
 from tastemill.plans import estimates as jobs
 from tastemill.plans import similarity
 from tastemill.plans.estimates_sql import EXACT_SUPPORT, EXACT_TAG_AUDIENCES, EXACT_TITLE_MEANS
@@ -54,7 +54,24 @@ def test_sampled_means_are_close_or_exact(spark, data):
     exact = rows_of(run_sql(EXACT_TITLE_MEANS, data))
     for (*counts, estimate), (title, count, mean, deviation) in zip(found, exact, strict=True):
         assert counts == [title, count, min(count, 1000)]
-        assert abs(estimate - mean) <= 1e-9 + (0.05 * deviation if count > 1000 else 0)
+        standard_error = deviation * max(1 / 1000 - 1 / count, 0) ** 0.5
+        assert abs(estimate - mean) <= 1e-9 + 4 * standard_error
+
+
+def test_sample_ignores_partitioning_and_weighs_repeated_rows_by_their_copies(spark, monkeypatch):
+    monkeypatch.setattr(estimates, "_COPIES_PER_BLOCK", 10_000)
+    # A third of the rows are one row, a third are 1000 rows, and the others are all different.
+    ratings = spark.range(600_000).selectExpr(
+        "element_at(array(NULL, id % 1000, id), int(id % 3) + 1) AS user_id",
+        "1L AS anime_id",
+        "int(id % 3) AS rating",
+    )
+    one, other = (
+        rows_of(estimates.sample_per_title(rows, 900, seed=1))
+        for rows in (ratings, ratings.repartition(5))
+    )
+    assert one == other
+    assert Counter(row[2] for row in one) == pytest.approx({0: 300, 1: 300, 2: 300}, abs=55)
 
 
 @pytest.mark.parametrize("margin", [estimates.SAMPLE_MARGIN, 0])
@@ -77,7 +94,8 @@ def test_every_row_is_equally_likely_to_be_drawn(spark):
     assert [count for _, count in rows_of(drawn)] == pytest.approx([600] * 10, abs=80)
 
 
-def test_estimated_overlaps_find_the_strong_pairs(spark, data):
+def test_estimated_overlaps_find_the_strong_pairs(spark, data, monkeypatch):
+    monkeypatch.setattr(overlap_estimates, "BLOCK_TITLES", 100)
     exact = {row[:2]: row[2] for row in rows_of(run_sql(EXACT_OVERLAPS, data))}
     found = {row[:2]: row[2] for row in rows_of(similarity.approx_audience_overlap(spark, data))}
     assert found and all(0.15 <= overlap <= 1 for overlap in found.values())
@@ -94,7 +112,7 @@ def test_overlaps_of_audiences_far_larger_than_their_samples(spark):
             for title, span in spans.items()
         ),
     )
-    found = rows_of(audiences.estimated_overlaps(ratings, 0.15, 50, 1024, seed=42))
+    found = rows_of(overlap_estimates.estimated_overlaps(ratings, 0.15, 50, 1024, seed=42))
     expected = {(1, 2): 1, (1, 3): 1 / 3, (2, 3): 1 / 3, (1, 4): 1 / 4, (2, 4): 1 / 4}
     assert {row[:2]: row[2] for row in found} == pytest.approx(expected, abs=0.05)
 
