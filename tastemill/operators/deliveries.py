@@ -10,7 +10,13 @@ from tastemill.functions.csv_text import first_record, split_fields
 from tastemill.functions.numbers import digits_id, lenient_integer, strict_integer
 from tastemill.operators.ratings import is_complete, typed_ratings
 from tastemill.operators.title_stats import MAX_RATING, MIN_RATING
-from tastemill.sources.records import csv_records, named_fields
+from tastemill.sources.records import (
+    csv_records,
+    each_file,
+    is_in_parts,
+    named_fields,
+    without_files,
+)
 from tastemill.sources.schemas import CATALOG_HEADER, CATALOG_NAMES, RATING_COLUMNS
 
 CATALOG_COLUMNS = list(CATALOG_NAMES.values())
@@ -29,13 +35,17 @@ def typed_catalog(text: DataFrame) -> DataFrame:
 
 def personal_text(files: DataFrame) -> DataFrame:
     """The records of headerless uploads as text, for files that begin with three fields."""
-    accepted = files.where(_num_columns() == len(RATING_COLUMNS))
+    if is_in_parts(files):
+        accepted = without_files(files, refused_uploads(files))
+    else:
+        accepted = files.where(_num_columns() == len(RATING_COLUMNS))
     return csv_records(accepted, header=False).select("file_id", *named_fields(RATING_COLUMNS))
 
 
 def refused_uploads(files: DataFrame) -> DataFrame:
     """The uploads whose first record has another width than three, with that width."""
-    widths = files.select("file_id", _num_columns().alias("num_columns"))
+    beginnings = files.where("records_before = 0") if is_in_parts(files) else files
+    widths = beginnings.select("file_id", _num_columns().alias("num_columns"))
     return widths.where(F.col("num_columns") != len(RATING_COLUMNS))
 
 
@@ -58,7 +68,7 @@ def delivery_ledger(files: DataFrame, records: DataFrame) -> DataFrame:
         F.count_if(~is_complete()).alias("num_rejected"),
         F.sum(F.when(is_complete(), F.col("rating"))).alias("rating_sum"),
     )
-    return files.select("file_id").join(totals, "file_id", "left").fillna(0)
+    return each_file(files).select("file_id").join(totals, "file_id", "left").fillna(0)
 
 
 def faulty_ratings(files: DataFrame) -> DataFrame:
@@ -86,12 +96,24 @@ def checked_catalog_records(files: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason).drop("fields")
 
 
-def merge_catalog(catalog: DataFrame, records: DataFrame) -> DataFrame:
-    """The catalog with each title's last delivered record applied, and the ``outcome`` of that."""
-    values = F.struct(*CATALOG_COLUMNS[1:])
-    delivered = records.groupBy("anime_id").agg(
-        F.max_by(values, F.struct("written_at", "file_id", "record_no")).alias("new")
+def last_records(records: DataFrame, applied: DataFrame | None = None) -> DataFrame:
+    """Each title's last record as ``new``, with its ``place`` among all deliveries.
+
+    Titles are left out where a record with a later place has been ``applied`` before.
+    """
+    place = F.struct("written_at", "file_id", "record_no")
+    last = records.groupBy("anime_id").agg(
+        F.max_by(F.struct(*CATALOG_COLUMNS[1:]), place).alias("new"), F.max(place).alias("place")
     )
+    if applied is None:
+        return last
+    compared = last.join(applied.withColumnRenamed("place", "applied"), "anime_id", "left")
+    return compared.where("applied IS NULL OR place >= applied").drop("applied")
+
+
+def merge_catalog(catalog: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The catalog with the :func:`last_records` applied, and each title's ``outcome``."""
+    values = F.struct(*CATALOG_COLUMNS[1:])
     old, new = F.col("old"), F.col("new")
     outcome = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
     return (

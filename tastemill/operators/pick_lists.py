@@ -7,14 +7,14 @@ from tastemill.functions.numbers import digits_id
 from tastemill.functions.text import REPORT_SEPARATOR, report_line
 from tastemill.operators.ranking import number_rows
 from tastemill.operators.title_stats import title_stats
-from tastemill.sources.records import csv_records, named_fields
+from tastemill.sources.records import csv_records, each_file, named_fields
 from tastemill.sources.schemas import LIST_FOLDERS, PICK_COLUMNS
 
 _FOLDERS = list(LIST_FOLDERS.values())
 _PLACE = ["file_name", "file_id", "record_no"]
 
 
-def _is_data_file() -> Column:
+def is_data_file() -> Column:
     return F.col("file_name").like("part-%.csv")
 
 
@@ -29,7 +29,7 @@ def exported_picks(files: DataFrame) -> DataFrame:
     ``rating`` stays the text that was exported; ``anime_id`` is null unless it is all digits.
     """
     return (
-        csv_records(files.where(_is_data_file()))
+        csv_records(files.where(is_data_file()))
         .where(F.size("fields") >= len(PICK_COLUMNS))
         .select("export_id", "folder", *_PLACE, *named_fields(PICK_COLUMNS))
         .withColumn("anime_id", digits_id(F.col("anime_id")))
@@ -45,7 +45,8 @@ def in_list_order(picks: DataFrame) -> DataFrame:
 
 def missing_lists(files: DataFrame) -> DataFrame:
     """Each export's folders that are absent (``no_folder``) or lack data (``no_data_file``)."""
-    found = files.groupBy("export_id", "folder").agg(F.bool_or(_is_data_file()).alias("has_data"))
+    files = each_file(files)
+    found = files.groupBy("export_id", "folder").agg(F.bool_or(is_data_file()).alias("has_data"))
     expected = files.select("export_id").distinct().withColumn("folder", F.explode(F.lit(_FOLDERS)))
     problem = F.when(F.isnull("has_data"), "no_folder").when(~F.col("has_data"), "no_data_file")
     return (
@@ -57,12 +58,12 @@ def missing_lists(files: DataFrame) -> DataFrame:
 
 def report_lines(files: DataFrame) -> DataFrame:
     """The numbered lines of one report per export and folder, with records of any width."""
-    data_files = files.where(_is_data_file())
+    data_files = files.where(is_data_file())
     records = csv_records(data_files).select(
         "export_id", "folder", *_PLACE, report_line(F.col("fields")).alias("line")
     )
     body = number_rows(records, "place", _PLACE, per=["export_id", "folder"])
-    return with_report_headers(body, data_files.select("export_id", "folder"))
+    return with_report_headers(body, each_file(data_files).select("export_id", "folder"))
 
 
 def with_report_headers(body: DataFrame, reports: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def pick_counts(files: DataFrame) -> DataFrame:
 
 def exposure(files: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each picked title's share of all exports, beside the community's ratings of it."""
-    all_exports = files.select(F.count_distinct("export_id")).scalar()
+    all_exports = each_file(files).select(F.count_distinct("export_id")).scalar()
     evidence = title_stats(ratings).select("anime_id", "num_ratings", "avg_rating")
     return (
         pick_counts(files)

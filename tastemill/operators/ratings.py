@@ -9,7 +9,7 @@ from tastemill.operators.joins import splittable
 PAIR = ["user_id", "anime_id"]
 
 # The most user ids that are written into a filter.
-MAX_PUSHED_USERS = 500
+MAX_PUSHED_USERS = 5000
 
 
 def has_ids() -> Column:
@@ -65,7 +65,9 @@ def skip_to_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     the filter reaches Parquet, which then skips the row groups that hold none of these users.
     """
     ids = [row.user_id for row in distinct_users(users).take(MAX_PUSHED_USERS + 1)]
-    return rows.where(F.col("user_id").isin(ids)) if len(ids) <= MAX_PUSHED_USERS else rows
+    if len(ids) > MAX_PUSHED_USERS:
+        return rows
+    return rows.where(f"user_id IN ({', '.join(f'{user}L' for user in ids) or 'NULL'})")
 
 
 def seen_pairs(ratings: DataFrame) -> DataFrame:

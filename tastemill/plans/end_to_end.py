@@ -47,6 +47,7 @@ def recommend_and_publish(
 
     Each stage commits its output together with what it was made from, and is skipped while that
     is unchanged. So a stopped run resumes where it was, and new metadata repeats only ``enrich``.
+    A user's two reports are found through the ``index`` and the ``lines`` beside their text.
     Returns the enriched picks, or the rows of the one ``stage`` that was asked for.
     """
     if stage is not None and stage not in STAGE_OUTPUTS:
@@ -107,8 +108,8 @@ class _Stages:
         )
         lines = with_report_headers(body, body.select("user_id", "folder"))
         if notes := self._notes_if_due("report", self._output("export").name):
-            self._folders["report"].publish({"text": exports.report_files(lines, "user_id")}, notes)
-        return lines
+            self._folders["report"].publish(exports.report_files(lines, "user_id"), notes)
+        return self._output("report").read("lines")
 
     def _exported(self) -> DataFrame:
         fields = F.array(*(F.col(name).cast("string") for name in PICK_COLUMNS))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import rounded_ratio
 from tastemill.operators import pick_lists
+from tastemill.operators.export_audit import list_faults
 from tastemill.operators.leaderboards import MIN_RATINGS, well_supported
-from tastemill.operators.selection import listable
+from tastemill.operators.selection import LIST_LENGTH, listable
 from tastemill.operators.title_stats import rated_titles
 from tastemill.session import materialize
 from tastemill.sources import exports
@@ -48,15 +49,21 @@ def pick_csv_read(spark: SparkSession, data: Locations, output: str | None = Non
 def text_reports(spark: SparkSession, data: Locations, output: str | None = None) -> DataFrame:
     """Turn each exported result folder into a text report with its fields between pipes.
 
-    Publishes ``reports``: their ``text`` by list and then export, the same ``lines`` as a table,
-    and the ``missing_lists`` that gave no report.
+    Publishes ``reports``: their ``text`` by list and then export, an ``index`` of where each
+    begins, the same ``lines`` as a table, and the ``missing_lists`` that gave no report.
     """
     files = Inputs(spark, data).read("pick_files")
-    lines = materialize(pick_lists.report_lines(files))
-    reports = {
-        "text": exports.report_files(lines, "export_id"),
-        "lines": lines,
-        "missing_lists": pick_lists.missing_lists(files),
-    }
-    Outputs(spark, output).folder("reports").publish(reports)
-    return lines
+    reports = exports.report_files(pick_lists.report_lines(files), "export_id")
+    reports["missing_lists"] = pick_lists.missing_lists(files)
+    return Outputs(spark, output).folder("reports").publish(reports).read("lines")
+
+
+def pick_export_audit(
+    spark: SparkSession, data: Locations, *, list_length: int = LIST_LENGTH
+) -> DataFrame:
+    """Find the exported lists that must be made again, by the catalog and an export's rules.
+
+    Each export has a row for its series and one for its films. A sound list has no ``faults``.
+    """
+    inputs = Inputs(spark, data)
+    return list_faults(inputs.read("pick_files"), inputs.read("anime_catalog"), list_length)

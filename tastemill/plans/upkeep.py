@@ -7,13 +7,19 @@ and go on from the stored table after that. Running one again with the same inpu
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.operators.deliveries import checked_catalog_records, merge_catalog, rating_records
+from tastemill.operators.deliveries import (
+    checked_catalog_records,
+    last_records,
+    merge_catalog,
+    rating_records,
+)
 from tastemill.operators.ratings import PAIR, has_ids, latest_events, newer_events
 from tastemill.operators.title_stats import add_totals, mean_rating, title_totals
 from tastemill.plans.steps import merged_ratings
 from tastemill.session import materialize
 from tastemill.sources.inputs import Inputs, Locations
 from tastemill.sources.outputs import Outputs
+from tastemill.sources.records import each_file, without_files
 
 
 def ratings_union(spark: SparkSession, data: Locations, output: str | None = None) -> DataFrame:
@@ -26,17 +32,22 @@ def catalog_upsert(spark: SparkSession, data: Locations, output: str | None = No
     """Merge delivered catalog files into the table ``anime_catalog``; a title's last record wins.
 
     Returns the whole catalog with each title's ``outcome``. Records of the wrong width or without
-    a proper id go to ``catalog_quarantine``.
+    a proper id go to ``catalog_quarantine``. ``applied_records`` remembers where each winner stood,
+    so a file that turns up in a later run cannot undo a newer one.
     """
     inputs, outputs = Inputs(spark, data), Outputs(spark, output)
-    catalog = outputs.table("anime_catalog")
+    catalog, applied = outputs.table("anime_catalog"), outputs.table("applied_records")
     stored = catalog.read() if catalog.exists else catalog.replace(inputs.read("anime_catalog"))
 
     records = materialize(checked_catalog_records(inputs.read("catalog_files")))
     unusable = records.select("file_id", "record_no", "reason", "record").dropna(subset="reason")
     outputs.table("catalog_quarantine").upsert(unusable, ["file_id", "record_no"])
 
-    merged = materialize(merge_catalog(stored, records.where("reason IS NULL")))
+    earlier = applied.read() if applied.exists else None
+    winners = materialize(last_records(records.where("reason IS NULL"), earlier))
+    # Places go first: if the run stops between the two, the same records win again in the next.
+    applied.upsert(winners.drop("new"), ["anime_id"])
+    merged = materialize(merge_catalog(stored, winners))
     catalog.upsert(merged.where("outcome != 'unchanged'").drop("outcome"), ["anime_id"])
     return merged
 
@@ -45,10 +56,11 @@ def ratings_upsert(spark: SparkSession, data: Locations, output: str | None = No
     """Apply a batch of new, changed and withdrawn ratings to the table ``ratings``.
 
     ``applied_events`` remembers what decided each pair, so an event that turns up in a later
-    batch cannot undo a newer one. Events that lack an id go to ``event_quarantine``.
+    batch cannot undo a newer one. Events that lack an id go to ``event_quarantine``. Both tables
+    of pairs are bucketed, so neither reading them nor applying a batch shuffles what is stored.
     """
     inputs, outputs = Inputs(spark, data), Outputs(spark, output)
-    ratings, applied = outputs.table("ratings"), outputs.table("applied_events")
+    ratings, applied = outputs.table("ratings", PAIR), outputs.table("applied_events", PAIR)
     if not ratings.exists:
         ratings.replace(inputs.read("ratings"))
 
@@ -76,11 +88,11 @@ def title_stats_refresh(
     files = inputs.read("rating_files")
     if folder.latest:
         totals, counted = folder.latest.read("rows"), folder.latest.read("counted_files")
-        files = files.join(counted, "file_id", "left_anti")
-        counted = counted.unionByName(files.select("file_id"))
+        files = without_files(files, counted)
+        counted = counted.unionByName(each_file(files).select("file_id"))
     else:
         totals = title_totals(inputs.read("ratings")).withColumn("num_added", F.lit(0))
-        counted = files.select("file_id")
+        counted = each_file(files).select("file_id")
 
     added = title_totals(rating_records(files)).withColumn("num_added", F.col("num_ratings"))
     stats = folder.publish({"rows": add_totals(totals, added), "counted_files": counted})

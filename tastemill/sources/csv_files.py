@@ -1,10 +1,14 @@
 """CSV and text files on disk, read and written in one dialect: UTF-8 with doubled quotes."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.operators.joins import broadcast_if_small
+from tastemill.session import materialize, small_table
+from tastemill.sources.csv_parts import record_parts
 from tastemill.sources.schemas import LIST_FOLDERS
 
 _DIALECT = {"encoding": "UTF-8", "quote": '"', "escape": '"'}
@@ -13,7 +17,8 @@ _DIALECT = {"encoding": "UTF-8", "quote": '"', "escape": '"'}
 # stops the reader from taking a quoted empty text for one.
 _NEVER_WRITTEN = chr(0xFFFF)
 
-_BYTE_ORDER_MARK = chr(0xFEFF)
+# Three numbers, and two names of at most 255 bytes.
+_NUMBERS_PER_LISTED_FILE = 70
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -72,31 +77,60 @@ def source_file_id() -> Column:
     return F.xxhash64("_metadata.file_path").alias("file_id")
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-empty file at any depth under ``path``, with its text as ``content``.
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV files at any depth under ``path``, as :func:`with_contents` gives them."""
+    reader = spark.read.option("recursiveFileLookup", True)
+    return _with_parts(list_files(spark, path), reader.text(path, lineSep="\n"))
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each file at any depth under ``path``, without its content.
 
     ``folder`` is the file's folder, or the list that the folder's name ends in, and ``export_id``
     identifies the folder above it: by its name if that is a number, else by a hash of its path.
+    Spark's scans pass over empty files, so those come from its listing, and lack ``written_at``.
     """
-    return _describe(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
+    scanned = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    listed = [{"uri": uri.replace(":///", ":/", 1)} for uri in scanned.inputFiles()]
+    everything = small_table(spark, listed, "uri string").join(_with_uri(scanned), "uri", "left")
+    return _describe(everything)
 
 
-def watch_whole_files(spark: SparkSession, path: str, **options: object) -> DataFrame:
-    """:func:`read_whole_files` as a stream of the files that arrive."""
+def watch_files(spark: SparkSession, path: str, **options: object) -> DataFrame:
+    """:func:`list_files` as a stream of the non-empty files that arrive."""
     reader = spark.readStream.options(**options, recursiveFileLookup=True)
-    return _describe(reader.load(path, "binaryFile", _BINARY_FILES))
+    return _describe(_with_uri(reader.load(path, "binaryFile", _BINARY_FILES)))
+
+
+def with_contents(listed: DataFrame) -> DataFrame:
+    """A table of files in parts, for some listed files; see :mod:`tastemill.sources.records`."""
+    paths = [row.path for row in listed.select("path").dropna().collect()]
+    literal_paths = [re.sub(r"[][*?{}\\]", r"\\\g<0>", path) for path in paths]
+    return _with_parts(listed, listed.sparkSession.read.text(literal_paths, lineSep="\n"))
+
+
+def _with_parts(listed: DataFrame, lines: DataFrame) -> DataFrame:
+    files = materialize(listed.drop("path"))
+    parts = record_parts(lines, source_file_id()).fillna(0, "records_before")
+    described = parts.join(broadcast_if_small(files, _NUMBERS_PER_LISTED_FILE), "file_id")
+    return files.withColumn("content", F.lit("")).unionByName(described, allowMissingColumns=True)
+
+
+def _with_uri(files: DataFrame) -> DataFrame:
+    return files.select(F.col("_metadata.file_path").alias("uri"), "path", "modificationTime")
 
 
 def _describe(files: DataFrame) -> DataFrame:
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     export_path, export_name, folder, file_name = (
-        F.regexp_extract("path", "^(.*/([^/]*))/([^/]*)/([^/]*)$", group) for group in (1, 2, 3, 4)
+        F.regexp_extract(path, "^(.*/([^/]*))/([^/]*)/([^/]*)$", group) for group in (1, 2, 3, 4)
     )
     lists = "|".join(LIST_FOLDERS.values())
     return files.select(
-        source_file_id(),
+        F.xxhash64("uri").alias("file_id"),
         F.col("modificationTime").alias("written_at"),
         F.coalesce(export_name.try_cast("bigint"), F.xxhash64(export_path)).alias("export_id"),
         F.regexp_replace(folder, f"^.*({lists})$", "$1").alias("folder"),
         file_name.alias("file_name"),
-        F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK)).alias("content"),
+        "path",
     )

@@ -2,11 +2,12 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.text import rating_text
-from tastemill.sources.csv_files import read_whole_files, read_written_csv, write_csv
+from tastemill.session import materialize
+from tastemill.sources.csv_files import read_files, read_written_csv, write_csv
 from tastemill.sources.outputs import Dataset, Version
 from tastemill.sources.records import csv_records, named_fields
 from tastemill.sources.schemas import LIST_FOLDERS, PICK_COLUMNS
@@ -67,7 +68,7 @@ def leaderboard_files(titles: DataFrame) -> dict[str, Dataset]:
 def read_leaderboards(export: Version) -> DataFrame:
     """The records of committed leaderboard files, ranked by their place in the file."""
     types = F.map_from_arrays(F.lit(list(LIST_FOLDERS.values())), F.lit(list(LIST_FOLDERS)))
-    records = csv_records(read_whole_files(export.spark, export.path)).select(
+    records = csv_records(read_files(export.spark, export.path)).select(
         types[F.col("folder")].alias("type"),
         F.col("record_no").alias("rank"),
         *named_fields(PICK_COLUMNS),
@@ -77,13 +78,40 @@ def read_leaderboards(export: Version) -> DataFrame:
     )
 
 
-def report_files(lines: DataFrame, report: str) -> Dataset:
-    """UTF-8 text under ``folder=<list>``, each report's lines together and in order.
+def report_files(lines: DataFrame, report: str) -> dict[str, Dataset]:
+    """Reports as UTF-8 ``text`` under ``folder=<list>``, as keyed ``lines``, and their ``index``.
 
     ``lines`` has the columns ``folder``, ``line_no``, ``line`` and the one named by ``report``.
+    Each report's lines lie together and in order. The index names, for each report, the ``file``
+    pattern, the byte ``offset`` there and ``num_bytes``. A huge report has a row for each file
+    that it reaches into, with the report's own ``line_no`` at which it goes on there.
     """
     stretch = F.floor(F.col("line_no") / _LINES_KEPT_TOGETHER)
-    ordered = lines.repartitionByRange("folder", report, stretch).sortWithinPartitions(
-        "folder", report, "line_no"
+    ordered = materialize(
+        lines.repartitionByRange("folder", report, stretch)
+        .sortWithinPartitions("folder", report, "line_no")
+        .withColumn("part", F.spark_partition_id())
     )
-    return ordered.select("folder", "line").write.partitionBy("folder").text
+    stretches = ordered.groupBy("part", "folder", report).agg(
+        F.min("line_no").alias("line_no"), F.sum(F.octet_length("line") + 1).alias("num_bytes")
+    )
+    so_far = F.sum("num_bytes").over(Window.partitionBy("part", "folder").orderBy(report))
+    index = stretches.select(
+        report,
+        "folder",
+        "line_no",
+        F.format_string("folder=%s/part-%05d-*", "folder", "part").alias("file"),
+        (so_far - F.col("num_bytes")).alias("offset"),
+        "num_bytes",
+    )
+    text = ordered.sortWithinPartitions("folder", report, "line_no").select("folder", "line")
+    writer = text.write.option("maxRecordsPerFile", 0).partitionBy("folder")
+    return {"text": writer.text, "lines": ordered.drop("part"), "index": index}
+
+
+def read_report(reports: Version, folder: str, **key: int) -> str:
+    """The text of one published report, such as ``read_report(reports, "series", user_id=7)``."""
+    lines = reports.read("lines").where(F.col("folder") == folder)
+    for name, value in key.items():
+        lines = lines.where(F.col(name) == value)
+    return "".join(f"{row.line}\n" for row in lines.orderBy("line_no").collect())

@@ -16,7 +16,7 @@ from tastemill.sources import csv_files
 from tastemill.sources.model_store import ModelStore
 from tastemill.sources.outputs import StoredTable, VersionedFolder
 from tastemill.sources.paths import ClusterPath
-from tastemill.sources.records import csv_records, named_fields
+from tastemill.sources.records import csv_records, is_in_parts, named_fields
 from tastemill.sources.schemas import (
     CATALOG_HEADER,
     CATALOG_NAMES,
@@ -32,9 +32,9 @@ MODEL = "model"
 # How each table that may be given as plain CSV is laid out.
 _CSV_LAYOUTS = {
     "anime_catalog": {"multiline": True},
-    "ratings": {"names": RATING_COLUMNS},
+    "ratings": {"names": RATING_COLUMNS, "header": True},
     "personal_ratings": {"names": RATING_COLUMNS, "header": False},
-    "target_users": {"names": ("user_id",)},
+    "target_users": {"names": ("user_id",), "header": True},
 }
 _CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
 
@@ -71,7 +71,10 @@ class Inputs:
         return _conform(self._read_as_found(name), name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of its present files and of those that arrive later."""
+        """A table as a stream of its present files and of those that arrive later.
+
+        The batches of a table of files get their contents from :meth:`arrived_files`.
+        """
         spark, location, kind = self._spark, self._location(name), self._format(name)
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         # Spark otherwise passes over a file that is a week older than the newest it has seen.
@@ -82,12 +85,22 @@ class Inputs:
         if kind == "parquet":
             return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(location)
         if kind == "csv" and name.endswith("_files"):
-            return _conform(csv_files.watch_whole_files(spark, location, **options), name)
+            return csv_files.watch_files(spark, location, **options)
         if kind == "csv":
             rows = csv_files.watch_csv(spark, location, **_CSV_LAYOUTS[name], **options)
             return _conform(rows, name)
         raise InputError(f"{name} cannot be watched at {location}, which is a versioned output")
 
+    def arrived_files(self, name: str, batch: DataFrame, known: DataFrame | None) -> DataFrame:
+        """The files of a stream's batch, and the empty ones on disk that are not yet ``known``."""
+        if "path" not in batch.columns:
+            return batch
+        listed = csv_files.list_files(batch.sparkSession, self._location(name))
+        empty = listed.where(F.isnull("path"))
+        if known is not None:
+            empty = empty.join(known, "file_id", "left_anti")
+        return _conform(csv_files.with_contents(batch.unionByName(empty)), name)
+
     def saved_model(self) -> FactorModel | None:
         """The model to use in place of training one, if the caller named one."""
         if MODEL not in self._locations:
@@ -109,9 +122,6 @@ class Inputs:
 
     def rating_text(self) -> DataFrame:
         """Delivered community ratings as text. Large files on disk are split between tasks."""
-        if self._format("rating_files") == "csv":
-            location = self._location("rating_files")
-            return csv_files.read_csv(self._spark, location, names=RATING_COLUMNS)
         return csv_records(self.read("rating_files")).select(*named_fields(RATING_COLUMNS))
 
     def check(self, *names: str) -> None:
@@ -169,13 +179,16 @@ class Inputs:
         if name.endswith("_files"):
             if kind == "published":
                 location = VersionedFolder(spark, location).latest.path
-            files = csv_files.read_whole_files(spark, location)
+            files = csv_files.read_files(spark, location)
             in_a_list = F.col("folder").isin(*LIST_FOLDERS.values())
             return files.where(in_a_list) if name == "pick_files" else files
         if kind == "published":
             return StoredTable(spark, location).read()
-        rows = csv_files.read_csv(spark, location, **_CSV_LAYOUTS[name])
-        return rows.withColumnsRenamed(CATALOG_NAMES)
+        layout = _CSV_LAYOUTS[name]
+        if "names" not in layout:
+            return csv_files.read_csv(spark, location, **layout).withColumnsRenamed(CATALOG_NAMES)
+        records = csv_records(csv_files.read_files(spark, location), header=layout["header"])
+        return records.select(named_fields(layout["names"]))
 
 
 def _is_id_list(name: str, location: str) -> bool:
@@ -193,4 +206,4 @@ def _conform(rows: DataFrame, name: str) -> DataFrame:
         if found[field.name] == "string" and isinstance(field.dataType, IntegralType):
             column = lenient_integer(column, field.dataType.simpleString())
         columns.append(column.cast(field.dataType).alias(field.name))
-    return rows.select(*columns)
+    return rows.select(*columns, "records_before") if is_in_parts(rows) else rows.select(*columns)

@@ -12,7 +12,7 @@ import json
 import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from typing import Any
 
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastemill.session import run_together, scratch_folder
+from tastemill.sources.buckets import Buckets
 from tastemill.sources.paths import ClusterPath, OwnFolder
 
 log = logging.getLogger(__name__)
@@ -91,10 +92,12 @@ class VersionedFolder:
         *,
         uses: Sequence[str] = (),
         partition_by: Mapping[str, Sequence[str]] | None = None,
+        buckets: Buckets | None = None,
     ) -> Version:
         """Write the datasets side by side and commit them as the newest version.
 
-        ``partition_by`` names the columns by which a dataset is split into folders.
+        ``partition_by`` names the columns by which a dataset is split into folders. With
+        ``buckets``, rows are laid out in these instead.
         """
         self._last_number += 1
         name = f"v{self._last_number:08d}"
@@ -104,7 +107,8 @@ class VersionedFolder:
         for title, dataset in datasets.items():
             if isinstance(dataset, DataFrame):
                 schemas[title] = dataset.schema.toNullable().jsonValue()
-                dataset = dataset.write.partitionBy(*(partition_by or {}).get(title, ())).parquet
+                plain = dataset.write.partitionBy(*(partition_by or {}).get(title, ())).parquet
+                dataset = partial(buckets.write, dataset) if buckets else plain
             writes.append(partial(dataset, f"{folder}/{title}"))
         run_together(self._spark, writes)
 
@@ -150,11 +154,13 @@ class StoredTable:
     """A Parquet table that can be replaced, appended to and upserted into, each in one commit.
 
     Appends and upserts write only their own rows, so they cost as much as the change and not as
-    the table. Upserted rows are laid over the older ones when the table is read.
+    the table. Upserted rows are laid over the older ones when the table is read. A large table
+    should name its key in ``bucket_by``; only the changes are then shuffled for that.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bucket_by: Sequence[str] = ()):
         self._folder = VersionedFolder(spark, root)
+        self._bucket_by = bucket_by
 
     @property
     def exists(self) -> bool:
@@ -171,11 +177,19 @@ class StoredTable:
             raise FileNotFoundError("nothing has been written to this table yet")
         base, upserts = self._layers()
         rows = self._folder.latest.read("rows", base)
+        if buckets := self.notes.get("buckets"):
+            path = f"{self._folder.latest.root}/{base[0]}/rows"
+            rows = Buckets(**buckets).read(rows.sparkSession, path, rows.schema)
         return overlay(rows, self._change_sets(upserts), self.notes.get("key"))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._folder.publish({"rows": rows}, notes, partition_by={"rows": partition_by})
+        if self._bucket_by:
+            buckets = Buckets.for_rows(rows, self._bucket_by)
+            notes = {**notes, "buckets": asdict(buckets)}
+            self._folder.publish({"rows": rows}, notes, buckets=buckets)
+        else:
+            self._folder.publish({"rows": rows}, notes, partition_by={"rows": partition_by})
         return self.read()
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
@@ -209,6 +223,7 @@ class StoredTable:
                 return
             changes, upserts = _newest_changes([*self._change_sets(upserts), changes], key), []
         notes = {**notes, "key": list(key), "change_sets": len(upserts) + 1}
+        notes["buckets"] = self.notes.get("buckets")
         self._folder.publish({"changes": changes}, notes, uses=[*base, *upserts])
 
     def _layers(self) -> tuple[list[str], list[str]]:
@@ -252,9 +267,9 @@ class Outputs:
         """The named output, as datasets that are replaced together."""
         return VersionedFolder(self._spark, f"{self.root}/{name}")
 
-    def table(self, name: str) -> StoredTable:
+    def table(self, name: str, bucket_by: Sequence[str] = ()) -> StoredTable:
         """The named output, as a single table."""
-        return StoredTable(self._spark, f"{self.root}/{name}")
+        return StoredTable(self._spark, f"{self.root}/{name}", bucket_by)
 
     def checkpoint(self, stream: str) -> str:
         """Where Spark keeps the progress and state of the named stream."""

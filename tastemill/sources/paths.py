@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -22,8 +23,12 @@ class ClusterPath:
     def __truediv__(self, name: str) -> ClusterPath:
         return ClusterPath(self._spark, f"{self._location}/{name}")
 
+    def qualified(self) -> str:
+        """The path in full, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def uri(self) -> str:
-        """The path with its file system spelled out, for tasks that open files by themselves."""
+        """The full path with URI escapes, for tasks that open files by themselves."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:
@@ -54,14 +59,16 @@ class ClusterPath:
         return self._files.getContentSummary(self._path).getLength()
 
     def fingerprint(self) -> str:
-        """A text that changes when files under this path or glob are added, removed or resized."""
-        size = count = changed = 0
-        for status in self._files.globStatus(self._path) or []:
-            summary = self._files.getContentSummary(status.getPath())
-            size += summary.getLength()
-            count += summary.getFileCount()
-            changed = max(changed, status.getModificationTime())
-        return f"{self._location}: {count} files, {size} bytes, changed {changed}"
+        """A text that changes with the name, size or time of any file under this path or glob."""
+        count = mixed = 0
+        for match in self._files.globStatus(self._path) or []:
+            listing = self._files.listFiles(match.getPath(), True)
+            while listing.hasNext():
+                file = listing.next()
+                facts = f"{file.getPath().toString()} {file.getLen()} {file.getModificationTime()}"
+                mixed ^= int(hashlib.sha256(facts.encode()).hexdigest(), 16)
+                count += 1
+        return f"{self._location}: {count} files, {mixed:064x}"
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

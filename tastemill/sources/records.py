@@ -1,4 +1,9 @@
-"""From tables that hold one whole CSV file per row to tables of records."""
+"""From tables of CSV files to tables of records.
+
+A table of files has each file's text in ``content``. Files on disk may be too large for that, and
+come in parts: a row for each stretch of whole records, with the number of ``records_before`` it,
+and one more row per file, with neither content nor that number.
+"""
 
 from collections.abc import Sequence
 
@@ -7,11 +12,27 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.barriers import once
 from tastemill.functions.csv_text import field_at, split_fields, split_records
+from tastemill.operators.joins import lookup_side
 
 _TASKS_PER_CORE = 4
 _RECORDS_KEPT_TOGETHER = 1000
 
 
+def is_in_parts(files: DataFrame) -> bool:
+    return "records_before" in files.columns
+
+
+def each_file(files: DataFrame) -> DataFrame:
+    """One row per file, even an empty one, for which no content is read."""
+    entries = files.where(F.isnull("records_before")) if is_in_parts(files) else files
+    return entries.drop("content", "records_before")
+
+
+def without_files(files: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The files whose ``file_id`` is not among the ``unwanted``."""
+    return files.join(lookup_side(unwanted.select("file_id")), "file_id", "left_anti")
+
+
 def csv_records(files: DataFrame, *, header: bool = True) -> DataFrame:
     """One row per record of each file's ``content``, without the header if there is one.
 
@@ -21,16 +42,13 @@ def csv_records(files: DataFrame, *, header: bool = True) -> DataFrame:
     Where a table has so few partitions that one large file could hold up the job, the records are
     dealt out to all cores before their fields are parsed. Larger tables are not shuffled.
     """
-    kept = [name for name in files.columns if name != "content"]
-    records = files.select(
-        *kept, F.posexplode(split_records(F.col("content"))).alias("record_no", "record")
-    )
-    if header:
-        records = records.where("record_no > 0")
-    else:
-        records = records.withColumn("record_no", F.col("record_no") + 1)
+    kept = [name for name in files.columns if name not in ("content", "records_before")]
+    first_no = (F.col("records_before") if is_in_parts(files) else F.lit(0)) + int(not header)
+    records = files.select("*", F.posexplode(split_records(F.col("content"))).alias("at", "record"))
+    records = records.select(*kept, (first_no + F.col("at")).alias("record_no"), "record")
+    records = records.where("record_no > 0").withColumn("record_no", F.col("record_no").cast("int"))
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < _TASKS_PER_CORE * cores:
+    if not is_in_parts(files) and files.rdd.getNumPartitions() < _TASKS_PER_CORE * cores:
         run = F.floor(F.col("record_no") / _RECORDS_KEPT_TOGETHER)
         records = records.repartition(cores, "file_id", run)
     return records.withColumn("fields", once(split_fields(F.col("record"))))

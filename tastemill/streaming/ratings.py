@@ -17,6 +17,7 @@ from tastemill.operators.title_stats import add_totals, mean_rating, taken_back,
 from tastemill.session import cached
 from tastemill.sources.inputs import Inputs, Locations
 from tastemill.sources.outputs import Outputs
+from tastemill.sources.user_index import RatingsByUser
 from tastemill.streaming.runner import Batch, Pace, run_stream
 
 
@@ -28,18 +29,20 @@ def stream_rating_file_ingest(
     Records without three numbers go to ``ingest_quarantine``. Returns ``file_ledger``, which
     accounts for every file.
     """
-    outputs = Outputs(spark, output)
+    inputs, outputs = Inputs(spark, data), Outputs(spark, output)
     ratings, quarantine = outputs.table("ingested_ratings"), outputs.table("ingest_quarantine")
     ledger = outputs.table("file_ledger")
 
     def ingest(batch: Batch) -> None:
-        with cached(rating_records(batch.rows)) as records:
+        known = ledger.read() if ledger.exists else None
+        files = inputs.arrived_files("rating_files", batch.rows, known)
+        with cached(rating_records(files)) as records:
             batch.append(ratings, records.where(is_complete()).select(*PAIR, "rating", "file_id"))
             batch.append(quarantine, records.where(~is_complete()))
-            batch.append(ledger, delivery_ledger(batch.rows, records))
+            batch.append(ledger, delivery_ledger(files, records))
 
-    files = Inputs(spark, data).stream("rating_files", pace.files_per_batch)
-    run_stream(files, ingest, outputs.checkpoint("ingested_ratings"), pace)
+    arrivals = inputs.stream("rating_files", pace.files_per_batch)
+    run_stream(arrivals, ingest, outputs.checkpoint("ingested_ratings"), pace)
     return ledger.read()
 
 
@@ -52,7 +55,7 @@ def stream_current_ratings(
     event changes nothing whenever it comes. Events that lack an id go to ``feed_quarantine``.
     """
     outputs = Outputs(spark, output)
-    current, quarantine = outputs.table("current_ratings"), outputs.table("feed_quarantine")
+    current, quarantine = outputs.table("current_ratings", PAIR), outputs.table("feed_quarantine")
 
     def store(batch: Batch) -> None:
         decided = batch.rows.where(has_ids()).select(*PAIR, "rating", "event_id")
@@ -71,20 +74,23 @@ def stream_title_stats(
     """Keep each title's count and mean in ``live_title_stats``, from the stored ratings on.
 
     For every pair that a batch touches, what the pair contributed so far is taken back and its
-    deciding event is added. ``counted_events`` remembers these events for the next time.
+    deciding event is added. ``counted_events`` remembers these events for the next time. A batch
+    finds its users' stored ratings in ``ratings_by_user``, and reads no others.
     """
     inputs, outputs = Inputs(spark, data), Outputs(spark, output)
     ratings = inputs.read("ratings")
-    stats, applied = outputs.table("live_title_stats"), outputs.table("counted_events")
+    stats, applied = outputs.table("live_title_stats"), outputs.table("counted_events", PAIR)
     if not stats.exists:
         stats.replace(title_totals(ratings))
+    stored = RatingsByUser(outputs.folder("ratings_by_user"), ratings)
 
     def revise(batch: Batch) -> None:
         events = batch.rows
         pairs = broadcast_if_small(events.select(*PAIR))
-        before = skip_to_users(ratings, events).join(pairs, PAIR, "left_semi")
+        before = stored.near(events).join(pairs, PAIR, "left_semi")
         if applied.exists:
-            before = apply_events(before, applied.read().join(pairs, PAIR, "left_semi"))
+            counted = skip_to_users(applied.read(), events).join(pairs, PAIR, "left_semi")
+            before = apply_events(before, counted)
         touched = stats.read().join(events.select("anime_id").distinct(), "anime_id")
         totals = add_totals(touched, taken_back(title_totals(before)), title_totals(events))
         # Statistics go first: until they are committed, a repeated batch needs the old events.

@@ -13,6 +13,7 @@ from tastemill.session import cached
 from tastemill.sources.inputs import Inputs, Locations
 from tastemill.sources.model_store import ModelStore
 from tastemill.sources.outputs import Outputs
+from tastemill.sources.user_index import RatingsByUser
 from tastemill.streaming.runner import Batch, Pace, run_stream
 
 
@@ -29,17 +30,18 @@ def stream_recommendation_refresh(
 
     The ``standing_model`` is trained on the community's ratings, on the first run only. The users
     of a batch are folded into it with their community ratings and all their personal ones so far,
-    which are kept in ``personal_history``.
+    which are kept in ``ratings_by_user`` and ``personal_history``.
     """
     inputs, outputs = Inputs(spark, data), Outputs(spark, output)
     community, catalog = inputs.read("ratings"), inputs.read("anime_catalog")
     store = ModelStore(outputs.folder("standing_model"))
     model = store.load() if store.exists else store.save(train(community, als))
     history, lists = outputs.table("personal_history"), outputs.table("user_lists")
+    stored = RatingsByUser(outputs.folder("ratings_by_user"), community)
 
     def refresh(batch: Batch) -> None:
-        batch.append(history, batch.rows)
-        merged = skip_to_users(merge_ratings(community, history.read()), batch.rows)
+        batch.append(history, batch.rows.sortWithinPartitions("user_id"))
+        merged = merge_ratings(stored.near(batch.rows), skip_to_users(history.read(), batch.rows))
         with cached(for_users(merged, batch.rows)) as own:
             picks = full_lists(replace(model, users=fold_in(own, model)), catalog, own, list_length)
             # A user who is left without picks gets one row that deletes the old lists.

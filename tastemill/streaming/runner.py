@@ -1,6 +1,7 @@
 """Running a stream into stored tables so that every row takes effect exactly once."""
 
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -39,30 +40,36 @@ class Batch:
     """One micro-batch, and ways to write what follows from it.
 
     After a stop, Spark presents the unfinished batch again. Each table commits the batch's id
-    with the rows, so the tables that the batch had already reached are passed over.
+    with the rows, so the tables that the batch had already reached are passed over. Batch ids mean
+    something only under one checkpoint, so the ``stream_id`` kept there is committed too.
     """
 
     rows: DataFrame
     id: int
+    stream_id: str
 
     def replace(self, table: StoredTable, rows: DataFrame) -> None:
-        if self._is_new_to(table):
-            table.replace(rows, batch_id=self.id)
+        if self.is_new_to(table):
+            table.replace(rows, batch_id=self.id, stream_id=self.stream_id)
 
     def append(self, table: StoredTable, rows: DataFrame) -> None:
-        if self._is_new_to(table):
-            table.append(rows, batch_id=self.id)
+        if self.is_new_to(table):
+            table.append(rows, batch_id=self.id, stream_id=self.stream_id)
 
     def upsert(
         self, table: StoredTable, rows: DataFrame, key: Sequence[str], deleted: Column | None = None
     ) -> None:
-        if self._is_new_to(table):
-            table.upsert(rows, key, deleted, batch_id=self.id)
+        if self.is_new_to(table):
+            table.upsert(rows, key, deleted, batch_id=self.id, stream_id=self.stream_id)
 
-    def _is_new_to(self, table: StoredTable) -> bool:
+    def is_new_to(self, table: StoredTable) -> bool:
+        """Whether the table has yet to get this batch. Raises if that cannot be known."""
         reached = table.notes.get("batch_id")
-        if reached is not None and reached > self.id > _BEFORE_FIRST_BATCH:
-            raise RuntimeError("the checkpoint is behind the stream's tables; was it lost?")
+        if reached is not None and reached > _BEFORE_FIRST_BATCH:
+            if table.notes.get("stream_id", self.stream_id) != self.stream_id:
+                raise RuntimeError("the stream's tables are from another checkpoint; was it lost?")
+            if reached > self.id > _BEFORE_FIRST_BATCH:
+                raise RuntimeError("the checkpoint is behind the stream's tables; was it restored?")
         return reached is None or reached < self.id
 
 
@@ -76,6 +83,7 @@ def run_stream(
     """Hand each micro-batch of ``stream`` to ``apply``, resuming from ``checkpoint``."""
     spark = stream.sparkSession
     has_run = False
+    stream_id: Future[str] = Future()
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         nonlocal has_run
@@ -84,18 +92,19 @@ def run_stream(
         with cached(rows.withColumn("_batch", F.lit(batch_id))) as kept:
             # Reading the whole batch commits Spark's own state, even if no table needs the rows.
             kept.count()
-            apply(Batch(kept.drop("_batch"), batch_id))
+            apply(Batch(kept.drop("_batch"), batch_id, stream_id.result()))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
     with _state_defaults(spark):
         query = writer.start(checkpointLocation=checkpoint)
+    stream_id.set_result(str(query.id))
     try:
         query.awaitTermination()
     finally:
         query.stop()
     if not has_run:
-        apply(Batch(spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH))
+        apply(Batch(spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH, str(query.id)))
 
 
 @contextmanager

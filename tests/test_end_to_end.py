@@ -2,11 +2,14 @@ from pathlib import Path
 
 import pytest
 
+from tastemill.model import AlsSettings
 from tastemill.plans import end_to_end, publishing
 from tastemill.plans.end_to_end import STAGE_OUTPUTS, recommend_and_publish
 from tastemill.plans.recommending import personal_recommendations
+from tastemill.sources.exports import read_report
 from tastemill.sources.inputs import InputError, locations_in
 from tastemill.sources.outputs import Outputs
+from tastemill.sources.schemas import LIST_FOLDERS
 from tests import taste_tables
 from tests.support import add_file, at, rows_of, stop_before_commit, text_of, write_tables
 
@@ -57,10 +60,31 @@ def test_stages_run_one_by_one_and_leave_readable_files(spark, taste_data, expec
     reports = Path(Outputs(spark, tmp_path).folder("reports").latest.path, "text/folder=series")
     assert text_of(reports) == "".join(header * (row[2] == 1) + row[5] + "\n" for row in series)
 
+    published = Outputs(spark, tmp_path).folder("reports").latest
+    places = published.read("index").where(f"user_id = {taste_tables.NEWCOMER}").collect()
+    assert len(places) == 2
+    for place in places:
+        own = [row for row in expected if (row[0], LIST_FOLDERS[row[1]]) == place[:2]]
+        report = header + "".join(row[5] + "\n" for row in own)
+        assert read_report(published, place.folder, user_id=place.user_id) == report
+        file = text_of(Path(published.path, "text"), place.file).encode()
+        assert file[place.offset :][: place.num_bytes].decode() == report
+
     read_back = publishing.pick_csv_read(spark, {"pick_files": str(tmp_path / "export")})
     assert [row[3] for row in rows_of(read_back)][: len(series)] == [row[3] for row in series]
 
 
+def test_a_same_size_change_to_a_nested_file_repeats_the_training(spark, taste_data, tmp_path):
+    file = tmp_path / "ratings/2025/march.csv"
+    file.parent.mkdir(parents=True)
+    data = {**locations_in(taste_data), "ratings": str(tmp_path / "ratings")}
+    for rating in (3, 9):
+        file.write_text(f"user_id,anime_id,rating\n1,1,{rating}\n")
+        for _ in range(2):
+            recommend_and_publish(spark, data, tmp_path, als=AlsSettings(1, 1), stage="train")
+    assert Outputs(spark, tmp_path).folder("target_model").latest.name == "v00000002"
+
+
 def test_schemas_are_checked_before_training(spark, taste_data, monkeypatch):
     monkeypatch.setattr(end_to_end, "TargetUsers", None)
     tables = locations_in(taste_data)

@@ -8,6 +8,7 @@ import pytest
 
 from tastemill.jobs import JOBS
 from tastemill.model import AlsSettings
+from tastemill.sources import user_index
 from tastemill.sources.model_store import ModelStore
 from tastemill.sources.outputs import Outputs
 from tastemill.streaming import recommendations
@@ -76,10 +77,40 @@ def test_ledger_agrees_with_what_was_stored_despite_a_stop(spark, odd_data, tmp_
 def test_a_lost_checkpoint_is_an_error_and_not_a_silent_gap(spark, tmp_path):
     table, rows = Outputs(spark, tmp_path).table("numbers"), spark.range(3, numPartitions=1)
     for batch_id in (0, 1, 1):
-        Batch(rows, batch_id).append(table, rows)
+        Batch(rows, batch_id, "stream").append(table, rows)
     assert table.read().count() == 6
     with pytest.raises(RuntimeError, match="checkpoint is behind"):
-        Batch(rows, 0).append(table, rows)
+        Batch(rows, 0, "stream").append(table, rows)
+
+
+def test_a_checkpoint_lost_after_one_batch_is_an_error(spark, tmp_path, monkeypatch):
+    data = write_tables(tmp_path / "data", rating_files=odd_tables.RATING_FILES[:1])
+    stream_rating_file_ingest(spark, data, tmp_path / "output")
+    add_file(data, "rating_files", odd_tables.RATING_FILES[1:])
+    monkeypatch.setattr(Outputs, "checkpoint", lambda *_: str(tmp_path / "new checkpoint"))
+    for _ in range(2):
+        with pytest.raises(Exception, match="another checkpoint"):
+            stream_rating_file_ingest(spark, data, tmp_path / "output")
+
+
+def test_a_batch_of_many_users_opens_only_their_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(user_index, "ROWS_PER_FILE", 1000)
+    monkeypatch.setattr("tastemill.operators.ratings.MAX_PUSHED_USERS", 0)
+    users = [*range(3000, 3400), *range(7000, 7300), 50_000]
+    stored = [(user, title, 1 + user % 9) for title in (1, 2) for user in range(10_000)]
+    feed = [(user, user, 1, 10, at(days=1), at(days=1)) for user in users]
+    data = write_tables(tmp_path, ratings=stored, rating_feed=feed)
+    lookups, near = [], user_index.RatingsByUser.near
+
+    def recorded(*arguments):
+        lookups.append(near(*arguments))
+        return lookups[-1]
+
+    monkeypatch.setattr(user_index.RatingsByUser, "near", recorded)
+    name = "stream_title_stats"
+    assert_matches_sql(JOBS[name](spark, data), statement_of(name), data)
+    (read,) = lookups
+    assert len(read.inputFiles()) <= 5 and 1400 <= read.count() < len(stored) / 3
 
 
 def test_a_running_stream_takes_up_files_as_they_arrive(spark, tmp_path):
@@ -148,14 +179,38 @@ def test_model_is_replaced_once_when_tastes_change(spark, tmp_path):
     output = tmp_path / "output"
     settings = {"als": AlsSettings(rank=3), "rules": RolloverRules(tolerance=0.25)}
 
-    with stop_before_commit("model_checks", after=2):
+    with stop_before_commit("model_checks"):
         stream_model_rollover(spark, data, output, **settings)
     checks = stream_model_rollover(spark, data, output, **settings)
-    calm, changed, settled = sorted(checks.collect())
+    calm, changed, settled, newest = sorted(checks.collect())
 
     assert (calm.live_version, calm.retrained, calm.num_scored) == (1, False, 1500)
     assert changed.live_rmse > 2 * calm.live_rmse and changed.switched
     assert changed.trial_new_rmse < changed.trial_live_rmse
     assert (settled.live_version, settled.retrained) == (2, False)
     assert settled.live_rmse < changed.live_rmse
-    assert Outputs(spark, output).folder("live_model").latest.name == "v00000002"
+    assert (settled.provisional, newest.provisional, newest.num_scored) == (False, True, 1500)
+    served = Outputs(spark, output).folder("live_model").latest
+    assert served.name == "v00000002"
+    for version, known in (("v00000001", 6000), ("v00000002", 9000)):
+        assert served.read("titles", [version]).groupBy().sum("num_ratings").first()[0] == known
+
+
+def test_every_fresh_rating_is_scored_once_whatever_the_batches(spark, tmp_path):
+    chance = random.Random(4)
+    moments = [at(days=chance.randrange(50)) for _ in range(300)] + [at(days=4000), at(days=5000)]
+    feed = [
+        (number, chance.randrange(130), chance.randrange(60), 5, moment, moment)
+        for number, moment in enumerate(moments)
+    ]
+    arrivals = chance.sample(feed + feed[:40], len(feed) + 40)
+    data = write_tables(tmp_path, ratings=taste_tables.RATINGS, rating_feed=arrivals[0::3])
+    add_file(data, "rating_feed", arrivals[1::3])
+    add_file(data, "rating_feed", arrivals[2::3])
+    settings = {"als": AlsSettings(rank=2, iterations=1), "rules": RolloverRules(min_scored=1000)}
+    at_once, in_three = (
+        rows_of(stream_model_rollover(spark, data, pace=pace, **settings))
+        for pace in (Pace(), ONE_FILE)
+    )
+    assert_same_rows(in_three, at_once)
+    assert sum(scored + unscored for _, scored, unscored, *_ in at_once) == len(feed)

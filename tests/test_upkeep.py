@@ -3,7 +3,7 @@ import pytest
 from tastemill.plans import upkeep, upkeep_sql
 from tastemill.sources.outputs import Outputs
 from tests.odd_tables import RATING_FEED, RATING_FILES, RATINGS
-from tests.support import assert_matches_sql, rows_of, stop_before_commit, write_tables
+from tests.support import assert_matches_sql, at, rows_of, stop_before_commit, write_tables
 
 
 def test_catalog_files_applied_twice_change_nothing(spark, odd_data, tmp_path):
@@ -23,6 +23,29 @@ def test_catalog_files_applied_twice_change_nothing(spark, odd_data, tmp_path):
     assert rows_of(quarantine.groupBy("reason").count()) == [("bad_id", 3), ("field_count", 4)]
 
 
+def test_an_older_catalog_file_in_a_later_run_undoes_nothing(spark, tmp_path):
+    def deliver(file_id, day, *records):
+        content = "header\n" + "".join(f"{record},,,,,,\n" for record in records)
+        files = [(file_id, at(days=day), content)]
+        data = write_tables(tmp_path / str(file_id), catalog_files=files)
+        return rows_of(upkeep.catalog_upsert(spark, data, tmp_path).select("name", "outcome"))
+
+    assert deliver(5, 2, "1,b") == [("b", "inserted")]
+    assert deliver(9, 1, "1,a", "2,x") == [("b", "unchanged"), ("x", "inserted")]
+    assert deliver(4, 2, "1,a", "2,y") == [("b", "unchanged"), ("y", "updated")]
+
+
+@pytest.mark.parametrize("either_join", ["shuffle"], indirect=True)
+def test_reading_upserted_ratings_shuffles_only_the_changes(spark, odd_data, tmp_path, either_join):
+    upkeep.ratings_upsert(spark, odd_data, tmp_path / "an output")
+    stored = Outputs(spark, tmp_path / "an output").table("ratings").read()
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and "Broadcast" not in plan
+    assert plan.count("Exchange") == 1 and plan.index("Bucketed: true") < plan.index("Exchange")
+    assert_matches_sql(stored, upkeep_sql.RATINGS_UPSERT, odd_data)
+    assert spark.catalog.listTables() == []
+
+
 @pytest.mark.parametrize(("table", "commits"), [("ratings", 1), ("applied_events", 0)])
 def test_a_stopped_ratings_upsert_can_be_run_again(spark, odd_data, tmp_path, table, commits):
     outputs = Outputs(spark, tmp_path)
