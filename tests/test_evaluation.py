@@ -12,9 +12,9 @@ from tastemill.operators.segments import segment_users
 from tastemill.plans import evaluation, modelling
 from tastemill.sources.outputs import Outputs
 from tests import odd_tables
-from tests.brute_force import complete, rmse, vectors_by_side
-from tests.support import arrow_table, assert_same_rows, in_order, rows_of, write_tables
-from tests.taste_tables import RATINGS, USERS
+from tests.brute_force import complete, lists_from, ranked, rmse, vectors_by_side
+from tests.support import arrow_table, assert_same_rows, at, in_order, rows_of, write_tables
+from tests.taste_tables import CATALOG, RATINGS, SEEN_ALL, USERS
 
 TRAINING = [row for row in complete(RATINGS) if (row[0] + row[1]) % 5]
 HELD_OUT = [row for row in complete(RATINGS) if (row[0] + row[1]) % 5 == 0]
@@ -155,3 +155,29 @@ def test_forecast_ignores_the_ratings_of_test_titles(spark, odd_data, tmp_path):
     )
     assert_same_rows(after, before)
     assert len({prediction for title, _, prediction in before if 100 <= title < 150}) == 1
+
+
+def test_backtest_counts_later_likes_on_both_lists(spark, tmp_path):
+    users, types = [1, 2, 3, SEEN_ALL, 1000, 7777], {row[0]: row[5] for row in CATALOG}
+    marks = {pair: (9, 8, 7, None)[sum(pair) // 2 % 4] for pair in product(users, range(1, 90))}
+    feed = [(n, *pair, marks[pair], at(days=2), at(days=2)) for n, pair in enumerate(marks)]
+    feed += [(9000 + n, *pair, 10, at(days=1), at(days=3)) for n, pair in enumerate(marks)]
+    data = write_tables(tmp_path, ratings=RATINGS, anime_catalog=CATALOG, rating_feed=feed)
+    found = rows_of(evaluation.recommender_backtest(spark, data, tmp_path))
+
+    model = train(spark.createDataFrame(arrow_table("ratings", RATINGS)), AlsSettings())
+    vectors, titles = vectors_by_side(model.factors())
+    counts, seen = Counter(row[1] for row in complete(RATINGS)), {row[:2] for row in RATINGS}
+    popular = sorted(counts.items(), key=lambda entry: (-entry[1], entry[0]))
+    expected = []
+    for user, kind in product(vectors.keys() & set(users), ("TV", "Movie")):
+        eligible = [t for t in titles if types.get(t) == kind and (user, t) not in seen]
+        if liked := {title for title in eligible if (marks.get((user, title)) or 0) >= 8}:
+            expected.append((user, kind, len(liked)))
+            for order in (ranked(vectors[user], titles), popular):
+                ids = [pick[3] for pick in lists_from(user, order, types, seen) if pick[1] == kind]
+                expected[-1] += (ids, len(liked.intersection(ids)))
+    assert found == in_order(expected)
+    totals = Outputs(spark, tmp_path).folder("backtest").latest.read("totals")
+    hits = dict(totals.groupBy("recommender").sum("num_hits").collect())
+    assert hits == {"model": sum(row[4] for row in found), "popular": sum(row[6] for row in found)}
