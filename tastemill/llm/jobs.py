@@ -17,7 +17,7 @@ from tastemill.llm import (
     urls,
     warc,
 )
-from tastemill.llm.columns import tune, whole_text
+from tastemill.llm.columns import tune
 from tastemill.session import materialize, scratch_folder
 
 # Sources are mixed in proportion to the square root of their size, which lifts the small ones.
