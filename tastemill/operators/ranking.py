@@ -30,9 +30,14 @@ def number_rows(rows: DataFrame, name: str, order: Order, per: Sequence[str] = (
     begun earlier, so the broadcast table of shifts has at most one row per partition.
     """
     piece = [*per, "_range"]
-    ranged = materialize(
-        rows.repartitionByRange(*per, *order).withColumn("_range", F.spark_partition_id())
-    )
+    if per:
+        ranged = rows.repartitionByRange(*per, *order)
+        number = F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
+    else:
+        # The low 33 bits of this id count the rows of a partition, which saves a second shuffle.
+        ranged = rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+        number = F.col("_id").bitwiseAND(2**33 - 1) + 1
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     before = Window.partitionBy(*per).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
         ranged.groupBy(*piece)
@@ -40,7 +45,6 @@ def number_rows(rows: DataFrame, name: str, order: Order, per: Sequence[str] = (
         .select(*piece, F.sum("count").over(before).alias("_shift"))
         .where("_shift > 0")
     )
-    number = F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
     return ranged.join(F.broadcast(shifts), piece, "left").select(
         *rows.columns, (number + F.coalesce("_shift", F.lit(0))).cast("int").alias(name)
     )
