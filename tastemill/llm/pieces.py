@@ -2,6 +2,7 @@
 
 import os
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -12,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from tastemill.llm.batches import Ragged, Tokens, batched, bounds_of, starts_character
-from tastemill.llm.columns import spare_name, whole_text, with_fields
+from tastemill.llm.batches import Ragged, Tokens, batched, bounds_of, starts_character, struct_array
+from tastemill.llm.columns import whole_text, with_fields
 from tastemill.llm.lattice import NO_PIECE, MergeOrder, PieceIndex, best_pieces
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -46,7 +47,7 @@ class PieceModel:
         flat = Ragged.of_texts(self._normalized(texts))
         pairs = flat.values[:-1].astype(np.uint16) << 8 | flat.values[1:]
         is_edge = np.ones(len(flat.values) + 1, bool)
-        is_edge[1:-1] = self.separates.take(pairs)
+        is_edge[1:-1] = self.separates[pairs]
         is_edge[flat.bounds] = True
         edges = np.flatnonzero(is_edge)
         words, vocabulary = Tokens(flat, edges[:-1], edges[1:]).numbered()
@@ -156,14 +157,22 @@ def decode(
 
 
 def encode_checked(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
-    """Add or replace ``token_ids``, ``n_tokens`` and ``round_trip``: if they decode to the text."""
-    decoded = spare_name(docs, "decoded")
-    checks = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "round_trip": F.col(decoded) == whole_text(text),
-    }
-    both_ways = decode(encode(docs, model, text), model, output=decoded)
-    return both_ways.withColumns(checks).drop(decoded)
+    """Encode and decode in one pass, with the results of :func:`encode` and :func:`decode`.
+
+    Adds or replaces ``token_ids``, ``n_tokens``, and ``round_trip``: if the text comes back.
+    """
+    fields = "token_ids array<int>, n_tokens long, round_trip boolean"
+    both_ways = batched(partial(_both_ways, model), fields, _BYTES_AT_ONCE)
+    return with_fields(docs, both_ways(whole_text(text)))
+
+
+def _both_ways(model: PieceModel, texts: pa.Array) -> pa.Array:
+    ids = model.encode_batch(texts)
+    return struct_array(
+        token_ids=ids,
+        n_tokens=ids.value_lengths().cast(pa.int64()),
+        round_trip=pc.equal(model.decode_batch(ids), texts),
+    )
 
 
 def _check_supported(model: ModelProto) -> None:
