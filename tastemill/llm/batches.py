@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The most that a kernel is handed at once, unless a single row is longer.
-SLICE_LENGTH = 1 << 20
+SLICE_LENGTH = 1_500_000
 SLICE_ROWS = 4096
 
 # The seed of Spark's xxhash64, so that a hash made in a task can be restated in SQL.
@@ -161,14 +161,12 @@ def struct_array(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def batched(
-    kernel: Callable[[pa.Array], pa.Array], returns: str, slice_length: int = SLICE_LENGTH
-) -> Callable[[Column], Column]:
+def batched(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
     """A column function that runs ``kernel`` on bounded slices of a column of texts or lists."""
 
     def run(batch: pa.Array) -> pa.Array:
         measure = pc.list_value_length if pa.types.is_list(batch.type) else pc.binary_length
         lengths = measure(batch).fill_null(0).to_numpy()
-        return pa.concat_arrays([kernel(batch[rows]) for rows in portions(lengths, slice_length)])
+        return pa.concat_arrays([kernel(batch[rows]) for rows in portions(lengths, SLICE_LENGTH)])
 
     return F.arrow_udf(run, returns)

@@ -10,7 +10,8 @@ from tastemill.operators.joins import lookup_side
 from tastemill.session import QUERY_DEFAULTS, fill_in
 
 # Documents are long rows, so Arrow batches are limited by their bytes and not only by their count.
-CORPUS_DEFAULTS = {**QUERY_DEFAULTS, "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+# A batch's result should also fit a socket's send buffer, so that a worker can always read on.
+CORPUS_DEFAULTS = {**QUERY_DEFAULTS, "spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
 
 def tune(spark: SparkSession) -> None:

@@ -132,7 +132,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of each batch each term occurs."""
     for batch in batches:
         texts = batch["text"]
-        for rows in portions(pc.binary_length(texts).to_numpy(), 5 * SLICE_LENGTH):
+        for rows in portions(pc.binary_length(texts).to_numpy(), SLICE_LENGTH):
             terms, hashes = _distinct_terms(texts[rows])
             yield pa.record_batch({"term": hashes, "docs": np.bincount(terms.values)})
 

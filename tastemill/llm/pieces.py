@@ -23,9 +23,6 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
-# The more text is encoded at once, the smaller is the share of its words that are distinct.
-_BYTES_AT_ONCE = 5 << 20
-
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -139,7 +136,7 @@ def encode(
     endless word. Nothing is shuffled, repeated rows get equal ids, an empty table stays empty, and
     a column named like ``output`` is replaced.
     """
-    ids = batched(model.encode_batch, "array<int>", _BYTES_AT_ONCE)(whole_text(text))
+    ids = batched(model.encode_batch, "array<int>")(whole_text(text))
     return with_fields(docs, F.struct(ids.alias(output)))
 
 
@@ -162,7 +159,7 @@ def encode_checked(docs: DataFrame, model: PieceModel, text: str = "text") -> Da
     Adds or replaces ``token_ids``, ``n_tokens``, and ``round_trip``: if the text comes back.
     """
     fields = "token_ids array<int>, n_tokens long, round_trip boolean"
-    both_ways = batched(partial(_both_ways, model), fields, _BYTES_AT_ONCE)
+    both_ways = batched(partial(_both_ways, model), fields)
     return with_fields(docs, both_ways(whole_text(text)))
 
 
