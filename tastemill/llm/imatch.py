@@ -100,7 +100,8 @@ def likeness(left: Column, right: Column) -> Column:
 
     Sharing any of the first few signatures is the classic sign of a near copy.
     """
-    blank = "0" * _HEX_DIGITS
+    # Bytes can be cut anywhere at once, whereas text is walked from its start for every cut.
+    left, right, blank = left.cast("binary"), right.cast("binary"), b"0" * _HEX_DIGITS
 
     def count(wanted: Callable[[Column, Column], Column]) -> Column:
         def fits(at: Column) -> Column:
