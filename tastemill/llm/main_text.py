@@ -69,10 +69,10 @@ def extract_main_text(
     """Add ``text``, and ``template_chars``, the size of the ``templates`` that were deleted.
 
     The text is the page's declared article or main element, or else all of it, without templates
-    and furniture. References are decoded, white space in a block becomes one space, and blocks are
-    joined by line feeds. Recurring subtrees go wherever they lie outside the article. Inside it,
-    where passages may rightly be shared, only site-wide boxes go, and never bare paragraphs or most
-    of the text.
+    and furniture. Entities are decoded, white space in a block becomes one space, and blocks are
+    joined by line feeds. Recurring subtrees go wherever they lie outside the element that holds the
+    article. Inside it, where passages may rightly be shared, only site-wide ones go, and if the
+    page declares that element, never bare paragraphs or most of its text.
 
     Null or empty html gives the empty text, and a page without a host has no templates. Pages are
     read whole at any depth of nesting. Repeated rows get equal texts, an empty table stays empty,
@@ -175,7 +175,7 @@ def _core(outline: Outline, furniture: list[bool], site_wide: list[bool]) -> tup
     usable = [n for n, element in enumerate(elements) if element.size and not furniture[n]]
     for role in ("article", "main"):
         if declared := [number for number in usable if elements[number].role == role]:
-            return max(declared, key=lambda number: elements[number].size), True
+            return max(declared, key=lambda n: (not site_wide[n], elements[n].size)), True
     prose: Counter[int] = Counter({0: 0})
     for block in outline.blocks:
         if not (block.linked or furniture[block.owner] or site_wide[block.owner]):
