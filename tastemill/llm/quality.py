@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from functools import partial
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,6 @@ from tastemill.llm.batches import (
     Ragged,
     Tokens,
     batched,
-    bounds_of,
     byte_class,
     portions,
     struct_array,
@@ -201,57 +200,59 @@ def _fit(texts: pa.Array, good: np.ndarray, penalty: float) -> QualityModel:
     prior = QualityModel(weights, float(np.log((num_good + 1) / (num_bad + 1))))
     if min(num_good, num_bad) < 2:
         return prior
-    buckets, amounts = _sample_features(texts)
     # Folds are dealt in turn within each kind, so that every fold's training part has both.
-    folds = np.where(good, np.cumsum(good), np.cumsum(~good)) % CALIBRATION_FOLDS
-    unseen_scores = np.zeros(len(good))
-    for fold in range(CALIBRATION_FOLDS):
-        fitted = _logistic(buckets, amounts, good, folds != fold, len(weights), penalty)
-        unseen_scores[folds == fold] = _scores(fitted, buckets, amounts)[folds == fold]
-    targets = np.where(good, (num_good + 1) / (num_good + 2), 1 / (num_bad + 2))
-    one_feature = Ragged(np.zeros(len(good), np.int32), np.arange(len(good) + 1))
-    everyone = np.ones(len(good), bool)
-    slope, shift = _logistic(one_feature, unseen_scores, targets, everyone, 1, 0.0)
+    turns = np.where(good, np.cumsum(good), np.cumsum(~good)) % CALIBRATION_FOLDS
+    folds = [_blocks(texts.filter(turns == n), good[turns == n]) for n in range(CALIBRATION_FOLDS)]
+    unseen = []
+    for fold in folds:
+        others = [block for other in folds if other is not fold for block in other]
+        fitted = _logistic(others, len(weights), penalty)
+        for block in fold:
+            size = len(block.targets)
+            softened = np.where(block.targets, (num_good + 1) / (num_good + 2), 1 / (num_bad + 2))
+            one_feature = Ragged(np.zeros(size, np.int32), np.arange(size + 1))
+            unseen.append(_Examples(one_feature, block.scores(fitted), softened))
+    slope, shift = _logistic(unseen, 1, 0.0)
     if slope <= 0:
         return prior
-    fitted = slope * _logistic(buckets, amounts, good, everyone, len(weights), penalty)
+    fitted = slope * _logistic([block for fold in folds for block in fold], len(weights), penalty)
     return QualityModel(fitted[:-1].astype(np.float32), float(fitted[-1] + shift))
 
 
-def _sample_features(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-    parts = []
+class _Examples(NamedTuple):
+    """Some rows of a sparse matrix and their targets, few enough to need little working memory."""
+
+    features: Ragged
+    amounts: np.ndarray
+    targets: np.ndarray
+
+    def scores(self, fitted: np.ndarray) -> np.ndarray:
+        return self.features.sums(fitted.take(self.features.values) * self.amounts) + fitted[-1]
+
+
+def _blocks(texts: pa.Array, good: np.ndarray) -> list[_Examples]:
+    blocks = []
     for rows in portions(Ragged.of_texts(texts).lengths, SLICE_LENGTH // 4):
         tokens = Tokens.runs(texts[rows])
-        buckets, amounts = _features(tokens.texts, *tokens.numbered())
-        parts.append((buckets.values, buckets.lengths, amounts))
-    values, lengths, amounts = map(np.concatenate, zip(*parts))
-    return Ragged(values, bounds_of(lengths)), amounts
-
-
-def _logistic(
-    features: Ragged,
-    amounts: np.ndarray,
-    targets: np.ndarray,
-    used: np.ndarray,
-    num_features: int,
-    penalty: float,
-) -> np.ndarray:
-    """The weights, then the intercept, of a ridge logistic regression on the ``used`` rows."""
+        blocks.append(_Examples(*_features(tokens.texts, *tokens.numbered()), good[rows]))
+    return blocks
 
-    def objective(fitted: np.ndarray) -> tuple[float, np.ndarray]:
-        scores, weights = _scores(fitted, features, amounts), fitted[:-1]
-        loss = np.sum(np.logaddexp(0, scores) - targets * scores, where=used)
-        errors = (_sigmoid(scores) - targets) * used
-        pulls = np.repeat(errors, features.lengths)
-        pulls *= amounts
-        gradient = np.bincount(features.values, pulls, num_features) + penalty * weights
-        return loss + penalty / 2 * np.sum(weights**2), np.append(gradient, errors.sum())
 
-    return minimize(objective, np.zeros(num_features + 1), iterations=30, tolerance=1e-3)
+def _logistic(blocks: list[_Examples], num_features: int, penalty: float) -> np.ndarray:
+    """The weights, then the intercept, of a ridge logistic regression."""
 
+    def objective(fitted: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, gradient = penalty / 2 * np.sum(fitted[:-1] ** 2), np.append(penalty * fitted[:-1], 0)
+        for block in blocks:
+            scores = block.scores(fitted)
+            loss += np.sum(np.logaddexp(0, scores) - block.targets * scores)
+            errors = _sigmoid(scores) - block.targets
+            pulls = np.repeat(errors, block.features.lengths) * block.amounts
+            np.add.at(gradient, block.features.values, pulls)
+            gradient[-1] += errors.sum()
+        return loss, gradient
 
-def _scores(fitted: np.ndarray, features: Ragged, amounts: np.ndarray) -> np.ndarray:
-    return features.sums(fitted.astype(np.float32).take(features.values) * amounts) + fitted[-1]
+    return minimize(objective, np.zeros(num_features + 1), iterations=30, tolerance=1e-3)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
