@@ -10,7 +10,6 @@ blocks of titles of like size meet. Within these, pairs are screened by an eight
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,9 @@ SCREENING_SHARE = 1 / 8
 # A pair is dropped if its screening falls this many standard deviations short of the threshold.
 SCREENING_MARGIN = 3
 
+# The size of the sketches that count audiences, and their relative error.
+_SKETCH_BITS = 8
+_ROUGH_ERROR = 2 ** (-_SKETCH_BITS / 2)
 _ESTIMATES = pa.schema({"anime_id": pa.int64(), "other_id": pa.int64(), "approx_overlap": "double"})
 
 
@@ -36,31 +38,31 @@ def estimated_overlaps(
 ) -> DataFrame:
     """The pairs whose overlap, estimated from ``sample_size`` users each, reaches ``threshold``.
 
-    Audiences are sized by theta sketches, which are exact well beyond ``min_audience``.
+    A title's limit comes from a rough count of its audience, which is exact near ``min_audience``.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     rows = complete_rows(ratings)
-    sketch = F.theta_sketch_agg("user_id", max(10, min_audience.bit_length()))
-    titles = materialize(
-        rows.groupBy("anime_id")
-        .agg(F.theta_sketch_estimate(sketch).alias("audience"))
-        .where(F.col("audience") >= min_audience)
-    )
-    octave = F.length(F.bin("audience"))
+    sketch = F.theta_sketch_agg("user_id", max(_SKETCH_BITS, min_audience.bit_length()))
+    sizes = rows.groupBy("anime_id").agg(F.theta_sketch_estimate(sketch).alias("rough"))
+    titles = materialize(sizes.where(F.col("rough") >= min_audience))
+    octave = F.length(F.bin("rough"))
     per_octave = dict(titles.groupBy(octave).count().collect())
     lookup = F.broadcast if fits_broadcast(sum(per_octave.values()), 2) else splittable
     lot = seeded_fraction("user_id", F.lit(seed))
+    limit = sample_size / F.col("rough")
     samples = (
         rows.join(lookup(titles), "anime_id")
-        .where(lot < sample_size / F.col("audience"))
-        .groupBy("anime_id", "audience")
-        .agg(F.sort_array(F.collect_set(lot)).alias("lots"))
+        .where(lot < limit)
+        .groupBy("anime_id", "rough")
+        .agg(F.collect_set(lot).alias("lots"))
+        .withColumn("limit", limit)
     )
 
     # Each octave of audience sizes has its own blocks, numbered from the smallest octave up.
     num_blocks = [math.ceil(per_octave.get(each, 0) / BLOCK_TITLES) for each in range(64)]
-    firsts, reach = F.lit(np.cumsum([0, *num_blocks])), math.ceil(-math.log2(threshold))
+    firsts = F.lit(np.cumsum([0, *num_blocks]))
+    reach = math.ceil(math.log2((1 + 2 * _ROUGH_ERROR) / threshold))
     own = firsts[octave] + F.pmod(F.xxhash64("anime_id"), firsts[octave + 1] - firsts[octave])
     lowest, beyond = F.greatest(octave - reach, F.lit(0)), F.least(octave + reach + 1, F.lit(64))
     partner = F.explode(F.sequence(firsts[lowest], firsts[beyond] - 1))
@@ -69,24 +71,21 @@ def estimated_overlaps(
     )
     # Partitions are set by hand, because Spark would size them by their bytes and not their work.
     num_tasks = max(sum(num_blocks) ** 2 // 16, rows.sparkSession.sparkContext.defaultParallelism)
-    estimate = partial(_estimates, threshold, sample_size)
 
     def compare(tile: pa.Table) -> pa.Table:
-        return pa.Table.from_struct_array(pa.array(estimate(tile), pa.struct(_ESTIMATES)))
+        found = pa.array(_estimates(tile, threshold), pa.struct(_ESTIMATES))
+        return pa.Table.from_struct_array(found)
 
     grouped = tiles.repartition(num_tasks, "low", "high").groupBy("low", "high")
     return grouped.applyInArrow(compare, "anime_id bigint, other_id bigint, approx_overlap double")
 
 
-def _estimates(
-    threshold: float, sample_size: int, tile: pa.Table
-) -> Iterator[tuple[int, int, float]]:
+def _estimates(tile: pa.Table, threshold: float) -> Iterator[tuple[int, int, float]]:
     """Compare the titles of a tile's low block with those of its high one, perhaps the same."""
-    ids, audiences, blocks = (as_numpy(tile[name]) for name in ("anime_id", "audience", "block"))
+    ids, limits, blocks = (as_numpy(tile[name]) for name in ("anime_id", "limit", "block"))
     in_low, in_high = (blocks == tile[name][0].as_py() for name in ("low", "high"))
-    limits = sample_size / audiences
     sizes, lots = list_sizes(tile["lots"]), as_numpy(tile["lots"].combine_chunks().flatten())
-    samples = np.split(lots, np.cumsum(sizes)[:-1])
+    samples, audiences = np.split(lots, np.cumsum(sizes)[:-1]), sizes / np.minimum(limits, 1)
 
     # The high block's screening users in order, with the title that each entry is of.
     owners = np.repeat(np.arange(len(ids)), sizes)
