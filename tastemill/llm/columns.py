@@ -63,6 +63,16 @@ def unpacked(worked: DataFrame, original: DataFrame, **added: Column) -> DataFra
     return _spread(worked.select("row.*", fields.alias(held)), held)
 
 
+def with_generated(worked: DataFrame, name: str, generator: Column) -> DataFrame:
+    """Add the column of a generator, such as :func:`once`, to rows that may carry a struct ``row``.
+
+    Spark notes by position which inputs a generator drops, and does not correct that when it later
+    replaces a struct by those of its fields that are read. So ``row`` has to be the last input.
+    """
+    row_last = sorted(worked.columns, key=lambda column: column == "row")
+    return worked.select(row_last).withColumn(name, generator)
+
+
 def _spread(rows: DataFrame, struct: str) -> DataFrame:
     fields = rows.schema[struct].dataType.names
     return rows.withColumns({name: F.col(struct)[name] for name in fields}).drop(struct)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.barriers import once
-from tastemill.llm.columns import Lookup, tune, unpacked, whole_text
+from tastemill.llm.columns import Lookup, tune, unpacked, whole_text, with_generated
 from tastemill.llm.outline import PROSE_TAGS, Block, Outline
 from tastemill.llm.urls import host_of
 from tastemill.operators.joins import fits_broadcast, splittable
@@ -95,7 +95,7 @@ def extract_main_text(
     def extract(sites: pa.Array, htmls: pa.Array, own_marks: pa.Array) -> pa.Array:
         return _extract(shared, sites, htmls, own_marks)
 
-    extracted = rows.select("row", once(extract("site", page, own)).alias("main"))
+    extracted = with_generated(rows, "main", once(extract("site", page, own)))
     return unpacked(
         extracted, pages, text=F.col("main.text"), template_chars=F.col("main.template_chars")
     )

@@ -128,7 +128,8 @@ def keep_good(
 ) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with their columns as they were."""
     row = spare_name(docs, "row")
-    packed = docs.select(F.struct("*").alias(row), F.col(text).alias("text"))
+    # The struct comes last, for the reason that columns.with_generated gives.
+    packed = docs.select(F.col(text).alias("text"), F.struct("*").alias(row))
     return judge_quality(packed, model, rules).where("kept").select(f"{row}.*")
 
 
