@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.barriers import once
-from tastemill.llm.columns import Lookup, shuffle_partitions, uniform, unpacked
+from tastemill.llm.columns import Lookup, shuffle_partitions, uniform, unpacked, with_generated
+from tastemill.llm.repeats import number_repeats
 from tastemill.session import materialize
 
 # Where rates exceed this, copies are made in blocks of this many, which are spread out first.
@@ -63,27 +64,31 @@ def replicate(
     0, are added, in place of any columns of these names.
 
     Counts and order depend only on the seed and each document's id and text, either of which may be
-    null. So retries and other partitionings give the same mix, and repeated rows get equal counts
-    and keys. Documents of a source without a rate are left out. Texts are never cut, and an empty
-    table stays empty.
+    null. So retries and other partitionings give the same mix. Rows that are equal in id, text and
+    source are numbered and draw one by one, so even very many of them meet their source's rate and
+    are shuffled apart. Documents of a source without a rate are left out. Texts are never cut, and
+    an empty table stays empty.
     """
     num_partitions = shuffle_partitions(docs.sparkSession)
     by_source = Lookup(rates.select(F.xxhash64("source").alias("key"), "rate"))
     keyed = docs.select(
         F.struct("*").alias("row"),
+        F.col(doc_id).alias("id"),
         F.xxhash64(F.lit(seed), doc_id, text).alias("identity"),
         F.xxhash64(source).alias("source"),
     )
+    own = F.when(F.col("repeat") > 0, F.xxhash64("identity", "repeat")).otherwise(F.col("identity"))
+    keyed = number_repeats(keyed, "id", "identity", "source").withColumn("identity", own)
     rated = by_source.attach(keyed, F.col("source"), "mix")
     count = poisson_quantile(uniform("identity"), F.zeroifnull("mix.rate"))
-    drawn = rated.select("row", "identity", once(count).alias("count")).where(F.col("count") > 0)
+    drawn = with_generated(rated, "count", once(count)).where(F.col("count") > 0)
     last = F.col("count") - 1
     firsts = F.sequence(F.lit(0), last, F.lit(COPIES_PER_BLOCK))
-    blocks = drawn.withColumn("first", F.explode(firsts))
+    blocks = with_generated(drawn, "first", F.explode(firsts))
     if not rates.where(F.col("rate") > COPIES_PER_BLOCK).isEmpty():
         blocks = blocks.repartition(num_partitions, "identity", "first")
     block = F.sequence("first", F.least(F.col("first") + COPIES_PER_BLOCK - 1, last))
-    copies = blocks.withColumn("copy", F.explode(block))
+    copies = with_generated(blocks, "copy", F.explode(block))
     copies = copies.select("row", "copy", uniform("identity", "copy").alias("shuffle_key"))
     part = F.floor(F.col("shuffle_key") * num_partitions).cast("int")
     shuffled = copies.repartitionById(num_partitions, part).sortWithinPartitions("shuffle_key")

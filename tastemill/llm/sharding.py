@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tastemill.llm.columns import Lookup, shuffle_partitions, uniform, unpacked
+from tastemill.llm.repeats import number_repeats
 from tastemill.session import materialize
 
 SAMPLES_PER_RANGE = 30
@@ -28,14 +29,16 @@ def assign_shards(
     that is longer than a target can leave shards empty. Repeated rows get consecutive slots. An
     empty table stays empty, and columns of these names are replaced.
 
-    The table is read twice and shuffled once. Many copies of a text, or many rows with one id, are
-    spread like any others.
+    The texts are read twice and shuffled once. Many copies of a text, or many rows with one id, are
+    spread like any others. So are repeats of a whole row, at the cost of numbering them first.
     """
     if num_shards < 1:
         raise ValueError("there must be at least one shard")
-    key = F.struct(F.col(order_by).alias("id"), F.xxhash64(text).alias("tie"))
+    order = [F.col(order_by).alias("id"), F.xxhash64(text).alias("tie")]
     size = F.zeroifnull(F.octet_length(text)).cast("long") + 1
-    keyed = docs.select(key.alias("key"), size.alias("size"), F.struct("*").alias("row"))
+    packed = docs.select(*order, size.alias("size"), F.struct("*").alias("row"))
+    key = F.struct("id", "tie", "repeat").alias("key")
+    keyed = number_repeats(packed, "id", "tie").select(key, "size", "row")
     sizes = materialize(keyed.select("key", "size"))
     total = sizes.agg(F.sum("size")).first()[0] or 1
     num_ranges = shuffle_partitions(docs.sparkSession)
@@ -45,7 +48,7 @@ def assign_shards(
     def placed(rows: DataFrame) -> DataFrame:
         ranged = rows.withColumn("range", range_of(F.col("key")))
         ranged = offsets.attach(ranged, F.col("range"), "before")
-        in_order = Window.partitionBy("range").orderBy("key.id", "key.tie")
+        in_order = Window.partitionBy("range").orderBy("key.id", "key.tie", "key.repeat")
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         end = F.col("before.size") + F.sum("size").over(so_far)
         twice_middle = (2 * end - F.col("size")).cast("decimal(20,0)")

@@ -66,8 +66,21 @@ def test_odd_rows(spark):
     rows = mixing.replicate(odd, rates, numbered=False).collect()
     assert kept_clashing_columns(rows) and {row.copy for row in rows} == {"mine"}
     assert {(r.doc_id, r.text) for r in rows} == {(r.doc_id, r.text) for r in odd.collect()}
-    twice = mixing.replicate(odd, rates).where("doc_id = 50").groupBy("copy").count().collect()
-    assert {row["count"] for row in twice} == {2}
+    twice = mixing.replicate(odd, rates).where("doc_id = 50").collect()
+    assert sum(row.copy == 0 for row in twice) == 2
+    assert len({row.shuffle_key for row in twice}) == len(twice)
+
+
+def test_repeats_of_one_row_meet_their_weight_and_are_spread(spark):
+    ids = [None if n % 2 else n for n in range(6000)]
+    docs = documents(spark, ["twin"] * 6000, ids, ["varied", "repeated"] * 3000)
+    rates = mixing.source_rates(docs, {"varied": 1, "repeated": 3})
+    mixed = mixing.replicate(docs, rates)
+    rows = mixed.withColumn("task", F.spark_partition_id()).collect()
+    expected = {"varied": 1500, "repeated": 4500}
+    assert Counter(row.source for row in rows) == pytest.approx(expected, rel=0.06)
+    assert max(Counter(row.task for row in rows).values()) < 1000
+    assert mixing.replicate(docs.repartition(5), rates).collect() == mixed.collect()
 
 
 def test_empty_table_and_impossible_weights(spark, docs):

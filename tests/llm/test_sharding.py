@@ -39,6 +39,15 @@ def test_a_hot_id_and_a_hot_text_are_spread_without_python(spark, many_partition
     assert "Python" not in sharded._jdf.queryExecution().executedPlan().toString()
 
 
+def test_repeats_of_one_row_are_spread(spark, many_partitions):
+    texts = ["twin" if n % 2 else f"{n:04}" for n in range(6000)]
+    docs = documents(spark, texts, [77 if n % 2 else n for n in range(6000)])
+    rows = sharding.assign_shards(docs, 7).withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 6000
+    assert_cut_at_equal_targets(rows, 7)
+    assert max(Counter(row.task for row in rows).values()) < 1500
+
+
 def test_empty_table_and_no_shards(spark, tmp_path):
     empty = sharding.assign_shards(documents(spark, []), 3)
     assert sharding.write_shards(empty, str(tmp_path / "shards")).collect() == []
