@@ -1,6 +1,5 @@
 """URL filters: allow and block rules, and gradient-boosted trees for the URLs that none fits."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -9,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.barriers import once
-from tastemill.llm.columns import Lookup, ascii_lower, unpacked, whole_text
+from tastemill.llm.columns import Lookup, ascii_lower, unpacked, whole_text, with_generated
 from tastemill.llm.fitting import bounded_sample
+from tastemill.llm.url_rules import Rules, with_fitting_rule
 from tastemill.session import materialize
 
 # Statistics are kept for the host's last one, two and three labels, and for the file extension.
@@ -72,7 +72,7 @@ def train_url_model(
 
 def judge_urls(
     rows: DataFrame,
-    rules: Mapping[str, str],
+    rules: Rules,
     model: UrlModel,
     *,
     url: str = "url",
@@ -85,41 +85,31 @@ def judge_urls(
     fitting rule decides, and of equally long ones that with the longer host. A URL that no rule
     fits has a null ``rule``, and is blocked if the model's probability reaches ``threshold``.
 
+    Long lists are given as a table of ``rule`` and ``verdict`` instead. Its rows with a null are
+    ignored, and a rule that is listed with both verdicts blocks.
+
     A URL that is null or has no ``://`` has an empty host and path and is left to the model. Long
     URLs are read whole, repeated rows get equal verdicts, an empty table stays empty, and columns
     of these names are replaced.
     """
-    if set(rules.values()) - {"allow", "block"}:
-        raise ValueError("a rule must say allow or block")
     packed = rows.select(F.struct("*").alias("row"), whole_text(url).alias("url"))
     if model.trees is None:
         scored = _with_parts(packed).withColumn("block_probability", F.lit(model.block_rate))
     else:
         scored = model.trees.transform(_with_features(packed, model, None))
         scored = scored.withColumn("block_probability", vector_to_array("probability")[1])
-    fitting = _fitting_rule(F.col("host"), F.col("path"), rules)
     by_model = F.when(F.col("block_probability") >= threshold, "block").otherwise("allow")
     return unpacked(
-        scored,
+        with_fitting_rule(scored.select("row", "host", "path", "block_probability"), rules),
         rows,
         host=F.col("host"),
         path=F.col("path"),
-        rule=fitting["rule"],
-        verdict=F.coalesce(fitting["verdict"], by_model),
+        rule=F.col("fitting.rule"),
+        verdict=F.coalesce("fitting.verdict", by_model),
         block_probability=F.col("block_probability"),
     )
 
 
-def _fitting_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column:
-    choice = F.when(F.lit(False), F.lit(None).cast("struct<rule:string,verdict:string>"))
-    for rule in sorted(rules, key=lambda rule: (-len(rule), -len(rule.split("/")[0]))):
-        domain = rule.split("/")[0]
-        on_host = (host == domain.lower()) | host.endswith(f".{domain.lower()}")
-        outcome = F.struct(F.lit(rule).alias("rule"), F.lit(rules[rule]).alias("verdict"))
-        choice = choice.when(on_host & path.startswith(rule.removeprefix(domain)), outcome)
-    return choice
-
-
 def _with_parts(urls: DataFrame) -> DataFrame:
     return urls.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
 
@@ -152,7 +142,7 @@ def _with_features(urls: DataFrame, model: UrlModel, own_fold: Column | None) ->
         everything = sum((by_fold[fold] for fold in range(SUFFIX_FOLDS)), F.lit(0))
         return F.zeroifnull(everything if own_fold is None else everything - by_fold[own_fold])
 
-    urls = _with_parts(urls).withColumn("characters", once(F.sort_array(F.split("url", ""))))
+    urls = with_generated(_with_parts(urls), "characters", once(F.sort_array(F.split("url", ""))))
     features = _lexical_features(F.col("url"), F.col("host"), F.col("path"), F.col("characters"))
     for kind, key in enumerate(_suffix_keys()):
         urls = model.suffixes.attach(urls, key, f"suffix_{kind}")

@@ -33,6 +33,11 @@ def labelled(spark, seed, count):
     return small_table(spark, rows, "url string, blocked boolean")
 
 
+def rule_table(spark, rules):
+    rows = [{"rule": rule, "verdict": verdict} for rule, verdict in rules]
+    return small_table(spark, rows, "rule string, verdict string").coalesce(2)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return urls.train_url_model(labelled(spark, 1, 1500), max_examples=600)
@@ -43,7 +48,9 @@ def test_trees_judge_held_out_urls(spark, model):
     assert sum((row.verdict == "block") == row.blocked for row in rows) >= 490
 
 
-def test_hosts_paths_and_longest_rules(spark, model):
+@pytest.mark.parametrize("as_table", [False, True])
+def test_hosts_paths_and_longest_rules(spark, model, as_table):
+    rules = rule_table(spark, RULES.items()) if as_table else RULES
     long_path = "/en/" + "x/" * 50_000
     cases = {
         "http://Shop.COM/a?b#c": ("shop.com", "/a", "com/"),
@@ -64,7 +71,7 @@ def test_hosts_paths_and_longest_rules(spark, model):
         None: ("", "", None),
     }
     given = with_clashing_columns(pages(spark, [(None, url, None) for url in [*cases] * 2]))
-    rows = urls.judge_urls(given.withColumn("host", F.lit(1)), RULES, model).collect()
+    rows = urls.judge_urls(given.withColumn("host", F.lit(1)), rules, model).collect()
     assert len(rows) == 2 * len(cases) and kept_clashing_columns(rows)
     for row in rows:
         assert (row.host, row.path, row.rule) == cases[row.url]
@@ -72,6 +79,18 @@ def test_hosts_paths_and_longest_rules(spark, model):
         assert row.verdict == RULES.get(row.rule, by_model)
 
 
+def test_a_long_list_with_a_crowded_domain_conflicts_and_nulls(spark, model):
+    listed = [(f"big.org/{number}/", "block") for number in range(0, 20_000, 2)]
+    listed += [("BIG.org", "allow"), ("big.org/4/", "allow"), (None, "block"), ("big.org/1", None)]
+    given = pages(spark, [(n, f"http://w.big.org/{n}/page", None) for n in range(200)])
+    rows = urls.judge_urls(given, rule_table(spark, listed), model).collect()
+    assert sorted((row.page_id, row.rule, row.verdict) for row in rows) == [
+        (n, "BIG.org", "allow") if n % 2 else (n, f"big.org/{n}/", "block") for n in range(200)
+    ]
+    with pytest.raises(ValueError, match="allow or block"):
+        urls.judge_urls(given, rule_table(spark, [("com/", "maybe")]), model)
+
+
 def test_entropy(spark):
     texts = ["", "aaaa", "abab", "http://é.example/😀😀"]
     characters = F.sort_array(F.split("url", ""))
