@@ -16,12 +16,15 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tastemill.llm.batches import Ragged, Tokens, batched, bounds_of, starts_character, struct_array
 from tastemill.llm.columns import whole_text, with_fields
 from tastemill.llm.lattice import NO_PIECE, MergeOrder, PieceIndex, best_pieces
+from tastemill.llm.symbols import WholeSymbols
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# How the model format writes a space, and what it charges for an unknown character.
+# How the model format writes a space, what it charges for an unknown character, and what a unigram
+# model credits a user-defined piece with for each byte after its first.
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
+SYMBOL_BONUS = 0.1
 
 
 @dataclass(frozen=True)
@@ -30,6 +33,7 @@ class PieceModel:
 
     index: PieceIndex
     merges: MergeOrder | None
+    symbols: WholeSymbols | None
     separates: np.ndarray
     surfaces: Ragged
     opens_word: np.ndarray
@@ -46,13 +50,18 @@ class PieceModel:
         is_edge = np.ones(len(flat.values) + 1, bool)
         is_edge[1:-1] = self.separates[pairs]
         is_edge[flat.bounds] = True
+        if self.symbols:
+            self.symbols.cut_out(flat, is_edge)
         edges = np.flatnonzero(is_edge)
         words, vocabulary = Tokens(flat, edges[:-1], edges[1:]).numbered()
         spelled = Ragged.of_texts(vocabulary).code_points()
         pieces, characters = best_pieces(spelled, self.index, self.merges, self.unknown_score)
-        if self.byte_ids is None:
-            return self._with_unknown_runs(pieces.spell(words)).to_lists()
-        return self._with_bytes(pieces, characters).spell(words).to_lists()
+        if self.byte_ids is not None:
+            pieces = self._with_bytes(pieces, characters)
+        if self.symbols:
+            pieces = self.symbols.put_in(pieces, vocabulary)
+        ids = pieces.spell(words)
+        return (self._with_unknown_runs(ids) if self.byte_ids is None else ids).to_lists()
 
     def decode_batch(self, lists: pa.Array) -> pa.Array:
         given = Ragged.of_lists(lists)
@@ -100,23 +109,29 @@ def load_model(path: str | None = None) -> PieceModel:
     model, kinds = ModelProto.FromString(serialized), ModelProto.SentencePiece
     training, rules = model.trainer_spec, model.normalizer_spec
     _check_supported(model)
-    ids, surfaces, byte_ids = {}, [], np.zeros(256, np.int32)
+    ids, symbols, surfaces, byte_ids = {}, {}, [], np.zeros(256, np.int32)
     for number, piece in enumerate(model.pieces):
         if piece.type == kinds.NORMAL:
             ids[spelling := piece.piece.replace(SPACE_MARK, " ")] = number
             surfaces.append(spelling.encode())
+        elif piece.type == kinds.USER_DEFINED:
+            symbols[spelling := piece.piece.replace(SPACE_MARK, " ")] = number
+            surfaces.append(spelling.encode())
         elif piece.type == kinds.BYTE:
             surfaces.append(bytes.fromhex(piece.piece[3:5]))
             byte_ids[surfaces[-1][0]] = number
         else:
             surfaces.append(training.unk_surface.encode() if piece.type == kinds.UNKNOWN else b"")
     scores = np.array([piece.score for piece in model.pieces])
-    index = PieceIndex(ids, scores)
+    scores[list(symbols.values())] = [SYMBOL_BONUS * (len(each.encode()) - 1) for each in symbols]
+    is_bpe = training.model_type == TrainerSpec.BPE
+    index = PieceIndex(ids if is_bpe else ids | symbols, scores)
     rewrites = rules.precompiled_charsmap or rules.remove_extra_whitespaces
     return PieceModel(
         index=index,
-        merges=MergeOrder(ids, index) if training.model_type == TrainerSpec.BPE else None,
-        separates=_separating_byte_pairs(list(ids)),
+        merges=MergeOrder(ids, index) if is_bpe else None,
+        symbols=WholeSymbols(symbols) if is_bpe and symbols else None,
+        separates=_separating_byte_pairs([*ids, *symbols]),
         surfaces=Ragged.of_texts(pa.array(surfaces, pa.binary())),
         opens_word=np.array([piece.piece[0] == SPACE_MARK for piece in model.pieces]),
         byte_ids=byte_ids if training.byte_fallback else None,
@@ -178,8 +193,8 @@ def _check_supported(model: ModelProto) -> None:
         raise ValueError("only unigram and BPE models are supported")
     if training.treat_whitespace_as_suffix:
         raise ValueError("models that mark the ends of words are not supported")
-    if any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces):
-        raise ValueError("models with user-defined or unused pieces are not supported")
+    if any(piece.type == kinds.UNUSED or " " in piece.piece for piece in model.pieces):
+        raise ValueError("models with unused pieces or unmarked spaces are not supported")
 
 
 def _separating_byte_pairs(spellings: list[str]) -> np.ndarray:

@@ -15,6 +15,9 @@ from tests.llm.corpus import documents, kept_clashing_columns, odd_documents
 
 FRAGMENTS = [*"aeinst .=-\r\n▁é😀\x00", "the", "tion", "    ", "****", "ing"]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1)
+# Made-up markers for the tests, some of which overlap or begin alike.
+SYMBOLS = ["<turn>", "<turn>x", "<end▁turn>", "\n", "\n\n", "n>é", "▁<a"]
+MARKED = st.lists(st.sampled_from([*SYMBOLS, "<end turn>", "<tur", *FRAGMENTS])).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +51,29 @@ def unigram(request, model_file, tmp_path_factory):
     return pieces.load_model(str(path)), SentencePieceProcessor(model_file=str(path))
 
 
+@pytest.fixture(scope="module", params=["BPE", "UNIGRAM"])
+def with_symbols(request, model_file, tmp_path_factory):
+    proto = ModelProto.FromString(model_file.read_bytes())
+    proto.trainer_spec.model_type = getattr(TrainerSpec, request.param)
+    if request.param == "UNIGRAM":
+        for number, piece in enumerate(proto.pieces):
+            piece.score = -round(256 * math.log(number + 2)) / 256
+    for symbol in SYMBOLS:
+        proto.pieces.add(piece=symbol, type=ModelProto.SentencePiece.USER_DEFINED)
+    path = tmp_path_factory.mktemp("symbols") / "symbols.model"
+    path.write_bytes(proto.SerializeToString())
+    return pieces.load_model(str(path)), SentencePieceProcessor(model_file=str(path))
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(MARKED, min_size=1))
+def test_user_defined_pieces_stay_whole_as_in_the_library(with_symbols, texts):
+    model, library = with_symbols
+    ids = model.encode_batch(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    assert model.decode_batch(ids).to_pylist() == [text.replace("▁", " ") for text in texts]
+
+
 @settings(max_examples=150, deadline=None)
 @given(TEXTS)
 def test_bpe_ids_are_those_of_the_library(model, library, texts):
