@@ -2,7 +2,9 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
+from typing import get_args, get_origin
 
 from pyspark.sql import SparkSession
 
@@ -34,13 +36,27 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         )
         command.add_argument("--data", required=True, help="holds tables as <name>.parquet")
         command.add_argument("--output", required=True, help="a new folder")
+        for name, default in (job.__kwdefaults__ or {}).items():
+            command.add_argument(
+                "--" + name.replace("_", "-"),
+                type=_option_reader(job.__annotations__[name]),
+                default=default,
+                help="default: %(default)s",
+            )
         command.set_defaults(job=job)
     options = parser.parse_args(arguments)
-    makes_files = "folder" in inspect.signature(options.job).parameters
-    files = {"folder": f"{options.output}/files"} if makes_files else {}
-    result = options.job(spark or build_session(), options.data, **files)
+    settings = {name: getattr(options, name) for name in options.job.__kwdefaults__ or {}}
+    if "folder" in inspect.signature(options.job).parameters:
+        settings["folder"] = f"{options.output}/files"
+    result = options.job(spark or build_session(), options.data, **settings)
     result.write.parquet(f"{options.output}/result")
 
 
+def _option_reader(annotation: object) -> Callable[[str], object]:
+    """Numbers and paths are given as they are, and mappings as JSON."""
+    kind = (get_args(annotation) or [annotation])[0]
+    return json.loads if get_origin(kind) is Mapping else kind
+
+
 if __name__ == "__main__":
     main()

@@ -29,17 +29,20 @@ def read_table(spark: SparkSession, data: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data.rstrip('/')}/{name}.parquet")
 
 
-def tokenized_documents(spark: SparkSession, data: str, model: str | None = None) -> DataFrame:
+def tokenized_documents(spark: SparkSession, data: str, *, model: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     docs = read_table(spark, data, "documents").select("doc_id", "text")
     return pieces.encode_checked(docs, pieces.load_model(model)).drop("text")
 
 
-def url_report(spark: SparkSession, data: str, rules: Mapping[str, str] | None = None) -> DataFrame:
-    """A verdict on each page's URL, learned from the table ``url_labels`` (url, blocked)."""
+def url_report(spark: SparkSession, data: str, *, rules: str | None = None) -> DataFrame:
+    """A verdict on each page's URL, learned from the table ``url_labels`` (url, blocked).
+
+    ``rules`` is the path of a Parquet table (rule, verdict) that overrides what was learned.
+    """
     model = urls.train_url_model(read_table(spark, data, "url_labels"))
     pages = read_table(spark, data, "pages").select("page_id", "url")
-    return urls.judge_urls(pages, rules or {}, model)
+    return urls.judge_urls(pages, spark.read.parquet(rules) if rules else {}, model)
 
 
 def secret_report(spark: SparkSession, data: str) -> DataFrame:
@@ -75,16 +78,19 @@ def quality_model(spark: SparkSession, data: str) -> quality.QualityModel:
     return quality.train_quality_model(docs, labels)
 
 
-def quality_report(spark: SparkSession, data: str) -> DataFrame:
+def quality_report(
+    spark: SparkSession, data: str, *, min_probability: float = quality.QualityRules.min_probability
+) -> DataFrame:
     """Each document's quality measures, and whether the rules and the classifier keep it."""
     docs = read_table(spark, data, "documents").select("doc_id", "text")
-    judged = quality.judge_quality(docs, quality_model(spark, data))
+    rules = quality.QualityRules(min_probability=min_probability)
+    judged = quality.judge_quality(docs, quality_model(spark, data), rules)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "probability", "tier")
 
 
 def sharded_documents(
-    spark: SparkSession, data: str, folder: str | None = None, num_shards: int = 8
+    spark: SparkSession, data: str, folder: str | None = None, *, num_shards: int = 8
 ) -> DataFrame:
     """Write the documents as shards of equal bytes, and list what the written shards hold.
 
@@ -103,9 +109,12 @@ def sharded_documents(
     )
 
 
-def near_duplicate_report(spark: SparkSession, data: str) -> DataFrame:
+def near_duplicate_report(
+    spark: SparkSession, data: str, *, max_distance: int = simhash.MAX_DISTANCE
+) -> DataFrame:
     """Each document's SimHash fingerprint in hex, and its group of near copies."""
-    groups = simhash.near_duplicate_groups(read_table(spark, data, "documents"))
+    docs = read_table(spark, data, "documents")
+    groups = simhash.near_duplicate_groups(docs, max_distance=max_distance)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -128,10 +137,23 @@ def archived_pages(spark: SparkSession, data: str, folder: str | None = None) ->
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def mixed_documents(spark: SparkSession, data: str) -> DataFrame:
-    """A shuffled mix as large as the corpus, in which no source crowds out the others."""
+def mixed_documents(
+    spark: SparkSession,
+    data: str,
+    *,
+    weights: Mapping[str, float] | None = None,
+    temperature: float = MIX_TEMPERATURE,
+    epochs: float = 1.0,
+    seed: int = 42,
+) -> DataFrame:
+    """A shuffled mix of the sources in target shares, ``epochs`` times as large as the corpus.
+
+    Shares follow ``weights``, such as {"web": 3, "books": 1}. Without these they follow the sizes,
+    flattened by ``temperature`` so that no source crowds out the others.
+    """
     docs = read_table(spark, data, "documents")
-    return mixing.replicate(docs, mixing.source_rates(docs, temperature=MIX_TEMPERATURE))
+    rates = mixing.source_rates(docs, weights, temperature=temperature, epochs=epochs)
+    return mixing.replicate(docs, rates, seed=seed)
 
 
 def page_texts(spark: SparkSession, data: str) -> DataFrame:
