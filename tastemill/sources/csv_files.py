@@ -45,11 +45,11 @@ def read_csv(
     return rows.toDF(*names) if names else rows
 
 
-def watch_csv(
-    spark: SparkSession, path: str, *, names: Sequence[str], header: bool = True, **options: object
-) -> DataFrame:
-    """The CSV files that arrive under ``path``, as a stream of text columns."""
-    return spark.readStream.options(**_DIALECT, **options, header=header).csv(path, _as_text(names))
+def header_names(spark: SparkSession, path: str) -> list[str]:
+    """The column names of the CSV files under ``path``, from one file's first record alone."""
+    reader = spark.read.options(**_DIALECT, header=True, multiLine=True, recursiveFileLookup=True)
+    has_files = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    return reader.csv(path).columns if has_files else []
 
 
 def _as_text(names: Sequence[str]) -> str:
@@ -102,6 +102,11 @@ def watch_files(spark: SparkSession, path: str, **options: object) -> DataFrame:
     return _describe(_with_uri(reader.load(path, "binaryFile", _BINARY_FILES)))
 
 
+def is_listing(rows: DataFrame) -> bool:
+    """Whether the rows only name files on disk, as those of :func:`list_files` do."""
+    return "path" in rows.columns
+
+
 def with_contents(listed: DataFrame) -> DataFrame:
     """A table of files in parts, for some listed files; see :mod:`tastemill.sources.records`."""
     paths = [row.path for row in listed.select("path").dropna().collect()]

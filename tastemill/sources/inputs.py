@@ -73,7 +73,8 @@ class Inputs:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its present files and of those that arrive later.
 
-        The batches of a table of files get their contents from :meth:`arrived_files`.
+        CSV files are only listed, since Spark cannot split them between quoted line breaks.
+        A batch gets its contents from :meth:`arrived_files` or :meth:`arrived_rows`.
         """
         spark, location, kind = self._spark, self._location(name), self._format(name)
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
@@ -84,16 +85,13 @@ class Inputs:
             location = f"{location[:-1]}[{location[-1]}]"
         if kind == "parquet":
             return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(location)
-        if kind == "csv" and name.endswith("_files"):
-            return csv_files.watch_files(spark, location, **options)
         if kind == "csv":
-            rows = csv_files.watch_csv(spark, location, **_CSV_LAYOUTS[name], **options)
-            return _conform(rows, name)
+            return csv_files.watch_files(spark, location, **options)
         raise InputError(f"{name} cannot be watched at {location}, which is a versioned output")
 
     def arrived_files(self, name: str, batch: DataFrame, known: DataFrame | None) -> DataFrame:
         """The files of a stream's batch, and the empty ones on disk that are not yet ``known``."""
-        if "path" not in batch.columns:
+        if not csv_files.is_listing(batch):
             return batch
         listed = csv_files.list_files(batch.sparkSession, self._location(name))
         empty = listed.where(F.isnull("path"))
@@ -101,6 +99,10 @@ class Inputs:
             empty = empty.join(known, "file_id", "left_anti")
         return _conform(csv_files.with_contents(batch.unionByName(empty)), name)
 
+    def arrived_rows(self, name: str, listing: DataFrame) -> DataFrame:
+        """The rows of a plain CSV table that lie in the files of a stream's batch."""
+        return _conform(_by_position(csv_files.with_contents(listing), name), name)
+
     def saved_model(self) -> FactorModel | None:
         """The model to use in place of training one, if the caller named one."""
         if MODEL not in self._locations:
@@ -112,13 +114,11 @@ class Inputs:
 
     def catalog_text(self) -> DataFrame:
         """Delivered catalog records as text, with six columns renamed and the others kept."""
+        header = CATALOG_HEADER
         if self._format("catalog_files") == "csv":
-            rows = csv_files.read_csv(self._spark, self._location("catalog_files"), multiline=True)
-            rows = rows.select(csv_files.source_file_id(), "*")
-        else:
-            records = csv_records(self.read("catalog_files"))
-            rows = records.select("file_id", *named_fields(CATALOG_HEADER))
-        return rows.withColumnsRenamed(CATALOG_NAMES)
+            header = csv_files.header_names(self._spark, self._location("catalog_files")) or header
+        records = csv_records(self.read("catalog_files"))
+        return records.select("file_id", *named_fields(header)).withColumnsRenamed(CATALOG_NAMES)
 
     def rating_text(self) -> DataFrame:
         """Delivered community ratings as text. Large files on disk are split between tasks."""
@@ -187,8 +187,12 @@ class Inputs:
         layout = _CSV_LAYOUTS[name]
         if "names" not in layout:
             return csv_files.read_csv(spark, location, **layout).withColumnsRenamed(CATALOG_NAMES)
-        records = csv_records(csv_files.read_files(spark, location), header=layout["header"])
-        return records.select(named_fields(layout["names"]))
+        return _by_position(csv_files.read_files(spark, location), name)
+
+
+def _by_position(files: DataFrame, name: str) -> DataFrame:
+    layout = _CSV_LAYOUTS[name]
+    return csv_records(files, header=layout["header"]).select(named_fields(layout["names"]))
 
 
 def _is_id_list(name: str, location: str) -> bool:

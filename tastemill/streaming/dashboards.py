@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.operators import activity, metadata
 from tastemill.operators.leaderboards import BoardRules, leaderboards
-from tastemill.operators.title_stats import title_stats
+from tastemill.operators.title_stats import add_totals, mean_rating, title_stats
+from tastemill.sources.csv_files import is_listing
 from tastemill.sources.inputs import Inputs, Locations
 from tastemill.sources.outputs import Outputs
 from tastemill.streaming.runner import Batch, Pace, run_stream
@@ -20,16 +21,29 @@ def stream_leaderboards(
 ) -> DataFrame:
     """Replace the title, genre and studio ``leaderboards`` whenever ratings arrive.
 
-    The stream's state is a count and a sum per title, so no rating is read twice.
+    The stream's state is a count and a sum per title, so no rating is read twice. For a folder of
+    CSV deliveries, whose records are split batch by batch, it is the table ``leaderboard_totals``.
     """
     inputs, outputs = Inputs(spark, data), Outputs(spark, output)
     catalog, published = inputs.read("anime_catalog"), outputs.table("leaderboards")
+    totals, checkpoint = outputs.table("leaderboard_totals"), outputs.checkpoint("leaderboards")
 
-    def publish(batch: Batch) -> None:
-        batch.replace(published, leaderboards(batch.rows.join(catalog, "anime_id"), rules))
+    def boards(stats: DataFrame) -> DataFrame:
+        return leaderboards(stats.join(catalog, "anime_id"), rules)
 
-    ratings = inputs.stream("ratings", pace.files_per_batch)
-    run_stream(title_stats(ratings), publish, outputs.checkpoint("leaderboards"), pace, "complete")
+    def publish(batch: Batch) -> None:
+        batch.replace(published, boards(batch.rows))
+
+    def add_files(batch: Batch) -> None:
+        new = title_stats(inputs.arrived_rows("ratings", batch.rows)).drop("avg_rating")
+        batch.replace(totals, add_totals(totals.read(), new) if totals.exists else new)
+        batch.replace(published, boards(totals.read().select("*", mean_rating())))
+
+    arrivals = inputs.stream("ratings", pace.files_per_batch)
+    if is_listing(arrivals):
+        run_stream(arrivals, add_files, checkpoint, pace)
+    else:
+        run_stream(title_stats(arrivals), publish, checkpoint, pace, "complete")
     return published.read().drop("english_name", "type")
 
 

@@ -6,13 +6,15 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tastemill.operators.leaderboards import BoardRules
 from tastemill.plans import loading, upkeep
 from tastemill.sources.csv_files import read_files
 from tastemill.sources.inputs import Inputs, locations_in
 from tastemill.sources.records import csv_records
+from tastemill.streaming.dashboards import stream_leaderboards
 from tastemill.streaming.ratings import stream_rating_file_ingest
 from tests import odd_tables
-from tests.support import rows_of
+from tests.support import rows_of, stop_before_commit, write_tables
 
 # Made up for the tests: records that are awkward on purpose, one of them longer than a split.
 RECORDS = [
@@ -93,3 +95,28 @@ def test_empty_files_reach_the_ledger_once(spark, tmp_path):
 
     assert ledger_after({"a [1].csv": "h\n1,2,3\nx\n", "b c.csv": ""}) == [(0, 0, 0), (1, 1, 3)]
     assert ledger_after({"d.csv": ""}) == [(0, 0, 0), (0, 0, 0), (1, 1, 3)]
+
+
+def test_one_large_catalog_delivery_is_read_by_many_tasks(spark, tmp_path, small_splits):
+    records = "".join(f'{number},"two\nlines",8.1\n' for number in range(500))
+    (tmp_path / "catalog.csv").write_text("ID,Name,Score\n" + records)
+    rows = Inputs(spark, {"catalog_files": str(tmp_path)}).catalog_text()
+    assert rows.columns == ["file_id", "anime_id", "name", "Score"]
+    placed = rows_of(rows.drop("file_id").withColumn("task", F.spark_partition_id()))
+    assert [row[:3] for row in placed] == sorted((str(n), "two\nlines", "8.1") for n in range(500))
+    assert len({row[3] for row in placed}) > 4
+
+
+def test_streamed_rating_files_count_whole_records_once(spark, tmp_path):
+    title = (5, "Five", None, "Drama", "Alpha", "TV")
+    folder, output, rules = tmp_path / "ratings", tmp_path / "output", BoardRules(min_ratings=1)
+    data = {**locations_in(write_tables(tmp_path, anime_catalog=[title])), "ratings": str(folder)}
+    folder.mkdir()
+    assert stream_leaderboards(spark, data, output, rules=rules).isEmpty()
+
+    (folder / "a.csv").write_text('header\n1,5,10\n4,5,"6\n7"\n"\n9,5,1\n"\n')
+    with stop_before_commit("leaderboards"):
+        stream_leaderboards(spark, data, output, rules=rules)
+    (folder / "b.csv").write_text("header\n2,5,7\n")
+    best = stream_leaderboards(spark, data, output, rules=rules).where("section = 'best_titles'")
+    assert rows_of(best.select("anime_id", "mean_rating", "support")) == [(5, 8.5, 2)]
