@@ -27,9 +27,9 @@ SCREENING_SHARE = 1 / 8
 # A pair is dropped if its screening falls this many standard deviations short of the threshold.
 SCREENING_MARGIN = 3
 
-# The size of the sketches that count audiences, and their relative error.
-_SKETCH_BITS = 8
-_ROUGH_ERROR = 2 ** (-_SKETCH_BITS / 2)
+# The relative error of the counts that size the samples.
+_ROUGH_ERROR = 0.07
+_TITLES_AT_ONCE = 32
 _ESTIMATES = pa.schema({"anime_id": pa.int64(), "other_id": pa.int64(), "approx_overlap": "double"})
 
 
@@ -38,24 +38,26 @@ def estimated_overlaps(
 ) -> DataFrame:
     """The pairs whose overlap, estimated from ``sample_size`` users each, reaches ``threshold``.
 
-    A title's limit comes from a rough count of its audience, which is exact near ``min_audience``.
+    A title's limit comes from a rough count of its audience. Near ``min_audience`` a sample is the
+    whole audience, so which titles take part is decided exactly.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     rows = complete_rows(ratings)
-    sketch = F.theta_sketch_agg("user_id", max(_SKETCH_BITS, min_audience.bit_length()))
-    sizes = rows.groupBy("anime_id").agg(F.theta_sketch_estimate(sketch).alias("rough"))
-    titles = materialize(sizes.where(F.col("rough") >= min_audience))
+    rough = F.approx_count_distinct("user_id", _ROUGH_ERROR).alias("rough")
+    sizes = rows.groupBy("anime_id").agg(rough, F.count("*").alias("num_rows"))
+    titles = materialize(sizes.where(F.col("num_rows") >= min_audience).drop("num_rows"))
     octave = F.length(F.bin("rough"))
     per_octave = dict(titles.groupBy(octave).count().collect())
     lookup = F.broadcast if fits_broadcast(sum(per_octave.values()), 2) else splittable
     lot = seeded_fraction("user_id", F.lit(seed))
-    limit = sample_size / F.col("rough")
+    limit = max(sample_size, 2 * min_audience) / F.col("rough")
     samples = (
         rows.join(lookup(titles), "anime_id")
         .where(lot < limit)
         .groupBy("anime_id", "rough")
         .agg(F.collect_set(lot).alias("lots"))
+        .where((F.size("lots") >= min_audience) | (limit < 1))
         .withColumn("limit", limit)
     )
 
@@ -86,27 +88,35 @@ def _estimates(tile: pa.Table, threshold: float) -> Iterator[tuple[int, int, flo
     in_low, in_high = (blocks == tile[name][0].as_py() for name in ("low", "high"))
     sizes, lots = list_sizes(tile["lots"]), as_numpy(tile["lots"].combine_chunks().flatten())
     samples, audiences = np.split(lots, np.cumsum(sizes)[:-1]), sizes / np.minimum(limits, 1)
-
-    # The high block's screening users in order, with the title that each entry is of.
     owners = np.repeat(np.arange(len(ids)), sizes)
-    entries = np.flatnonzero(in_high[owners] & (lots < SCREENING_SHARE * limits[owners]))
-    entries = entries[np.argsort(lots[entries])]
-    entry_lots, entry_owners = lots[entries], owners[entries]
-
-    for one in np.flatnonzero(in_low):
-        own = samples[one][samples[one] < SCREENING_SHARE * limits[one]]
-        starts = np.searchsorted(entry_lots, own)
-        counts = np.searchsorted(entry_lots, own, "right") - starts
-        met = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        shared = np.bincount(entry_owners[met], minlength=len(ids))
-        rate = np.minimum(SCREENING_SHARE * np.minimum(limits, limits[one]), 1)
-        needed = rate * (audiences + audiences[one]) * threshold / (1 + threshold)
+    screening = lots < SCREENING_SHARE * limits[owners]
+
+    for ones, others, shared in _shared_users(lots[screening], owners[screening], in_low, in_high):
+        rate = np.minimum(SCREENING_SHARE * np.minimum(limits[ones], limits[others]), 1)
+        needed = rate * (audiences[ones] + audiences[others]) * threshold / (1 + threshold)
         margin = SCREENING_MARGIN * np.sqrt(needed * (1 - rate)) + 0.5
-        for other in np.flatnonzero((shared > 0) & (shared >= needed - margin)):
-            if in_low[other] and other <= one:
-                continue
+        likely = (shared >= needed - margin) & (~in_low[others] | (others > ones))
+        for one, other in zip(ones[likely], others[likely]):
             limit = min(limits[one], limits[other])
             ours, theirs = (sample[sample < limit] for sample in (samples[one], samples[other]))
             common = len(np.intersect1d(ours, theirs, assume_unique=True))
             if (overlap := common / (len(ours) + len(theirs) - common)) >= threshold:
                 yield *sorted(ids[[one, other]].tolist()), overlap
+
+
+def _shared_users(
+    lots: np.ndarray, owners: np.ndarray, in_low: np.ndarray, in_high: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For some low titles at a time: the pairs with high ones that share users, and how many."""
+    width, probing = len(in_low), in_low[owners]
+    entries = np.flatnonzero(in_high[owners])
+    entries = entries[np.argsort(lots[entries])]
+    starts, ends = (np.searchsorted(lots[entries], lots[probing], end) for end in ("left", "right"))
+    low_owners, high_owners = owners[probing], owners[entries]
+    for first in range(0, width, _TITLES_AT_ONCE):
+        some = slice(*np.searchsorted(low_owners, [first, first + _TITLES_AT_ONCE]))
+        counts = ends[some] - starts[some]
+        met = np.repeat(ends[some] - np.cumsum(counts), counts) + np.arange(counts.sum())
+        shared = np.bincount(np.repeat(low_owners[some] - first, counts) * width + high_owners[met])
+        pairs = np.flatnonzero(shared)
+        yield first + pairs // width, pairs % width, shared[pairs]

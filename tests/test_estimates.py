@@ -117,6 +117,13 @@ def test_overlaps_of_audiences_far_larger_than_their_samples(spark):
     assert {row[:2]: row[2] for row in found} == pytest.approx(expected, abs=0.05)
 
 
+def test_the_least_audience_is_exact_despite_repeats(spark):
+    rows = [(user, size, 5) for size in range(47, 53) for user in range(size)] * 2
+    ratings = spark.createDataFrame(rows, "user_id long, anime_id long, rating int")
+    found = rows_of(overlap_estimates.estimated_overlaps(ratings, 0.15, 50, 1024, seed=42))
+    assert found == [(50, 51, 50 / 51), (50, 52, 50 / 52), (51, 52, 51 / 52)]
+
+
 def test_exact_overlaps_do_not_depend_on_the_tiling(spark, small_data, either_join, monkeypatch):
     monkeypatch.setattr(tiles, "BLOCK_TITLES", 14)
     monkeypatch.setattr(tiles, "MEMBERS_PER_TASK", 500)
