@@ -14,6 +14,12 @@ def fits_broadcast(num_rows: int, values_per_row: int) -> bool:
     return num_rows * values_per_row <= MAX_BROADCAST_VALUES
 
 
+def text_fits_broadcast(rows: DataFrame) -> bool:
+    """Whether an already computed table that holds text may be sent to every executor."""
+    size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return fits_broadcast(size // 8, 1)
+
+
 def splittable(rows: DataFrame) -> DataFrame:
     """The same rows, in a form that lets Spark split the hot keys of whatever is joined to them.
 

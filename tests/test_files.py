@@ -174,7 +174,7 @@ def test_reports_are_written_whole_and_in_order(spark, odd_data, tmp_path, many_
     ]
 
 
-def test_failed_lookups_are_delivered_apart_and_in_order(spark, odd_data, tmp_path):
+def test_failed_lookups_are_delivered_apart_and_in_order(spark, odd_data, tmp_path, either_join):
     picks = enrichment.enrich_recommendations(spark, odd_data, tmp_path)
     path = Outputs(spark, tmp_path).folder("enriched_picks").latest.path
     good, failed = (
