@@ -7,7 +7,7 @@ from tastemill.operators.leaderboards import BoardRules, leaderboards
 from tastemill.operators.title_stats import add_totals, mean_rating, title_stats
 from tastemill.sources.csv_files import is_listing
 from tastemill.sources.inputs import Inputs, Locations
-from tastemill.sources.outputs import Outputs
+from tastemill.sources.outputs import Outputs, StoredTable
 from tastemill.streaming.runner import Batch, Pace, run_stream
 
 
@@ -65,12 +65,12 @@ def stream_daily_activity(
     counts, days = outputs.table("activity_counts"), outputs.table("daily_activity")
 
     def revise(batch: Batch) -> None:
-        batch.upsert(counts, batch.rows, activity.DAY_AND_TITLE)
+        _count_events(batch, counts)
         batch.upsert(days, activity.by_type(counts.read(), batch.rows, catalog), ["rated_on"])
 
     feed = inputs.stream("rating_feed", pace.files_per_batch)
-    counted = activity.daily_title_counts(feed, late_after_seconds)
-    run_stream(counted, revise, outputs.checkpoint("daily_activity"), pace, "update")
+    events = activity.dated_events(feed, late_after_seconds)
+    run_stream(events, revise, outputs.checkpoint("daily_activity"), pace, "update")
     return days.read()
 
 
@@ -93,12 +93,12 @@ def stream_trending_titles(
     counts, trending = outputs.table("trending_counts"), outputs.table("trending_titles")
 
     def revise(batch: Batch) -> None:
-        batch.upsert(counts, batch.rows, activity.DAY_AND_TITLE)
+        _count_events(batch, counts)
         lists = activity.most_rated(counts.read(), batch.rows, catalog, window_days, k)
         batch.upsert(trending, lists, ["window_start"])
 
-    counted = activity.daily_title_counts(inputs.stream("rating_feed", pace.files_per_batch))
-    run_stream(counted, revise, outputs.checkpoint("trending_titles"), pace, "update")
+    events = activity.dated_events(inputs.stream("rating_feed", pace.files_per_batch))
+    run_stream(events, revise, outputs.checkpoint("trending_titles"), pace, "update")
     return trending.read()
 
 
@@ -116,3 +116,8 @@ def stream_title_details(
     summaries = metadata.title_summaries(responses)
     run_stream(summaries, revise, outputs.checkpoint("title_details"), pace, "update")
     return table.read()
+
+
+def _count_events(batch: Batch, counts: StoredTable) -> None:
+    revised = activity.daily_title_counts(batch.rows, counts.read() if counts.exists else None)
+    batch.upsert(counts, revised, activity.DAY_AND_TITLE)

@@ -8,7 +8,9 @@ import pytest
 
 from tastemill.jobs import JOBS
 from tastemill.model import AlsSettings
+from tastemill.operators.activity import each_event_once
 from tastemill.sources import user_index
+from tastemill.sources.inputs import Inputs
 from tastemill.sources.model_store import ModelStore
 from tastemill.sources.outputs import Outputs
 from tastemill.streaming import recommendations
@@ -23,6 +25,7 @@ from tests.support import (
     assert_same_rows,
     at,
     in_order,
+    plan_of,
     rows_of,
     statement_of,
     stop_before_commit,
@@ -62,6 +65,18 @@ def test_stream_ends_right_after_disorder_and_a_stop(
     assert_matches_sql(JOBS[name](spark, data, output, pace=ONE_FILE), statement_of(name), odd_data)
 
 
+def test_an_event_counts_once_however_often_and_late_it_is_resent(spark, tmp_path):
+    first, second = ((number, 1, 1, 4 * number, at(hours=1), at(hours=1)) for number in (1, 2))
+    data = write_tables(tmp_path, anime_catalog=odd_tables.CATALOG, rating_feed=[first] * 3000)
+    add_file(data, "rating_feed", [first, second, second])
+    add_file(data, "rating_feed", [first, second])
+    (day,) = JOBS["stream_daily_activity"](spark, data, pace=ONE_FILE).collect()
+    assert (day.num_events, day.avg_rating) == (2, 6.0)
+
+    plan = plan_of(each_event_once(Inputs(spark, data).read("rating_feed")))
+    assert "partial_min" in plan and "Arrow" not in plan
+
+
 def test_ledger_agrees_with_what_was_stored_despite_a_stop(spark, odd_data, tmp_path):
     with stop_before_commit("ingest_quarantine"):
         stream_rating_file_ingest(spark, odd_data, tmp_path)
