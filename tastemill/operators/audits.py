@@ -52,12 +52,10 @@ def integrity_counts(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def training_row_counts(ratings: DataFrame, trained_titles: DataFrame) -> DataFrame:
+def training_row_counts(trained_titles: DataFrame, num_dropped: int) -> DataFrame:
     """One row: how many rows training used, and how many it dropped for a null."""
-    used = trained_titles.select(F.zeroifnull(F.sum("num_ratings"))).scalar()
-    return ratings.agg(F.count("*").alias("num_rows")).select(
-        used.alias("num_used"), (F.col("num_rows") - used).alias("num_dropped")
-    )
+    used = trained_titles.agg(F.zeroifnull(F.sum("num_ratings")).alias("num_used"))
+    return used.withColumn("num_dropped", F.lit(num_dropped).cast("bigint"))
 
 
 def _merged_with_origin(community: DataFrame, personal: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def adjusted_ratings(ratings: DataFrame, passes: int, damping: float) -> DataFra
     """
     if passes < 1:
         raise ValueError("at least one pass is needed")
-    cells, _ = measured_cells(ratings)
+    cells = measured_cells(ratings).cells
     with cached(cells.repartition("user_id").sortWithinPartitions("user_id")) as cells:
         mean = cells.agg(F.sum("total") / F.sum("times")).first()[0] or 0.0
         count = F.sum("times")

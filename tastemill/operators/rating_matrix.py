@@ -9,7 +9,7 @@ side at a time, which costs two shuffles per iteration but holds for any number
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ from tastemill.operators.least_squares import (
     fitted_runs,
     solved,
 )
-from tastemill.operators.ratings import PAIR, complete_rows, distinct_users, for_users, has_ids
+from tastemill.operators.ratings import PAIR, distinct_users, for_users, has_ids, is_complete
 from tastemill.session import materialize
 
 # Gives the vectors of a batch of users.
@@ -52,6 +52,8 @@ _START_LEVEL = 2.5
 class RatingMatrix(Protocol):
     """The passes over the ratings that alternating least squares is made of."""
 
+    num_dropped: int
+
     def first_equations(self, settings: AlsSettings, users: DataFrame | None = None) -> DataFrame:
         """Partial title equations from the given user vectors, and seeded ones for other users."""
 
@@ -70,33 +72,49 @@ def rating_matrix(ratings: DataFrame, rank: int, with_seen: bool = False) -> Rat
     If asked ``with_seen`` and the ratings are grouped by user anyway, fitted users also get the
     column ``seen``: every title that they have a row for, rated or not.
     """
-    cells, num_titles = measured_cells(ratings, with_unrated=with_seen)
+    cells, num_titles, num_dropped = measured_cells(ratings, with_unrated=with_seen)
     if fits_broadcast(num_titles, rank + 1):
-        return _UserHistories(cells, with_seen)
-    return _LooseCells(cells.dropna())
+        return _UserHistories(cells, num_dropped, with_seen)
+    return _LooseCells(cells.dropna(), num_dropped)
+
+
+class MeasuredCells(NamedTuple):
+    """Cells, the number of their titles, and the number of rows that a null keeps from the fit."""
 
+    cells: DataFrame
+    num_titles: int
+    num_dropped: int
 
-def measured_cells(ratings: DataFrame, with_unrated: bool = False) -> tuple[DataFrame, int]:
-    """The complete rows as cells that are safe to gather by user, and the number of titles.
+
+def measured_cells(ratings: DataFrame, with_unrated: bool = False) -> MeasuredCells:
+    """The complete rows as cells that are safe to gather by user.
 
     One scan counts the rows per title and per hash bucket of users. A bucket that stands out
     means that some user has very many rows; then repeats are collapsed, which leaves every user
     at most one cell per title. Otherwise each row is a cell, and that shuffle is saved.
     Rows without a rating, if they are wanted, give cells without a ``total``.
     """
-    rows = ratings.where(has_ids()) if with_unrated else complete_rows(ratings)
-    bucket_rows = F.when(F.isnotnull("bucket"), F.col("count"))
-    num_titles, excess = (
-        rows.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(_USER_BUCKETS)))
-        .groupingSets([["anime_id"], ["bucket"]], "anime_id", "bucket")
-        .count()
-        .agg(F.count("anime_id"), F.max(bucket_rows) - F.sum(bucket_rows) / _USER_BUCKETS)
+    is_wanted = has_ids() if with_unrated else is_complete()
+    keyed = ratings.select(
+        F.when(is_wanted, F.col("anime_id")).alias("anime_id"),
+        F.pmod(F.xxhash64("user_id"), F.lit(_USER_BUCKETS)).alias("bucket"),
+        is_wanted.alias("wanted"),
+        (~is_complete()).alias("dropped"),
+    )
+    wanted, dropped = (F.when(F.isnotnull("bucket"), F.col(name)) for name in ("wanted", "dropped"))
+    num_titles, excess, num_dropped = (
+        keyed.groupingSets([["anime_id"], ["bucket"]], "anime_id", "bucket")
+        .agg(F.count_if("wanted").alias("wanted"), F.count_if("dropped").alias("dropped"))
+        .agg(F.count("anime_id"), F.max(wanted) - F.sum(wanted) / _USER_BUCKETS, F.sum(dropped))
         .first()
     )
+    rows = ratings.where(is_wanted)
     if num_titles and excess > MAX_ROWS_PER_USER:
         sums = [F.count("rating").alias("times"), F.sum("rating").alias("total")]
-        return rows.groupBy(*PAIR).agg(*sums), num_titles
-    return rows.selectExpr(*PAIR, "1 AS times", "rating AS total"), num_titles
+        cells = rows.groupBy(*PAIR).agg(*sums)
+    else:
+        cells = rows.selectExpr(*PAIR, "1 AS times", "rating AS total")
+    return MeasuredCells(cells, num_titles, num_dropped or 0)
 
 
 def _with_start(rows: DataFrame, users: DataFrame | None, settings: AlsSettings) -> DataFrame:
@@ -115,7 +133,8 @@ def _with_start(rows: DataFrame, users: DataFrame | None, settings: AlsSettings)
 class _UserHistories:
     """One row per user, holding their cells as parallel arrays of a length that was checked."""
 
-    def __init__(self, cells: DataFrame, with_seen: bool):
+    def __init__(self, cells: DataFrame, num_dropped: int, with_seen: bool):
+        self.num_dropped = num_dropped
         is_rated = F.col("total").isNotNull()
         history = F.collect_list(F.when(is_rated, F.struct("anime_id", "times", "total")))
         unrated = F.collect_list(F.when(~is_rated, F.col("anime_id")))
@@ -191,7 +210,8 @@ def _owners(histories: pa.RecordBatch) -> np.ndarray:
 class _LooseCells:
     """One row per cell. Nothing is broadcast or gathered, whatever the numbers of either side."""
 
-    def __init__(self, cells: DataFrame):
+    def __init__(self, cells: DataFrame, num_dropped: int):
+        self.num_dropped = num_dropped
         self._cells = materialize(cells)
 
     def first_equations(self, settings: AlsSettings, users: DataFrame | None = None) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tastemill.model import AlsSettings, both_sides
 from tastemill.operators.audits import training_row_counts
 from tastemill.operators.biases import adjusted_ratings
-from tastemill.operators.factorization import fold_in, iterate, train
+from tastemill.operators.factorization import fit_matrix, fold_in, iterate, train
 from tastemill.operators.forecast import forecast_means
 from tastemill.operators.holdout import HOLD_OUT_ONE_IN
+from tastemill.operators.rating_matrix import rating_matrix
 from tastemill.operators.ratings import apply_events, for_users, latest_events, merge_ratings
 from tastemill.operators.segments import segment_users
 from tastemill.operators.title_stats import title_stats
@@ -37,9 +38,9 @@ def als_train(
     ``training_rows`` tells how many rows were dropped for a null.
     """
     inputs, outputs = Inputs(spark, data), Outputs(spark, output)
-    merged = merged_ratings(inputs)
-    model = ModelStore(outputs.folder("model")).save(train(merged, als))
-    outputs.table("training_rows").replace(training_row_counts(merged, model.titles))
+    matrix = rating_matrix(merged_ratings(inputs), als.rank)
+    model = ModelStore(outputs.folder("model")).save(fit_matrix(matrix, als))
+    outputs.table("training_rows").replace(training_row_counts(model.titles, matrix.num_dropped))
     return model.factors()
 
 

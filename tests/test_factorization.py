@@ -95,9 +95,9 @@ def test_copies_of_one_user_are_collapsed_before_they_meet(spark, monkeypatch):
     rows = complete(RATINGS) + [(7777, 1 + copy % 5, 1 + copy % 7) for copy in range(3000)]
     ratings = spark.createDataFrame(arrow_table("ratings", rows))
 
-    cells, num_titles = rating_matrix.measured_cells(ratings)
+    cells, num_titles, _ = rating_matrix.measured_cells(ratings)
     assert (cells.where("user_id = 7777").count(), num_titles) == (5, len({row[1] for row in rows}))
-    ordinary_cells, _ = rating_matrix.measured_cells(ratings.where("user_id != 7777"))
+    ordinary_cells = rating_matrix.measured_cells(ratings.where("user_id != 7777")).cells
     assert "Exchange" not in plan_of(ordinary_cells)
 
     users, titles = vectors_by_side(train(ratings, AlsSettings(iterations=1)).factors())
