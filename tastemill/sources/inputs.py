@@ -103,6 +103,15 @@ class Inputs:
         """The rows of a plain CSV table that lie in the files of a stream's batch."""
         return _conform(_by_position(csv_files.with_contents(listing), name), name)
 
+    def is_published(self, name: str) -> bool:
+        """Whether a table is another job's output, which is followed by its parts, not streamed."""
+        return self._format(name) == "published"
+
+    def published_parts(self, name: str) -> dict[str, DataFrame]:
+        """The :meth:`StoredTable.parts` of another job's output, as of its last commit."""
+        parts = StoredTable(self._spark, self._location(name)).parts()
+        return {path: _conform(rows, name) for path, rows in parts.items()}
+
     def saved_model(self) -> FactorModel | None:
         """The model to use in place of training one, if the caller named one."""
         if MODEL not in self._locations:

@@ -182,6 +182,16 @@ class StoredTable:
             rows = Buckets(**buckets).read(rows.sparkSession, path, rows.schema)
         return overlay(rows, self._change_sets(upserts), self.notes.get("key"))
 
+    def parts(self) -> dict[str, DataFrame]:
+        """The rows as disjoint parts, each under a path that always stands for the same rows.
+
+        An append adds a part, or merges the latest ones into it. Other writes leave one new part.
+        """
+        latest, (base, upserts) = self._folder.latest, self._layers()
+        if upserts:
+            return {latest.path: self.read()}
+        return {f"{latest.root}/{name}": latest.read("rows", [name]) for name in base}
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         if self._bucket_by:

@@ -1,6 +1,10 @@
 """Streaming jobs behind live leaderboards, activity figures and title pages."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastemill.operators import activity, metadata
 from tastemill.operators.leaderboards import BoardRules, leaderboards
@@ -8,7 +12,7 @@ from tastemill.operators.title_stats import add_totals, mean_rating, title_stats
 from tastemill.sources.csv_files import is_listing
 from tastemill.sources.inputs import Inputs, Locations
 from tastemill.sources.outputs import Outputs, StoredTable
-from tastemill.streaming.runner import Batch, Pace, run_stream
+from tastemill.streaming.runner import Batch, Pace, run_stream, ticks
 
 
 def stream_leaderboards(
@@ -23,6 +27,9 @@ def stream_leaderboards(
 
     The stream's state is a count and a sum per title, so no rating is read twice. For a folder of
     CSV deliveries, whose records are split batch by batch, it is the table ``leaderboard_totals``.
+
+    ``ratings`` may also be a table that another job keeps, such as ``ingested_ratings``. Totals are
+    then stored for each of its parts, so only what that job has appended or merged since is read.
     """
     inputs, outputs = Inputs(spark, data), Outputs(spark, output)
     catalog, published = inputs.read("anime_catalog"), outputs.table("leaderboards")
@@ -39,8 +46,15 @@ def stream_leaderboards(
         batch.replace(totals, add_totals(totals.read(), new) if totals.exists else new)
         batch.replace(published, boards(totals.read().select("*", mean_rating())))
 
-    arrivals = inputs.stream("ratings", pace.files_per_batch)
-    if is_listing(arrivals):
+    def follow_table(_: Batch) -> None:
+        parts = inputs.published_parts("ratings")
+        if published.notes.get("parts") != list(parts):
+            stats = add_totals(_store_part_totals(totals, parts).drop("part"))
+            published.replace(boards(stats.select("*", mean_rating())), parts=list(parts))
+
+    if inputs.is_published("ratings"):
+        run_stream(ticks(spark), follow_table, checkpoint, pace)
+    elif is_listing(arrivals := inputs.stream("ratings", pace.files_per_batch)):
         run_stream(arrivals, add_files, checkpoint, pace)
     else:
         run_stream(title_stats(arrivals), publish, checkpoint, pace, "complete")
@@ -118,6 +132,19 @@ def stream_title_details(
     return table.read()
 
 
+def _store_part_totals(totals: StoredTable, parts: Mapping[str, DataFrame]) -> DataFrame:
+    """Make ``totals`` hold those of each ``part``, reading only the parts that it lacks."""
+    counted = [path for path in totals.notes.get("parts", []) if path in parts]
+    pieces = [
+        title_stats(rows).drop("avg_rating").withColumn("part", F.lit(path))
+        for path, rows in parts.items()
+        if path not in counted
+    ]
+    if counted:
+        pieces.append(totals.read().where(F.col("part").isin(counted)))
+    return totals.replace(reduce(DataFrame.unionByName, pieces), parts=list(parts))
+
+
 def _count_events(batch: Batch, counts: StoredTable) -> None:
     revised = activity.daily_title_counts(batch.rows, counts.read() if counts.exists else None)
     batch.upsert(counts, revised, activity.DAY_AND_TITLE)

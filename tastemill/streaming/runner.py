@@ -73,6 +73,11 @@ class Batch:
         return reached is None or reached < self.id
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with a batch at every trigger, for following what no file stream can watch."""
+    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+
+
 def run_stream(
     stream: DataFrame,
     apply: Callable[[Batch], None],

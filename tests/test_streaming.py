@@ -9,11 +9,12 @@ import pytest
 from tastemill.jobs import JOBS
 from tastemill.model import AlsSettings
 from tastemill.operators.activity import each_event_once
+from tastemill.operators.leaderboards import BoardRules
 from tastemill.sources import user_index
-from tastemill.sources.inputs import Inputs
+from tastemill.sources.inputs import Inputs, locations_in
 from tastemill.sources.model_store import ModelStore
 from tastemill.sources.outputs import Outputs
-from tastemill.streaming import recommendations
+from tastemill.streaming import dashboards, recommendations
 from tastemill.streaming.ratings import stream_current_ratings, stream_rating_file_ingest
 from tastemill.streaming.rollover import RolloverRules, stream_model_rollover
 from tastemill.streaming.runner import Batch, Pace
@@ -89,6 +90,41 @@ def test_ledger_agrees_with_what_was_stored_despite_a_stop(spark, odd_data, tmp_
     assert rows_of(ledger.drop("file_id").groupBy().sum()) == [(len(loaded), rejected, sum(loaded))]
 
 
+def test_leaderboards_follow_the_ingested_ratings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tastemill.sources.outputs.APPENDS_PER_MERGE", 3)
+    data = write_tables(tmp_path / "data", anime_catalog=odd_tables.CATALOG)
+    ingest, counted, count = Outputs(spark, tmp_path / "ingest"), [], dashboards.title_stats
+    chained = {**locations_in(data), "ratings": f"{ingest.root}/ingested_ratings"}
+
+    def recorded(rows):
+        counted.append(rows.count())
+        return count(rows)
+
+    def deliver(number, *marks):
+        content = "user_id,anime_id,rating\n" + "".join(f"1,1,{mark}\n" for mark in marks)
+        add_file(data, "rating_files", [(number, at(days=number), content)])
+        stream_rating_file_ingest(spark, data, ingest.root)
+
+    def best():
+        rules = BoardRules(min_ratings=1)
+        boards = dashboards.stream_leaderboards(spark, chained, tmp_path / "boards", rules=rules)
+        return rows_of(boards.where("section = 'best_titles'").select("mean_rating", "support"))
+
+    monkeypatch.setattr(dashboards, "title_stats", recorded)
+    deliver(1, 2, 4)
+    assert best() == best() == [(3.0, 2)]
+    deliver(2, 9)
+    with stop_before_commit("leaderboards"):
+        best()
+    assert best() == [(5.0, 3)] and counted == [2, 1]
+    # The third append merges the first two into itself.
+    deliver(3, 1)
+    assert best() == [(4.0, 4)]
+    stored = ingest.table("ingested_ratings")
+    stored.upsert(stored.read().where("rating = 9"), ["user_id", "anime_id"])
+    assert best() == [(9.0, 1)]
+
+
 def test_a_lost_checkpoint_is_an_error_and_not_a_silent_gap(spark, tmp_path):
     table, rows = Outputs(spark, tmp_path).table("numbers"), spark.range(3, numPartitions=1)
     for batch_id in (0, 1, 1):
