@@ -1,7 +1,7 @@
 """Quality rules: counts that catch stubs and loops, then a calibrated n-gram classifier."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -22,12 +22,18 @@ from tastemill.llm.columns import spare_name, whole_text, with_fields
 from tastemill.llm.fitting import bounded_sample, collect_texts, minimize
 
 Counts = TypeVar("Counts", Column, np.ndarray)
+# Distinct keys in ascending order, and how often each occurs.
+Tally = tuple[np.ndarray, np.ndarray]
 
 BUCKET_BITS = 18
 WORD_NGRAMS = (1, 2)
 CHARACTER_NGRAMS = (2, 3, 4)
 CALIBRATION_FOLDS = 3
 
+# A very long text's n-grams and word windows are worked through in portions of about these sizes.
+NGRAMS_AT_ONCE = 1_600_000
+WINDOWS_AT_ONCE = 400_000
+
 _SYMBOL_BYTES = byte_class(rb"[#*$%&|<>]")
 _WORD_CHARACTER_STARTS = byte_class(rb"[^\x20\x09-\x0D\x80-\xBF]")
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -160,38 +166,64 @@ def _repeated_lines(words: Tokens) -> np.ndarray:
 def _repeated_words(words: Ragged, size: int) -> np.ndarray:
     owners = words.owners(np.int32)
     starts = np.flatnonzero(np.arange(len(owners)) + size <= words.bounds[1:][owners])
-    windows = np.column_stack([owners[starts], *(words.values[starts + n] for n in range(size))])
-    width = windows.itemsize * (size + 1)
-    packed = Ragged(windows.ravel().view(np.uint8), np.arange(len(starts) + 1) * width)
-    kinds = packed.to_binary().dictionary_encode().indices.to_numpy()
-    recurring = starts[np.bincount(kinds)[kinds] > 1]
+    # Equal windows begin and end with equal words, so they have the same turn.
+    num_turns = len(starts) // WINDOWS_AT_ONCE + 1
+    turns = (words.values[starts] + words.values[starts + size - 1]) % num_turns
     covered = np.zeros(len(owners), bool)
-    for offset in range(size):
-        covered[recurring + offset] = True
+    for turn in range(num_turns):
+        some = starts[turns == turn]
+        windows = np.column_stack([owners[some], *(words.values[some + n] for n in range(size))])
+        recurring = some[_has_equal_row(windows)]
+        for offset in range(size):
+            covered[recurring + offset] = True
     return words.sums(covered)
 
 
+def _has_equal_row(matrix: np.ndarray) -> np.ndarray:
+    bounds = np.arange(len(matrix) + 1) * matrix.itemsize * matrix.shape[1]
+    packed = Ragged(matrix.ravel().view(np.uint8), bounds)
+    kinds = packed.to_binary().dictionary_encode().indices.to_numpy()
+    return np.bincount(kinds)[kinds] > 1
+
+
 def _features(flat: Ragged, words: Ragged, vocabulary: pa.Array) -> tuple[Ragged, np.ndarray]:
     """Each text's hash buckets, and the root of each one's share of the text's n-grams."""
     word_hashes = Ragged.of_texts(vocabulary).hashes().astype(np.uint32)
-    keys = _ngram_keys(Ragged(word_hashes[words.values], words.bounds), WORD_NGRAMS)
-    keys += _ngram_keys(flat.code_points(), CHARACTER_NGRAMS)
-    found, counts = np.unique(np.concatenate(keys), return_counts=True)
+    hashed_words, characters = Ragged(word_hashes[words.values], words.bounds), flat.code_points()
+
+    def tally(start: int) -> Tally:
+        keys = _ngram_keys(hashed_words, WORD_NGRAMS, start)
+        keys += _ngram_keys(characters, CHARACTER_NGRAMS, start)
+        return np.unique(np.concatenate(keys), return_counts=True)
+
+    found, counts = reduce(_added, map(tally, range(0, len(characters.values), NGRAMS_AT_ONCE)))
     bounds = np.searchsorted(found, np.arange(len(flat) + 1, dtype=np.uint32) << BUCKET_BITS)
     buckets = Ragged((found & (1 << BUCKET_BITS) - 1).astype(np.int32), bounds)
     totals = np.repeat(buckets.sums(counts), buckets.lengths)
     return buckets, np.sqrt(counts / totals, dtype=np.float32)
 
 
-def _ngram_keys(symbols: Ragged, sizes: tuple[int, ...]) -> list[np.ndarray]:
-    """For each size, the n-grams of all rows as ``row << BUCKET_BITS | bucket``."""
-    rows = symbols.owners(np.uint32) << BUCKET_BITS
+def _added(one: Tally, other: Tally) -> Tally:
+    keys = np.union1d(one[0], other[0])
+    sums = np.zeros(len(keys), np.int64)
+    for found, counts in (one, other):
+        sums[np.searchsorted(keys, found)] += counts
+    return keys, sums
+
+
+def _ngram_keys(symbols: Ragged, sizes: tuple[int, ...], start: int) -> list[np.ndarray]:
+    """For each size, the portion of n-grams from ``start`` as ``row << BUCKET_BITS | bucket``."""
+    values = symbols.values[start : start + NGRAMS_AT_ONCE + max(sizes) - 1]
+    portion = Ragged(values, (symbols.bounds - start).clip(0, len(values)))
+    rows = portion.owners(np.uint32) << BUCKET_BITS
     hashes, keys = np.ones(len(rows) + 1, np.uint32), []
     for size in range(1, max(sizes) + 1):
-        hashes = ((hashes ^ hashes >> 15)[:-1] + symbols.values[size - 1 :]) * _MULTIPLIER
+        hashes = ((hashes ^ hashes >> 15)[:-1] + values[size - 1 :]) * _MULTIPLIER
         if size in sizes:
             first_rows = rows[: len(hashes)]
-            keys.append((first_rows | hashes >> 32 - BUCKET_BITS)[first_rows == rows[size - 1 :]])
+            wanted = first_rows == rows[size - 1 :]
+            wanted[NGRAMS_AT_ONCE:] = False
+            keys.append((first_rows | hashes >> 32 - BUCKET_BITS)[wanted])
     return keys
 
 

@@ -70,6 +70,17 @@ def test_counts_and_scores_do_not_depend_on_the_batch(model, texts):
     assert all(counted(text).items() <= row.items() for text, row in zip(texts, rows))
 
 
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.text("ab é \n", max_size=80), min_size=1, max_size=3), st.integers(1, 12))
+def test_working_in_portions_changes_no_count_or_score(model, texts, portion):
+    batch = pa.array([f"{text} {prose(text, 6)} {text}" for text in texts] + texts)
+    at_once = quality._measure(model, 5, batch)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quality, "NGRAMS_AT_ONCE", portion)
+        patch.setattr(quality, "WINDOWS_AT_ONCE", portion)
+        assert quality._measure(model, 5, batch) == at_once
+
+
 def test_held_out_junk_goes_and_prose_stays(spark, model):
     seeds = list(range(1000, 1300))
     kept = quality.keep_good(documents(spark, mixed_texts(seeds), seeds), model)
