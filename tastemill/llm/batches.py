@@ -55,6 +55,22 @@ def portions(costs: np.ndarray, budget: int, most_rows: int = SLICE_ROWS) -> Ite
         start = end
 
 
+def overlapping_parts(texts: pa.Array, window_words: int) -> Iterator[pa.Array]:
+    """A batch as it is or, if it is one overlong text, that text in parts.
+
+    Each window of ``window_words`` words lies in exactly one part, and each part has such a window.
+    """
+    if len(texts) != 1 or texts.nbytes <= SLICE_LENGTH:
+        yield texts
+        return
+    overlap = re.compile(rb"(?<=\S)(?:\s+\S+){%d}(?=\s+\S)" % (window_words - 1))
+    text, start = texts[0].as_buffer().to_pybytes(), 0
+    while shared := overlap.search(text, start + SLICE_LENGTH):
+        yield pa.array([text[start : shared.end()]], pa.string())
+        start = shared.start()
+    yield pa.array([text[start:]], pa.string())
+
+
 def hash_stretches(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The XXH64 of the bytes of each ``values[start:end]``, as signed numbers."""
     data, width = values.tobytes(), values.itemsize

@@ -7,7 +7,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.llm.batches import WORD_BYTES, Ragged, Tokens, batched, bounds_of, hash_stretches
+from tastemill.llm.batches import (
+    WORD_BYTES,
+    Ragged,
+    Tokens,
+    batched,
+    bounds_of,
+    hash_stretches,
+    overlapping_parts,
+)
 from tastemill.llm.columns import Lookup, tune, whole_text
 from tastemill.llm.components import connected_components
 from tastemill.llm.hamming import near_links
@@ -27,7 +35,7 @@ def simhash(text: str = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
     Words are runs of anything but ASCII white space, with A-Z in lower case. Every window of
     ``shingle_words`` words, or all the words of a shorter text, is joined by spaces and hashed with
     XXH64. A bit is set if it is set in more than half of the hashes, so ties give 0, and so do
-    null, empty and blank texts.
+    null, empty and blank texts. A very long text is counted part by part, to the same result.
     """
     return batched(partial(_fingerprints, shingle_words), "long")(whole_text(text))
 
@@ -121,6 +129,12 @@ def _grouped(
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
+    leads = sum(_bit_leads(shingle_words, part) for part in overlapping_parts(texts, shingle_words))
+    return pa.array(np.packbits(leads > 0, axis=1, bitorder="little").view("<i8").ravel())
+
+
+def _bit_leads(shingle_words: int, texts: pa.Array) -> np.ndarray:
+    """For each text and bit, how many more of its shingles' hashes have the bit than lack it."""
     shingles = _shingle_hashes(Tokens.runs(texts), shingle_words)
     cells = shingles.owners() * 256
     votes = [
@@ -129,8 +143,7 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
         .dot(_BITS)
         for shift in range(0, 64, 8)
     ]
-    majority = 2 * np.hstack(votes) > shingles.lengths[:, None]
-    return pa.array(np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel())
+    return 2 * np.hstack(votes) - shingles.lengths[:, None]
 
 
 def _shingle_hashes(words: Tokens, size: int) -> Ragged:

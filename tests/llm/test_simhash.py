@@ -7,7 +7,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tastemill.llm import hamming, jobs, simhash
+from tastemill.llm import batches, hamming, jobs, simhash
 from tastemill.llm.components import connected_components
 from tastemill.session import small_table
 from tests.llm.corpus import documents, kept_clashing_columns, odd_documents, prose, words_of
@@ -49,6 +49,22 @@ def test_fingerprints(texts):
     assert [each % 2**64 for each in found] == list(map(fingerprint, texts))
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.text("aAbÉé \t\n\x1f\xa0", max_size=120), st.integers(1, 20))
+def test_a_text_in_parts_has_the_fingerprint_of_the_whole(text, part_length):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(batches, "SLICE_LENGTH", part_length)
+        for whole in (text, f"{text} {prose(text, 9)}{text}"):
+            found = simhash._fingerprints(4, pa.array([whole]))[0].as_py()
+            assert found % 2**64 == fingerprint(whole)
+
+
+def test_parts_share_one_word_less_than_a_window(monkeypatch):
+    monkeypatch.setattr(batches, "SLICE_LENGTH", 3)
+    parts = batches.overlapping_parts(pa.array(["a b c d e f g "]), 3)
+    assert [part[0].as_py() for part in parts] == ["a b c d", " c d e f", " e f g "]
+
+
 @pytest.mark.parametrize(("num_segments", "max_distance"), [(2, 4), (3, 4), (None, 4), (4, 3)])
 def test_links_connect_what_all_pairs_connect(spark, monkeypatch, num_segments, max_distance):
     monkeypatch.setattr(hamming, "CELL_SIZE", 40)
