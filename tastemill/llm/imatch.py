@@ -6,6 +6,9 @@ Lexicon Randomization" (2004). A signature hashes the document's sorted distinct
 subset of the lexicon. The first subset is the whole lexicon and the others are random and ever
 smaller, so the more two texts differ, the fewer signatures they share.
 
+The lexicon can miss nearly all of a text: a short or unusual one, or one with so many near copies
+that its terms are common. So every text is signed a second time, over subsets of all terms.
+
 Terms are runs of ASCII letters, digits and non-ASCII characters, in lower case.
 """
 
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.barriers import once
 from tastemill.llm.batches import SLICE_LENGTH, Ragged, Tokens, batched, byte_class, portions
-from tastemill.llm.columns import tune, unpacked, whole_text, with_fields
+from tastemill.llm.columns import Lookup, tune, unpacked, whole_text, with_fields
 from tastemill.operators.joins import fits_broadcast, splittable
 from tastemill.session import materialize
 
@@ -33,7 +36,7 @@ _HEX_DIGITS = 16
 class Subsets:
     """Subset ``k`` holds each term with probability ``shrink ** k``.
 
-    A text with fewer than ``min_terms`` terms of the lexicon is signed by all its terms instead,
+    A text with fewer than ``min_terms`` terms of the lexicon is signed by all its terms only,
     or else all short and unusual texts would look alike.
     """
 
@@ -46,16 +49,23 @@ class Subsets:
 class Lexicon:
     """The hashed terms of a corpus whose inverse document frequency lies in a band.
 
-    The band is of ``log(N / frequency) / log(N)``, ends included, where all ``N`` rows count:
-    repeated, null and empty ones too. A corpus of fewer than two rows has an empty lexicon.
+    The band is of ``log(N / frequency) / log(N)``, ends included, over the ``N`` distinct texts,
+    so copies of a text do not make its terms common. A null text is the empty one. A corpus of
+    fewer than two distinct texts has an empty lexicon. Texts are shuffled only if the digests of
+    the repeated ones are too many to broadcast.
     """
 
     def __init__(self, docs: DataFrame, band: tuple[float, float] = (0.2, 0.8), text: str = "text"):
         tune(docs.sparkSession)
-        total = docs.count()
-        texts = docs.select(whole_text(text).alias("text"))
-        partial_counts = texts.mapInArrow(_term_counts, "term long, docs long")
-        counts = partial_counts.groupBy("term").agg(F.sum("docs").alias("docs"))
+        texts, key = docs.select(whole_text(text).alias("text")), F.unhex(F.md5("text"))
+        distinct = materialize(texts.groupBy(key.alias("key")).agg(F.count("*").alias("copies")))
+        total = distinct.count()
+        marked = Lookup(distinct.where(F.col("copies") > 1), 4).attach(texts, key, "repeated")
+        # The copies of a text weigh one together, so they need not meet to be counted once.
+        weight = 1 / F.coalesce("repeated.copies", F.lit(1))
+        weighted = marked.select("text", weight.alias("weight"))
+        partial_counts = weighted.mapInArrow(_term_counts, "term long, docs double")
+        counts = partial_counts.groupBy("term").agg(F.rint(F.sum("docs")).alias("docs"))
         fewest, most = (total ** (1 - limit) for limit in reversed(band))
         inside = F.col("docs").between(fewest * (1 - 1e-12), most * (1 + 1e-12)) & F.lit(total > 1)
         self.terms = materialize(counts.where(inside).select("term"))
@@ -73,6 +83,7 @@ def with_fingerprints(
 ) -> DataFrame:
     """Add ``output``: 16 hex digits for each subset, all zero if the text has no term in it.
 
+    The first half signs the text's terms of the lexicon, and the second half all its terms.
     Texts with the same set of terms have equal fingerprints, and a null text is an empty one. Long
     texts are read whole, an empty table stays empty, and a column named like ``output`` is
     replaced. Nothing is shuffled unless the lexicon is too large to broadcast.
@@ -96,22 +107,29 @@ def with_fingerprints(
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """The share of equal signatures among those that either has; 1 for equal fingerprints.
+    """The share of equal signatures among those that either has, in the half where it is higher.
 
-    Sharing any of the first few signatures is the classic sign of a near copy.
+    Equal fingerprints give 1. Sharing any of the first few signatures of a half is the classic sign
+    of a near copy.
     """
     # Bytes can be cut anywhere at once, whereas text is walked from its start for every cut.
     left, right, blank = left.cast("binary"), right.cast("binary"), b"0" * _HEX_DIGITS
+    half = F.shiftright(F.length(left), 1)
+
+    def share(offset: Column) -> Column:
+        places = F.sequence(offset + 1, offset + half, F.lit(_HEX_DIGITS))
+
+        def count(wanted: Callable[[Column, Column], Column]) -> Column:
+            def fits(at: Column) -> Column:
+                return wanted(*(F.substring(side, at, _HEX_DIGITS) for side in (left, right)))
 
-    def count(wanted: Callable[[Column, Column], Column]) -> Column:
-        def fits(at: Column) -> Column:
-            return wanted(*(F.substring(side, at, _HEX_DIGITS) for side in (left, right)))
+            return F.size(F.filter(places, fits))
 
-        return F.size(F.filter(F.sequence(F.lit(1), F.length(left), F.lit(_HEX_DIGITS)), fits))
+        shared = count(lambda ours, theirs: (ours == theirs) & (ours != blank))
+        present = count(lambda ours, theirs: (ours != blank) | (theirs != blank))
+        return F.try_divide(shared, present)
 
-    shared = count(lambda ours, theirs: (ours == theirs) & (ours != blank))
-    present = count(lambda ours, theirs: (ours != blank) | (theirs != blank))
-    return F.when(left == right, 1.0).otherwise(shared / present)
+    return F.when(left == right, 1.0).otherwise(F.greatest(share(F.lit(0)), share(half)))
 
 
 def _distinct_terms(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
@@ -130,12 +148,13 @@ def _term_lists(texts: pa.Array) -> pa.Array:
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each batch each term occurs."""
+    """The weight of the texts of each batch in which each term occurs."""
     for batch in batches:
-        texts = batch["text"]
+        texts, weights = batch["text"], batch["weight"].to_numpy()
         for rows in portions(pc.binary_length(texts).to_numpy(), SLICE_LENGTH):
             terms, hashes = _distinct_terms(texts[rows])
-            yield pa.record_batch({"term": hashes, "docs": np.bincount(terms.values)})
+            docs = np.bincount(terms.values, np.repeat(weights[rows], terms.lengths))
+            yield pa.record_batch({"term": hashes, "docs": pa.array(docs, pa.float64())})
 
 
 def _sign_texts(lexicon: np.ndarray, subsets: Subsets, texts: pa.Array) -> pa.Array:
@@ -154,14 +173,15 @@ def _sign_entries(subsets: Subsets, lists: pa.Array) -> pa.Array:
 def _signatures(
     terms: Ragged, hashes: np.ndarray, listed: np.ndarray, subsets: Subsets
 ) -> pa.Array:
-    sparse = terms.sums(listed) < subsets.min_terms
-    signing = terms.where(listed | np.repeat(sparse, terms.lengths))
+    covered = terms.sums(listed) >= subsets.min_terms
+    halves = terms.where(listed & np.repeat(covered, terms.lengths)), terms
     # Multiplying by a random odd number hashes the terms anew for each subset.
     multipliers = np.random.PCG64(subsets.seed).random_raw(subsets.count) | 1
-    signatures = np.zeros((len(terms), subsets.count), ">i8")
+    signatures = np.zeros((len(terms), len(halves), subsets.count), ">i8")
     for number, multiplier in enumerate(multipliers):
         inside = hashes.view(np.uint64) * multiplier >> 32 < int(subsets.shrink**number * 2**32)
-        chosen = signing.where(inside[signing.values])
-        digests = Ragged(hashes[chosen.values].astype("<i8"), chosen.bounds).hashes()
-        signatures[:, number] = np.where(chosen.lengths > 0, digests, 0)
+        for half, signing in enumerate(halves):
+            chosen = signing.where(inside[signing.values])
+            digests = Ragged(hashes[chosen.values].astype("<i8"), chosen.bounds).hashes()
+            signatures[:, half, number] = np.where(chosen.lengths > 0, digests, 0)
     return pa.array([row.tobytes().hex() for row in signatures], pa.string())

@@ -19,13 +19,17 @@ def terms_of(text):
 
 def fingerprints(texts):
     """The fingerprint of each text, term by term."""
-    frequencies = Counter(term for text in texts for term in terms_of(text))
-    rarity = {term: 1 - math.log(count, len(texts)) for term, count in frequencies.items()}
+    distinct = {text or "" for text in texts}
+    frequencies = Counter(term for text in distinct for term in terms_of(text))
+    rarity = {term: 1 - math.log(count, len(distinct)) for term, count in frequencies.items()}
     multipliers = [int(each) | 1 for each in np.random.PCG64(42).random_raw(32)]
 
     def fingerprint(text):
         listed = {term for term in terms_of(text) if 0.2 <= rarity[term] <= 0.8}
-        signing = listed if len(listed) >= 5 else terms_of(text)
+        yield from signatures(listed if len(listed) >= 5 else ())
+        yield from signatures(terms_of(text))
+
+    def signatures(signing):
         hashes = sorted((xxhash.xxh64_intdigest(t, 42) for t in signing), key=lambda h: h ^ 2**63)
         for number, multiplier in enumerate(multipliers):
             inside = [h for h in hashes if h * multiplier % 2**64 >> 32 < int(0.8**number * 2**32)]
@@ -62,6 +66,31 @@ def test_likeness_falls_as_texts_drift_apart(spark):
     assert mean["slight"] > 0.4 > mean["third"] > 0.05 > mean["all"]
 
 
+def likenesses(spark, lexicon, pairs):
+    rows = spark.createDataFrame(pairs, "text string, edited string").coalesce(2)
+    rows = imatch.with_fingerprints(rows, lexicon)
+    rows = imatch.with_fingerprints(rows, lexicon, text="edited", output="other")
+    found = rows.select(imatch.likeness(F.col("fingerprint"), F.col("other")))
+    return [likeness for (likeness,) in found.collect()]
+
+
+def test_copies_of_a_text_leave_the_lexicon_as_it_is(spark, either_join):
+    texts = [prose(seed, 300) for seed in range(100)]
+    plain, flooded = (imatch.Lexicon(documents(spark, texts + texts[:1] * n)) for n in (0, 49))
+    assert sorted(flooded.terms.collect()) == sorted(plain.terms.collect())
+
+
+@pytest.mark.parametrize("ending", ["", " copy{}"], ids=["exact", "near"])
+def test_near_copies_of_a_text_that_holds_a_third_of_the_rows(spark, ending):
+    hot = prose("hot", 400)
+    texts = [prose(seed, 300) for seed in range(200)] + [hot + ending.format(n) for n in range(100)]
+    lexicon = imatch.Lexicon(documents(spark, texts))
+    longer = [f"{hot} {prose(f'more {n}', 20)}" for n in range(30)]
+    pairs = [(hot, text) for text in longer] + list(zip(longer, longer[1:]))
+    assert min(likenesses(spark, lexicon, pairs)) > 0.2
+    assert np.mean(likenesses(spark, lexicon, [(hot, text) for text in texts[:200]])) < 0.05
+
+
 @pytest.mark.parametrize("texts", [[], [None], ["a lone document"]])
 def test_tiny_corpora_have_no_lexicon(spark, texts):
     docs = documents(spark, texts)
