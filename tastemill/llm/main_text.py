@@ -8,6 +8,7 @@ a class ``comments`` or an ``<article>``, is used too, since hosts with few page
 from collections import Counter
 from collections.abc import Container
 from dataclasses import dataclass
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,20 @@ from tastemill.operators.joins import fits_broadcast, splittable
 from tastemill.session import materialize
 
 _SUBTREES = pa.struct({"content": pa.int64(), "digests": pa.list_(pa.int64())})
+# A digest with these bits flipped stands for the same subtree where it is frequent.
+_FREQUENT_BITS = 0x5555555555555555
 
 
 @dataclass(frozen=True)
 class TemplateSettings:
-    """A subtree recurs if it is on ``min_pages`` of a host, and is site-wide at ``site_share``."""
+    """A subtree recurs if it is on ``min_pages`` of a host, and is site-wide at ``site_share``.
+
+    On ``many_pages`` it is frequent, however small a share of the host that is.
+    """
 
     min_pages: int = 3
     site_share: float = 0.6
+    many_pages: int = 100
 
 
 def site_templates(
@@ -40,7 +47,7 @@ def site_templates(
     url: str = "url",
     html: str = "html",
 ) -> DataFrame:
-    """The recurring subtrees: ``digest``, which includes the host, ``pages`` and ``site_wide``.
+    """The recurring subtrees: ``digest`` (host included), ``pages``, ``site_wide``, ``frequent``.
 
     Pages with the same text apart from declared furniture count once, so copies of an article do
     not make it a template. Pages without a host are not counted.
@@ -60,7 +67,8 @@ def site_templates(
     hosts = Lookup(counts.where(is_host).select(F.col("site").alias("key"), "pages"))
     site_wide = F.col("pages") >= settings.site_share * F.col("host.pages")
     recurring = hosts.attach(counts.where(~is_host), F.col("site"), "host")
-    return recurring.select("digest", "pages", site_wide.alias("site_wide"))
+    frequent = (F.col("pages") >= settings.many_pages).alias("frequent")
+    return recurring.select("digest", "pages", site_wide.alias("site_wide"), frequent)
 
 
 def extract_main_text(
@@ -71,8 +79,9 @@ def extract_main_text(
     The text is the page's declared article or main element, or else all of it, without templates
     and furniture. Entities are decoded, white space in a block becomes one space, and blocks are
     joined by line feeds. Recurring subtrees go wherever they lie outside the element that holds the
-    article. Inside it, where passages may rightly be shared, only site-wide ones go, and if the
-    page declares that element, never bare paragraphs or most of its text.
+    article. Inside it, where passages may rightly be shared, site-wide ones go, except for bare
+    paragraphs and lists or most of the text of a declared article. Frequent ones go too, if they
+    are boxes or site-wide, unless they are most of the article, which is then a near copy.
 
     Null or empty html gives the empty text, and a page without a host has no templates. Pages are
     read whole at any depth of nesting. Repeated rows get equal texts, an empty table stays empty,
@@ -84,8 +93,10 @@ def extract_main_text(
     page = F.make_valid_utf8(F.coalesce(F.col("row")[html].cast("string"), F.lit("")))
     # A digest has 63 bits, so its complement can stand for the same subtree where it is site-wide.
     mark = F.when(F.col("site_wide"), F.bitwise_not("digest")).otherwise(F.col("digest"))
-    marks = templates.select("digest", mark.alias("mark"))
-    if fits_broadcast(templates.count(), 1):
+    second_mark = F.when(F.col("frequent"), F.col("digest").bitwiseXOR(_FREQUENT_BITS))
+    both = F.array_compact(F.array(mark, second_mark))
+    marks = templates.select("digest", F.explode(both).alias("mark"))
+    if fits_broadcast(marks.count(), 1):
         shared, own = np.sort(marks.select("mark").toArrow()["mark"]), F.array().cast("array<long>")
     else:
         shared, own = np.empty(0, np.int64), F.col("marks")
@@ -136,7 +147,7 @@ def _extract(shared: np.ndarray, sites: pa.Array, pages: pa.Array, own: pa.Array
     for site, page, marks in zip(sites.to_pylist(), pages.to_pylist(), own.to_pylist()):
         outline = Outline(page, site or 0)
         digests = np.array([element.digest for element in outline.elements], np.int64)
-        asked = np.concatenate([digests, ~digests])
+        asked = np.concatenate([digests, ~digests, digests ^ _FREQUENT_BITS])
         known = asked[np.searchsorted(shared, asked) < np.searchsorted(shared, asked, "right")]
         results.append(_main_text(outline, {*known.tolist(), *(marks or [])}))
     return pa.array(results, pa.struct({"text": pa.string(), "template_chars": pa.int64()}))
@@ -163,12 +174,39 @@ def _main_text(outline: Outline, marks: Container[int]) -> tuple[str, int]:
         return not block.linked or elements[block.owner].tag in ("p", "h1")
 
     template = _inherited(outline, [is_template(number) for number in range(len(elements))])
+    for number in _notices(outline, marks, core, list(map(or_, template, furniture))):
+        template[number] = True
+    template = _inherited(outline, template)
     in_article = _inherited(outline, [each.role == elements[core].role for each in elements])
     left = [block for block in blocks if not template[block.owner]]
     kept = [block.text for block in left if not furniture[block.owner] and is_main(block)]
     return "\n".join(kept), sum(len(block.text) for block in blocks if template[block.owner])
 
 
+def _notices(outline: Outline, marks: Container[int], core: int, gone: list[bool]) -> list[int]:
+    """The frequent subtrees within the article that are the site's and not the author's.
+
+    A paragraph or list has to be site-wide as well, since many articles may quote one passage.
+    """
+    elements = outline.elements
+    inside = range(core + 1, elements[core].end)
+    frequent = {number for number in inside if elements[number].digest ^ _FREQUENT_BITS in marks}
+    if not frequent:
+        return []
+    shared = _inherited(outline, [number in frequent for number in range(len(elements))])
+    sizes: Counter[bool] = Counter()
+    for block in outline.blocks:
+        if core <= block.owner < elements[core].end and not gone[block.owner]:
+            sizes[shared[block.owner]] += len(block.text)
+    if sizes[True] > sizes[False]:
+        return []
+    return [
+        number
+        for number in frequent
+        if elements[number].tag not in PROSE_TAGS or ~elements[number].digest in marks
+    ]
+
+
 def _core(outline: Outline, furniture: list[bool], site_wide: list[bool]) -> tuple[int, bool]:
     """The element that holds the article, and whether the page itself says so."""
     elements = outline.elements
