@@ -1,14 +1,13 @@
 """A copy of the ratings from which some users' rows can be read without scanning the rest."""
 
 import math
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.arrays import Batches, as_numpy
 from tastemill.operators.ratings import PAIR, has_ids, skip_to_users
 from tastemill.sources.outputs import VersionedFolder
 
@@ -17,46 +16,57 @@ ROW_GROUP_BYTES = 256 * 1024
 
 
 class RatingsByUser:
-    """The ratings that have both ids, in files sorted by user, and each file's range of users.
+    """The ratings that have both ids, sorted by user and partitioned by ranges of users.
 
-    The copy is made once, the first time its folder is used. A lookup then opens only the files
-    whose range holds a wanted user, so it costs what those users cost, however large the table is.
+    The copy is made once, the first time its folder is used. A lookup filters on the buckets of the
+    wanted users, so Spark opens no other files, however large the table is.
     """
 
     def __init__(self, folder: VersionedFolder, ratings: DataFrame):
-        self._spark, self._schema = ratings.sparkSession, ratings.schema
-        if folder.latest is None:
-            folder.publish({"sorted": lambda path: self._write(ratings, path)})
-        self._path = f"{folder.latest.path}/sorted"
-        # A row per file is no more than Spark holds of any table that it scans.
-        ranges = self._spark.read.parquet(f"{self._path}/ranges").toArrow()
-        self._ranges = ranges.sort_by([("first_user", "ascending"), ("last_user", "ascending")])
+        spark, stored = ratings.sparkSession, folder.latest
+        if stored is None:
+            _publish(folder, ratings.where(has_ids()))
+        elif "bounds" not in stored.notes:
+            # A copy without buckets is laid out anew from itself, as the ratings may have changed.
+            rows = spark.read.schema(ratings.schema).parquet(f"{stored.path}/sorted/rows")
+            _publish(folder, rows)
+        self._bounds = folder.latest.notes["bounds"]
+        schema = ratings.withColumn("bucket", F.lit(0)).schema
+        self._rows = spark.read.schema(schema).parquet(f"{folder.latest.path}/rows")
 
     def near(self, users: DataFrame) -> DataFrame:
         """All rows of the listed users, and perhaps some of those that are stored beside them."""
-        firsts, lasts = (as_numpy(self._ranges[name]) for name in ("first_user", "last_user"))
-
-        def locate(batches: Batches) -> Iterator[pa.RecordBatch]:
-            wanted = np.zeros(len(firsts), dtype=bool)
-            for batch in batches:
-                ids = np.sort(as_numpy(batch["user_id"]))
-                wanted |= np.searchsorted(ids, firsts) < np.searchsorted(ids, lasts, "right")
-            yield pa.record_batch({"file_no": np.flatnonzero(wanted)})
-
-        located = users.select("user_id").dropna().mapInArrow(locate, "file_no bigint")
-        names = self._ranges["file"].take(located.distinct().toArrow()["file_no"]).to_pylist()
-        files = [f"{self._path}/rows/{name}" for name in names]
-        return skip_to_users(self._spark.read.schema(self._schema).parquet(*files), users)
-
-    def _write(self, ratings: DataFrame, path: str) -> None:
-        cores = self._spark.sparkContext.defaultParallelism
-        num_files = max(math.ceil(ratings.count() / ROWS_PER_FILE), cores)
-        # Where a row came from breaks ties, so that even one endlessly repeated row is split up.
-        rows = ratings.where(has_ids()).withColumn("origin", F.spark_partition_id())
-        ordered = rows.repartitionByRange(num_files, *PAIR, "origin").drop("origin")
-        writer = ordered.sortWithinPartitions(*PAIR).write
-        writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{path}/rows")
-        written = self._spark.read.schema(self._schema).parquet(f"{path}/rows")
-        written.groupBy(F.col("_metadata.file_name").alias("file")).agg(
-            F.min("user_id").alias("first_user"), F.max("user_id").alias("last_user")
-        ).write.parquet(f"{path}/ranges")
+        spans = users.select("user_id").dropna().select(_span(self._bounds).alias("span"))
+        buckets = spans.select(F.explode(F.sequence("span.first", "span.last"))).distinct()
+        wanted = F.col("bucket").isin([bucket for (bucket,) in buckets.collect()])
+        return skip_to_users(self._rows.where(wanted).drop("bucket"), users)
+
+
+def _publish(folder: VersionedFolder, ratings: DataFrame) -> None:
+    cores = ratings.sparkSession.sparkContext.defaultParallelism
+    count = max(math.ceil(ratings.count() / ROWS_PER_FILE), cores, 2)
+    shares = [number / count for number in range(1, count)]
+    bounds = ratings.select(F.percentile_approx("user_id", shares, 100 * count)).first()[0] or []
+    folder.publish({"rows": partial(_write, ratings, bounds)}, {"bounds": bounds})
+
+
+def _write(ratings: DataFrame, bounds: list[int], path: str) -> None:
+    first, last = F.col("span.first"), F.col("span.last")
+    # Where a row came from breaks ties, so that even one endlessly repeated row is split up.
+    tie = F.hash("anime_id").cast("long") + F.spark_partition_id()
+    bucket = (first + F.pmod(tie, last - first + 1)).cast("int")
+    rows = ratings.withColumn("span", _span(bounds)).withColumn("bucket", bucket).drop("span")
+    ordered = rows.repartitionById(len(bounds) + 1, "bucket").sortWithinPartitions("bucket", *PAIR)
+    ordered.write.partitionBy("bucket").option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+
+
+def _span(bounds: list[int]) -> Column:
+    """The ``first`` and ``last`` bucket of a row's user. They differ for a user on a bound."""
+    edges = np.array(bounds, np.int64)
+
+    @F.arrow_udf("first long, last long")
+    def span(users: pa.Array) -> pa.Array:
+        ends = [np.searchsorted(edges, np.asarray(users), side) for side in ("left", "right")]
+        return pa.StructArray.from_arrays(ends, ["first", "last"])
+
+    return span("user_id")

@@ -144,6 +144,14 @@ def test_a_checkpoint_lost_after_one_batch_is_an_error(spark, tmp_path, monkeypa
             stream_rating_file_ingest(spark, data, tmp_path / "output")
 
 
+def files_opened(rows):
+    """How many files the scan of ``rows`` reads, after partitions have been pruned."""
+    fresh = rows.select("*")
+    fresh.collect()
+    scan = fresh._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numFiles").value()
+
+
 def test_a_batch_of_many_users_opens_only_their_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(user_index, "ROWS_PER_FILE", 1000)
     monkeypatch.setattr("tastemill.operators.ratings.MAX_PUSHED_USERS", 0)
@@ -161,7 +169,22 @@ def test_a_batch_of_many_users_opens_only_their_files(spark, tmp_path, monkeypat
     name = "stream_title_stats"
     assert_matches_sql(JOBS[name](spark, data), statement_of(name), data)
     (read,) = lookups
-    assert len(read.inputFiles()) <= 5 and 1400 <= read.count() < len(stored) / 3
+    assert 0 < files_opened(read) <= 5 and 1400 <= read.count() < len(stored) / 3
+
+
+def test_lookups_prune_partitions_and_find_all_rows_of_a_hot_user(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(user_index, "ROWS_PER_FILE", 500)
+    hot = [(2**40, title, 5) for title in range(3000)]
+    data = write_tables(tmp_path / "data", ratings=hot + [(user, 1, 7) for user in range(3000)])
+    outputs, ratings = Outputs(spark, tmp_path / "output"), Inputs(spark, data).read("ratings")
+    user_index.RatingsByUser(outputs.folder("copy"), ratings)
+    outputs.folder("flat").publish({"sorted": lambda to: ratings.write.parquet(f"{to}/rows")})
+
+    for name in ("copy", "flat"):
+        stored = user_index.RatingsByUser(outputs.folder(name), ratings.limit(0))
+        few, many = (stored.near(ratings.where(ratings.user_id == user)) for user in (7, 2**40))
+        assert rows_of(few) == [(7, 1, 7)] and rows_of(many) == hot
+        assert 1 == files_opened(few) < files_opened(many) < len(many.inputFiles())
 
 
 def test_a_running_stream_takes_up_files_as_they_arrive(spark, tmp_path):
