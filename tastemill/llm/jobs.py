@@ -49,10 +49,12 @@ def secret_report(spark: SparkSession, data: str) -> DataFrame:
     """Where each document holds secrets, without the secrets themselves.
 
     Spans are written ``kind:start:end``. ``base_sha256`` digests those of the fixed patterns, so it
-    stays the same when the tagger is retrained.
+    stays the same when the tagger is retrained. A pattern's span is its whole match, so that of an
+    assignment runs from the key word to the end of the value.
     """
     docs = read_table(spark, data, "documents")
-    scanned = secret_scan.find_secrets(docs, secret_scan.bootstrap_secret_tagger(docs))
+    tagger = secret_scan.bootstrap_secret_tagger(docs)
+    scanned = secret_scan.find_secrets(docs, tagger, whole_matches=True)
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

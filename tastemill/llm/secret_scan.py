@@ -72,7 +72,12 @@ def bootstrap_secret_tagger(
 
 
 def find_secrets(
-    docs: DataFrame, tagger: crf.Crf, text: str = "text", output: str = "secrets"
+    docs: DataFrame,
+    tagger: crf.Crf,
+    text: str = "text",
+    output: str = "secrets",
+    *,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``output``: the secrets of each whole text as structs of ``kind``, ``start`` and ``end``.
 
@@ -81,8 +86,11 @@ def find_secrets(
     ``tagged`` unless a pattern's span covers them. Spans are sorted by start, then by kind in that
     order. A null or empty text has none, repeated rows get equal spans, an empty table stays empty,
     and a column named like ``output`` is replaced.
+
+    The span of an assignment is its value. With ``whole_matches`` it begins at the key word.
     """
-    scan = batched(partial(_scan, tagger), "array<struct<kind:string,start:long,end:long>>")
+    kernel = partial(_scan, tagger, whole_matches)
+    scan = batched(kernel, "array<struct<kind:string,start:long,end:long>>")
     return with_fields(docs, F.struct(scan(whole_text(text)).alias(output)))
 
 
@@ -97,15 +105,15 @@ def redact_secrets(
     return with_fields(docs, F.struct(F.coalesce(redacted, F.col(text)).alias(text)))
 
 
-def pattern_spans(text: str) -> Iterator[Span]:
+def pattern_spans(text: str, whole_matches: bool = False) -> Iterator[Span]:
     for kind, (pattern, group, fewest) in PATTERNS.items():
         for match in re.finditer(pattern, text, re.ASCII):
             if len(match[group]) >= fewest:
-                yield kind, *match.span(group)
+                yield kind, *match.span(0 if whole_matches else group)
 
 
-def _scan(tagger: crf.Crf, texts: pa.Array) -> pa.Array:
-    return pa.array(_all_spans(tagger, texts), _SPANS)
+def _scan(tagger: crf.Crf, whole_matches: bool, texts: pa.Array) -> pa.Array:
+    return pa.array(_all_spans(tagger, texts, whole_matches), _SPANS)
 
 
 def _redact(tagger: crf.Crf, placeholder: str, texts: pa.Array) -> pa.Array:
@@ -121,11 +129,11 @@ def _redact(tagger: crf.Crf, placeholder: str, texts: pa.Array) -> pa.Array:
     return pa.array(results, pa.string())
 
 
-def _all_spans(tagger: crf.Crf, texts: pa.Array) -> list[list[Span]]:
+def _all_spans(tagger: crf.Crf, texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     any_pattern = "|".join(f"(?:{pattern})" for pattern, _, _ in PATTERNS.values())
     for row in np.flatnonzero(pc.match_substring_regex(texts, any_pattern)).tolist():
-        found[row] += pattern_spans(texts[row].as_py())
+        found[row] += pattern_spans(texts[row].as_py(), whole_matches)
     for row, start, end in _tagged_spans(tagger, texts):
         found[row].append((TAGGED, start, end))
     return [list(_uncovered(sorted(spans, key=lambda span: span[1]))) for spans in found]

@@ -20,10 +20,11 @@ ACCESS_KEY = "AKIA" + "MADEUP0123456789"
 SERVICE_KEY = "ghp_" + "x7Kq2LmN9pRs4TuV6wYz1AbC3dEf5GhJ8kLm"
 
 
-def by_definition(text):
+def by_definition(text, assign_group=2):
     """The fixed patterns, stated without their shortcuts."""
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2), 8) for m in re.finditer(assign, text, re.ASCII | re.IGNORECASE)]
+    matches = re.finditer(assign, text, re.ASCII | re.IGNORECASE)
+    spans = [("assign", *m.span(assign_group), 8) for m in matches if len(m[2]) >= 8]
     spans += [("access", *m.span(), 16) for m in re.finditer("AKIA[A-Z0-9]+", text)]
     spans += [("hex", *m.span(), 32) for m in re.finditer("[0-9a-f]+", text)]
     long_enough = [(kind, start, end) for kind, start, end, least in spans if end - start >= least]
@@ -135,9 +136,23 @@ def test_job_counts_and_digests_the_pattern_spans(spark, medium_data):
     texts = jobs.read_table(spark, medium_data, "documents").select("doc_id", "text")
     rows = jobs.secret_report(spark, medium_data).join(texts, "doc_id").collect()
     for row in rows:
-        spans = by_definition(row.text)
+        spans = by_definition(row.text, assign_group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
         assert row.spans == listed or row.n_tagged
     assert any(row.n_assign for row in rows) and sum(row.n_tagged for row in rows) <= 2
+
+
+def test_job_reports_assignments_from_their_key_word(spark, tmp_path):
+    expected = {
+        f"é😀 Token = '{'ab12' * 8}'": (1, 0, 1, "assign:3:44,hex:12:44"),
+        f"\0apikey:{ACCESS_KEY}": (1, 1, 0, "assign:1:28,access:8:28"),
+        "password = 1234567": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, list(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(jobs.secret_report(spark, str(tmp_path)).collect())
+    for row, (*counts, listed) in zip(rows, expected.values(), strict=True):
+        assert [row.n_assign, row.n_access, row.n_hex] == counts
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
