@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tastemill.operators import joins
+from tastemill.operators.user_blocks import UserBlocks
 from tastemill.session import build_session
 from tests import odd_tables, taste_tables
 from tests.support import write_tables
@@ -88,3 +89,16 @@ def either_join(request, monkeypatch, session_setting):
 def many_partitions(session_setting):
     """Keep Spark from merging small partitions, so that groups and files are really split."""
     session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def gathered(monkeypatch) -> list[str]:
+    """The name of each table that is gathered into blocks of users during the test."""
+    names, gather = [], UserBlocks.gather
+
+    def noted(blocks, rows, name):
+        names.append(name)
+        return gather(blocks, rows, name)
+
+    monkeypatch.setattr(UserBlocks, "gather", noted)
+    return names
