@@ -1,3 +1,4 @@
+import re
 from collections import Counter, defaultdict
 from itertools import product
 
@@ -13,7 +14,15 @@ from tastemill.plans import evaluation, modelling
 from tastemill.sources.outputs import Outputs
 from tests import odd_tables
 from tests.brute_force import complete, lists_from, ranked, rmse, vectors_by_side
-from tests.support import arrow_table, assert_same_rows, at, in_order, rows_of, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    in_order,
+    plan_of,
+    rows_of,
+    write_tables,
+)
 from tests.taste_tables import CATALOG, RATINGS, SEEN_ALL, USERS
 
 TRAINING = [row for row in complete(RATINGS) if (row[0] + row[1]) % 5]
@@ -181,3 +190,20 @@ def test_backtest_counts_later_likes_on_both_lists(spark, tmp_path):
     totals = Outputs(spark, tmp_path).folder("backtest").latest.read("totals")
     hits = dict(totals.groupBy("recommender").sum("num_hits").collect())
     assert hits == {"model": sum(row[4] for row in found), "popular": sum(row[6] for row in found)}
+
+
+def test_no_contender_shuffles_the_ratings(spark, taste_data, monkeypatch, session_setting):
+    plans, predict = [], evaluation.predict
+
+    def noted(pairs, model):
+        predictions = predict(pairs, model)
+        plans.append(plan_of(predictions))
+        return predictions
+
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(evaluation, "predict", noted)
+    grid = {"ranks": [2], "regularisations": [0.15], "iterations": 1}
+    evaluation.als_parameter_search(spark, taste_data, **grid)
+    (plan,) = plans
+    assert re.search("avg_rating#.* Bucketed: true", plan)
+    assert re.search("cells#.* Bucketed: true", plan)
