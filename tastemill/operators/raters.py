@@ -1,4 +1,7 @@
-"""Per-user statistics. All are aggregates that tasks combine first, so a bot costs little."""
+"""Per-user statistics. All are aggregates that tasks can combine first, so a bot costs little."""
+
+import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +12,33 @@ from tastemill.operators.ranking import top_k
 from tastemill.operators.ratings import complete_rows, typed_personal
 from tastemill.operators.title_stats import mean_rating, title_totals
 
+# The rows that one task aggregates, few enough for their groups to stay in memory.
+ROWS_PER_TASK = 1_000_000
+_USER_BUCKETS = 4096
+
+
+def _user_by_user(rows: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply aggregates whose groups all lie within a user, and are nearly as many as the rows.
+
+    Combining such groups before a shuffle only widens and spills the rows, so these are shuffled
+    first, once and by user. Only the hash buckets of users that stand out by a task's worth of rows
+    are combined first, which keeps a bot's rows from meeting in one task.
+    """
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(_USER_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    num_rows, cores = sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism
+    num_tasks = max(math.ceil(num_rows / ROWS_PER_TASK), cores)
+    most = num_rows / _USER_BUCKETS + ROWS_PER_TASK
+    crowded = [number for number, size in sizes.items() if size > most]
+    ordinary = summarise(rows.where(~bucket.isin(crowded)).repartition(num_tasks, "user_id"))
+    return ordinary.union(summarise(rows.where(bucket.isin(crowded)))) if crowded else ordinary
+
 
 def user_stats(ratings: DataFrame) -> DataFrame:
     """How much, how kindly and how evenly each user rates."""
-    return (
-        complete_rows(ratings)
-        .groupBy("user_id")
-        .agg(
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id").agg(
             F.count("*").alias("num_ratings"),
             F.count_distinct("anime_id").alias("num_titles"),
             F.avg("rating").alias("avg_rating"),
@@ -23,7 +46,8 @@ def user_stats(ratings: DataFrame) -> DataFrame:
             F.min("rating").alias("min_rating"),
             F.max("rating").alias("max_rating"),
         )
-    )
+
+    return _user_by_user(complete_rows(ratings), summarise)
 
 
 def favourite_genres(ratings: DataFrame, catalog: DataFrame, k: int, min_ratings: int) -> DataFrame:

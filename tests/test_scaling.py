@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill.jobs import JOBS
-from tastemill.operators import joins, metadata
+from tastemill.operators import joins, metadata, raters
 from tastemill.operators.ranking import number_rows, top_k
 from tastemill.operators.ratings import apply_events, for_users, latest_events
 from tastemill.operators.title_stats import title_stats
 from tastemill.sources.inputs import Inputs
-from tests.support import assert_matches_sql, plan_of, rows_of, statement_of
+from tests.support import assert_matches_sql, plan_of, rows_of, statement_of, write_tables
 
 HOT_JOINS = {
     "users": lambda hot, table: for_users(hot, table("target_users")),
@@ -111,3 +111,20 @@ def test_results_hold_without_broadcasts(spark, odd_data, either_join, many_part
     result = JOBS[name](spark, odd_data)
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(result))
     assert_matches_sql(result, statement_of(name), odd_data)
+
+
+def test_user_statistics_need_one_shuffle(spark, odd_data):
+    stats = JOBS["user_rating_stats"](spark, odd_data)
+    assert plan_of(stats).count("Exchange hashpartitioning") == 1
+    assert_matches_sql(stats, statement_of("user_rating_stats"), odd_data)
+
+
+@pytest.mark.parametrize("name", ["user_rating_stats", "user_favourite_genres"])
+def test_a_bot_is_combined_before_it_is_shuffled(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(raters, "ROWS_PER_TASK", 50)
+    ratings = [(n % 40 if n < 200 else 7, n % 3, n % 11) for n in range(500)]
+    catalog = [(title, None, None, "Drama", None, "TV") for title in range(3)]
+    data = write_tables(tmp_path, ratings=ratings, anime_catalog=catalog)
+    result = JOBS[name](spark, data)
+    assert "ENSURE_REQUIREMENTS" in plan_of(result)
+    assert_matches_sql(result, statement_of(name), data)
