@@ -1,6 +1,7 @@
 import pytest
 
 from tastemill.plans import upkeep, upkeep_sql
+from tastemill.sources.buckets import Buckets
 from tastemill.sources.outputs import Outputs
 from tests.odd_tables import RATING_FEED, RATING_FILES, RATINGS
 from tests.support import assert_matches_sql, at, rows_of, stop_before_commit, write_tables
@@ -78,3 +79,9 @@ def test_statistics_take_in_each_file_once_without_the_old_ratings(spark, odd_da
     for _ in range(2):
         result = upkeep.title_stats_refresh(spark, later, tmp_path)
         assert_matches_sql(result, upkeep_sql.TITLE_STATS_REFRESH, odd_data)
+
+
+def test_a_bucket_of_a_large_table_can_be_sorted_in_half_a_gigabyte(spark):
+    num_rows, bytes_per_sorted_row = 16_000_000 * spark.sparkContext.defaultParallelism, 70
+    buckets = Buckets.for_rows(spark.range(num_rows), ["id"])
+    assert num_rows / buckets.count * bytes_per_sorted_row < 500_000_000
