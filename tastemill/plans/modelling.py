@@ -11,7 +11,7 @@ from tastemill.operators.biases import adjusted_ratings
 from tastemill.operators.factorization import fit_matrix, fold_in, iterate, train
 from tastemill.operators.forecast import forecast_means
 from tastemill.operators.holdout import HOLD_OUT_ONE_IN
-from tastemill.operators.rating_matrix import rating_matrix
+from tastemill.operators.rating_matrix import for_refits, rating_matrix
 from tastemill.operators.ratings import apply_events, for_users, latest_events, merge_ratings
 from tastemill.operators.segments import segment_users
 from tastemill.operators.title_stats import title_stats
@@ -80,8 +80,9 @@ def als_warm_refresh(
     on the unchanged ratings.
     """
     inputs = Inputs(spark, data)
-    ratings = inputs.read("ratings")
     store = ModelStore(Outputs(spark, output).folder("model"))
+    rank = store.load().settings.rank if store.exists else als.rank
+    ratings = for_refits(inputs.read("ratings"), rank)
     model = store.load() if store.exists else store.save(train(ratings, als))
 
     current = apply_events(ratings, materialize(latest_events(inputs.read("rating_feed"))))

@@ -191,3 +191,8 @@ def test_convergence_gives_up_after_the_last_allowed_iteration(spark, taste_data
 def test_senseless_settings_are_refused(wrong):
     with pytest.raises(ValueError):
         AlsSettings(**wrong)
+
+
+def test_warm_refresh_gathers_the_stored_ratings_once(spark, taste_data, gathered):
+    modelling.als_warm_refresh(spark, taste_data, als=AlsSettings(iterations=1))
+    assert gathered == ["cells", "events", "start"]
