@@ -24,6 +24,16 @@ def by_popularity(model: FactorModel) -> FactorModel:
     )
 
 
+def own_pairs(model: FactorModel, ratings: DataFrame) -> DataFrame:
+    """The pairs that the model's users have a row for.
+
+    Where the users carry their ``seen`` titles, the ratings need not be searched again.
+    """
+    if "seen" in model.users.columns:
+        return model.users.select("user_id", F.explode("seen").alias("anime_id"))
+    return materialize(for_users(ratings, model.users).select(PAIR))
+
+
 def reachable_likes(
     likes: DataFrame, model: FactorModel, catalog: DataFrame, ratings: DataFrame
 ) -> DataFrame:

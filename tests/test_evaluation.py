@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill.model import AlsSettings, FactorModel
+from tastemill.operators.backtest import own_pairs
 from tastemill.operators.factorization import train
 from tastemill.operators.holdout import split_ratings
 from tastemill.operators.segments import segment_users
@@ -207,3 +208,12 @@ def test_no_contender_shuffles_the_ratings(spark, taste_data, monkeypatch, sessi
     (plan,) = plans
     assert re.search("avg_rating#.* Bucketed: true", plan)
     assert re.search("cells#.* Bucketed: true", plan)
+
+
+def test_own_pairs_come_from_the_model_where_it_has_them(spark, either_join):
+    rows = [(1, 10, 8), (1, 11, None), (1, None, 3), (2, 11, 5), (3, 10, None), (None, 10, 4)]
+    ratings = spark.createDataFrame(arrow_table("ratings", rows))
+    wanted = ratings.where("user_id != 2")
+    model = train(ratings, AlsSettings(iterations=1), only_users=wanted, with_seen=True)
+    searched = ratings.limit(0) if "seen" in model.users.columns else ratings
+    assert rows_of(own_pairs(model, searched)) == [(1, 10), (1, 11)]
