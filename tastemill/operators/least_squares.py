@@ -165,9 +165,15 @@ def _padded_runs(
 
 
 def combined(parts: Iterable[Equations], key: str) -> Iterator[pa.RecordBatch]:
-    """Add up the parts that one task finds for the same id, within a bounded amount of memory."""
+    """Add up the parts that one task finds for the same id, within a bounded amount of memory.
+
+    Where ids come in rising order, those that have been passed are handed on at once.
+    """
     held = None
     for ids, terms in parts:
+        if held is not None and held[0].min() < held[0].max() <= ids.min():
+            yield _equation_batch(held, key)
+            held = None
         if held is not None:
             all_ids = np.union1d(held[0], ids)
             sums = np.zeros((len(all_ids), terms.shape[1]))

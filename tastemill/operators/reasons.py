@@ -16,6 +16,7 @@ from tastemill.model import FactorModel
 from tastemill.operators.arrays import Batches, as_lists, as_matrix
 from tastemill.operators.joins import lookup_side
 from tastemill.operators.least_squares import equations_by_join, rating_cells, solve, summed
+from tastemill.operators.ratings import PAIR
 from tastemill.session import materialize
 
 
@@ -27,7 +28,8 @@ def contributions(picks: DataFrame, ratings: DataFrame, model: FactorModel) -> D
     """
     settings = model.settings
     titles = lookup_side(model.titles.select("anime_id", "features"), settings.rank + 1)
-    cells = materialize(rating_cells(ratings))
+    # In this order a task finishes one user after another, and need not hold the sums of many.
+    cells = materialize(rating_cells(ratings).orderBy(*PAIR))
     equations = summed(equations_by_join(cells, titles, "user_id"), "user_id")
 
     def weigh(batches: Batches) -> Iterator[pa.RecordBatch]:

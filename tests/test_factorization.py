@@ -196,3 +196,13 @@ def test_senseless_settings_are_refused(wrong):
 def test_warm_refresh_gathers_the_stored_ratings_once(spark, taste_data, gathered):
     modelling.als_warm_refresh(spark, taste_data, als=AlsSettings(iterations=1))
     assert gathered == ["cells", "events", "start"]
+
+
+def test_sums_of_rising_ids_are_not_held():
+    parts = [(np.arange(first, first + 11), np.ones((11, 3))) for first in range(0, 100, 10)]
+    batches = list(least_squares.combined(parts, "user_id"))
+    assert max(batch.num_rows for batch in batches) == 11
+    totals = Counter()
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        totals[row["user_id"]] += row["terms"][0]
+    assert totals == Counter(np.concatenate([ids for ids, _ in parts]).tolist())
