@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.text import split_tags
-from tastemill.operators.joins import lookup_side
+from tastemill.operators.joins import lookup_side, text_fits_broadcast
 from tastemill.operators.ranking import top_k
 from tastemill.operators.ratings import complete_rows, typed_personal
 from tastemill.operators.title_stats import mean_rating, title_totals
@@ -52,16 +52,23 @@ def user_stats(ratings: DataFrame) -> DataFrame:
 
 def favourite_genres(ratings: DataFrame, catalog: DataFrame, k: int, min_ratings: int) -> DataFrame:
     """Each user's ``k`` best-rated genres among those they rated ``min_ratings`` times."""
-    genres = F.explode(F.array_distinct(split_tags(F.col("genres")))).alias("genre")
-    stats = (
-        complete_rows(ratings)
-        .join(catalog.select("anime_id", genres), "anime_id")
-        .groupBy("user_id", "genre")
-        .agg(F.count("*").alias("num_ratings"), F.avg("rating").alias("avg_rating"))
-        .where(F.col("num_ratings") >= min_ratings)
-    )
-    best = top_k(stats, k, [F.desc("avg_rating"), F.desc("num_ratings"), "genre"], per=["user_id"])
-    return best.select("user_id", "rank", "genre", "num_ratings", "avg_rating")
+    genre = F.explode(F.array_distinct(split_tags(F.col("genres")))).alias("genre")
+    genres = catalog.select("anime_id", genre)
+    is_small = text_fits_broadcast(genres)
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        stats = (
+            rows.join(F.broadcast(genres) if is_small else genres, "anime_id")
+            .groupBy("user_id", "genre")
+            .agg(F.count("*").alias("num_ratings"), F.avg("rating").alias("avg_rating"))
+            .where(F.col("num_ratings") >= min_ratings)
+        )
+        best = top_k(stats, k, [F.desc("avg_rating"), F.desc("num_ratings"), "genre"], ["user_id"])
+        return best.select("user_id", "rank", "genre", "num_ratings", "avg_rating")
+
+    # A join by shuffle would part a user's rows again.
+    rows = complete_rows(ratings)
+    return _user_by_user(rows, summarise) if is_small else summarise(rows)
 
 
 def community_gaps(personal: DataFrame, community: DataFrame) -> DataFrame:

@@ -128,3 +128,10 @@ def test_a_bot_is_combined_before_it_is_shuffled(spark, tmp_path, monkeypatch, n
     result = JOBS[name](spark, data)
     assert "ENSURE_REQUIREMENTS" in plan_of(result)
     assert_matches_sql(result, statement_of(name), data)
+
+
+def test_favourite_genres_need_one_shuffle(spark, odd_data, session_setting):
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    favourites = JOBS["user_favourite_genres"](spark, odd_data)
+    assert plan_of(favourites).count("Exchange hashpartitioning") == 1
+    assert_matches_sql(favourites, statement_of("user_favourite_genres"), odd_data)
