@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.vectors import unit_vector
+from tastemill.functions.vectors import dot
 from tastemill.model import FactorModel
 from tastemill.operators.arrays import Batches, as_matrix
 from tastemill.operators.joins import fits_broadcast
@@ -91,10 +91,13 @@ def _probes(model: FactorModel, size: int) -> DataFrame:
 
     Directions are rounded first, so that a crowd of identical accounts takes up one probe.
     """
-    direction = unit_vector("features", model.settings.rank)
-    rounded = F.transform(direction, lambda part: F.rint(part * 100) / 100).alias("features")
-    shuffled = [F.xxhash64("features", F.lit(model.settings.seed))]
-    sample = top_k(model.users.select(rounded).distinct(), size, shuffled)
+    rank = model.settings.rank
+    users = model.users.select("features", F.sqrt(dot("features", "features", rank)).alias("norm"))
+    # Every user passes through here, so factors are plain columns, for which Spark compiles code.
+    parts = (F.zeroifnull(F.try_divide(F.col("features")[i], "norm")) for i in range(rank))
+    rounded = [(F.rint(part * 100) / 100).alias(f"part_{i}") for i, part in enumerate(parts)]
+    directions = users.select(rounded).distinct().select(F.array("*").alias("features"))
+    sample = top_k(directions, size, [F.xxhash64("features", F.lit(model.settings.seed))])
     probes = sample.selectExpr("bigint(rank) AS user_id", "features")
     return materialize(probes.repartition(math.ceil(size / _PROBES_PER_TASK), "user_id"))
 

@@ -237,3 +237,11 @@ def test_shortlists_find_nearly_all_best_titles(spark, small_data, tmp_path):
     assert np.mean(recalls) > 0.98
     reported = Outputs(spark, tmp_path).table("shortlist_recall").read().first()
     assert tuple(reported) == pytest.approx((1000, np.mean(recalls)), abs=0.01)
+
+
+def test_long_lists_of_floats_are_ranked_without_an_indirect_sort(monkeypatch):
+    scores = np.array([[-0.0, 0.0, -2.5, 3.0, -1e-30, -np.inf, 1e30] * 3] * 2, np.float32)
+    scores[1] = scores[1, ::-1]
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :17]
+    monkeypatch.setattr(np, "lexsort", None)
+    assert best_per_row(scores, 17)[1].tolist() == expected.ravel().tolist()
