@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tastemill.model import FactorModel
 from tastemill.operators.ranking import number_rows
-from tastemill.operators.ratings import PAIR, for_users, seen_pairs
+from tastemill.operators.ratings import PAIR, for_users, has_ids, seen_pairs
 from tastemill.operators.selection import listable
 from tastemill.session import materialize
 
@@ -32,7 +32,7 @@ def own_pairs(model: FactorModel, ratings: DataFrame) -> DataFrame:
     """
     if "seen" in model.users.columns:
         return model.users.select("user_id", F.explode("seen").alias("anime_id"))
-    return materialize(for_users(ratings, model.users).select(PAIR))
+    return materialize(for_users(ratings.where(has_ids()), model.users).select(PAIR))
 
 
 def reachable_likes(
